@@ -1,0 +1,42 @@
+"""The few folder operations that the jobs need, on any file system that Spark can reach."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, spelled as Spark's file sources report it."""
+    filesystem, located = _locate(spark, path)
+    return filesystem.makeQualified(located).toString()
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern, sorted."""
+    filesystem, located = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in filesystem.globStatus(located) or ())
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, with its folders; fails if the file exists."""
+    filesystem, located = _locate(spark, path)
+    filesystem.create(located, False).close()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder under `parent` and remove it, and nothing else, when the block ends."""
+    path = f"{parent}/tmp-{uuid.uuid4().hex}"
+    filesystem, located = _locate(spark, path)
+    filesystem.mkdirs(located)
+    try:
+        yield path
+    finally:
+        filesystem.delete(located, True)
