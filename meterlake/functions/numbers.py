@@ -31,3 +31,8 @@ def is_finite(value: Column | str) -> Column:
 def finite_or_null(value: Column) -> Column:
     """The value where it is finite, otherwise null."""
     return F.when(is_finite(value), value)
+
+
+def clamp(value: Column, low: float, high: float) -> Column:
+    """The value moved into a range; unlike with least and greatest, null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)

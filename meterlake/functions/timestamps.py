@@ -3,14 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterlake.functions.text import non_empty, strip
+from meterlake.functions.text import strip
 
 _YEAR = r"(?!0000)\d{4}"
 _ISO = rf"{_YEAR}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d{{1,6}})?)?(?:Z|[+-]\d\d:\d\d)?)?"
 _COMPACT = rf"{_YEAR}\d{{4}}"
 _DOTTED_OR_SLASHED = rf"\d\d?([./])\d\d?\1{_YEAR}(?: \d\d?:\d\d(?::\d\d)?)?"
 _ACCEPTED = rf"\A(?:{_ISO}|{_COMPACT}|{_DOTTED_OR_SLASHED})\z"
-
+_COMPLETE_LOCAL = rf"\A{_YEAR}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?\z"
 _ABOVE_TWELVE = r"1[3-9]|[2-9]\d"
 
 
@@ -21,6 +21,7 @@ def parse_timestamp(text: Column | str, zone: str = "UTC", day_first: bool = Fal
     dotted dates always start with the day. Times without an offset are read on the clock of `zone`.
     """
     leading_day = rf"{_ABOVE_TWELVE}|\d+\." if day_first else _ABOVE_TWELVE
+    suffix = "Z" if zone == "UTC" else f" {zone}"
     # Each rewrite moves the text closer to 'y-m-d h:m:s zone', the one form whose cast depends on
     # neither the session zone nor the current date. The cast itself rejects impossible values.
     rewrites = (
@@ -29,9 +30,11 @@ def parse_timestamp(text: Column | str, zone: str = "UTC", day_first: bool = Fal
         (r"\A(\d+)[./](\d+)[./](\d+)", "$3-$1-$2"),
         (r"\A[\d-]++\z", "$0 00:00"),
         (r"\A[\d-]++[T ]\d+:\d\d(?!:)", "$0:00"),
-        (r"\A[\d-]++[T ][\d:.]++\z", "$0Z" if zone == "UTC" else f"$0 {zone}"),
+        (r"\A[\d-]++[T ][\d:.]++\z", f"$0{suffix}"),
     )
     spelled = F.regexp_extract(strip(text), _ACCEPTED, 0)
     for pattern, replacement in rewrites:
         spelled = F.regexp_replace(spelled, pattern, replacement)
-    return non_empty(spelled).try_cast("timestamp_ltz")
+    # Workbook date cells and most exports lack nothing but the zone, and skip the rewrites.
+    direct = F.when(F.rlike(text, F.lit(_COMPLETE_LOCAL)), F.concat(text, F.lit(suffix)))
+    return direct.otherwise(spelled).try_cast("timestamp_ltz")

@@ -5,23 +5,20 @@ from pyspark.sql import functions as F
 
 from meterlake.operators import corrections, gating
 from meterlake.operators.features import reading_times
-from meterlake.operators.parsing import GUESSED, READING_COLUMNS, SourceProfile, parse_rows
+from meterlake.operators.parsing import GUESSED, READING_COLUMNS, SourceProfile, parse_rows, with_layout
 from meterlake.operators.profiling import first_date_cell, profile_sheets
 from meterlake.plans.scratch import materialize
-from meterlake.plans.sizing import lookup_side
-from meterlake.sources.sheets import FILE_COLUMNS, data_rows, decode, unreadable
+from meterlake.plans.sizing import lookup_side, share_out
+from meterlake.sources.sheets import FILE_COLUMNS, decode, sheet_rows, unreadable
 from meterlake.sources.tables import of_loads, stamped
 from meterlake.sources.warehouse import Warehouse
 
-# Rows of one file that stay together for parsing; a longer file is shared among tasks.
-_ROWS_PER_PIECE = 2000
 
-
-def set_aside_unreadable(warehouse: Warehouse, decoded: DataFrame) -> DataFrame:
+def set_aside_unreadable(warehouse: Warehouse, blocks: DataFrame) -> DataFrame:
     """Report the files that could not be decoded in `unreadable_files`, and return the rows of the rest."""
-    decoded = materialize(decoded)
-    warehouse.unreadable_files.append(stamped(unreadable(decoded)))
-    return data_rows(decoded)
+    blocks = materialize(blocks)
+    warehouse.unreadable_files.append(stamped(unreadable(blocks)))
+    return sheet_rows(blocks)
 
 
 def list_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -104,8 +101,8 @@ def _flag_known(listing: DataFrame, known: DataFrame, flag: str) -> DataFrame:
 
 
 def _decode_and_parse(deliveries: DataFrame, profile: SourceProfile) -> DataFrame:
-    pieces = decode(deliveries).withColumn("piece", F.floor(F.col("row_num") / _ROWS_PER_PIECE))
-    rows = parse_rows(pieces.hint("rebalance", "load_id", "piece"), profile)
+    blocks = with_layout(share_out(decode(deliveries), "load_id", "first_row_num"), profile)
+    rows = parse_rows(sheet_rows(blocks, keep_empty=True), profile)
     date_cell = first_date_cell(profile).alias("date_cell")
     return materialize(rows.select(*FILE_COLUMNS, "error", "row_num", *READING_COLUMNS, date_cell))
 

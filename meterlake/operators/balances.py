@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import clock
-from meterlake.plans.sizing import fits_broadcast
+from meterlake.functions.numbers import is_finite
+from meterlake.plans.sizing import broadcast_if_small, fits_broadcast
 from meterlake.sources.datasets import Core
 
 VOLUMES = ("supply", "return", "consumption")
@@ -31,9 +32,7 @@ def meter_lineage(buildings: DataFrame, itps: DataFrame, meters: DataFrame) -> D
 
 def with_lineage(rows: DataFrame, core: Core) -> DataFrame:
     """Add the lineage of each row's `meter_id`, in a single join however long the chain is."""
-    lineage = meter_lineage(*core.hierarchy)
-    # Catalyst multiplies the sizes of joined tables, though the lineage has just one row per meter.
-    return rows.join(F.broadcast(lineage) if fits_broadcast(*core.hierarchy) else lineage, "meter_id", "left")
+    return rows.join(broadcast_if_small(meter_lineage(*core.hierarchy)), "meter_id", "left")
 
 
 def flat_view(core: Core) -> DataFrame:
@@ -58,9 +57,10 @@ def meter_amounts(core: Core, **periods: Column) -> DataFrame:
     even the busiest meter brings only one row per period to it.
     """
     amounts = core.measurements.withColumns({**periods, "readings": F.lit(1).cast("long")})
-    if not fits_broadcast(*core.hierarchy):
-        amounts = amounts.groupBy("meter_id", *periods).agg(*sums("value", "readings"))
-    return with_lineage(amounts, core)
+    lineage = meter_lineage(*core.hierarchy)
+    if fits_broadcast(lineage):
+        return amounts.join(F.broadcast(lineage), "meter_id", "left")
+    return amounts.groupBy("meter_id", *periods).agg(*sums("value", "readings")).join(lineage, "meter_id", "left")
 
 
 def sums(*columns: str) -> list[Column]:
@@ -91,6 +91,12 @@ def hourly_totals(core: Core) -> DataFrame:
     return totals(core, ("building_code", "district_id"), hour=clock.hour_start("ts"))
 
 
+def metered_consumption(rows: DataFrame) -> DataFrame:
+    """The totals of known buildings whose consumption is measured and finite, not a stand-in zero."""
+    measured = (F.col("consumption_readings") > 0) & is_finite("consumption")
+    return rows.where(F.col("building_code").isNotNull() & measured)
+
+
 def hourly_balance(core: Core) -> DataFrame:
     """The balance per building and UTC hour. Readings without a building form one null group."""
     return totals(core, hour=clock.hour_start("ts")).select("building_code", "hour", *FIGURES)

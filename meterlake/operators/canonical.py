@@ -33,9 +33,9 @@ def daily_totals(texts: DataFrame) -> DataFrame:
     metric, value = F.col("metric"), F.col("value")
     in_litres = metric.isin(*vocabulary.FLOWS) & (canonical_unit("unit_text") == LITRES_PER_SECOND)
     readings = (
-        convert_texts(texts)
+        convert_texts(texts.where(canonical_metric("metric_text").isNotNull()))
         .withColumn("metric", canonical_metric("metric_text"))
-        .where(F.col("ts").isNotNull() & metric.isNotNull())
+        .where(F.col("ts").isNotNull())
         .withColumn("value", F.when(in_litres, value * TO_CUBIC_METRES_PER_HOUR).otherwise(value))
         .groupBy("building_code", "meter_code", "metric", "ts")
         .agg(F.min_by(value, F.struct("file_path", "row_num")).alias("value"))

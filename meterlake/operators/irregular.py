@@ -11,7 +11,7 @@ from meterlake.operators.parsing import (
     ROLE_KEYWORDS,
     SourceProfile,
     parse_rows,
-    with_positions,
+    with_layout,
 )
 from meterlake.plans.scratch import materialize
 from meterlake.plans.sizing import lookup_side
@@ -30,11 +30,11 @@ def find_headers(sheet_rows: DataFrame, profile: SourceProfile = GUESSED) -> Dat
     value_words = [*ROLE_KEYWORDS["value"], *(name for name, role in profile.headers.items() if role == "value")]
     candidates = sheet_rows.where(contains_any(F.lower(F.array_join("cells", " ")), value_words))
     numeric = F.exists("header", lambda cell: parse_number(cell).isNotNull())
-    headers = with_positions(candidates.withColumnRenamed("cells", "header"), profile).where(
-        (F.col("ts_at") != F.col("value_at")) & ~numeric
+    headers = with_layout(candidates.withColumnRenamed("cells", "header"), profile).where(
+        (F.col("layout.ts") != F.col("layout.value")) & ~numeric
     )
     return headers.groupBy(_SHEET).agg(
-        F.min("sheet_row").alias("header_row"), F.min_by("header", "sheet_row").alias("header")
+        F.min("sheet_row").alias("header_row"), F.min_by("layout", "sheet_row").alias("layout")
     )
 
 

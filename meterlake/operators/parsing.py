@@ -1,9 +1,9 @@
 """From sheet rows with unknown headers to typed, normalized readings.
 
-Every row is converted on its own, so parsing shuffles nothing and one file cannot affect another.
+Every row is converted on its own, so no row is shuffled and one file cannot affect another.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.clock import LOCAL_ZONE
 from meterlake.functions.numbers import parse_number
-from meterlake.functions.text import entity_code, meter_code, non_blank, strip
+from meterlake.functions.text import contains_any, entity_code, meter_code, non_blank, strip
 from meterlake.functions.timestamps import parse_timestamp
 from meterlake.functions.vocabulary import METRIC_FRAGMENTS, balance_metric
+from meterlake.plans.sizing import fits_broadcast, measured
 
 # The roles that a column can play, and the header fragments that suggest each, strongest first.
 ROLE_KEYWORDS = {
@@ -88,33 +89,51 @@ LOCAL_OFFICES = SourceProfile(
 
 
 def parse_rows(rows: DataFrame, profile: SourceProfile = GUESSED) -> DataFrame:
-    """Add `source_file` and `READING_COLUMNS` to rows of `file_name`, `header` and `cells`."""
+    """Add `source_file` and `READING_COLUMNS` to rows of `file_name`, `cells` and `layout`."""
     return convert_texts(pick_cells(rows, profile), profile)
 
 
-def with_positions(rows: DataFrame, profile: SourceProfile = GUESSED) -> DataFrame:
-    """Add `ts_at` to `unit_at`: each role's position in `header`, from 1, or null."""
+def with_layout(rows: DataFrame, profile: SourceProfile = GUESSED) -> DataFrame:
+    """Add `layout`, a struct of positions in `header`, counted from 1.
+
+    It has one for each role, null if no header matches, and `date_like`, those of all headers that
+    might stand over dates. `mapped_date` and `time_of_day` are the two columns of a split timestamp.
+    """
     unmapped = F.col("header")
     if profile.headers:
         unmapped = F.transform(unmapped, lambda name: F.when(~_label(name).isin(*profile.headers), name))
     # One string holds all headers, so each keyword costs one substring search instead of a loop.
     single_lines = F.transform(unmapped, lambda name: F.replace(name, F.lit(_SEPARATOR), F.lit(" ")))
     searchable = rows.withColumn("headers", F.lower(F.array_join(single_lines, _SEPARATOR, "")))
-    positions = {
-        f"{role}_at": F.coalesce(_mapped_position(profile, role), _keyword_position(keywords))
-        for role, keywords in ROLE_KEYWORDS.items()
+    mapped = {
+        role: _leftmost([label for label, target in profile.headers.items() if target == role])
+        for role in ROLE_KEYWORDS
     }
-    return searchable.withColumns(positions).drop("headers")
+    layout = F.struct(
+        *(F.coalesce(mapped[role], _by_keyword(words)).alias(role) for role, words in ROLE_KEYWORDS.items()),
+        _positions(lambda label: contains_any(label, ROLE_KEYWORDS["ts"])).alias("date_like"),
+        mapped["ts"].alias("mapped_date"),
+        _leftmost([profile.time_header] if profile.time_header else []).alias("time_of_day"),
+    )
+    return searchable.withColumn("layout", layout).drop("headers")
+
+
+def with_shared_layout(rows: DataFrame, profile: SourceProfile = GUESSED) -> DataFrame:
+    """`with_layout` for rows that repeat their sheet's header: each distinct header is resolved once.
+
+    Should there be too many of them to broadcast, resolving per row is still cheaper than a shuffle.
+    """
+    layouts = measured(with_layout(rows.select("header").distinct(), profile))
+    return rows.join(F.broadcast(layouts), "header") if fits_broadcast(layouts) else with_layout(rows, profile)
 
 
 def pick_cells(rows: DataFrame, profile: SourceProfile = GUESSED) -> DataFrame:
-    """Add `TEXT_COLUMNS`: each role's cell, as typed. One column may serve several roles."""
-    texts = {f"{role}_text": _cell(F.col(f"{role}_at")) for role in ROLE_KEYWORDS}
+    """Add `TEXT_COLUMNS`: each role's cell under `layout`, as typed. One column may serve several roles."""
+    texts = {f"{role}_text": _cell(role) for role in ROLE_KEYWORDS}
     if profile.time_header:
-        day = non_blank(_cell(_mapped_position(profile, "ts")))
-        time = non_blank(_cell(_position_of([profile.time_header])))
-        texts["ts_text"] = F.coalesce(F.concat(day, F.lit(" "), time), texts["ts_text"])
-    return with_positions(rows, profile).withColumns(texts).select(*rows.columns, *TEXT_COLUMNS)
+        joined = F.concat(non_blank(_cell("mapped_date")), F.lit(" "), non_blank(_cell("time_of_day")))
+        texts["ts_text"] = F.coalesce(joined, texts["ts_text"])
+    return rows.withColumns(texts)
 
 
 def convert_texts(texts: DataFrame, profile: SourceProfile = GUESSED) -> DataFrame:
@@ -160,22 +179,20 @@ def _label(header: Column) -> Column:
     return F.lower(strip(header))
 
 
-def _position_of(labels: Sequence[str]) -> Column:
-    matches = F.transform("header", lambda name, index: F.when(_label(name).isin(*labels), index + 1))
-    return F.array_min(matches)
+def _positions(matches: Callable[[Column], Column]) -> Column:
+    return F.array_compact(F.transform("header", lambda name, index: F.when(matches(_label(name)), index + 1)))
 
 
-def _mapped_position(profile: SourceProfile, role: str) -> Column:
-    labels = [label for label, mapped in profile.headers.items() if mapped == role]
-    return _position_of(labels) if labels else F.lit(None)
+def _leftmost(labels: Sequence[str]) -> Column:
+    return F.get(_positions(lambda label: label.isin(*labels)), 0) if labels else F.lit(None).cast("int")
 
 
-def _keyword_position(keywords: Sequence[str]) -> Column:
+def _by_keyword(keywords: Sequence[str]) -> Column:
     headers = F.col("headers")
     before = (F.when(headers.contains(word), F.substring_index(headers, word, 1)) for word in keywords)
     return F.array_size(F.split(F.coalesce(*before), _SEPARATOR))
 
 
-def _cell(position: Column) -> Column:
-    cell = F.try_element_at("cells", position)
+def _cell(position: str) -> Column:
+    cell = F.try_element_at("cells", F.col(f"layout.{position}"))
     return F.when(~cell.isin(*MISSING_MARKERS), cell)

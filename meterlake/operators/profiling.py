@@ -5,20 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.text import contains_any
 from meterlake.functions.timestamps import parse_timestamp
-from meterlake.operators.parsing import GUESSED, ROLE_KEYWORDS, SourceProfile
+from meterlake.operators.parsing import GUESSED, SourceProfile
 
 
 def first_date_cell(profile: SourceProfile = GUESSED) -> Column:
     """The `position` and `ts` of a row's leftmost timestamp under a date-like header; null without one."""
 
-    def read(name: Column, index: Column) -> Column:
-        ts = parse_timestamp(F.get("cells", index), profile.zone, profile.day_first)
-        candidate = F.when(contains_any(F.lower(name), ROLE_KEYWORDS["ts"]), ts)
-        return F.struct((index + 1).alias("position"), candidate.alias("ts"))
+    def read(position: Column) -> Column:
+        ts = parse_timestamp(F.try_element_at("cells", position), profile.zone, profile.day_first)
+        return F.struct(position.alias("position"), ts.alias("ts"))
 
-    return F.get(F.filter(F.transform("header", read), lambda cell: cell["ts"].isNotNull()), 0)
+    return F.get(F.filter(F.transform("layout.date_like", read), lambda cell: cell["ts"].isNotNull()), 0)
 
 
 def profile_sheets(rows: DataFrame, sheet: Sequence[str], **counts: Column) -> DataFrame:

@@ -6,7 +6,7 @@ into ordered slices, run the window per slice, and connect the slices through a
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import DAY, periods_since_epoch
@@ -53,14 +53,16 @@ def with_previous(
     return lagged.where(~starts_slice).drop("ends_slice").unionByName(first_rows)
 
 
-def with_position(rows: DataFrame, group: str, order: str) -> DataFrame:
-    """Add `position`, which numbers each group's rows from 1 by the unique column `order`."""
+def with_position(rows: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
+    """Add `position`, which numbers each group's rows from 1. `order` must leave no ties."""
     # Range boundaries come from a sample, so the slices are fixed in storage before they are used twice.
-    sliced = materialize(rows.repartitionByRange(group, order).withColumn("slice", F.spark_partition_id()))
-    rows_before = F.sum("count").over(Window.partitionBy(group).orderBy("slice")) - F.col("count")
-    offsets = sliced.groupBy(group, "slice").count().select(group, "slice", rows_before.alias("offset"))
+    piece = F.struct(group, F.spark_partition_id().alias("number"))
+    sliced = materialize(rows.repartitionByRange(group, *order).withColumn("slice", piece))
+    up_to_slice = Window.partitionBy(f"slice.{group}").orderBy("slice.number")
+    rows_before = F.sum("count").over(up_to_slice) - F.col("count")
+    offsets = sliced.groupBy("slice").count().select("slice", rows_before.alias("offset"))
     return (
-        sliced.withColumn("rank", F.row_number().over(Window.partitionBy(group, "slice").orderBy(order)))
-        .join(offsets, [group, "slice"])
+        sliced.withColumn("rank", F.row_number().over(Window.partitionBy("slice").orderBy(*order)))
+        .join(offsets, "slice")
         .select(*rows.columns, (F.col("offset") + F.col("rank")).alias("position"))
     )

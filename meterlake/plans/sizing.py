@@ -1,4 +1,4 @@
-"""Plan choices that depend on how large a table is. Nothing is broadcast without passing through here."""
+"""Plan choices that depend on how large a table is. Every broadcast hint is preceded by a check here."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,34 +6,62 @@ from pyspark.sql import functions as F
 from meterlake.plans.scratch import materialize
 
 
-def _sql_settings(rows: DataFrame):
+def _settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Catalyst's size estimate: the file size for a scan, not reduced by filters or grouping."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that the rows are computed from.
+
+    This bounds any result of filters, aggregates and joins on a key. Catalyst's own estimate is of
+    little use for those, as it multiplies the sizes of joined tables.
+    """
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(scans.apply(index).stats().sizeInBytes())) for index in range(scans.size()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows' input stays within spark.sql.autoBroadcastJoinThreshold."""
+    return input_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
-def fits_broadcast(*tables: DataFrame) -> bool:
-    """Whether the tables together stay within spark.sql.autoBroadcastJoinThreshold."""
-    return sum(map(estimated_bytes, tables)) <= _sql_settings(tables[0]).autoBroadcastJoinThreshold()
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The rows, marked for broadcast if they fit."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """A summary of a large input, written out so that its own size is known; a small one is left lazy."""
+    return rows if fits_broadcast(rows) else materialize(rows.hint("rebalance"))
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:
     """Prepare a filtered or aggregated table to be joined to a much larger one.
 
-    Its estimate says little, so unless that is small already the table is written and measured. If it
-    fits it is broadcast and the large side is never shuffled. Otherwise it enters the join as a plain
-    scan, the shape in which adaptive execution can split the large side's hot keys.
+    If it turns out to fit, it is broadcast and the large side is never shuffled. Otherwise it enters the
+    join as a plain scan, the shape in which adaptive execution can split the large side's hot keys.
     """
-    if not fits_broadcast(rows):
-        rows = materialize(rows.hint("rebalance"))
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    return broadcast_if_small(measured(rows))
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Share an input among all cores before CPU-heavy work, if it is too small to split by itself."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits_by_itself = estimated_bytes(rows) >= cores * _sql_settings(rows).filesMaxPartitionBytes()
-    return rows if splits_by_itself else rows.repartition(cores)
+    return rows.repartition(_cores(rows)) if _fits_one_task(rows) else rows
+
+
+def share_out(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle by a key before CPU-heavy work. The partitions are not merged, however few bytes they hold."""
+    return rows.repartition(max(_cores(rows), _settings(rows).numShufflePartitions()), *key)
+
+
+def gather(rows: DataFrame, key: str) -> DataFrame:
+    """Bring each key's rows together for writing; a key with too many for one task gets several."""
+    return rows.repartition(_cores(rows), key) if _fits_one_task(rows) else rows.hint("rebalance", key)
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _fits_one_task(rows: DataFrame) -> bool:
+    return input_bytes(rows) <= _settings(rows).filesMaxPartitionBytes()

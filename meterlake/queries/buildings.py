@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.jobs.loading import update_districts
 from meterlake.operators import identity
-from meterlake.queries.parsing import sql_code
+from meterlake.queries.parsing import sql_entity_code
 from meterlake.sources.datasets import read_table
 from meterlake.sources.warehouse import warehouse_over
 
@@ -30,7 +30,7 @@ def building_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 ASSIGN_DISTRICTS_SQL = rf"""
 WITH latest AS (
-    SELECT upper({sql_code("building_name")}) AS external_code,
+    SELECT {sql_entity_code("building_name")} AS external_code,
         regexp_replace(district_id, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS listed
     FROM district_register WHERE listed <> ''
     QUALIFY row_number() OVER (PARTITION BY external_code ORDER BY updated_at DESC NULLS LAST, listed) = 1
@@ -44,7 +44,7 @@ FROM buildings b LEFT JOIN latest USING (external_code)
 # DuckDB counts edits in bytes, so each pair is first respelled in a one-byte alphabet of its own.
 MATCH_REGISTER_NAMES_SQL = f"""
 WITH unmatched AS (
-    SELECT upper({sql_code("building_name")}) AS register_code
+    SELECT {sql_entity_code("building_name")} AS register_code
     FROM district_register WHERE register_code IS NOT NULL
     EXCEPT SELECT external_code FROM buildings
 ), pairs AS (

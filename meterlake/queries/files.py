@@ -34,14 +34,14 @@ def file_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The first sheet of every .xlsx workbook as rows of text. Unreadable ones are reported, not fatal."""
-    decoded = sheets.decode_workbooks(_discovered(spark, folder))
-    return set_aside_unreadable(warehouse_over(spark, folder), decoded).select(*_SHEET_ROW)
+    blocks = sheets.decode_workbooks(_discovered(spark, folder))
+    return set_aside_unreadable(warehouse_over(spark, folder), blocks).select(*_SHEET_ROW)
 
 
 def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Every CSV file as numbered rows of text, whatever its delimiter. Unreadable ones are reported."""
-    decoded = sheets.decode_csv(_discovered(spark, folder))
-    return set_aside_unreadable(warehouse_over(spark, folder), decoded).select(*_SHEET_ROW)
+    blocks = sheets.decode_csv(_discovered(spark, folder))
+    return set_aside_unreadable(warehouse_over(spark, folder), blocks).select(*_SHEET_ROW)
 
 
 def unreadable_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,8 +15,8 @@ _CODES = ("building_code", "itp_code", "meter_code")
 _PARSED = ("file_path", "source_file", "row_num", *parsing.READING_COLUMNS)
 
 
-def _sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "raw_rows"))
+def _sheet_rows(spark: SparkSession, folder: str, profile: parsing.SourceProfile = parsing.GUESSED) -> DataFrame:
+    return parsing.with_shared_layout(read_table(spark, folder, "raw_rows"), profile)
 
 
 def _typed(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,14 +56,14 @@ def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Sheet rows of any layout as typed, normalized readings. No row is dropped."""
-    return parsing.parse_rows(_sheet_rows(spark, folder)).select(*_PARSED)
+    return parsing.parse_rows(spread(_sheet_rows(spark, folder))).select(*_PARSED)
 
 
 def parse_mapped_readings(
     spark: SparkSession, folder: str, profile: parsing.SourceProfile = parsing.LOCAL_OFFICES
 ) -> DataFrame:
     """Sheet rows as readings under a source profile: named headers, day-first dates and local time."""
-    return parsing.parse_rows(_sheet_rows(spark, folder), profile).select(*_PARSED)
+    return parsing.parse_rows(spread(_sheet_rows(spark, folder, profile)), profile).select(*_PARSED)
 
 
 def profile_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,12 +101,18 @@ def _sql_trim(text: str) -> str:
     return f"regexp_replace({text}, '^[{blanks}]+|[{blanks}]+$', '', 'g')"
 
 
-def sql_code(name: str) -> str:
-    """SQL for a name's code in either case. DuckDB has no NFKC, so the usual forms are folded by hand."""
+def sql_entity_code(name: str) -> str:
+    """SQL for a building's or ITP's code."""
+    return f"upper(replace({_sql_code(name)}, 'ß', 'ss'))"
+
+
+def _sql_code(name: str) -> str:
+    """DuckDB has no NFKC, so the usual compatibility characters are folded by hand."""
     plain = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz_"
     full_width = "".join(chr(ord(character) + 0xFEE0) for character in plain)
-    trimmed = f"nullif({_sql_trim(name)}, '')"
-    folded = f"nfc_normalize(translate(replace({trimmed}, '№', 'No'), '²³{full_width}', '23{plain}'))"
+    folded = f"nfc_normalize(translate(nullif({_sql_trim(name)}, ''), '{full_width}', '{plain}'))"
+    for sign, letters in {"№": "No", "²": "2", "³": "3", "℃": "°C", "ﬁ": "fi", "ﬂ": "fl"}.items():
+        folded = f"replace({folded}, '{sign}', '{letters}')"
     return rf"regexp_replace({folded}, '[^\pL\pN_]+', '_', 'g')"
 
 
@@ -159,9 +165,9 @@ _CONVERTED_COLUMNS = rf"""
     {_sql_trim("unit_text")} AS unit,
     translate(lower(unit), ' ' || chr(9), '') AS unit_key,
     coalesce({_sql_name_of("unit_key", vocabulary.UNIT_SPELLINGS)}, unit, '') AS canonical_unit,
-    upper({sql_code("building_text")}) AS named_building,
-    upper({sql_code("itp_text")}) AS named_itp,
-    lower({sql_code("meter_text")}) AS named_meter,
+    {sql_entity_code("building_text")} AS named_building,
+    {sql_entity_code("itp_text")} AS named_itp,
+    lower({_sql_code("meter_text")}) AS named_meter,
     coalesce(named_building, CASE WHEN lower(file_name) LIKE '%хвс%' THEN 'BUILDING_XVS'
         WHEN lower(file_name) LIKE '%гвс%' THEN 'BUILDING_GVS' ELSE 'UNKNOWN' END) AS building_code,
     coalesce(named_itp, building_code || '_ITP') AS itp_code,

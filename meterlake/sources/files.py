@@ -119,7 +119,7 @@ def match_patterns(files: DataFrame, patterns: Iterable[str] = DEFAULT_PATTERNS)
     matching = files.where(file_name().rlike(rf"\A(?!\.)(?:{choices or '(?!)'})\z")).select(
         "file_path", F.left("file_path", folder_length).alias("folder")
     )
-    return with_position(matching, "folder", "file_path")
+    return with_position(matching, "folder", ["file_path"])
 
 
 def fingerprints(files: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Decoding delivered files into sheet rows.
 
-The decoders take discovered files and give `row_num`, `header`, `cells` and `error` next to the columns
-that name the file. A file without data rows gives one row with a null `row_num`, which carries the
+The decoders take discovered files and give *blocks*: the columns that name the file, its `header`, up
+to a few thousand data `rows` and the `first_row_num` among them. Work on a header is thus done once per
+block, and a long file can be shared among tasks. Every file gives at least one block, which carries the
 `error` if the file is unreadable. So no file goes missing, and none can fail the job.
 """
 
@@ -23,93 +24,94 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 
 def decode(files: DataFrame) -> DataFrame:
-    """The sheet rows of files of every format."""
+    """The blocks of files of every format."""
     legacy = files.where(F.col("format") == "xls").select(
         *FILE_COLUMNS, F.lit("binary .xls workbooks are not supported").alias("error")
     )
-    return decode_workbooks(files).unionByName(decode_csv(files)).unionByName(legacy, allowMissingColumns=True)
-
-
-def data_rows(decoded: DataFrame) -> DataFrame:
-    """The decoded rows without the placeholders of empty and unreadable files."""
-    return decoded.where(F.col("row_num").isNotNull()).drop("error")
-
-
-def unreadable(decoded: DataFrame) -> DataFrame:
-    """The files that could not be decoded, with the reason."""
-    return decoded.where(F.col("error").isNotNull()).select(*FILE_COLUMNS, "error")
+    supported = decode_workbooks(files).unionByName(decode_csv(files))
+    return supported.unionByName(legacy, allowMissingColumns=True)
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
-    """The rows of each workbook's first sheet, under its first row."""
-    blocks = _workbook_blocks(files, whole_book=False)
+    """The blocks of each workbook's first sheet, under its first row."""
     holds_header = F.col("rows_before") == 0
-    rows = blocks.withColumn("header", _without_trailing_nulls(F.col("top_row"))).select(
+    return _unpack_workbooks(files, whole_book=False).select(
         *FILE_COLUMNS,
-        "header",
+        _without_trailing_nulls(F.col("top_row")).alias("header"),
         "error",
         F.when(holds_header, 1).otherwise(F.col("rows_before")).alias("first_row_num"),
-        F.posexplode_outer(F.when(holds_header, _after_first(F.col("rows"))).otherwise(F.col("rows"))),
-    )
-    return _under_header(rows, F.col("first_row_num") + F.col("pos"), F.col("col"))
-
-
-def decode_all_sheets(files: DataFrame) -> DataFrame:
-    """Every non-empty row of every sheet of the readable workbooks, with merged cells filled in."""
-    rows = _workbook_blocks(files, whole_book=True).select(
-        *FILE_COLUMNS, "sheet", "sheet_name", "rows_before", F.posexplode("rows").alias("pos", "cells")
-    )
-    sheet_row = F.col("rows_before") + F.col("pos") + 1
-    return rows.where(F.array_size("cells") > 0).select(
-        *FILE_COLUMNS, "sheet", "sheet_name", sheet_row.alias("sheet_row"), "cells"
+        F.slice("rows", F.when(holds_header, 2).otherwise(1), xlsx.ROWS_PER_BLOCK).alias("rows"),
     )
 
 
 def decode_csv(files: DataFrame) -> DataFrame:
-    """The records of each CSV file, under its first record."""
+    """The blocks of each CSV file, under its first record."""
     text, delimiter, records = F.col("text"), F.col("delimiter"), F.col("records")
     error = F.when(~F.is_valid_utf8(text), "not valid UTF-8").when(
         csv_text.has_unclosed_quote(F.try_element_at(records, F.lit(-1)), delimiter), "unclosed quote"
     )
-    header = csv_text.split_fields(F.get(records, 0), delimiter)
-    rows = (
+    header = _without_trailing_nulls(csv_text.split_fields(F.get(records, 0), delimiter))
+    starts = F.sequence(F.lit(2), F.greatest(F.array_size(records), F.lit(2)), F.lit(xlsx.ROWS_PER_BLOCK))
+    cut = F.transform(starts, lambda start: F.slice(records, start, xlsx.ROWS_PER_BLOCK))
+    return (
         _of_format(files, "csv")
         .withColumn("text", F.col("content").cast("string"))
         .withColumn("delimiter", csv_text.detect_delimiter(text))
         .withColumn("records", csv_text.split_records(text, delimiter))
-        .withColumns({"error": error, "header": _without_trailing_nulls(header)})
+        .withColumn("error", error)
+        .withColumn("records", F.when(F.col("error").isNull(), records))
+        .withColumn("header", header)
+        .select(*FILE_COLUMNS, "header", "error", "delimiter", F.posexplode_outer(cut))
         .select(
             *FILE_COLUMNS,
             "header",
             "error",
-            "delimiter",
-            F.posexplode_outer(F.when(F.col("error").isNull(), _after_first(records))),
+            (F.col("pos") * xlsx.ROWS_PER_BLOCK + 1).alias("first_row_num"),
+            F.transform("col", lambda record: csv_text.split_fields(record, delimiter)).alias("rows"),
         )
     )
-    return _under_header(rows, F.col("pos") + 1, csv_text.split_fields(F.col("col"), delimiter))
+
+
+def decode_all_sheets(files: DataFrame) -> DataFrame:
+    """Every non-empty row of every sheet of the readable workbooks, with merged cells filled in."""
+    rows = _unpack_workbooks(files, whole_book=True).select(
+        *FILE_COLUMNS, "sheet", "sheet_name", "rows_before", F.posexplode("rows").alias("pos", "cells")
+    )
+    sheet_row = F.col("rows_before") + F.col("pos") + 1
+    return rows.where(F.array_size("cells") > 0).select(
+        *FILE_COLUMNS, "sheet", "sheet_name", sheet_row.alias("sheet_row"), "cells"
+    )
+
+
+def sheet_rows(blocks: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per data row, with its `row_num` and its `cells` cut or padded to the header's width.
+
+    With `keep_empty`, a file without data rows stays as one row whose `row_num` is null.
+    """
+    kept = blocks.drop("first_row_num", "rows").columns
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    width = F.array_size("header")
+    padded = F.concat("col", F.array_repeat(F.lit(None).cast("string"), width))
+    return blocks.select(*kept, "first_row_num", explode("rows")).select(
+        *kept, (F.col("first_row_num") + F.col("pos")).alias("row_num"), F.slice(padded, 1, width).alias("cells")
+    )
+
+
+def unreadable(blocks: DataFrame) -> DataFrame:
+    """The files that could not be decoded, with the reason."""
+    return blocks.where(F.col("error").isNotNull()).select(*FILE_COLUMNS, "error")
 
 
 def _of_format(files: DataFrame, extension: str) -> DataFrame:
     return spread(files.where(F.col("format") == extension).select(*FILE_COLUMNS, "content"))
 
 
-def _workbook_blocks(files: DataFrame, whole_book: bool) -> DataFrame:
+def _unpack_workbooks(files: DataFrame, whole_book: bool) -> DataFrame:
     workbooks = _of_format(files, "xlsx")
     schema = StructType([*workbooks.drop("content").schema, *from_arrow_schema(xlsx.BLOCK_SCHEMA)])
     return workbooks.mapInArrow(partial(xlsx.unpack, whole_book=whole_book), schema)
 
 
-def _after_first(items: Column) -> Column:
-    return F.slice(items, 2, F.array_size(items))
-
-
 def _without_trailing_nulls(cells: Column) -> Column:
     filled = F.transform(cells, lambda cell, index: F.when(cell.isNotNull(), index + 1))
     return F.slice(cells, 1, F.coalesce(F.array_max(filled), F.lit(0)))
-
-
-def _under_header(rows: DataFrame, row_num: Column, cells: Column) -> DataFrame:
-    """The common result of the decoders, with the cells cut or padded to the header's width."""
-    width = F.array_size("header")
-    fitted = F.slice(F.concat(cells, F.array_repeat(F.lit(None).cast("string"), width)), 1, width)
-    return rows.select(*FILE_COLUMNS, row_num.alias("row_num"), "header", fitted.alias("cells"), "error")

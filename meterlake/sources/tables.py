@@ -7,13 +7,14 @@ deleted or edited, so a failed write leaves the previous content readable. A tab
 
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import midnight, utc_date
-from meterlake.plans.sizing import lookup_side
+from meterlake.plans.sizing import gather, lookup_side
 from meterlake.schemas import column_names
 from meterlake.sources import filesystem
 
@@ -63,6 +64,8 @@ class Table:
         self.columns = column_names(schema)
         self._history = history
         self._on_commit = on_commit
+        # Finished folders never change, so a repeated read need not list their files again.
+        self._open = lru_cache(maxsize=2)(self._read_folders)
 
     def batches(self) -> list[Batch]:
         """The finished batches that make up the table, oldest first."""
@@ -98,18 +101,24 @@ class Table:
         """Replace all rows."""
         self._commit(rows, self._next_batch("overwrite", as_of))
 
+    def unused_folders(self) -> list[str]:
+        """The folders that no longer hold current rows. They may be removed once no older read is running."""
+        started = [Batch.at(path) for path in filesystem.glob(self.spark, f"{self.path}/batch-*")]
+        current, version = set(self.batches()), self.version()
+        return [batch.path for batch in started if batch not in current and batch.number < version]
+
     def _history_under(self, batches: Sequence[Batch]) -> DataFrame | None:
         return None if batches and batches[0].mode == "overwrite" else self._history
 
     def _scan(self, folders: Sequence[str], history: DataFrame | None = None) -> DataFrame:
-        if folders:
-            rows = self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
-        else:
-            rows = no_rows(self.spark, self.schema)
+        rows = self._open(tuple(folders)) if folders else no_rows(self.spark, self.schema)
         if history is None:
             return rows
         return rows.unionByName(history, allowMissingColumns=True).select(*self.columns)
 
+    def _read_folders(self, folders: tuple[str, ...]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+
     def _next_batch(self, mode: str, as_of: int) -> str:
         # Unfinished batches keep their number, so their leftovers never mix with a retry's files.
         started = filesystem.glob(self.spark, f"{self.path}/batch-*")
@@ -132,19 +141,18 @@ class DayTable(Table):
     def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str, **options):
         super().__init__(spark, path, schema, **options)
         self.time_column = time_column
+        self._days: dict[Batch, list[date]] = {}
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The current rows, of all days or the given ones. Other days' folders are not opened."""
         batches = self.batches()
         wanted = None if days is None else set(days)
-        replaced: set[date] = set()
-        folders: list[str] = []
-        for batch in reversed(batches):
-            held = self._days_of(batch)
-            visible = held - replaced if wanted is None else (held - replaced) & wanted
-            folders += [f"{batch.path}/{_DAY_FOLDER}={day}" for day in sorted(visible)]
-            if batch.mode == "replace":
-                replaced |= held
+        holders, replaced = self._holders(batches)
+        folders = [
+            _day_folder(batch, day)
+            for day in sorted(holders.keys() if wanted is None else holders.keys() & wanted)
+            for batch in holders[day]
+        ]
         history = self._history_under(batches)
         return self._scan(folders, None if history is None else self._on_days(history, wanted, replaced))
 
@@ -176,9 +184,38 @@ class DayTable(Table):
         elif days:
             self.replace_days(derive(source.read(days)), days, version)
 
-    def _days_of(self, batch: Batch) -> set[date]:
-        folders = filesystem.glob(self.spark, f"{batch.path}/{_DAY_FOLDER}=*")
-        return {date.fromisoformat(folder.rpartition("=")[2]) for folder in folders}
+    def compact(self) -> None:
+        """Rewrite the days that frequent appends have scattered over several batches."""
+        holders, _ = self._holders(self.batches())
+        if scattered := [day for day, batches in holders.items() if len(batches) > 1]:
+            self.replace_days(self.read(scattered), scattered, self.as_of())
+
+    def unused_folders(self) -> list[str]:
+        """As for any table, and also the folders of days that have since been replaced."""
+        batches = self.batches()
+        holders, _ = self._holders(batches)
+        hidden = (
+            _day_folder(batch, day) for batch in batches for day in self._days_of(batch) if batch not in holders[day]
+        )
+        return sorted([*super().unused_folders(), *hidden])
+
+    def _holders(self, batches: Sequence[Batch]) -> tuple[dict[date, list[Batch]], set[date]]:
+        """The batches that hold each day's current rows, and the days whose history is replaced."""
+        holders: dict[date, list[Batch]] = {}
+        replaced: set[date] = set()
+        for batch in batches:
+            for day in self._days_of(batch):
+                if batch.mode == "replace":
+                    holders[day] = []
+                    replaced.add(day)
+                holders.setdefault(day, []).append(batch)
+        return holders, replaced
+
+    def _days_of(self, batch: Batch) -> list[date]:
+        if batch not in self._days:
+            folders = filesystem.glob(self.spark, _day_folder(batch, "*"))
+            self._days[batch] = [date.fromisoformat(folder.rpartition("=")[2]) for folder in folders]
+        return self._days[batch]
 
     def _on_days(self, rows: DataFrame, wanted: set[date] | None, replaced: set[date]) -> DataFrame:
         ts = F.col(self.time_column)
@@ -192,8 +229,7 @@ class DayTable(Table):
         return rows.where(in_range & utc_date(ts).isin(days))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing packs small days into one task and splits a large day over many.
-        by_day = rows.withColumn(_DAY_FOLDER, utc_date(self.time_column)).hint("rebalance", _DAY_FOLDER)
+        by_day = gather(rows.withColumn(_DAY_FOLDER, utc_date(self.time_column)), _DAY_FOLDER)
         return by_day.write.format("parquet").partitionBy(_DAY_FOLDER)
 
 
@@ -258,7 +294,7 @@ class CsvExport(Table):
 
     OPTIONS = {"header": True, "encoding": "UTF-8", "escape": '"'}
 
-    def _scan(self, folders: Sequence[str], history: DataFrame | None = None) -> DataFrame:
+    def _read_folders(self, folders: tuple[str, ...]) -> DataFrame:
         return self.spark.read.csv(list(folders), self.schema, multiLine=True, **self.OPTIONS)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -266,6 +302,10 @@ class CsvExport(Table):
         return rows.write.format("csv").options(**self.OPTIONS, **untrimmed)
 
 
+def _day_folder(batch: Batch, day: date | str) -> str:
+    return f"{batch.path}/{_DAY_FOLDER}={day}"
+
+
 def _with_batch(scan: DataFrame) -> DataFrame:
     """Add `batch` and `as_of` from the name of the folder that each row was read from."""
     parts = (F.regexp_extract("_metadata.file_path", r".*/batch-(\d+)-\w+-(\d+)/", group) for group in (1, 2))

@@ -53,6 +53,10 @@ class Warehouse:
         self.calendar = self.table("features/time_attributes", schemas.CALENDAR)
         self.monthly_report = CsvExport(spark, f"{self.root}/exports/monthly_balance", schemas.MONTHLY_REPORT)
 
+    def tables(self) -> list[Table]:
+        """All of the tables above."""
+        return [member for member in vars(self).values() if isinstance(member, Table)]
+
     def hierarchy(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The current buildings, ITPs and meters."""
         return self.buildings.read(), self.itps.read(), self.meters.read()
