@@ -1,6 +1,7 @@
 """Finding delivered files. Deliveries land in dated folders: raw/YYYY-MM-DD/NAME."""
 
 import fnmatch
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -23,11 +24,18 @@ _DATED_FOLDER = r"\Araw/((?!0000)\d{4}-\d\d-\d\d)/"
 # Names that begin with ~$ are the lock files of open spreadsheets.
 _SPREADSHEET = _DATED_FOLDER + r"(?!~\$)[^/]*\.(?i:xlsx|xls|csv)\z"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_HIDDEN_SPREADSHEET = "[_.]*.{[xX][lL][sS],[xX][lL][sS][xX],[cC][sS][vV]}"
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class DropFolder:
-    """Deliveries on a file system; `root` is the folder that holds raw/."""
+    """Deliveries on a file system; `root` is the folder that holds raw/.
+
+    Spark's file sources pass over empty files and names that begin with '_' or '.'. Spreadsheets with
+    such a name are logged, so that they can be renamed.
+    """
 
     spark: SparkSession
     root: str
@@ -45,6 +53,9 @@ class DropFolder:
             folders = [f"{self.root}/raw/{day}" for day in self.existing_days(days)]
         if not folders:
             return no_rows(self.spark, schemas.DELIVERED_FILES)
+        for folder in folders if days is not None else [f"{self.root}/raw/*"]:
+            for path in filesystem.glob(self.spark, f"{folder}/{_HIDDEN_SPREADSHEET}"):
+                log.warning("Not read because its name begins with '_' or '.': %s", path)
         return self._relative(self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True))
 
     def stream(self) -> DataFrame:

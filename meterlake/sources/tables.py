@@ -112,8 +112,9 @@ class Table:
 
     def _scan(self, folders: Sequence[str], history: DataFrame | None = None) -> DataFrame:
         rows = self._open(tuple(folders)) if folders else no_rows(self.spark, self.schema)
-        if history is None:
-            return rows
+        return rows if history is None else self._on_top_of(history, rows)
+
+    def _on_top_of(self, history: DataFrame, rows: DataFrame) -> DataFrame:
         return rows.unionByName(history, allowMissingColumns=True).select(*self.columns)
 
     def _read_folders(self, folders: tuple[str, ...]) -> DataFrame:
@@ -253,18 +254,18 @@ class LoadTable(Table):
         """The current rows of all loads, of one load id, or of a table of `load_id` values."""
         batches = self.batches()
         history = self._history_under(batches)
-        listed = of_loads(self._listed(batches), loads)
+        if len(batches) + (history is not None) <= 1:
+            return of_loads(super().read(), loads)
+        latest = lookup_side(of_loads(self._listed(batches), loads).groupBy("load_id").agg(F.max("batch").alias("batch")))
         if loads is not None and len(batches) > 1:
-            needed = {number for (number,) in listed.select("batch").distinct().collect()}
+            needed = {number for (number,) in latest.select("batch").distinct().collect()}
             batches = [batch for batch in batches if batch.number in needed]
         rows = self._scan([batch.path for batch in batches])
-        if len(batches) + (history is not None) > 1:
-            latest = lookup_side(listed.groupBy("load_id").agg(F.max("batch").alias("batch")))
-            rows = _with_batch(rows).join(latest, ["load_id", "batch"], "left_semi")
-            history = None if history is None else history.join(latest, "load_id", "left_anti")
-        if history is not None:
-            rows = rows.unionByName(history, allowMissingColumns=True)
-        return of_loads(rows, loads).select(*self.columns)
+        if batches:
+            rows = _with_batch(rows).join(latest, ["load_id", "batch"], "left_semi").select(*self.columns)
+        if history is None:
+            return rows
+        return self._on_top_of(of_loads(history, loads).join(latest, "load_id", "left_anti"), rows)
 
     def replace_loads(self, rows: DataFrame, loads: DataFrame | str, as_of: int = 0) -> None:
         """Make `rows` the whole content of `loads`, which must cover them. A load without rows is cleared."""
