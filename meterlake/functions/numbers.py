@@ -34,5 +34,11 @@ def finite_or_null(value: Column) -> Column:
 
 
 def clamp(value: Column, low: float, high: float) -> Column:
-    """The value moved into a range; unlike with least and greatest, null stays null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+    """The value moved into a range; unlike with least and greatest alone, null stays null."""
+    return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(low)), F.lit(high)))
+
+
+def bounded_ratio(part: Column, whole: Column | str, limit: float) -> Column:
+    """`part` over the size of `whole`, held within plus and minus `limit`; null where it is undefined."""
+    ratio = F.try_divide(part, F.abs(whole))
+    return F.when(is_finite(ratio), F.least(F.greatest(ratio, F.lit(-limit)), F.lit(limit)))

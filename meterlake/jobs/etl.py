@@ -13,8 +13,7 @@ from meterlake.jobs.loading import CoreLoad
 from meterlake.jobs.publishing import publish
 from meterlake.operators.loading import BY_PATH, METER_BY_CODE
 from meterlake.operators.parsing import GUESSED, SourceProfile
-from meterlake.plans.scratch import scratch_scope
-from meterlake.plans.sizing import lookup_side
+from meterlake.plans.scratch import materialize, scratch_scope
 from meterlake.sources.files import DropFolder, FileArchive, discover, folder_date
 from meterlake.sources.tables import Table, load_ids, of_loads, stamped
 from meterlake.sources.warehouse import Warehouse
@@ -177,7 +176,7 @@ def _outstanding(warehouse: Warehouse, scope: DataFrame | str | None, done: Data
     if isinstance(scope, str):
         return scope
     staged = warehouse.staged.loads().select("load_id", "batch")
-    loads = lookup_side(
+    loads = materialize(
         of_loads(staged.unionByName(done.select("load_id", "as_of"), allowMissingColumns=True), scope)
         .groupBy("load_id")
         .agg((F.max("batch") > F.coalesce(F.max("as_of"), F.lit(-1))).alias("outstanding"))

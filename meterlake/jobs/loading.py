@@ -5,17 +5,21 @@ between two writes is completed by running it again.
 """
 
 from collections.abc import Sequence
-from datetime import date
 from functools import cached_property, reduce
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.clock import utc_date
 from meterlake.operators import corrections, gating, identity, loading
 from meterlake.plans.scratch import materialize
-from meterlake.sources.tables import Table, days_in
+from meterlake.plans.sizing import broadcast_limit, fits_broadcast, measured
+from meterlake.sources.tables import Table, days_in, of_loads
 from meterlake.sources.warehouse import Warehouse
 
+_HASH_BYTES = 8
+
 
 class CoreLoad:
     """Loads one set of staged readings. Loads with an unusable row are left out.
@@ -63,20 +67,17 @@ class CoreLoad:
         return self
 
     def add_measurements(self) -> "CoreLoad":
-        """Append the unseen hierarchy, then the first arrival of each meter and instant not yet stored.
-
-        Only the days that the readings fall on are checked against history.
-        """
-        rows, measurements = self._keyed_rows(), self.warehouse.measurements
+        """Append the unseen hierarchy, then the first arrival of each meter and instant not yet stored."""
+        rows, rivals = self._keyed(self._in_arrival_order(self.rows)), self._stored_rivals()
         self.add_meters()
-        measurements.append(loading.new_measurements(rows, measurements.read(self._days())))
+        self.warehouse.measurements.append(loading.new_measurements(rows, rivals))
         return self
 
     def correct_measurements(self) -> DataFrame:
         """Let the latest arrival overrule stored values, rewriting the days that change; return the changes."""
-        rows, measurements = self._keyed_rows(), self.warehouse.measurements
+        rows, rivals = self._keyed(self._in_arrival_order(self.rows)), self._stored_rivals()
         self.add_meters()
-        changes = materialize(corrections.find_corrections(rows, measurements.read(self._days())))
+        changes, measurements = materialize(corrections.find_corrections(rows, rivals)), self.warehouse.measurements
         if days := days_in(changes, "ts"):
             measurements.replace_days(corrections.merge_corrections(changes, measurements.read(days)), days)
         return changes
@@ -107,15 +108,35 @@ class CoreLoad:
             "rows_inserted": self.warehouse.measurements,
         }
 
+    @cached_property
+    def _registry(self) -> DataFrame:
+        """The registry; once it has outgrown a broadcast, only the entries of the loads at hand."""
+        registry = self.warehouse.registry.read().select("load_id", *self.arrival)
+        if fits_broadcast(registry):
+            return registry
+        return measured(of_loads(registry, self.readings.select("load_id").distinct()))
+
     def _in_arrival_order(self, rows: DataFrame) -> DataFrame:
-        return loading.with_arrival(rows, self.warehouse.registry.read(), self.arrival)
+        return loading.with_arrival(rows, self._registry, self.arrival)
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        return loading.with_meter_id(rows, self.warehouse.itps.read(), self.warehouse.meters.read(), self.meter_key)
 
-    def _keyed_rows(self) -> DataFrame:
-        itps, meters = self.warehouse.itps.read(), self.warehouse.meters.read()
-        return loading.with_meter_id(self._in_arrival_order(self.rows), itps, meters, self.meter_key)
+    def _stored_rivals(self) -> DataFrame:
+        """The stored measurements that the rows could collide with.
 
-    def _days(self) -> list[date]:
-        return days_in(self.claims, "day")
+        Only the days that the rows fall on are read. Late readings touch many old days but few meters on
+        each, so the quietest days, as many as fit into a broadcast, are also cut down to those meters.
+        """
+        touched = self._keyed(self.claims).select("meter_id", utc_date("day").alias("day"))
+        room, quiet, busy = broadcast_limit(touched) // _HASH_BYTES, [], []
+        for day, claims in sorted(self.claims.groupBy(utc_date("day")).count().collect(), key=itemgetter("count")):
+            room -= claims
+            (quiet if room >= 0 else busy).append(day)
+        wanted = touched.where(F.col("day").isin(quiet)).select(F.xxhash64("meter_id", "day").alias("meter_day"))
+        is_wanted = F.xxhash64("meter_id", utc_date("ts")) == F.col("meter_day")
+        stored = self.warehouse.measurements
+        return stored.read(busy).unionByName(stored.read(quiet).join(F.broadcast(wanted), is_wanted, "left_semi"))
 
 
 def update_districts(warehouse: Warehouse, register: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from meterlake.operators import corrections, gating
 from meterlake.operators.features import reading_times
 from meterlake.operators.parsing import GUESSED, READING_COLUMNS, SourceProfile, parse_rows, with_layout
 from meterlake.operators.profiling import first_date_cell, profile_sheets
+from meterlake.plans.joins import join_lookup
 from meterlake.plans.scratch import materialize
-from meterlake.plans.sizing import lookup_side, share_out
+from meterlake.plans.sizing import measured
 from meterlake.sources.sheets import FILE_COLUMNS, decode, sheet_rows, unreadable
 from meterlake.sources.tables import of_loads, stamped
 from meterlake.sources.warehouse import Warehouse
@@ -42,7 +43,7 @@ def stage_deliveries(
     written last, so a file whose run was cut short is simply parsed again by the next one.
     """
     is_registered, is_parsed = F.col("registered").isNotNull(), F.col("parsed").isNotNull()
-    work = lookup_side(
+    work = measured(
         listing.transform(_flag_known, warehouse.registry.read(), "registered")
         .transform(_flag_known, warehouse.parse_outcomes.loads(), "parsed")
         .withColumn("to_register", ~is_registered & register)
@@ -51,7 +52,7 @@ def stage_deliveries(
     )
     if work.isEmpty():
         return
-    parsed = _decode_and_parse(deliveries.join(work, "file_path", "left_semi"), profile)
+    parsed = _decode_and_parse(join_lookup(deliveries, work, "file_path", "left_semi"), profile)
     files = materialize(_judge_files(parsed).join(work.drop("file_path"), "load_id"))
     if register:
         loads = files.where("to_register").withColumn("row_count", F.col("row_count").cast("int"))
@@ -64,10 +65,11 @@ def stage_deliveries(
         warehouse.parse_outcomes.replace_loads(stamped(attempted), attempted)
 
 
-def enrich(warehouse: Warehouse, loads: DataFrame | str) -> None:
-    """Write the time attributes of the loads' staged rows in place of any earlier ones."""
+def enrich(warehouse: Warehouse, loads: DataFrame | str | None = None) -> None:
+    """Write the time attributes of some loads' staged rows, or of all, in place of any earlier ones."""
     rows = stamped(reading_times(warehouse.staged.read(loads)))
-    warehouse.reading_times.replace_loads(rows, loads, as_of=warehouse.staged.version())
+    replaced = warehouse.staged.loads() if loads is None else loads
+    warehouse.reading_times.replace_loads(rows, replaced, as_of=warehouse.staged.version())
 
 
 def replace_staged(warehouse: Warehouse, readings: DataFrame, named: DataFrame | None = None) -> None:
@@ -101,7 +103,7 @@ def _flag_known(listing: DataFrame, known: DataFrame, flag: str) -> DataFrame:
 
 
 def _decode_and_parse(deliveries: DataFrame, profile: SourceProfile) -> DataFrame:
-    blocks = with_layout(share_out(decode(deliveries), "load_id", "first_row_num"), profile)
+    blocks = with_layout(decode(deliveries), profile)
     rows = parse_rows(sheet_rows(blocks, keep_empty=True), profile)
     date_cell = first_date_cell(profile).alias("date_cell")
     return materialize(rows.select(*FILE_COLUMNS, "error", "row_num", *READING_COLUMNS, date_cell))

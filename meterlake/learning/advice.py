@@ -82,9 +82,8 @@ def recommend(store: ModelStore, core: Core, marks: DataFrame, day: date | None
 
 
 def _advice() -> Column:
-    finding = F.format_string(
-        f"On %s %s; seen on %d of the last {LOOKBACK.days} days.", F.col("last_seen").cast("string"), "evidence", "days_seen"
-    )
+    wording = f"On %s %s; seen on %d of the last {LOOKBACK.days} days."
+    finding = F.format_string(wording, F.col("last_seen").cast("string"), "evidence", "days_seen")
     return F.concat_ws(
         " ",
         look_up(F.col("issue"), ACTIONS),

@@ -1,7 +1,7 @@
 """Day-ahead forecasts of hourly consumption, for buildings and for districts.
 
-A forecast starts from the series' *typical* value: its median for that hour and kind of day over the past
-four weeks. One linear model, shared by all series, then learns how far recent deviations carry over.
+A forecast starts from the series' *typical* value: its median for that hour over the last twelve working
+days, or days off. One linear model, shared by all series, then learns how far recent deviations carry over.
 All its inputs are relative, so small and large series learn from each other, and all come from earlier
 UTC days. A series has one row per hour, which bounds every window.
 """
@@ -15,17 +15,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions import clock
-from meterlake.functions.numbers import clamp, finite_or_null, is_finite
+from meterlake.functions.numbers import bounded_ratio, finite_or_null, is_finite
+from meterlake.learning.baselines import with_trailing_median
 from meterlake.learning.store import ModelStore, Score
 from meterlake.operators.balances import metered_consumption
 from meterlake.operators.features import district_features
 from meterlake.plans.scratch import materialize
 
-HISTORY_DAYS = 28
-RECENT_DAYS = 7
+TYPICAL_DAYS = 12
+RECENT_DAYS = 5
 RANGE_COVERAGE = 0.8
 
-_FEATURES = ["recent_shift", "mean_shift", "last_deviation", "yesterday_deviation"]
+_FEATURES = ["recent_shift", "last_deviation", "yesterday_deviation"]
 _ERROR_RANGES = "district_id string, low double, high double"
 
 
@@ -59,7 +60,7 @@ def forecast_districts(store: ModelStore, hourly_totals: DataFrame, cutoff: date
     predicted = F.col("predicted")
     ranges = store.warehouse.table(f"models/district_consumption/{cutoff}/error_ranges", _ERROR_RANGES)
     tails = [(1 - RANGE_COVERAGE) / 2, (1 + RANGE_COVERAGE) / 2]
-    errors = F.percentile_approx(_deviation("actual", predicted), tails)
+    errors = F.percentile_approx(_deviation("actual", "predicted"), tails)
     ranges.overwrite(
         fitted.where(F.col("training") & F.col("typical").isNotNull())
         .groupBy("district_id")
@@ -81,38 +82,34 @@ def forecast_districts(store: ModelStore, hourly_totals: DataFrame, cutoff: date
     return forecasts.select("district_id", "ts", "actual", "baseline", "predicted", *bounds)
 
 
-def _deviation(value: Column | str, expected: Column | str) -> Column:
+def _deviation(value: str, expected: str) -> Column:
     """The relative deviation, held within 100 percent so that a spike teaches no more than a doubling."""
-    return clamp(finite_or_null(F.try_divide(value, expected) - 1), -1.0, 1.0)
+    return bounded_ratio(F.col(value) - F.col(expected), expected, 1.0)
 
 
 def _with_features(series: DataFrame, key: str, cutoff: date) -> DataFrame:
-    def earlier(days: int, *alike: str):
-        return Window.partitionBy(key, *alike).orderBy("day_number").rangeBetween(-days, -1)
-
     calendar = {
         "day_number": clock.periods_since_epoch("ts", clock.DAY),
         "hour_of_day": clock.utc_hour("ts"),
         "day_off": clock.is_weekend(clock.utc_date(clock.on_local_clock("ts"))),
         "training": clock.utc_date("ts") < cutoff,
     }
-    median = F.percentile("actual", 0.5)
-    history = {
-        "alike": median.over(earlier(HISTORY_DAYS, "hour_of_day", "day_off")),
-        "alike_mean": F.avg("actual").over(earlier(HISTORY_DAYS, "hour_of_day", "day_off")),
-        "recent": median.over(earlier(RECENT_DAYS, "hour_of_day")),
-    }
+    # Within one hour of day a series has one row per day, so preceding rows are earlier days.
+    same_hour = Window.partitionBy(key, "hour_of_day").orderBy("day_number")
+    same_hour_and_kind = Window.partitionBy(key, "hour_of_day", "day_off").orderBy("day_number")
+    by_day = Window.partitionBy(key).orderBy("day_number")
+    whole_series = by_day.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     features = {
         "recent_shift": _deviation("recent", "typical"),
-        "mean_shift": _deviation("alike_mean", "typical"),
-        "last_deviation": F.max("deviation").over(earlier(1, "hour_of_day")),
-        "yesterday_deviation": F.avg("deviation").over(earlier(1)),
-        "training_mean": F.avg(F.when(F.col("training"), F.col("actual"))).over(Window.partitionBy(key)),
+        "last_deviation": F.lag("deviation").over(same_hour),
+        "yesterday_deviation": F.avg("deviation").over(by_day.rangeBetween(-1, -1)),
+        "training_mean": F.avg(F.when(F.col("training"), F.col("actual"))).over(whole_series),
     }
     return materialize(
         series.repartition(key)
         .withColumns(calendar)
-        .withColumns(history)
+        .transform(with_trailing_median, "alike", "actual", same_hour_and_kind, TYPICAL_DAYS)
+        .transform(with_trailing_median, "recent", "actual", same_hour, RECENT_DAYS)
         .withColumn("typical", F.coalesce("alike", "recent"))
         .withColumn("deviation", _deviation("actual", "typical"))
         .withColumns(features)

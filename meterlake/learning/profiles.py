@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.clock import utc_hour
 from meterlake.functions.numbers import TOLERANCE, is_finite
 from meterlake.operators.balances import metered_consumption
+from meterlake.plans.joins import join_lookup
 from meterlake.plans.scratch import materialize
 from meterlake.sources.tables import Table
 from meterlake.sources.warehouse import Warehouse
@@ -50,7 +51,7 @@ def group_buildings(warehouse: Warehouse, hourly_totals: DataFrame, groups: int
     mean_profile = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(24))).alias("mean_profile")
     means.overwrite(grouped.groupBy("cluster").agg(F.count("*").alias("buildings"), mean_profile))
     squares = F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) ** 2)
-    return grouped.join(means.read(), "cluster").select(
+    return join_lookup(grouped, means.read(), "cluster").select(
         "building_code",
         F.array_max("profile").alias("peak_share"),
         "cluster",

@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions import clock
-from meterlake.functions.numbers import clamp, finite_or_null
+from meterlake.functions.numbers import bounded_ratio, clamp, finite_or_null
 from meterlake.functions.vocabulary import PLAUSIBLE_TEMPERATURE
+from meterlake.learning.baselines import with_trailing_median
 from meterlake.operators.alerts import DELTA_T_BAND
 from meterlake.operators.balances import VOLUMES, sums, with_lineage, with_loss
 from meterlake.plans.scratch import materialize
 from meterlake.sources.datasets import Core
 
-# Every signal lies between 0, for nothing unusual or nothing to judge by, and 1.
+# Every signal lies between 0, for nothing unusual or no meter to tell, and 1.
 SIGNALS = (
     "excess",
     "shortfall",
@@ -29,14 +30,14 @@ SIGNALS = (
 EVENING_SIGNALS = ("evening_excess", "evening_stuck", "evening_off_band")
 
 _EVENING_STARTS = 20
-_HISTORY_DAYS = 28
+_USUAL_DAYS = 9
 
 
 def daily_signals(core: Core) -> DataFrame:
     """`readings`, `SIGNALS` and `EVENING_SIGNALS` per building and UTC `day`, from that day and earlier ones."""
     hours = _building_hours(core)
     excess, off_band = F.col("excess"), F.col("off_band")
-    in_evening = clock.utc_hour("hour") >= _EVENING_STARTS
+    in_evening = F.col("hour_of_day") >= _EVENING_STARTS
     findings = {"excess": _ramp(excess, 0.01, 0.05), "stuck": F.col("stuck"), "off_band": _ramp(off_band, 0.0, 2.0)}
     days = hours.groupBy("building_code", "day").agg(
         *sums("readings"),
@@ -90,17 +91,13 @@ def _building_hours(core: Core) -> DataFrame:
             F.max(F.when(is_volume, mean == 0)).cast("double").alias("zero"),
             clamp(F.greatest(low - (t1 - t2), (t1 - t2) - high), 0.0, 5.0).alias("off_band"),
         )
-    ).withColumn("day", clock.utc_date("hour"))
-
-    same_hour = Window.partitionBy("building_code", clock.utc_hour("hour")).orderBy(F.unix_date("day"))
-    changes = {}
+    )
+    # Ratios are bounded so that one spike cannot outweigh the rest of the day.
+    hours = hours.withColumn("excess", bounded_ratio(F.col("loss") - F.col("consumption"), "supply", 0.15))
+    hours = hours.withColumns({"day": clock.utc_date("hour"), "hour_of_day": clock.utc_hour("hour")})
+    hours = hours.repartition("building_code")
+    same_hour = Window.partitionBy("building_code", "hour_of_day").orderBy("day")
     for figure in ("loss", "consumption"):
-        usual = F.percentile(figure, 0.5).over(same_hour.rangeBetween(-_HISTORY_DAYS, -1))
-        changes[f"{figure}_change"] = _share(F.col(figure) - usual, usual, 1.0)
-    excess = _share(F.col("loss") - F.col("consumption"), F.col("supply"), 0.15)
-    return hours.withColumns({"excess": excess, **changes})
-
-
-def _share(part: Column, whole: Column, limit: float) -> Column:
-    """A ratio held within a limit, so that one spike cannot outweigh the rest of the day."""
-    return clamp(finite_or_null(F.try_divide(part, F.abs(whole))), -limit, limit)
+        hours = with_trailing_median(hours, "usual", figure, same_hour, _USUAL_DAYS)
+        hours = hours.withColumn(f"{figure}_change", bounded_ratio(F.col(figure) - F.col("usual"), "usual", 1.0))
+    return hours

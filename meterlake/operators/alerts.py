@@ -7,6 +7,7 @@ from meterlake.functions import clock
 from meterlake.functions.numbers import TOLERANCE, is_finite
 from meterlake.functions.vocabulary import PLAUSIBLE_TEMPERATURE, TEMPERATURES
 from meterlake.operators.balances import VOLUMES
+from meterlake.plans.joins import join_summary
 
 # The share by which hot water used may differ from cold water taken in.
 ALLOWED_MISMATCH = 0.1
@@ -62,8 +63,7 @@ def temperature_drops(
     """Per ITP and hour, the mean plausible supply and return temperature and how the drop fits `band`."""
     sensors = meters.where(F.col("metric").isin(*TEMPERATURES)).select("meter_id", "itp_id", "metric")
     means = (
-        measurements.where(F.col("value").between(*PLAUSIBLE_TEMPERATURE))
-        .join(sensors, "meter_id")
+        join_summary(measurements.where(F.col("value").between(*PLAUSIBLE_TEMPERATURE)), sensors, "meter_id")
         .groupBy("itp_id", clock.hour_start("ts").alias("hour"))
         .agg(*(F.avg(F.when(F.col("metric") == name, F.col("value"))).alias(name.lower()) for name in TEMPERATURES))
     )

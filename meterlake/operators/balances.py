@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from meterlake.functions import clock
 from meterlake.functions.numbers import is_finite
-from meterlake.plans.sizing import broadcast_if_small, fits_broadcast
+from meterlake.plans.joins import join_lookup
+from meterlake.plans.sizing import fits_broadcast
 from meterlake.sources.datasets import Core
 
 VOLUMES = ("supply", "return", "consumption")
@@ -32,7 +33,7 @@ def meter_lineage(buildings: DataFrame, itps: DataFrame, meters: DataFrame) -> D
 
 def with_lineage(rows: DataFrame, core: Core) -> DataFrame:
     """Add the lineage of each row's `meter_id`, in a single join however long the chain is."""
-    return rows.join(broadcast_if_small(meter_lineage(*core.hierarchy)), "meter_id", "left")
+    return join_lookup(rows, meter_lineage(*core.hierarchy), "meter_id", "left")
 
 
 def flat_view(core: Core) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.operators.loading import apply_defaults, as_measurements, first_arrivals
+from meterlake.plans.joins import join_summary
 
 _MEASUREMENT_KEY = ["meter_id", "ts"]
 _READING_KEY = ["load_id", "meter_code", "ts"]
@@ -24,16 +25,13 @@ def find_corrections(rows: DataFrame, stored: DataFrame) -> DataFrame:
 
 def merge_corrections(corrections: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored measurements with the corrections applied. Updated ones keep their id and insertion time."""
-    kept, corrected = ("measurement_id", "inserted_at"), ("value", "load_id", "row_num")
-    changes = as_measurements(corrections.withColumnRenamed("new_value", "value")).select(
-        *_MEASUREMENT_KEY, F.struct(*kept, *corrected).alias("change")
-    )
-    change, is_stored = F.col("change"), F.col("measurement_id").isNotNull()
-    return stored.join(changes, _MEASUREMENT_KEY, "full").select(
-        *_MEASUREMENT_KEY,
-        *(F.when(is_stored, F.col(name)).otherwise(change[name]).alias(name) for name in kept),
-        *(F.coalesce(change[name], name).alias(name) for name in corrected),
+    changes, corrected = corrections.withColumnRenamed("new_value", "value"), ("value", "load_id", "row_num")
+    is_update = F.col("action") == "update"
+    updates = changes.where(is_update).select(*_MEASUREMENT_KEY, F.struct(*corrected).alias("update"))
+    updated = join_summary(stored, updates, _MEASUREMENT_KEY, "left").withColumns(
+        {name: F.coalesce(f"update.{name}", name) for name in corrected}
     )
+    return updated.drop("update").unionByName(as_measurements(changes.where(~is_update)).select(*stored.columns))
 
 
 def compare_versions(earlier: DataFrame, later: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.text import non_empty
 from meterlake.functions.vocabulary import is_plausible
-from meterlake.plans.sizing import lookup_side
+from meterlake.plans.joins import join_summary
 
 # A reading cannot be stored without these. Codes and the metric have defaults.
 REQUIRED = ("ts", "value", "unit")
@@ -48,14 +48,14 @@ def judge_loads(readings: DataFrame) -> DataFrame:
 def of_accepted_loads(readings: DataFrame) -> DataFrame:
     """The rows of loads without an unusable row. Parquet null counts make the search for those cheap."""
     rejected = readings.where(is_unusable()).select("load_id").distinct()
-    return readings.join(lookup_side(rejected), "load_id", "left_anti")
+    return join_summary(readings, rejected, "load_id", "left_anti")
 
 
 def mark_by_load(readings: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Add `quality` and `reason` to every row from the verdict on its load."""
     reason = F.format_string("load rejected: %s from row %d", rejection_reason(), "first_bad_row")
     reasons = verdicts.where(~F.col("accepted")).select("load_id", reason.alias("reason"))
-    return _with_quality(readings.join(lookup_side(reasons), "load_id", "left"))
+    return _with_quality(join_summary(readings, reasons, "load_id", "left"))
 
 
 def mark_by_row(readings: DataFrame) -> DataFrame:

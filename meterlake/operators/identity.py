@@ -7,8 +7,9 @@ from meterlake.functions.text import entity_code, non_blank
 from meterlake.operators.loading import DEFAULT_BUILDING
 from meterlake.operators.parsing import BUILDING_BY_FILE_NAME, UNNAMED_BUILDING
 from meterlake.plans.components import component_roots
+from meterlake.plans.joins import join_lookup, join_summary
 from meterlake.plans.scratch import materialize
-from meterlake.plans.sizing import lookup_side, spread
+from meterlake.plans.sizing import spread
 
 # Codes given to rows that name no building. They stand for many buildings and identify none.
 PLACEHOLDERS = ("", UNNAMED_BUILDING, DEFAULT_BUILDING, *BUILDING_BY_FILE_NAME.values())
@@ -104,13 +105,13 @@ def group_building_codes(buildings: DataFrame, itps: DataFrame, readings: DataFr
     # Linking an ITP's buildings to the lowest of them connects them as well as linking all pairs would.
     ties = pairs.where(F.col("itp_code") != "")
     lowest = ties.groupBy("itp_code").agg(F.min("building_code").alias("lowest"))
-    roots = component_roots(ties.join(lookup_side(lowest), "itp_code").select("building_code", "lowest"))
+    roots = component_roots(join_lookup(ties, lowest, "itp_code").select("building_code", "lowest"))
     sizes = roots.groupBy(F.col("root").alias("group_code")).agg((F.count("*") + 1).alias("size"))
     return (
         pairs.select("building_code")
         .distinct()
         .join(roots.withColumnRenamed("node", "building_code"), "building_code", "left")
         .withColumn("group_code", F.coalesce("root", "building_code"))
-        .join(lookup_side(sizes), "group_code", "left")
+        .transform(join_summary, sizes, "group_code", "left")
         .select("building_code", "group_code", F.coalesce("size", F.lit(1)).alias("group_size"))
     )

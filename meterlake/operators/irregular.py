@@ -13,8 +13,8 @@ from meterlake.operators.parsing import (
     parse_rows,
     with_layout,
 )
+from meterlake.plans.joins import join_summary
 from meterlake.plans.scratch import materialize
-from meterlake.plans.sizing import lookup_side
 
 # Words that open a label in a totals row.
 TOTALS_LABEL = r"(?iU)\A\s*(?:итого?|всего|(?:sub|grand )?totals?)\b"
@@ -45,7 +45,7 @@ def recover_readings(sheet_rows: DataFrame, profile: SourceProfile = GUESSED) ->
     signatures and other rows that lack a time or a value.
     """
     sheet_rows = materialize(sheet_rows)
-    body = sheet_rows.join(lookup_side(find_headers(sheet_rows, profile)), _SHEET).where(
+    body = join_summary(sheet_rows, find_headers(sheet_rows, profile), _SHEET).where(
         F.col("sheet_row") > F.col("header_row")
     )
     labels = F.array(F.get("cells", 0), "building_text", "itp_text", "meter_text")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.clock import utc_date
 from meterlake.functions.numbers import TOLERANCE, is_finite
+from meterlake.plans.joins import join_lookup, join_summary
 from meterlake.plans.scratch import materialize
-from meterlake.plans.sizing import lookup_side
 
 CLIP_DEVIATIONS = 3.0
 MAX_CLIPS = 10
@@ -24,7 +24,8 @@ def clipped_statistics(
     """Each meter's mean and deviation after outliers are dropped again and again until none is left.
 
     What a meter keeps is always one range of values, so a pass needs only its two bounds: it is a plain
-    aggregate, combined before the shuffle, over the meters that still have something to drop.
+    aggregate, combined before the shuffle, over the meters that still have something to drop. Their values
+    are copied out whenever they have dwindled to half of what a pass reads.
     """
     value, mean, reach = F.col("value"), F.col("mean"), deviations * F.col("stddev") + TOLERANCE
     values = measurements.where(is_finite(value)).select("meter_id", value)
@@ -39,13 +40,19 @@ def clipped_statistics(
     has_outliers = (low < high) & ((low < mean - reach) | (high > mean + reach)) & is_finite(reach)
 
     current = materialize(values.groupBy("meter_id").agg(F.count("*").alias("total"), *statistics))
-    settled = []
-    while len(settled) < max_clips and not current.where(has_outliers).isEmpty():
+    settled, scanned = [], None
+    while len(settled) < max_clips:
+        unsettled, kept = current.agg(F.sum(F.when(has_outliers, F.col("kept"))), F.sum("kept")).first()
+        if not unsettled:
+            break
         settled.append(current.where(~has_outliers))
-        bounds = current.where(has_outliers).select(
-            "meter_id", "total", F.greatest(low, mean - reach).alias("low"), F.least(high, mean + reach).alias("high")
-        )
-        remaining = values.join(lookup_side(bounds), "meter_id").where(value.between(low, high))
+        narrowed = {"low": F.greatest(low, mean - reach), "high": F.least(high, mean + reach)}
+        bounds = current.where(has_outliers).withColumns(narrowed).select("meter_id", "total", *narrowed)
+        remaining = join_summary(values, bounds, "meter_id").where(value.between(low, high))
+        scanned = scanned or kept
+        if unsettled <= scanned / 2:
+            remaining = materialize(remaining.select("meter_id", "total", value))
+            values, scanned = remaining.drop("total"), unsettled
         current = materialize(remaining.groupBy("meter_id", "total").agg(*statistics))
 
     by_clips = (part.withColumn("rounds", F.lit(clips)) for clips, part in enumerate([*settled, current]))
@@ -58,8 +65,7 @@ def daily_percentiles(meters: DataFrame, measurements: DataFrame) -> DataFrame:
     """Per metric and UTC day, the exact count and extremes of its finite values and estimated percentiles."""
     estimates = F.percentile_approx("value", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
     return (
-        measurements.where(is_finite("value"))
-        .join(meters.select("meter_id", "metric"), "meter_id")
+        join_lookup(measurements.where(is_finite("value")), meters.select("meter_id", "metric"), "meter_id")
         .groupBy("metric", utc_date("ts").alias("day"))
         .agg(
             F.count("*").alias("readings"),

@@ -14,6 +14,7 @@ from meterlake.functions.clock import day_start
 from meterlake.functions.ids import stable_id
 from meterlake.functions.text import non_empty
 from meterlake.operators.gating import of_accepted_loads
+from meterlake.plans.joins import join_lookup
 
 # Registry columns by which loads are ordered: as a folder is listed, or as files came in.
 BY_PATH = ("file_path",)
@@ -49,7 +50,7 @@ def loadable(readings: DataFrame) -> DataFrame:
 def with_arrival(rows: DataFrame, registry: DataFrame, order: Sequence[str] = BY_PATH) -> DataFrame:
     """Add `arrival`, a struct that sorts rows by `order`, load and row number; unregistered loads last."""
     unknown_last = [part for name in order for part in (F.col(name).isNull(), name)]
-    return rows.join(registry.select("load_id", *order), "load_id", "left").select(
+    return join_lookup(rows, registry.select("load_id", *order), "load_id", "left").select(
         *rows.columns, F.struct(*unknown_last, "load_id", "row_num").alias("arrival")
     )
 
@@ -69,7 +70,7 @@ def with_id(rows: DataFrame, stored: DataFrame, kind: str, key: Sequence[str] |
     """Add `KIND_id`, stored or else derived from the key, and the flag `new_KIND`."""
     key, id_column = list(key or [f"{kind}_code"]), f"{kind}_id"
     known = stored.withColumnRenamed("external_code", f"{kind}_code").select(*key, id_column)
-    return rows.join(known, key, "left").withColumns(
+    return join_lookup(rows, known, key, "left").withColumns(
         {
             id_column: F.coalesce(id_column, stable_id(kind, *key)),
             f"new_{kind}": F.col(id_column).isNull(),

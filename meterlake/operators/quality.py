@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from meterlake import schemas
 from meterlake.functions.vocabulary import NON_NEGATIVE, TEMPERATURES
+from meterlake.plans.joins import join_summary
 
 EXPECTED_COLUMNS = tuple(schemas.column_names(schemas.CHECKED_READINGS))
 NOT_NULL_COLUMNS = ("ts", "building_code", "itp_code", "meter_code", "metric", "value")
@@ -119,12 +120,17 @@ def failure_samples(readings: DataFrame, results: DataFrame, size: int = SAMPLE_
 
 
 def repeated_readings(readings: DataFrame) -> DataFrame:
-    """The readings that a source file holds more than once, across loads, and how far the copies differ."""
-    copies = readings.groupBy(*READING_KEY, "load_id", "value").count()
+    """The readings that a source file holds more than once, across loads, and how far the copies differ.
+
+    Repeats are first looked for among hashes of the key, so most rows are shuffled as just eight bytes.
+    """
+    hashed = readings.withColumn("key_hash", F.xxhash64(*READING_KEY))
+    suspects = hashed.groupBy("key_hash").count().where(F.col("count") > 1).drop("count")
     return (
-        copies.groupBy(*READING_KEY)
+        join_summary(hashed, suspects, "key_hash", "left_semi")
+        .groupBy(*READING_KEY)
         .agg(
-            F.sum("count").alias("row_count"),
+            F.count("*").alias("row_count"),
             F.count_distinct("load_id").alias("loads"),
             F.count_distinct("value").alias("distinct_values"),
         )

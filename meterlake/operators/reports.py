@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.clock import utc_date, week_start
 from meterlake.functions.numbers import is_finite
-from meterlake.operators.balances import FIGURES, VOLUMES, meter_amounts, sums, totals, with_loss
+from meterlake.operators.balances import FIGURES, VOLUMES, sums, totals, with_loss
 from meterlake.sources.datasets import Core
 
 # 2^14 buckets give distinct counts a standard error of 0.8 percent.
@@ -63,9 +63,9 @@ def reporting_coverage(core: Core) -> DataFrame:
         )
     )
     starts = {"day": F.col("day"), "week": week_start("day"), "all": F.lit(None).cast("date")}
-    periods = F.array(*(F.struct(F.lit(name).alias("period"), start.alias("period_start")) for name, start in starts.items()))
+    periods = (F.struct(F.lit(name).alias("period"), start.alias("period_start")) for name, start in starts.items())
     return (
-        daily.select("*", F.inline(periods))
+        daily.select("*", F.inline(F.array(*periods)))
         .groupBy("district_id", "period", "period_start")
         .agg(*sums("readings"), *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted))
     )

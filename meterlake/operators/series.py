@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.clock import HOUR, SECOND
 from meterlake.functions.numbers import is_finite
 from meterlake.functions.vocabulary import RUNNING_TOTALS
+from meterlake.plans.joins import join_summary
 from meterlake.plans.ordering import ROWS_PER_SLICE, with_previous, with_time_slice
 
 # An interval is a gap when it exceeds both this length and this multiple of the meter's usual one.
@@ -59,9 +60,11 @@ def stuck_runs(measurements: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) ->
     """
     in_slice = Window.partitionBy("meter_id", "slice").orderBy("ts")
     long_enough = F.unix_micros("last_ts") - F.unix_micros("first_ts") >= STUCK_SPAN
+    stands_alone = ((F.col("value") != F.col("before")) & (F.col("value") != F.col("after"))).eqNullSafe(True)
     pieces = (
         with_time_slice(measurements.select("meter_id", "ts", "value"), "meter_id", rows_per_slice)
         .withColumns({"before": F.lag("value").over(in_slice), "after": F.lead("value").over(in_slice)})
+        .where(~stands_alone)
         .withColumn("piece", F.count_if(F.col("value") != F.col("before")).over(in_slice))
         .groupBy("meter_id", "slice", "piece")
         .agg(
@@ -98,7 +101,7 @@ def counter_increments(
     counters = meters.where(F.col("metric").isin(*RUNNING_TOTALS)).select(
         "meter_id", F.col("external_code").alias("meter_code"), "metric"
     )
-    readings = measurements.where(is_finite("value")).join(counters, "meter_id")
+    readings = join_summary(measurements.where(is_finite("value")), counters, "meter_id")
     columns = ("meter_code", "ts", "metric", "value")
     rise = F.col("value") - F.col("previous.value")
     return with_previous(readings.select(*columns), "meter_code", ["ts", "value"], rows_per_slice).select(

@@ -7,14 +7,14 @@ number of passes grows with the logarithm of a chain's length, and the edge coun
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.plans.joins import join_lookup
 from meterlake.plans.scratch import materialize
-from meterlake.plans.sizing import lookup_side
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every node's larger neighbours at its smallest one."""
     smallest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("smallest"))
-    return edges.join(lookup_side(smallest), "root", "left").select(
+    return join_lookup(edges, smallest, "root", "left").select(
         "node", F.coalesce("smallest", "root").alias("root")
     )
 
@@ -23,7 +23,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Point every node and its smaller neighbours at the smallest of them."""
     smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(lookup_side(smallest), "node").select(
+    return join_lookup(edges, smallest, "node").select(
         moved.alias("node"), F.col("smallest").alias("root")
     )
 

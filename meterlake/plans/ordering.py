@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import DAY, periods_since_epoch
+from meterlake.plans.joins import join_summary
 from meterlake.plans.scratch import materialize
-from meterlake.plans.sizing import lookup_side
 
 ROWS_PER_SLICE = 1_000_000
 
@@ -27,7 +27,7 @@ def with_time_slice(rows: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SL
     )
     micros = F.unix_micros("ts")
     into_slice = F.pmod(micros, F.lit(DAY)) % F.coalesce("slice_width", F.lit(DAY))
-    return dated.join(lookup_side(crowded), [key, "slice_day"], "left").select(
+    return join_summary(dated, crowded, [key, "slice_day"], "left").select(
         *rows.columns, (micros - into_slice).alias("slice")
     )
 

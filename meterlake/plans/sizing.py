@@ -1,7 +1,6 @@
 """Plan choices that depend on how large a table is. Every broadcast hint is preceded by a check here."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from meterlake.plans.scratch import materialize
 
@@ -20,14 +19,14 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(scans.apply(index).stats().sizeInBytes())) for index in range(scans.size()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows' input stays within spark.sql.autoBroadcastJoinThreshold."""
-    return input_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+def broadcast_limit(rows: DataFrame) -> int:
+    """The bytes that the rows' session allows a broadcast: spark.sql.autoBroadcastJoinThreshold."""
+    return _settings(rows).autoBroadcastJoinThreshold()
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """The rows, marked for broadcast if they fit."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows' input stays within the broadcast limit."""
+    return input_bytes(rows) <= broadcast_limit(rows)
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -35,15 +34,6 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows.hint("rebalance"))
 
 
-def lookup_side(rows: DataFrame) -> DataFrame:
-    """Prepare a filtered or aggregated table to be joined to a much larger one.
-
-    If it turns out to fit, it is broadcast and the large side is never shuffled. Otherwise it enters the
-    join as a plain scan, the shape in which adaptive execution can split the large side's hot keys.
-    """
-    return broadcast_if_small(measured(rows))
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Share an input among all cores before CPU-heavy work, if it is too small to split by itself."""
     return rows.repartition(_cores(rows)) if _fits_one_task(rows) else rows
@@ -51,7 +41,8 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def share_out(rows: DataFrame, *key: str) -> DataFrame:
     """Shuffle by a key before CPU-heavy work. The partitions are not merged, however few bytes they hold."""
-    return rows.repartition(max(_cores(rows), _settings(rows).numShufflePartitions()), *key)
+    wanted = 0 if _fits_one_task(rows) else _settings(rows).numShufflePartitions()
+    return rows.repartition(max(_cores(rows), wanted), *key)
 
 
 def gather(rows: DataFrame, key: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterlake.jobs.loading import CoreLoad
 from meterlake.operators import audits, loading
+from meterlake.plans.joins import join_lookup
 from meterlake.sources.datasets import CORE_TABLES, read_core, read_table
 from meterlake.sources.warehouse import Warehouse, warehouse_over
 
@@ -19,7 +20,7 @@ def prepare_load(spark: SparkSession, folder: str, **options) -> CoreLoad:
 
 def added_readings(warehouse: Warehouse) -> DataFrame:
     """The measurements added to a warehouse's history, by meter code, with the row that each came from."""
-    added = warehouse.measurements.appended_since().join(_codes(warehouse.meters.read(), "meter"), "meter_id")
+    added = join_lookup(warehouse.measurements.appended_since(), _codes(warehouse.meters.read(), "meter"), "meter_id")
     return added.select("meter_code", "ts", "value", "load_id", "row_num")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.jobs import quality, staging
 from meterlake.jobs.etl import RunOptions, run_etl
 from meterlake.operators.parsing import READING_COLUMNS
+from meterlake.plans.joins import join_lookup
 from meterlake.queries.loading import sql_sound_loads, sql_with_defaults
 from meterlake.queries.quality import PLAUSIBLE_SQL
 from meterlake.sources.datasets import read_table
@@ -13,7 +14,7 @@ from meterlake.sources.warehouse import Warehouse, warehouse_over
 
 def _staged_with_path(warehouse: Warehouse, load_id: str | None = None) -> DataFrame:
     paths = warehouse.registry.read().select("load_id", "file_path")
-    rows = warehouse.staged.read(load_id).join(paths, "load_id", "left")
+    rows = join_lookup(warehouse.staged.read(load_id), paths, "load_id", "left")
     return rows.select("load_id", "file_path", "source_file", "row_num", *READING_COLUMNS)
 
 
@@ -40,7 +41,7 @@ def scan_load(spark: SparkSession, folder: str, load_id: str | None = None) -> D
 def enrich_time(spark: SparkSession, folder: str) -> DataFrame:
     """Write the hour, weekday and weekend flag of every parsed reading to a side table, and return it."""
     warehouse = warehouse_over(spark, folder, "parsed_readings")
-    staging.enrich(warehouse, warehouse.staged.loads())
+    staging.enrich(warehouse)
     return warehouse.reading_times.read().drop("inserted_at")
 
 

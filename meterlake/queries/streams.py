@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators.balances import FIGURES, with_lineage
+from meterlake.plans.joins import join_lookup
 from meterlake.queries.loading import added_readings
 from meterlake.queries.quality import ROW_VERDICTS_SQL
 from meterlake.sources.datasets import CORE_TABLES, stream_table
@@ -19,7 +20,7 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     additions = warehouse.additions()
     return (
         with_lineage(additions.measurements, additions)
-        .join(warehouse.registry.read().select("load_id", "file_path"), "load_id")
+        .transform(join_lookup, warehouse.registry.read().select("load_id", "file_path"), "load_id")
         .select("meter_code", "ts", "value", "building_code", "metric", "file_path", "row_num")
     )
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from meterlake import schemas
 from meterlake.functions.ids import stable_id
+from meterlake.plans.joins import join_lookup
 from meterlake.plans.ordering import with_position
 from meterlake.plans.scratch import materialize
-from meterlake.plans.sizing import lookup_side
 from meterlake.sources import filesystem
 from meterlake.sources.datasets import ANY_FILE_AGE
 from meterlake.sources.tables import no_rows
@@ -139,4 +139,4 @@ def fingerprints(files: DataFrame) -> DataFrame:
     copies = hashed.groupBy("sha256").agg(
         F.count("*").alias("copies"), F.min("file_path").alias("first_path")
     )
-    return hashed.join(lookup_side(copies), "sha256").select("file_path", "sha256", "copies", "first_path")
+    return join_lookup(hashed, copies, "sha256").select("file_path", "sha256", "copies", "first_path")

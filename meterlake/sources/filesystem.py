@@ -6,9 +6,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, _PATH_CLASS)(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 

@@ -2,7 +2,7 @@
 
 The decoders take discovered files and give *blocks*: the columns that name the file, its `header`, up
 to a few thousand data `rows` and the `first_row_num` among them. Work on a header is thus done once per
-block, and a long file can be shared among tasks. Every file gives at least one block, which carries the
+block, and a long file is shared among tasks. Every file gives at least one block, which carries the
 `error` if the file is unreadable. So no file goes missing, and none can fail the job.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from meterlake.plans.sizing import spread
+from meterlake.plans.sizing import share_out, spread
 from meterlake.sources import csv_text, xlsx
 
 FILE_COLUMNS = ("load_id", "file_path", "file_name")
@@ -62,6 +62,7 @@ def decode_csv(files: DataFrame) -> DataFrame:
         .withColumn("records", F.when(F.col("error").isNull(), records))
         .withColumn("header", header)
         .select(*FILE_COLUMNS, "header", "error", "delimiter", F.posexplode_outer(cut))
+        .transform(share_out, "file_path", "pos")
         .select(
             *FILE_COLUMNS,
             "header",
@@ -109,7 +110,8 @@ def _of_format(files: DataFrame, extension: str) -> DataFrame:
 def _unpack_workbooks(files: DataFrame, whole_book: bool) -> DataFrame:
     workbooks = _of_format(files, "xlsx")
     schema = StructType([*workbooks.drop("content").schema, *from_arrow_schema(xlsx.BLOCK_SCHEMA)])
-    return workbooks.mapInArrow(partial(xlsx.unpack, whole_book=whole_book), schema)
+    blocks = workbooks.mapInArrow(partial(xlsx.unpack, whole_book=whole_book), schema)
+    return share_out(blocks, "file_path", "sheet", "rows_before")
 
 
 def _without_trailing_nulls(cells: Column) -> Column:

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import midnight, utc_date
-from meterlake.plans.sizing import gather, lookup_side
+from meterlake.plans.joins import join_lookup, join_summary
+from meterlake.plans.sizing import gather, measured
 from meterlake.schemas import column_names
 from meterlake.sources import filesystem
 
@@ -256,16 +257,16 @@ class LoadTable(Table):
         history = self._history_under(batches)
         if len(batches) + (history is not None) <= 1:
             return of_loads(super().read(), loads)
-        latest = lookup_side(of_loads(self._listed(batches), loads).groupBy("load_id").agg(F.max("batch").alias("batch")))
+        latest = measured(of_loads(self._listed(batches), loads).groupBy("load_id").agg(F.max("batch").alias("batch")))
         if loads is not None and len(batches) > 1:
             needed = {number for (number,) in latest.select("batch").distinct().collect()}
             batches = [batch for batch in batches if batch.number in needed]
         rows = self._scan([batch.path for batch in batches])
         if batches:
-            rows = _with_batch(rows).join(latest, ["load_id", "batch"], "left_semi").select(*self.columns)
+            rows = join_lookup(_with_batch(rows), latest, ["load_id", "batch"], "left_semi").select(*self.columns)
         if history is None:
             return rows
-        return self._on_top_of(of_loads(history, loads).join(latest, "load_id", "left_anti"), rows)
+        return self._on_top_of(join_lookup(of_loads(history, loads), latest, "load_id", "left_anti"), rows)
 
     def replace_loads(self, rows: DataFrame, loads: DataFrame | str, as_of: int = 0) -> None:
         """Make `rows` the whole content of `loads`, which must cover them. A load without rows is cleared."""
@@ -326,7 +327,7 @@ def of_loads(rows: DataFrame, loads: DataFrame | str | None) -> DataFrame:
         return rows
     if isinstance(loads, str):
         return rows.where(F.col("load_id") == loads)
-    return rows.join(loads.select("load_id"), "load_id", "left_semi")
+    return join_summary(rows, loads.select("load_id"), "load_id", "left_semi")
 
 
 def days_in(rows: DataFrame, time_column: str) -> list[date]:

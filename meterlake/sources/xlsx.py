@@ -118,8 +118,12 @@ class Workbook:
 
 def _rich_text(item: Element) -> str:
     """The text of a string item: its own and that of its formatted runs, without phonetic hints."""
-    pieces = (piece for child in item for piece in (child if child.tag.endswith("}r") else (child,)))
-    text = "".join(piece.text or "" for piece in pieces if piece.tag.endswith("}t"))
+    text = ""
+    for child in item:
+        if child.tag.endswith("}t"):
+            text += child.text or ""
+        elif child.tag.endswith("}r"):
+            text += child.findtext("{*}t", "")
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
@@ -134,7 +138,9 @@ def _date_styles(styles: Element) -> set[str]:
 
 def _column_number(address: str) -> int:
     letters = address.rstrip(_DIGITS)
-    if not 1 <= len(letters) <= 3:
+    if len(letters) == 1:
+        return int(letters, 36) - 9
+    if len(letters) not in (2, 3):
         raise ValueError(f"bad cell address {address}")
     number = 0
     for letter in letters:

@@ -1,7 +1,6 @@
 """Comparing tables regardless of row order and of rounding noise."""
 
 import math
-from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -60,7 +59,7 @@ def _is_number(value) -> bool:
 
 
 def _order(row: tuple) -> tuple:
-    exact = [value.isoformat() if isinstance(value, datetime) else repr(value) for value in row if not _is_number(value)]
+    exact = [repr(value) for value in row if not _is_number(value)]
     numbers = [(math.isnan(value), 0 if math.isnan(value) else round(value, 6)) for value in row if _is_number(value)]
     return exact, numbers
 

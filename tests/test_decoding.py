@@ -51,8 +51,9 @@ def test_csv_dialects(spark):
 
 def test_csv_written_by_python_is_read_back_exactly(spark):
     random, grids, contents = Random(1), {}, {}
+    letters = 'aя,;"\n \U0001f600'
     for index in range(40):
-        rows = [["".join(random.choices('aя,;"\n \U0001f600', k=random.randint(0, 4))) for _ in "abc"] for _ in range(20)]
+        rows = [["".join(random.choices(letters, k=random.randint(0, 4))) for _ in "abc"] for _ in range(20)]
         text = StringIO()
         writer = csv.writer(text, delimiter=random.choice(",;"), lineterminator=random.choice(["\n", "\r\n"]))
         writer.writerows([list("abc"), *rows])

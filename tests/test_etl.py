@@ -156,8 +156,8 @@ def test_overlapping_backfills_count_nothing_twice(spark, warehouse):
     }
     source = FileArchive(files_of(spark, contents))
     etl.backfill(warehouse, source, date(2025, 4, 1), date(2025, 4, 2))
-    report = etl.backfill(warehouse, source, date(2025, 4, 2), date(2025, 4, 4))
-    assert rows_of(report.orderBy("folder_date"), "status", "rows_inserted") == [("done", 0), ("skipped", 0), ("done", 1)]
+    report = etl.backfill(warehouse, source, date(2025, 4, 2), date(2025, 4, 4)).orderBy("folder_date")
+    assert rows_of(report, "status", "rows_inserted") == [("done", 0), ("skipped", 0), ("done", 1)]
     assert_same_rows(warehouse.daily_balance.read().select("supply"), [(1,), (10,), (10,), (10,)])
 
 

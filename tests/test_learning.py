@@ -74,7 +74,8 @@ def test_building_forecast_is_accurate_and_blind_to_its_own_day(spark, store, me
 def test_district_forecast_is_accurate_and_its_range_holds(spark, medium_data):
     forecast = models.forecast_district_consumption(spark, medium_data)
     assert error_ratio(forecast) < 0.4
-    assert 0.7 < np.mean([low <= actual <= high for low, actual, high in rows_of(forecast, "lower", "actual", "upper")]) < 0.9
+    held = [low <= actual <= high for low, actual, high in rows_of(forecast, "lower", "actual", "upper")]
+    assert 0.7 < np.mean(held) < 0.9
 
 
 def test_forecasts_cover_the_right_rows_of_odd_data(spark, cluster_like, odd_data):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.builders import at, frame
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import rows_of
 
 SCHEMA = "load_id string, ts timestamp, value double"
 FIRST, SECOND, THIRD = (date(2025, 4, day) for day in (1, 2, 3))
