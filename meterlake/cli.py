@@ -63,6 +63,11 @@ def _watch(warehouse: Warehouse, args: argparse.Namespace) -> None:
     FileStream(warehouse, _run_options(args)).start(files, args.every).awaitTermination()
 
 
+def _rebuild(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Recompute both balance tables for all days."""
+    publishing.refresh_balances(warehouse, rebuild=True)
+
+
 def _quality(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run the quality suite on the staged loads and store its results."""
     results = QualityRun(warehouse, args.name).check(warehouse.staged.read(args.load_id)).results.read()
@@ -111,6 +116,7 @@ def _run_options(args: argparse.Namespace) -> etl.RunOptions:
         dry_run=args.dry_run,
         profile=SourceProfile(**json.loads(args.profile.read_text("utf-8"))) if args.profile else GUESSED,
         meter_key=METER_BY_CHANNEL if args.channels else METER_BY_CODE,
+        name_views=False,
     )
 
 
@@ -143,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("start", type=date.fromisoformat)
     backfill.add_argument("end", type=date.fromisoformat)
     add_run("watch", _watch).add_argument("--every", help="such as '5 minutes'; default: stop when caught up")
+    add("rebuild", _rebuild)
     quality = add("quality", _quality)
     quality.add_argument("--load-id", help="check this load only")
     quality.add_argument("--name", default=f"{datetime.now(UTC):%Y%m%d-%H%M%S}", help="name of the stored run")

@@ -4,6 +4,9 @@ Spark's date_trunc, hour and to_date follow the session time zone. These functio
 epoch instead, so a job gives the same buckets on every cluster.
 """
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +22,10 @@ DAYTIME = (7, 22)
 SEASONS = ("winter", "spring", "summer", "autumn")
 
 
+def _day_number(day: date) -> int:
+    return (day - date(1970, 1, 1)).days
+
+
 def _floored_micros(ts: Column | str, length: int) -> Column:
     micros = F.unix_micros(ts)
     return micros - F.pmod(micros, F.lit(length))
@@ -49,6 +56,20 @@ def midnight(day: Column | str) -> Column:
     return F.timestamp_micros(F.unix_date(day).cast("long") * DAY)
 
 
+def within_days(ts: Column | str, first: date, last: date) -> Column:
+    """Whether an instant lies in a span of UTC days, as a comparison that Parquet statistics can answer."""
+    start, end = (F.timestamp_micros(F.lit(number * DAY)) for number in (_day_number(first), _day_number(last) + 1))
+    instant = F.col(ts) if isinstance(ts, str) else ts
+    return (instant >= start) & (instant < end)
+
+
+def falls_on(ts: Column | str, days: Collection[date]) -> Column:
+    """Whether an instant lies on one of the UTC days."""
+    if not days:
+        return F.lit(False)
+    return within_days(ts, min(days), max(days)) & periods_since_epoch(ts, DAY).isin(*map(_day_number, days))
+
+
 def utc_hour(ts: Column | str) -> Column:
     """The UTC hour of day, 0 to 23."""
     return F.pmod(periods_since_epoch(ts, HOUR), F.lit(24)).cast("int")

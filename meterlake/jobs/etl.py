@@ -8,14 +8,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.jobs import staging
+from meterlake.jobs import publishing, staging
 from meterlake.jobs.loading import CoreLoad
-from meterlake.jobs.publishing import publish
 from meterlake.operators.loading import BY_PATH, METER_BY_CODE
 from meterlake.operators.parsing import GUESSED, SourceProfile
 from meterlake.plans.scratch import materialize, scratch_scope
 from meterlake.sources.files import DropFolder, FileArchive, discover, folder_date
-from meterlake.sources.tables import Table, load_ids, of_loads, stamped
+from meterlake.sources.load_table import Loads, load_ids, of_loads
+from meterlake.sources.tables import Table, stamped
 from meterlake.sources.warehouse import Warehouse
 
 STEPS = ("ingest", "parse", "enrich", "load", "publish")
@@ -29,6 +29,7 @@ class RunOptions:
 
     `steps` are run in the order of `STEPS`. With `load_id` they are run for that load alone, even if
     they have been before. A `dry_run` leaves out the load step and so never writes to the core.
+    `name_views` can be turned off where nobody will query the session, as it lists every stored file.
     """
 
     steps: Sequence[str] = STEPS
@@ -37,6 +38,7 @@ class RunOptions:
     profile: SourceProfile = GUESSED
     arrival: Sequence[str] = BY_PATH
     meter_key: Sequence[str] = METER_BY_CODE
+    name_views: bool = True
 
     def __post_init__(self):
         unknown = [step for step in self.steps if step not in STEPS]
@@ -52,7 +54,7 @@ class FinishedRun:
     """The loads that a run covered, and the version of the measurements that it started from."""
 
     warehouse: Warehouse
-    loads: DataFrame | str | None
+    loads: Loads | None
     started_from: int
 
     def report(self) -> DataFrame:
@@ -106,7 +108,9 @@ def run_etl(warehouse: Warehouse, files: DataFrame | None = None, options: RunOp
         if "load" in options.steps and not options.dry_run:
             _load(warehouse, scope, options)
         if "publish" in options.steps:
-            publish(warehouse)
+            publishing.refresh_balances(warehouse)
+            if options.name_views:
+                publishing.name_views(warehouse)
     return FinishedRun(warehouse, scope, measurements_before)
 
 
@@ -153,7 +157,7 @@ def backfill(
     )
 
 
-def _enrich(warehouse: Warehouse, scope: DataFrame | str | None) -> None:
+def _enrich(warehouse: Warehouse, scope: Loads | None) -> None:
     loads = _outstanding(warehouse, scope, warehouse.reading_times.loads())
     if loads is None:
         log.info("No load is waiting to be enriched")
@@ -161,7 +165,7 @@ def _enrich(warehouse: Warehouse, scope: DataFrame | str | None) -> None:
     staging.enrich(warehouse, loads)
 
 
-def _load(warehouse: Warehouse, scope: DataFrame | str | None, options: RunOptions) -> None:
+def _load(warehouse: Warehouse, scope: Loads | None, options: RunOptions) -> None:
     loads = _outstanding(warehouse, scope, warehouse.finished_loads.read())
     if loads is None:
         log.info("No load is waiting to enter the core")
@@ -171,15 +175,15 @@ def _load(warehouse: Warehouse, scope: DataFrame | str | None, options: RunOptio
     warehouse.finished_loads.append(stamped(finished))
 
 
-def _outstanding(warehouse: Warehouse, scope: DataFrame | str | None, done: DataFrame) -> DataFrame | str | None:
+def _outstanding(warehouse: Warehouse, scope: Loads | None, done: DataFrame) -> Loads | None:
     """The loads in scope that were staged after a step last handled them; None if there are none."""
     if isinstance(scope, str):
         return scope
-    staged = warehouse.staged.loads().select("load_id", "batch")
+    staged = warehouse.staged.loads().select("load_id", "version")
     loads = materialize(
         of_loads(staged.unionByName(done.select("load_id", "as_of"), allowMissingColumns=True), scope)
         .groupBy("load_id")
-        .agg((F.max("batch") > F.coalesce(F.max("as_of"), F.lit(-1))).alias("outstanding"))
+        .agg((F.max("version") > F.coalesce(F.max("as_of"), F.lit(-1))).alias("outstanding"))
         .where("outstanding")
         .select("load_id")
     )

@@ -11,11 +11,13 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.clock import utc_date
+from meterlake.functions.clock import falls_on, utc_date
 from meterlake.operators import corrections, gating, identity, loading
 from meterlake.plans.scratch import materialize
 from meterlake.plans.sizing import broadcast_limit, fits_broadcast, measured
-from meterlake.sources.tables import Table, days_in, of_loads
+from meterlake.sources.day_table import days_in
+from meterlake.sources.load_table import of_loads
+from meterlake.sources.tables import Table
 from meterlake.sources.warehouse import Warehouse
 
 _HASH_BYTES = 8
@@ -128,12 +130,12 @@ class CoreLoad:
         Only the days that the rows fall on are read. Late readings touch many old days but few meters on
         each, so the quietest days, as many as fit into a broadcast, are also cut down to those meters.
         """
-        touched = self._keyed(self.claims).select("meter_id", utc_date("day").alias("day"))
-        room, quiet, busy = broadcast_limit(touched) // _HASH_BYTES, [], []
+        room, quiet, busy = broadcast_limit(self.claims) // _HASH_BYTES, [], []
         for day, claims in sorted(self.claims.groupBy(utc_date("day")).count().collect(), key=itemgetter("count")):
             room -= claims
             (quiet if room >= 0 else busy).append(day)
-        wanted = touched.where(F.col("day").isin(quiet)).select(F.xxhash64("meter_id", "day").alias("meter_day"))
+        meter_day = F.xxhash64("meter_id", utc_date("day")).alias("meter_day")
+        wanted = self._keyed(self.claims.where(falls_on("day", quiet))).select(meter_day)
         is_wanted = F.xxhash64("meter_id", utc_date("ts")) == F.col("meter_day")
         stored = self.warehouse.measurements
         return stored.read(busy).unionByName(stored.read(quiet).join(F.broadcast(wanted), is_wanted, "left_semi"))

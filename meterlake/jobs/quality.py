@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from meterlake.operators import gating, quality
 from meterlake.plans.scratch import materialize
-from meterlake.sources.tables import of_loads, stamped
+from meterlake.sources.load_table import of_loads
+from meterlake.sources.tables import stamped
 from meterlake.sources.warehouse import Warehouse
 
 RESULTS = (

@@ -10,8 +10,9 @@ from meterlake.operators.profiling import first_date_cell, profile_sheets
 from meterlake.plans.joins import join_lookup
 from meterlake.plans.scratch import materialize
 from meterlake.plans.sizing import measured
+from meterlake.sources.load_table import Loads, of_loads
 from meterlake.sources.sheets import FILE_COLUMNS, decode, sheet_rows, unreadable
-from meterlake.sources.tables import of_loads, stamped
+from meterlake.sources.tables import stamped
 from meterlake.sources.warehouse import Warehouse
 
 
@@ -65,7 +66,7 @@ def stage_deliveries(
         warehouse.parse_outcomes.replace_loads(stamped(attempted), attempted)
 
 
-def enrich(warehouse: Warehouse, loads: DataFrame | str | None = None) -> None:
+def enrich(warehouse: Warehouse, loads: Loads | None = None) -> None:
     """Write the time attributes of some loads' staged rows, or of all, in place of any earlier ones."""
     rows = stamped(reading_times(warehouse.staged.read(loads)))
     replaced = warehouse.staged.loads() if loads is None else loads

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.clock import midnight, utc_date
+from meterlake.functions.clock import utc_date, within_days
 from meterlake.functions.vocabulary import look_up
 from meterlake.learning.incidents import forecast_risk
 from meterlake.learning.signals import daily_signals
@@ -47,8 +47,7 @@ def recommend(store: ModelStore, core: Core, marks: DataFrame, day: date | None
         "building_code", F.col("probability").alias("risk")
     )
 
-    ts = F.col("ts")
-    recent = core.measurements.where((ts >= midnight(F.lit(day - LOOKBACK))) & (ts < midnight(F.lit(day))))
+    recent = core.measurements.where(within_days("ts", day - LOOKBACK, day - timedelta(days=1)))
     recent_core = core._replace(measurements=recent)
     faults = _meter_findings(recent_signals)
     # A stuck meter makes the balance meaningless, so its days raise no leak advice.

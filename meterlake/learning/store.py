@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.sources import filesystem
+from meterlake import filesystem
 from meterlake.sources.tables import stamped
 from meterlake.sources.warehouse import Warehouse
 

@@ -103,9 +103,10 @@ def hourly_balance(core: Core) -> DataFrame:
     return totals(core, hour=clock.hour_start("ts")).select("building_code", "hour", *FIGURES)
 
 
-def daily_balance(core: Core) -> DataFrame:
-    """The balance per building and UTC day."""
-    return totals(core, day=clock.day_start("ts")).select("building_code", "day", *FIGURES)
+def daily_balance(core: Core, zone: str | None = None) -> DataFrame:
+    """The balance per building and day. Days begin at midnight in UTC, or else in `zone`."""
+    day = F.to_utc_timestamp(clock.day_start(clock.on_local_clock("ts", zone)), zone) if zone else clock.day_start("ts")
+    return totals(core, day=day).select("building_code", "day", *FIGURES)
 
 
 def daily_from_hourly(hourly: DataFrame) -> DataFrame:

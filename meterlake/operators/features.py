@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions import clock
 from meterlake.operators.balances import FIGURES
+from meterlake.plans.sizing import share_out
 
 LAG_HOURS = (1, 24, 168)
 
@@ -37,7 +38,7 @@ def hourly_calendar(rows: DataFrame, time_column: str, daytime: tuple[int, int]
     first, last = (clock.utc_date(bound(time_column)) for bound in (F.min, F.max))
     days = rows.agg(F.sequence(first, last).alias("days")).select(F.explode("days").alias("day"))
     start = F.unix_micros(clock.midnight("day"))
-    hours = days.select(F.explode(F.sequence(start, start + 23 * clock.HOUR, F.lit(clock.HOUR))))
+    hours = share_out(days, "day").select(F.explode(F.sequence(start, start + 23 * clock.HOUR, F.lit(clock.HOUR))))
     return hours.select(F.timestamp_micros("col").alias("ts")).withColumns(calendar_attributes(daytime))
 
 

@@ -5,14 +5,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import parse_number
 from meterlake.functions.text import contains_any
-from meterlake.operators.parsing import (
-    GUESSED,
-    READING_COLUMNS,
-    ROLE_KEYWORDS,
-    SourceProfile,
-    parse_rows,
-    with_layout,
-)
+from meterlake.operators.parsing import GUESSED, READING_COLUMNS, ROLE_KEYWORDS, SourceProfile, parse_rows, with_layout
 from meterlake.plans.joins import join_summary
 from meterlake.plans.scratch import materialize
 

@@ -5,12 +5,13 @@ Every row is converted on its own, so no row is shuffled and one file cannot aff
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.clock import LOCAL_ZONE
+from meterlake.functions.clock import LOCAL_ZONE, within_days
 from meterlake.functions.numbers import parse_number
 from meterlake.functions.text import contains_any, entity_code, meter_code, non_blank, strip
 from meterlake.functions.timestamps import parse_timestamp
@@ -138,7 +139,7 @@ def pick_cells(rows: DataFrame, profile: SourceProfile = GUESSED) -> DataFrame:
 
 def convert_texts(texts: DataFrame, profile: SourceProfile = GUESSED) -> DataFrame:
     """Add `source_file` and `READING_COLUMNS` to rows of `file_name` and `TEXT_COLUMNS`."""
-    return fill_missing_codes(with_codes(texts, profile)).withColumns(
+    readings = fill_missing_codes(with_codes(texts, profile)).withColumns(
         {
             "source_file": F.col("file_name"),
             "ts": parse_timestamp("ts_text", profile.zone, profile.day_first),
@@ -146,6 +147,8 @@ def convert_texts(texts: DataFrame, profile: SourceProfile = GUESSED) -> DataFra
             "unit": strip("unit_text"),
         }
     )
+    # An offset can push a placeholder such as 0001-01-01 off the calendar, where no day could hold it.
+    return readings.withColumn("ts", F.when(within_days("ts", date.min, date.max), F.col("ts")))
 
 
 def with_codes(texts: DataFrame, profile: SourceProfile = GUESSED) -> DataFrame:

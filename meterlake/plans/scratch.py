@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.sources.filesystem import temporary_folder
+from meterlake.filesystem import temporary_folder
 
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 

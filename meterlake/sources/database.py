@@ -7,10 +7,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.operators.balances import FIGURES
+from meterlake import schemas
+from meterlake.plans.scratch import materialize, scratch_scope
 
 URL_SETTING = "spark.meterlake.database.url"
 
+_ATTEMPTS = 3
+_FIGURES = schemas.column_names(schemas.BALANCE_FIGURES)
 # STRING becomes the database's own unbounded text type, so no code is ever cut short.
 _COLUMN_TYPES = (
     "building_code STRING, hour TIMESTAMP, supply DOUBLE, return DOUBLE, consumption DOUBLE, loss DOUBLE, "
@@ -32,21 +35,34 @@ class BalanceDatabase:
     connections: int = 8
 
     def write(self, hourly: DataFrame) -> None:
-        """Replace the table. A value that the database cannot hold, such as NaN in some, fails the write."""
+        """Replace the table. A value that the database cannot hold, such as NaN in some, fails the write.
+
+        A task whose executor is lost just after its commit is run again and doubles its rows, so the
+        table is counted afterwards and, if need be, written anew.
+        """
+        spark = hourly.sparkSession
         shard = F.pmod(F.hash("building_code", "hour"), F.lit(self.connections))
-        rows = hourly.select("building_code", "hour", *FIGURES).withColumns(
-            {"epoch_seconds": F.unix_seconds("hour"), "shard": shard}
-        )
-        writer = rows.write.options(
-            createTableColumnTypes=_COLUMN_TYPES, numPartitions=self.connections, batchsize=10_000
-        )
-        writer.jdbc(self.url, self.table, "overwrite", dict(self.properties))
+        extras = {"epoch_seconds": F.unix_seconds("hour"), "shard": shard}
+        options = {"createTableColumnTypes": _COLUMN_TYPES, "numPartitions": self.connections, "batchsize": 10_000}
+        with scratch_scope(spark):
+            # Computed beforehand, by the whole cluster rather than by the few tasks that hold a connection.
+            rows = materialize(hourly.select("building_code", "hour", *_FIGURES).withColumns(extras))
+            for _ in range(_ATTEMPTS):
+                rows.write.options(**options).jdbc(self.url, self.table, "overwrite", dict(self.properties))
+                if self.count(spark) == rows.count():
+                    return
+        raise RuntimeError(f"Table {self.table} still has the wrong number of rows after {_ATTEMPTS} writes")
+
+    def count(self, spark: SparkSession) -> int:
+        """The number of rows, counted by the database."""
+        counted = f"(SELECT COUNT(*) AS row_total FROM {self.table}) counted"
+        return spark.read.jdbc(self.url, counted, properties=dict(self.properties)).first()[0]
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The balances as the database holds them."""
         shards = {"lowerBound": 0, "upperBound": self.connections, "numPartitions": self.connections}
         rows = spark.read.jdbc(self.url, self.table, "shard", properties=dict(self.properties), **shards)
-        return rows.select("building_code", F.timestamp_seconds("epoch_seconds").alias("hour"), *FIGURES)
+        return rows.select("building_code", F.timestamp_seconds("epoch_seconds").alias("hour"), *_FIGURES)
 
 
 def configured_url(spark: SparkSession) -> str:

@@ -9,12 +9,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake import schemas
+from meterlake import filesystem, schemas
 from meterlake.functions.ids import stable_id
 from meterlake.plans.joins import join_lookup
 from meterlake.plans.ordering import with_position
 from meterlake.plans.scratch import materialize
-from meterlake.sources import filesystem
 from meterlake.sources.datasets import ANY_FILE_AGE
 from meterlake.sources.tables import no_rows
 

@@ -5,26 +5,20 @@ numbered subfolder, a *batch*, which counts only once Spark has put its _SUCCESS
 deleted or edited, so a failed write leaves the previous content readable. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Iterable, Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.functions.clock import midnight, utc_date
-from meterlake.plans.joins import join_lookup, join_summary
-from meterlake.plans.sizing import gather, measured
+from meterlake import filesystem
 from meterlake.schemas import column_names
-from meterlake.sources import filesystem
-
-_DAY_FOLDER = "utc_day"
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that Catalyst knows to be empty, so joins and unions with it disappear."""
-    return spark.range(0).limit(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*")
+    return spark.sql(f"SELECT item.* FROM VALUES (CAST(NULL AS STRUCT<{schema}>)) AS one(item) LIMIT 0")
 
 
 class Batch(NamedTuple):
@@ -37,8 +31,8 @@ class Batch(NamedTuple):
 
     @classmethod
     def at(cls, path: str) -> "Batch":
-        """The batch whose folder, batch-NUMBER-MODE-ASOF, is `path`."""
-        _, number, mode, as_of = path.rpartition("/")[2].split("-")
+        """The batch whose folder, batch=NUMBER-MODE-ASOF, is `path`."""
+        number, mode, as_of = path.rpartition("=")[2].split("-")
         return cls(int(number), mode, int(as_of), path)
 
 
@@ -70,7 +64,7 @@ class Table:
 
     def batches(self) -> list[Batch]:
         """The finished batches that make up the table, oldest first."""
-        markers = filesystem.glob(self.spark, f"{self.path}/batch-*/_SUCCESS")
+        markers = filesystem.glob(self.spark, f"{self.path}/batch=*/_SUCCESS")
         finished = sorted(Batch.at(marker.rpartition("/")[0]) for marker in markers)
         start = max((batch.number for batch in finished if batch.mode == "overwrite"), default=0)
         return [batch for batch in finished if batch.number >= start]
@@ -104,7 +98,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """The folders that no longer hold current rows. They may be removed once no older read is running."""
-        started = [Batch.at(path) for path in filesystem.glob(self.spark, f"{self.path}/batch-*")]
+        started = [Batch.at(path) for path in filesystem.glob(self.spark, f"{self.path}/batch=*")]
         current, version = set(self.batches()), self.version()
         return [batch.path for batch in started if batch not in current and batch.number < version]
 
@@ -123,9 +117,9 @@ class Table:
 
     def _next_batch(self, mode: str, as_of: int) -> str:
         # Unfinished batches keep their number, so their leftovers never mix with a retry's files.
-        started = filesystem.glob(self.spark, f"{self.path}/batch-*")
+        started = filesystem.glob(self.spark, f"{self.path}/batch=*")
         number = max((Batch.at(path).number for path in started), default=0) + 1
-        return f"{self.path}/batch-{number:08d}-{mode}-{as_of}"
+        return f"{self.path}/batch={number:08d}-{mode}-{as_of}"
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet")
@@ -137,160 +131,6 @@ class Table:
             self._on_commit(self)
 
 
-class DayTable(Table):
-    """A table partitioned by the UTC day of `time_column`; single days can be read and replaced."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str, **options):
-        super().__init__(spark, path, schema, **options)
-        self.time_column = time_column
-        self._days: dict[Batch, list[date]] = {}
-
-    def read(self, days: Sequence[date] | None = None) -> DataFrame:
-        """The current rows, of all days or the given ones. Other days' folders are not opened."""
-        batches = self.batches()
-        wanted = None if days is None else set(days)
-        holders, replaced = self._holders(batches)
-        folders = [
-            _day_folder(batch, day)
-            for day in sorted(holders.keys() if wanted is None else holders.keys() & wanted)
-            for batch in holders[day]
-        ]
-        history = self._history_under(batches)
-        return self._scan(folders, None if history is None else self._on_days(history, wanted, replaced))
-
-    def replace_days(self, rows: DataFrame, days: Iterable[date], as_of: int = 0) -> None:
-        """Make `rows` the whole content of `days`. A day without rows is cleared."""
-        folder = self._next_batch("replace", as_of)
-        for day in days:
-            filesystem.touch(self.spark, f"{folder}/{_DAY_FOLDER}={day}/_REPLACED")
-        self._commit(rows, folder)
-
-    def days_changed_since(self, version: int) -> list[date] | None:
-        """The days written after `version`; None when the whole table has been overwritten since."""
-        later = [batch for batch in self.batches() if batch.number > version]
-        if any(batch.mode == "overwrite" for batch in later):
-            return None
-        return sorted({day for batch in later for day in self._days_of(batch)})
-
-    def refresh_from(
-        self, source: "DayTable", derive: Callable[[DataFrame], DataFrame], rebuild: bool = False
-    ) -> None:
-        """Keep this table equal to `derive(source)` by recomputing the days that changed in `source`.
-
-        The source version is committed with the rows, so a refresh that was cut short is made up for.
-        """
-        version, reflected = source.version(), self.as_of()
-        days = None if rebuild or reflected is None else source.days_changed_since(reflected)
-        if days is None:
-            self.overwrite(derive(source.read()), version)
-        elif days:
-            self.replace_days(derive(source.read(days)), days, version)
-
-    def compact(self) -> None:
-        """Rewrite the days that frequent appends have scattered over several batches."""
-        holders, _ = self._holders(self.batches())
-        if scattered := [day for day, batches in holders.items() if len(batches) > 1]:
-            self.replace_days(self.read(scattered), scattered, self.as_of())
-
-    def unused_folders(self) -> list[str]:
-        """As for any table, and also the folders of days that have since been replaced."""
-        batches = self.batches()
-        holders, _ = self._holders(batches)
-        hidden = (
-            _day_folder(batch, day) for batch in batches for day in self._days_of(batch) if batch not in holders[day]
-        )
-        return sorted([*super().unused_folders(), *hidden])
-
-    def _holders(self, batches: Sequence[Batch]) -> tuple[dict[date, list[Batch]], set[date]]:
-        """The batches that hold each day's current rows, and the days whose history is replaced."""
-        holders: dict[date, list[Batch]] = {}
-        replaced: set[date] = set()
-        for batch in batches:
-            for day in self._days_of(batch):
-                if batch.mode == "replace":
-                    holders[day] = []
-                    replaced.add(day)
-                holders.setdefault(day, []).append(batch)
-        return holders, replaced
-
-    def _days_of(self, batch: Batch) -> list[date]:
-        if batch not in self._days:
-            folders = filesystem.glob(self.spark, _day_folder(batch, "*"))
-            self._days[batch] = [date.fromisoformat(folder.rpartition("=")[2]) for folder in folders]
-        return self._days[batch]
-
-    def _on_days(self, rows: DataFrame, wanted: set[date] | None, replaced: set[date]) -> DataFrame:
-        ts = F.col(self.time_column)
-        if wanted is None:
-            return rows.where(~utc_date(ts).isin(replaced)) if replaced else rows
-        days = wanted - replaced
-        if not days:
-            return rows.limit(0)
-        # The plain range is implied by the list of days, but only the range reaches the scan.
-        in_range = (ts >= midnight(F.lit(min(days)))) & (ts < midnight(F.date_add(F.lit(max(days)), 1)))
-        return rows.where(in_range & utc_date(ts).isin(days))
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        by_day = gather(rows.withColumn(_DAY_FOLDER, utc_date(self.time_column)), _DAY_FOLDER)
-        return by_day.write.format("parquet").partitionBy(_DAY_FOLDER)
-
-
-class LoadTable(Table):
-    """A table whose rows belong to loads and are replaced load by load.
-
-    A folder per load would mean millions of tiny files. Instead each batch lists the loads that it
-    replaces, and a load's rows are those in the latest batch that lists it.
-    """
-
-    def loads(self) -> DataFrame:
-        """One row for each time a load was written: its `load_id`, the `batch` number and its `as_of`."""
-        batches = self.batches()
-        history = self._history_under(batches)
-        if history is None:
-            return self._listed(batches)
-        earlier = history.select("load_id").distinct().withColumns({"batch": F.lit(0), "as_of": F.lit(0)})
-        return self._listed(batches).unionByName(earlier)
-
-    def read(self, loads: DataFrame | str | None = None) -> DataFrame:
-        """The current rows of all loads, of one load id, or of a table of `load_id` values."""
-        batches = self.batches()
-        history = self._history_under(batches)
-        if len(batches) + (history is not None) <= 1:
-            return of_loads(super().read(), loads)
-        latest = measured(of_loads(self._listed(batches), loads).groupBy("load_id").agg(F.max("batch").alias("batch")))
-        if loads is not None and len(batches) > 1:
-            needed = {number for (number,) in latest.select("batch").distinct().collect()}
-            batches = [batch for batch in batches if batch.number in needed]
-        rows = self._scan([batch.path for batch in batches])
-        if batches:
-            rows = join_lookup(_with_batch(rows), latest, ["load_id", "batch"], "left_semi").select(*self.columns)
-        if history is None:
-            return rows
-        return self._on_top_of(join_lookup(of_loads(history, loads), latest, "load_id", "left_anti"), rows)
-
-    def replace_loads(self, rows: DataFrame, loads: DataFrame | str, as_of: int = 0) -> None:
-        """Make `rows` the whole content of `loads`, which must cover them. A load without rows is cleared."""
-        self._write_loads(rows, loads, self._next_batch("replace", as_of))
-
-    def append(self, rows: DataFrame, as_of: int = 0) -> None:
-        """Refused, because it could mix two versions of a load."""
-        raise TypeError(f"Rows of {self.name} are written with replace_loads")
-
-    def overwrite(self, rows: DataFrame, as_of: int = 0) -> None:
-        """Replace all rows."""
-        self._write_loads(rows, rows.select("load_id").distinct(), self._next_batch("overwrite", as_of))
-
-    def _write_loads(self, rows: DataFrame, loads: DataFrame | str, folder: str) -> None:
-        load_ids(self.spark, loads).write.parquet(f"{folder}/_loads")
-        self._commit(rows, folder)
-
-    def _listed(self, batches: Sequence[Batch]) -> DataFrame:
-        if not batches:
-            return no_rows(self.spark, "load_id string, batch bigint, as_of bigint")
-        lists = [f"{batch.path}/_loads/part-*" for batch in batches]
-        return _with_batch(self.spark.read.schema("load_id string").parquet(*lists))
-
-
 class CsvExport(Table):
     """A report for people: UTF-8 CSV files with a header, in the folder of the latest batch."""
 
@@ -304,37 +144,6 @@ class CsvExport(Table):
         return rows.write.format("csv").options(**self.OPTIONS, **untrimmed)
 
 
-def _day_folder(batch: Batch, day: date | str) -> str:
-    return f"{batch.path}/{_DAY_FOLDER}={day}"
-
-
-def _with_batch(scan: DataFrame) -> DataFrame:
-    """Add `batch` and `as_of` from the name of the folder that each row was read from."""
-    parts = (F.regexp_extract("_metadata.file_path", r".*/batch-(\d+)-\w+-(\d+)/", group) for group in (1, 2))
-    return scan.withColumns({name: part.cast("long") for name, part in zip(("batch", "as_of"), parts)})
-
-
-def load_ids(spark: SparkSession, loads: DataFrame | str) -> DataFrame:
-    """A choice of loads, given as one id or as a table, as a table of `load_id`."""
-    if isinstance(loads, str):
-        return spark.range(1, numPartitions=1).select(F.lit(loads).alias("load_id"))
-    return loads.select("load_id")
-
-
-def of_loads(rows: DataFrame, loads: DataFrame | str | None) -> DataFrame:
-    """The rows of one load id or of a table of `load_id` values; None keeps all."""
-    if loads is None:
-        return rows
-    if isinstance(loads, str):
-        return rows.where(F.col("load_id") == loads)
-    return join_summary(rows, loads.select("load_id"), "load_id", "left_semi")
-
-
-def days_in(rows: DataFrame, time_column: str) -> list[date]:
-    """The distinct UTC days of a column. The list grows with the calendar, not with the rows."""
-    return sorted(day for (day,) in rows.select(utc_date(time_column)).distinct().collect())
-
-
 def stamped(rows: DataFrame) -> DataFrame:
     """Add `inserted_at`, the time of the write."""
     return rows.withColumn("inserted_at", F.current_timestamp())

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake import schemas
 from meterlake.plans.scratch import new_folder
 from meterlake.sources.datasets import Core, read_table
-from meterlake.sources.tables import CsvExport, DayTable, LoadTable, Table
+from meterlake.sources.day_table import DayTable
+from meterlake.sources.load_table import LoadTable
+from meterlake.sources.tables import CsvExport, Table
 
 
 class Warehouse:

@@ -10,7 +10,7 @@ from meterlake.operators.balances import COUNTS, VOLUMES, sums, totals, with_los
 from meterlake.operators.features import district_features, with_district
 from meterlake.plans.scratch import materialize
 from meterlake.sources.datasets import Core
-from meterlake.sources.tables import days_in
+from meterlake.sources.day_table import days_in
 from meterlake.sources.warehouse import Warehouse
 from meterlake.streaming.batches import has_taken, start_stream
 

@@ -23,7 +23,7 @@ class FileStream:
 
     def __init__(self, warehouse: Warehouse, options: RunOptions = ALL_STEPS):
         self.warehouse = warehouse
-        self.options = replace(options, arrival=BY_DELIVERY_TIME)
+        self.options = replace(options, arrival=BY_DELIVERY_TIME, name_views=False)
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of `file_path`, `modified_at` and `content`."""

@@ -95,7 +95,8 @@ class MeterMonitor:
     def take(self, latest: DataFrame, batch_id: int) -> None:
         """Rewrite the status table from the state of all meters."""
         meters = self.warehouse.meters.read().select("meter_id", F.col("external_code").alias("meter_code"))
-        known = materialize(meters.join(latest, "meter_id", "left").fillna({"readings": 0}))
+        # The state must be read exactly once, and its size has nothing to do with the batch's.
+        known = meters.join(materialize(latest), "meter_id", "left").fillna({"readings": 0})
         newest = known.agg(F.max("last_ts")).scalar()
         silence = F.unix_micros(newest) - F.unix_micros("last_ts")
         status = F.when(silence > self.silent_after, "silent").when(F.col("readings") > 0, "active").otherwise("never")

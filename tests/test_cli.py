@@ -38,6 +38,7 @@ def test_an_operators_day(command, warehouse):
     assert any("2025-04-01,building,,ДОМ_1,,3,9.5" in part.read_text("utf-8") for part in export.glob("*.csv"))
     assert command("compact").count("/core/measurements/") == 3
     command("run", "--steps", "Publish")
+    command("rebuild")
     assert_same_rows(warehouse.daily_balance.read().select("supply"), [(9.5,)])
 
 

@@ -3,12 +3,14 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterlake import schemas
 from meterlake.jobs import etl, publishing, staging
 from meterlake.jobs.loading import CoreLoad, update_districts
 from meterlake.jobs.quality import QualityRun, quarantine_loads, quarantine_single_rows
 from meterlake.operators.audits import audit_keys
+from meterlake.operators.balances import daily_balance, daily_from_hourly
 from meterlake.operators.loading import METER_BY_CHANNEL
 from meterlake.sources.files import FileArchive
 from meterlake.sources.warehouse import Warehouse
@@ -161,6 +163,30 @@ def test_overlapping_backfills_count_nothing_twice(spark, warehouse):
     assert_same_rows(warehouse.daily_balance.read().select("supply"), [(1,), (10,), (10,), (10,)])
 
 
+def test_mistyped_and_placeholder_years_do_not_stop_a_run(spark, warehouse):
+    days = ["0001-01-01", "0225-04-14", "1582-10-10", "9999-12-31"]
+    contents = {
+        "2025-04-05/far.csv": csv_file(*(supply(day, "1") for day in days)),
+        "2025-04-05/beyond.csv": csv_file(supply("0001-01-01T00:00+03:00", "1"), supply("9999-12-31 23:00-05:00", "1")),
+    }
+    report = etl.run_etl(warehouse, files_of(spark, contents)).report()
+    assert_same_rows(report.select("bad_rows", "rows_inserted"), [(0, 4), (2, 0)])
+    assert_same_rows(warehouse.daily_balance.read().select("day"), [(at(day),) for day in days])
+
+
+def test_a_failed_publication_leaves_the_previous_one(spark, loaded):
+    unreadable = loaded.measurements.read().withColumn("value", F.raise_error("disk failure").cast("double"))
+    with pytest.raises(Exception, match="disk failure"):
+        publishing.publish(Warehouse(spark, loaded.root, {"measurements": unreadable}), rebuild=True)
+    assert_same_rows(loaded.daily_balance.read(), EXAMPLE_DAYS)
+    assert_same_rows(daily_from_hourly(loaded.hourly_balance.read()), EXAMPLE_DAYS)
+
+
+def test_days_can_be_cut_in_another_zone(loaded):
+    days = daily_balance(loaded.core(), "America/New_York").select("day", "supply")
+    assert_same_rows(days, [(at("2025-04-04 04:00"), 15), (at("2025-04-04 04:00"), 11)])
+
+
 def test_impossible_requests_are_refused_before_any_write(warehouse, example):
     with pytest.raises(ValueError, match="transform"):
         etl.RunOptions(["ingest", "transform"])

@@ -6,6 +6,7 @@ import pytest
 
 from meterlake import schemas
 from meterlake.jobs.publishing import export_monthly_report
+from meterlake.plans.scratch import materialize
 from meterlake.queries.balances import HOURLY_BALANCE_SQL, database_roundtrip
 from meterlake.sources.database import BalanceDatabase, embedded_url
 from meterlake.sources.datasets import CORE_TABLES
@@ -31,6 +32,21 @@ def test_odd_rows_survive_being_written_twice(spark, cluster_like):
     assert sorted(rows_of(database.read(spark)), key=repr) == sorted(HOURS, key=repr)
 
 
+def test_rows_doubled_by_a_retried_task_are_noticed_and_rewritten(spark):
+    doubled = []
+
+    class FlakyDatabase(BalanceDatabase):
+        def count(self, session):
+            if not doubled:
+                doubled.append(materialize(spark.read.jdbc(self.url, self.table)))
+                doubled[0].write.jdbc(self.url, self.table, "append")
+            return super().count(session)
+
+    database = FlakyDatabase(embedded_url(spark))
+    database.write(frame(spark, schemas.HOURLY_BALANCE, HOURS))
+    assert_same_rows(database.read(spark), HOURS)
+
+
 def test_a_value_that_the_database_cannot_hold_fails_the_write(spark):
     with pytest.raises(Exception, match="outside the range"):
         BalanceDatabase(embedded_url(spark)).write(frame(spark, schemas.HOURLY_BALANCE, [(*HOURS[0][:5], nan)]))

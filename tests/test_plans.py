@@ -76,7 +76,8 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(spark, confi
 def test_a_summary_is_broadcast_by_its_own_size_not_by_that_of_its_input(spark, configure, medium_data):
     configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
     rows = read_table(spark, medium_data, "measurements")
-    few, many = (final_plan(join_summary(rows, rows.groupBy(key).count(), key)) for key in ("meter_id", "measurement_id"))
+    keys = ("meter_id", "measurement_id")
+    few, many = (final_plan(join_summary(rows, rows.groupBy(key).count(), key)) for key in keys)
     assert "BroadcastHashJoin" in few and "hashpartitioning" not in few
     assert "Broadcast" not in many
 

@@ -27,11 +27,11 @@ def test_a_failed_write_changes_nothing_and_blocks_no_retry(spark, warehouse, tm
         table.overwrite(table.read().withColumn("value", F.raise_error("lost").cast("double")))
     # Files without the marker are what a crash in the middle of a commit leaves behind.
     unmarked = rows(spark, ("a", 1, 3)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(f"{table.path}/batch-00000003-append-0")
+    unmarked.parquet(f"{table.path}/batch=00000003-append-0")
     assert values(table.read()) == [1]
     table.append(rows(spark, ("a", 1, 4)))
     assert values(table.read()) == [1, 4]
-    assert [folder.rpartition("-0000000")[2] for folder in table.unused_folders()] == ["2-overwrite-0", "3-append-0"]
+    assert [folder.rpartition("=0000000")[2] for folder in table.unused_folders()] == ["2-overwrite-0", "3-append-0"]
 
 
 def test_overwrite_hides_history_but_not_from_an_earlier_reader(spark, warehouse):
@@ -58,8 +58,8 @@ def test_days_are_replaced_cleared_and_read_one_by_one(spark, cluster_like, ware
     table.compact()
     assert values(table.read()) == [3, 30, 100, 1000]
     assert len(table.read([FIRST]).inputFiles()) == 1
-    in_use = {file.rpartition("/batch-")[2].rpartition("/")[0] for file in table.read().inputFiles()}
-    unused = {folder.rpartition("/batch-")[2] for folder in table.unused_folders()}
+    in_use = {file.rpartition("/batch=")[2].rpartition("/")[0] for file in table.read().inputFiles()}
+    unused = {folder.rpartition("/batch=")[2] for folder in table.unused_folders()}
     assert len(unused) == 4 and not unused & in_use
 
 
