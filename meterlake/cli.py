@@ -14,10 +14,12 @@ from meterlake.jobs.quality import QualityRun
 from meterlake.operators.balances import sums
 from meterlake.operators.loading import METER_BY_CHANNEL, METER_BY_CODE
 from meterlake.operators.parsing import GUESSED, SourceProfile
+from meterlake.plans.scratch import scratch_scope
 from meterlake.session import build_session
 from meterlake.sources.database import BalanceDatabase
 from meterlake.sources.datasets import read_core
 from meterlake.sources.files import DropFolder
+from meterlake.sources.tables import Table
 from meterlake.sources.warehouse import Warehouse
 from meterlake.streaming.ingest import FileStream
 
@@ -33,7 +35,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     history = read_core(spark, args.history)._asdict() if args.history else None
     warehouse = Warehouse(spark, args.warehouse, history, lambda table: log.info("Wrote %s", table.name))
     try:
-        args.command(warehouse, args)
+        with scratch_scope(spark):
+            args.command(warehouse, args)
     except (ValueError, FileNotFoundError) as refusal:
         log.error("%s", refusal)
         return 2
@@ -98,8 +101,9 @@ def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Merge the small files of recent loads, and list the folders that are no longer needed."""
-    warehouse.measurements.compact()
     for table in warehouse.tables():
+        if isinstance(table, Table):
+            table.compact()
         for folder in table.unused_folders():
             print(folder)
 

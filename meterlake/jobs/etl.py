@@ -15,7 +15,7 @@ from meterlake.operators.parsing import GUESSED, SourceProfile
 from meterlake.plans.scratch import materialize, scratch_scope
 from meterlake.sources.files import DropFolder, FileArchive, discover, folder_date
 from meterlake.sources.load_table import Loads, load_ids, of_loads
-from meterlake.sources.tables import Table, stamped
+from meterlake.sources.tables import BatchFolder, stamped
 from meterlake.sources.warehouse import Warehouse
 
 STEPS = ("ingest", "parse", "enrich", "load", "publish")
@@ -69,10 +69,10 @@ class RunStopped(Exception):
     """A run was broken off on purpose between two of its writes."""
 
 
-def stop_after(table_name: str) -> Callable[[Table], None]:
+def stop_after(table_name: str) -> Callable[[BatchFolder], None]:
     """An `on_commit` hook for restart drills: it raises `RunStopped` once the table has been written."""
 
-    def check(table: Table) -> None:
+    def check(table: BatchFolder) -> None:
         if table.name == table_name:
             raise RunStopped(f"stopped after writing {table_name}")
 

@@ -1,5 +1,7 @@
 """Which building is which: districts from an outside register, misspelt names and duplicate codes."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from meterlake.plans.sizing import spread
 PLACEHOLDERS = ("", UNNAMED_BUILDING, DEFAULT_BUILDING, *BUILDING_BY_FILE_NAME.values())
 
 _MAX_EDITS = 2
-_SEGMENTS = 12
+_SEGMENTS = 8
+# A signature shared by more stored codes than this is split further before anything is paired.
+_CROWD = 16
 
 
 def assign_districts(buildings: DataFrame, register: DataFrame) -> DataFrame:
@@ -38,21 +42,14 @@ def assign_districts(buildings: DataFrame, register: DataFrame) -> DataFrame:
 def suggest_buildings(buildings: DataFrame, register: DataFrame) -> DataFrame:
     """For each register code that is not stored, the nearest stored code within two edits.
 
-    Digits must agree exactly, since another house number is another building. Only codes that share
-    a signature are compared, and every pair within two edits does.
+    Digits must agree exactly, since another house number is another building.
     """
     stored = buildings.select(F.col("external_code").alias("building_code"))
     listed = register.select(entity_code("building_name").alias("register_code")).dropna().distinct()
     unmatched = materialize(listed.join(stored, F.col("register_code") == F.col("building_code"), "left_anti"))
-    # Catalyst does not see that signatures outnumber codes, so the join is kept from broadcasting.
-    candidates = (
-        _signatures(unmatched, "register_code", growth=1)
-        .join(_signatures(stored, "building_code", growth=0).hint("merge"), ["signature", "digits"])
-        .select("register_code", "building_code")
-        .distinct()
-    )
     nearest = (
-        candidates.withColumn("distance", F.levenshtein("register_code", "building_code", _MAX_EDITS))
+        candidate_pairs(unmatched, stored)
+        .withColumn("distance", F.levenshtein("register_code", "building_code", _MAX_EDITS))
         .where(F.col("distance") >= 0)
         .groupBy("register_code", "distance")
         .agg(F.min("building_code").alias("building_code"), F.count("*").alias("ties"))
@@ -64,6 +61,36 @@ def suggest_buildings(buildings: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
+def candidate_pairs(typed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Pairs of `register_code` and `building_code` with equal digits, among them all within two edits.
+
+    Codes meet only if they share a signature, and then either with few others or within four edits.
+    """
+    typed, stored = _signatures(typed, "register_code", growth=1), _signatures(stored, "building_code", growth=0)
+    crowded = materialize(stored.groupBy("signature").count().where(F.col("count") > _CROWD))
+    # Catalyst does not see that signatures outnumber codes, so the join is kept from broadcasting.
+    return (
+        _split_crowds(typed, crowded)
+        .join(_split_crowds(stored, crowded).hint("merge"), ["signature", "digits", "left_out"])
+        .select("register_code", "building_code")
+        .distinct()
+    )
+
+
+def _split_crowds(signatures: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Give crowded signatures every form of their `left_out` text with up to two letters deleted.
+
+    Texts within two edits have such a form in common. All other signatures get empty text.
+    """
+    variants = join_lookup(signatures, crowded, "signature", "left").withColumns(
+        {"left_out": F.when(F.col("count").isNull(), "").otherwise(F.col("left_out")), "deleted_at": F.lit(1)}
+    )
+    for _ in range(_MAX_EDITS):
+        variants = variants.withColumn("deleted_at", F.explode(F.sequence("deleted_at", F.length("left_out") + 1)))
+        variants = variants.withColumn("left_out", F.overlay("left_out", F.lit(""), "deleted_at", 1))
+    return variants
+
+
 def _signatures(codes: DataFrame, code: str, growth: int) -> DataFrame:
     """Hashes of each code with two of its segments left out, for every choice of the two.
 
@@ -86,11 +113,21 @@ def _signatures(codes: DataFrame, code: str, growth: int) -> DataFrame:
     def start_of(segment: Column) -> Column:
         return (segment * stored_length / _SEGMENTS).cast("int")
 
-    head = F.left(code, start_of(first))
-    middle = F.substr(code, start_of(first + 1) + first_growth + 1, start_of(second) - start_of(first + 1))
-    tail = F.right(code, stored_length - start_of(second + 1))
-    signature = F.xxhash64(stored_length, first, second, head, middle, tail)
-    return variants.select(code, "digits", signature.alias("signature"))
+    cuts = [
+        F.lit(0),
+        start_of(first),
+        start_of(first + 1) + first_growth,
+        start_of(second) + first_growth,
+        start_of(second + 1) + first_growth + second_growth,
+        F.length(code),
+    ]
+    pieces = (F.substr(code, start + 1, end - start) for start, end in pairwise(cuts))
+    head, first_text, middle, second_text, tail = pieces
+    # Where the two are neighbours, one of them may have taken both edits, so they are cut out as one.
+    both_texts = F.substr(code, cuts[1] + 1, cuts[4] - cuts[1])
+    left_out = F.when(cuts[2] == cuts[3], both_texts).otherwise(F.concat(first_text, second_text))
+    signature = F.xxhash64("digits", stored_length, first, second, head, middle, tail)
+    return variants.select(code, "digits", signature.alias("signature"), left_out.alias("left_out"))
 
 
 def group_building_codes(buildings: DataFrame, itps: DataFrame, readings: DataFrame) -> DataFrame:

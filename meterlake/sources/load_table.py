@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterlake.plans.joins import join_lookup, join_summary
 from meterlake.plans.sizing import measured
-from meterlake.sources.tables import Batch, Table, no_rows
+from meterlake.sources.tables import Batch, BatchFolder, no_rows
 
 # A choice of loads: one id, or a table with a `load_id` column.
 Loads = str | DataFrame
@@ -15,7 +15,7 @@ Loads = str | DataFrame
 _LOAD_LIST = "_loads/list"
 
 
-class LoadTable(Table):
+class LoadTable(BatchFolder):
     """A table whose rows belong to loads and are replaced load by load.
 
     A folder per load would mean millions of tiny files. Instead each batch lists the loads that it
@@ -53,17 +53,7 @@ class LoadTable(Table):
 
     def replace_loads(self, rows: DataFrame, loads: Loads, as_of: int = 0) -> None:
         """Make `rows` the whole content of `loads`, which must cover them. A load without rows is cleared."""
-        self._write_loads(rows, loads, self._next_batch("replace", as_of))
-
-    def append(self, rows: DataFrame, as_of: int = 0) -> None:
-        """Refused, because it could mix two versions of a load."""
-        raise TypeError(f"Rows of {self.name} are written with replace_loads")
-
-    def overwrite(self, rows: DataFrame, as_of: int = 0) -> None:
-        """Replace all rows."""
-        self._write_loads(rows, rows.select("load_id").distinct(), self._next_batch("overwrite", as_of))
-
-    def _write_loads(self, rows: DataFrame, loads: Loads, folder: str) -> None:
+        folder = self._next_batch("replace", as_of)
         load_ids(self.spark, loads).write.parquet(f"{folder}/{_LOAD_LIST}")
         self._commit(rows, folder)
 

@@ -36,8 +36,8 @@ class Batch(NamedTuple):
         return cls(int(number), mode, int(as_of), path)
 
 
-class Table:
-    """A table that can be appended to or overwritten.
+class BatchFolder:
+    """What all kinds of table share: a schema and a folder of batches.
 
     `history` holds rows from before the first batch. They are read where they lie and never copied.
     `on_commit` is called with the table after each finished write.
@@ -50,7 +50,7 @@ class Table:
         schema: str,
         *,
         history: DataFrame | None = None,
-        on_commit: Callable[["Table"], None] | None = None,
+        on_commit: Callable[["BatchFolder"], None] | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -83,19 +83,6 @@ class Table:
         batches = self.batches()
         return self._scan([batch.path for batch in batches], self._history_under(batches))
 
-    def appended_since(self, version: int = 0) -> DataFrame:
-        """The rows appended after `version`, as they were written."""
-        later = (batch for batch in self.batches() if batch.number > version)
-        return self._scan([batch.path for batch in later if batch.mode == "append"])
-
-    def append(self, rows: DataFrame, as_of: int = 0) -> None:
-        """Add rows."""
-        self._commit(rows, self._next_batch("append", as_of))
-
-    def overwrite(self, rows: DataFrame, as_of: int = 0) -> None:
-        """Replace all rows."""
-        self._commit(rows, self._next_batch("overwrite", as_of))
-
     def unused_folders(self) -> list[str]:
         """The folders that no longer hold current rows. They may be removed once no older read is running."""
         started = [Batch.at(path) for path in filesystem.glob(self.spark, f"{self.path}/batch=*")]
@@ -131,6 +118,28 @@ class Table:
             self._on_commit(self)
 
 
+class Table(BatchFolder):
+    """A table that can be appended to or overwritten."""
+
+    def appended_since(self, version: int = 0) -> DataFrame:
+        """The rows appended after `version`, as they were written."""
+        later = (batch for batch in self.batches() if batch.number > version)
+        return self._scan([batch.path for batch in later if batch.mode == "append"])
+
+    def append(self, rows: DataFrame, as_of: int = 0) -> None:
+        """Add rows."""
+        self._commit(rows, self._next_batch("append", as_of))
+
+    def overwrite(self, rows: DataFrame, as_of: int = 0) -> None:
+        """Replace all rows."""
+        self._commit(rows, self._next_batch("overwrite", as_of))
+
+    def compact(self) -> None:
+        """Merge the batches, which frequent appends make many and small, into one."""
+        if len(self.batches()) > 1:
+            self.overwrite(self.read().hint("rebalance"), self.as_of())
+
+
 class CsvExport(Table):
     """A report for people: UTF-8 CSV files with a header, in the folder of the latest batch."""
 

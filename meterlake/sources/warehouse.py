@@ -9,7 +9,7 @@ from meterlake.plans.scratch import new_folder
 from meterlake.sources.datasets import Core, read_table
 from meterlake.sources.day_table import DayTable
 from meterlake.sources.load_table import LoadTable
-from meterlake.sources.tables import CsvExport, Table
+from meterlake.sources.tables import BatchFolder, CsvExport, Table
 
 
 class Warehouse:
@@ -24,7 +24,7 @@ class Warehouse:
         spark: SparkSession,
         root: str,
         history: Mapping[str, DataFrame] | None = None,
-        on_commit: Callable[[Table], None] | None = None,
+        on_commit: Callable[[BatchFolder], None] | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -55,9 +55,9 @@ class Warehouse:
         self.calendar = self.table("features/time_attributes", schemas.CALENDAR)
         self.monthly_report = CsvExport(spark, f"{self.root}/exports/monthly_balance", schemas.MONTHLY_REPORT)
 
-    def tables(self) -> list[Table]:
+    def tables(self) -> list[BatchFolder]:
         """All of the tables above."""
-        return [member for member in vars(self).values() if isinstance(member, Table)]
+        return [member for member in vars(self).values() if isinstance(member, BatchFolder)]
 
     def hierarchy(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The current buildings, ITPs and meters."""

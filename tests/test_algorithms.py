@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from math import ceil, floor
 from random import Random
+from string import ascii_uppercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -131,7 +132,16 @@ def edits_between(one: str, other: str) -> int:
     return previous[-1]
 
 
-def test_signatures_miss_no_pair_within_two_edits(spark):
+def test_codes_that_differ_only_in_a_short_ending_are_not_all_paired(spark):
+    random = Random(6)
+    codes = [("УЛИЦА_С_ОЧЕНЬ_ДЛИННЫМ_НАЗВАНИЕМ_" + "".join(random.choices(ascii_uppercase, k=6)),) for _ in range(1000)]
+    typed, stored = frame(spark, "register_code string", codes[:300]), frame(spark, "building_code string", codes[300:])
+    assert identity.candidate_pairs(typed, stored).count() <= typed.count() * identity._CROWD
+
+
+@pytest.mark.parametrize("crowd", [0, 1000], ids=["all split", "none split"])
+def test_signatures_miss_no_pair_within_two_edits(spark, monkeypatch, crowd):
+    monkeypatch.setattr(identity, "_CROWD", crowd)
     random, letters = Random(4), "AБ_1\U00020000"
 
     def mistyped(code: str) -> str:

@@ -95,5 +95,3 @@ def test_loads_are_replaced_cleared_and_read_one_by_one(spark, warehouse):
     assert values(table.read(loads("a", "b", "c", "d"))) == [4, 10, 200]
     assert [values(table.read(load)) for load in "abcdz"] == [[10], [], [4], [200], []]
     assert not any("00000001-replace-0/part" in file for file in table.read("d").inputFiles())
-    with pytest.raises(TypeError):
-        table.append(rows(spark, ("d", 1, 1)))
