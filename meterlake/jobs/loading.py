@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.clock import falls_on, utc_date
 from meterlake.operators import corrections, gating, identity, loading
+from meterlake.plans.joins import join_summary
 from meterlake.plans.scratch import materialize
 from meterlake.plans.sizing import broadcast_limit, fits_broadcast, measured
 from meterlake.sources.day_table import days_in
@@ -27,6 +28,7 @@ class CoreLoad:
     """Loads one set of staged readings. Loads with an unusable row are left out.
 
     `arrival` names the registry columns that order the loads, and `meter_key` what identifies a meter.
+    New rows' ids follow from their codes, so children can name new parents without reading them back.
     """
 
     def __init__(
@@ -38,15 +40,23 @@ class CoreLoad:
     ):
         self.warehouse = warehouse
         self.readings = readings
-        self.rows = loading.loadable(readings)
         self.arrival = arrival
         self.meter_key = meter_key
         self._version_before = {table.name: table.version() for table in self._counted_tables().values()}
 
     @cached_property
     def claims(self) -> DataFrame:
-        """The rows boiled down to what they say about meters, so that the hierarchy costs one scan."""
-        return materialize(self._in_arrival_order(loading.summarize_claims(self.rows)))
+        """The readings boiled down to what they say about meters, so that the hierarchy costs one scan."""
+        registry = self.warehouse.registry.read().select("load_id", *self.arrival)
+        if not fits_broadcast(registry):
+            registry = measured(of_loads(registry, self.readings.select("load_id").distinct()))
+        return materialize(loading.with_load_order(loading.summarize_claims(self.readings), registry, self.arrival))
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The rows of accepted loads with defaults and `load_order`; one join both selects and orders them."""
+        loads = self.claims.select("load_id", "load_order").distinct()
+        return join_summary(loading.apply_defaults(self.readings), loads, "load_id")
 
     def add_buildings(self) -> "CoreLoad":
         """Append the unseen buildings."""
@@ -70,14 +80,14 @@ class CoreLoad:
 
     def add_measurements(self) -> "CoreLoad":
         """Append the unseen hierarchy, then the first arrival of each meter and instant not yet stored."""
-        rows, rivals = self._keyed(self._in_arrival_order(self.rows)), self._stored_rivals()
+        rows, rivals = self._keyed(self.rows), self._stored_rivals()
         self.add_meters()
         self.warehouse.measurements.append(loading.new_measurements(rows, rivals))
         return self
 
     def correct_measurements(self) -> DataFrame:
         """Let the latest arrival overrule stored values, rewriting the days that change; return the changes."""
-        rows, rivals = self._keyed(self._in_arrival_order(self.rows)), self._stored_rivals()
+        rows, rivals = self._keyed(self.rows), self._stored_rivals()
         self.add_meters()
         changes, measurements = materialize(corrections.find_corrections(rows, rivals)), self.warehouse.measurements
         if days := days_in(changes, "ts"):
@@ -110,17 +120,6 @@ class CoreLoad:
             "rows_inserted": self.warehouse.measurements,
         }
 
-    @cached_property
-    def _registry(self) -> DataFrame:
-        """The registry; once it has outgrown a broadcast, only the entries of the loads at hand."""
-        registry = self.warehouse.registry.read().select("load_id", *self.arrival)
-        if fits_broadcast(registry):
-            return registry
-        return measured(of_loads(registry, self.readings.select("load_id").distinct()))
-
-    def _in_arrival_order(self, rows: DataFrame) -> DataFrame:
-        return loading.with_arrival(rows, self._registry, self.arrival)
-
     def _keyed(self, rows: DataFrame) -> DataFrame:
         return loading.with_meter_id(rows, self.warehouse.itps.read(), self.warehouse.meters.read(), self.meter_key)
 

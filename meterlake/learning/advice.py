@@ -74,10 +74,8 @@ def recommend(store: ModelStore, core: Core, marks: DataFrame, day: date | None
         .withColumns({"day": F.lit(day), "priority": F.col("weight") + F.col("risk"), "advice": _advice()})
     )
     ranked = with_position(materialize(worded), "district_id", [F.desc("priority"), "building_code", "issue"])
-    return ranked.select(
-        *("day", "district_id", "position", "building_code", "issue"),
-        *("priority", "risk", "days_seen", "last_seen", "advice"),
-    )
+    details = ("priority", "risk", "days_seen", "last_seen", "advice")
+    return ranked.select("day", "district_id", "position", "building_code", "issue", *details)
 
 
 def _advice() -> Column:

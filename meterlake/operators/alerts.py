@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from meterlake.functions import clock
 from meterlake.functions.numbers import TOLERANCE, is_finite
 from meterlake.functions.vocabulary import PLAUSIBLE_TEMPERATURE, TEMPERATURES
-from meterlake.operators.balances import VOLUMES
-from meterlake.plans.joins import join_summary
+from meterlake.operators.balances import VOLUMES, meter_amounts
 
 # The share by which hot water used may differ from cold water taken in.
 ALLOWED_MISMATCH = 0.1
@@ -62,10 +61,17 @@ def temperature_drops(
 ) -> DataFrame:
     """Per ITP and hour, the mean plausible supply and return temperature and how the drop fits `band`."""
     sensors = meters.where(F.col("metric").isin(*TEMPERATURES)).select("meter_id", "itp_id", "metric")
+    plausible = measurements.where(F.col("value").between(*PLAUSIBLE_TEMPERATURE))
+
+    def mean_of(metric: str) -> Column:
+        total, count = (F.sum(F.when(F.col("metric") == metric, F.col(name))) for name in ("value", "readings"))
+        return (total / count).alias(metric.lower())
+
     means = (
-        join_summary(measurements.where(F.col("value").between(*PLAUSIBLE_TEMPERATURE)), sensors, "meter_id")
-        .groupBy("itp_id", clock.hour_start("ts").alias("hour"))
-        .agg(*(F.avg(F.when(F.col("metric") == name, F.col("value"))).alias(name.lower()) for name in TEMPERATURES))
+        meter_amounts(plausible, sensors, hour=clock.hour_start("ts"))
+        .where(F.col("itp_id").isNotNull())
+        .groupBy("itp_id", "hour")
+        .agg(*map(mean_of, TEMPERATURES))
     )
     low, high = band
     drop = F.col("t1") - F.col("t2")

@@ -51,17 +51,16 @@ def flat_view(core: Core) -> DataFrame:
     )
 
 
-def meter_amounts(core: Core, **periods: Column) -> DataFrame:
-    """Rows of `value` and `readings` with `periods` and the meter's lineage, ready to be summed.
+def meter_amounts(measurements: DataFrame, meters: DataFrame, **periods: Column) -> DataFrame:
+    """Rows of `value` and `readings` with `periods` and the columns of `meters`, ready to be summed.
 
-    If the lineage is too large to broadcast, each meter's periods are summed before the join, so that
+    If the meters are too many to broadcast, each one's periods are summed before the join, so that
     even the busiest meter brings only one row per period to it.
     """
-    amounts = core.measurements.withColumns({**periods, "readings": F.lit(1).cast("long")})
-    lineage = meter_lineage(*core.hierarchy)
-    if fits_broadcast(lineage):
-        return amounts.join(F.broadcast(lineage), "meter_id", "left")
-    return amounts.groupBy("meter_id", *periods).agg(*sums("value", "readings")).join(lineage, "meter_id", "left")
+    amounts = measurements.withColumns({**periods, "readings": F.lit(1).cast("long")})
+    if fits_broadcast(meters):
+        return amounts.join(F.broadcast(meters), "meter_id", "left")
+    return amounts.groupBy("meter_id", *periods).agg(*sums("value", "readings")).join(meters, "meter_id", "left")
 
 
 def sums(*columns: str) -> list[Column]:
@@ -84,7 +83,8 @@ def totals(core: Core, by: Sequence[str] = ("building_code",), **periods: Column
         measured = F.col("metric") == volume.upper()
         for source, name in (("value", volume), ("readings", f"{volume}_readings")):
             aggregates.append(F.sum(F.when(measured, F.col(source)).otherwise(0)).alias(name))
-    return with_loss(meter_amounts(core, **periods).groupBy(*by, *periods).agg(*aggregates))
+    amounts = meter_amounts(core.measurements, meter_lineage(*core.hierarchy), **periods)
+    return with_loss(amounts.groupBy(*by, *periods).agg(*aggregates))
 
 
 def hourly_totals(core: Core) -> DataFrame:

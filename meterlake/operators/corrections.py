@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.loading import apply_defaults, as_measurements, first_arrivals
+from meterlake.operators.loading import apply_defaults, as_measurements, winning_rows
 from meterlake.plans.joins import join_summary
 
 _MEASUREMENT_KEY = ["meter_id", "ts"]
@@ -12,7 +12,7 @@ _READING_KEY = ["load_id", "meter_code", "ts"]
 
 def find_corrections(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The inserts and updates that make the latest arrival of each meter and instant the stored value."""
-    latest = first_arrivals(rows, _MEASUREMENT_KEY, "meter_code", "value", latest=True)
+    latest = winning_rows(rows, _MEASUREMENT_KEY, "meter_code", "value", latest=True)
     history = stored.select(*_MEASUREMENT_KEY, F.col("value").alias("old_value")).hint("merge")
     old_value = F.col("old_value")
     return (

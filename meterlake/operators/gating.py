@@ -45,10 +45,10 @@ def judge_loads(readings: DataFrame) -> DataFrame:
     )
 
 
-def of_accepted_loads(readings: DataFrame) -> DataFrame:
-    """The rows of loads without an unusable row. Parquet null counts make the search for those cheap."""
+def of_accepted_loads(rows: DataFrame, readings: DataFrame) -> DataFrame:
+    """The rows of loads that have no unusable reading. Parquet null counts make the search for those cheap."""
     rejected = readings.where(is_unusable()).select("load_id").distinct()
-    return join_summary(readings, rejected, "load_id", "left_anti")
+    return join_summary(rows, rejected, "load_id", "left_anti")
 
 
 def mark_by_load(readings: DataFrame, verdicts: DataFrame) -> DataFrame:

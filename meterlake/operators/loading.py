@@ -14,7 +14,7 @@ from meterlake.functions.clock import day_start
 from meterlake.functions.ids import stable_id
 from meterlake.functions.text import non_empty
 from meterlake.operators.gating import of_accepted_loads
-from meterlake.plans.joins import join_lookup
+from meterlake.plans.joins import join_lookup, join_summary
 
 # Registry columns by which loads are ordered: as a folder is listed, or as files came in.
 BY_PATH = ("file_path",)
@@ -24,6 +24,7 @@ BY_DELIVERY_TIME = ("modified_at", "file_path")
 METER_BY_CODE = ("meter_code",)
 METER_BY_CHANNEL = ("itp_id", "meter_code", "metric")
 
+KINDS = ("building", "itp", "meter")
 DEFAULT_BUILDING = "UNKNOWN_BUILDING"
 
 
@@ -42,28 +43,26 @@ def apply_defaults(readings: DataFrame) -> DataFrame:
     )
 
 
-def loadable(readings: DataFrame) -> DataFrame:
-    """The rows of accepted loads, with defaults filled in."""
-    return apply_defaults(of_accepted_loads(readings))
-
-
-def with_arrival(rows: DataFrame, registry: DataFrame, order: Sequence[str] = BY_PATH) -> DataFrame:
-    """Add `arrival`, a struct that sorts rows by `order`, load and row number; unregistered loads last."""
+def with_load_order(rows: DataFrame, registry: DataFrame, order: Sequence[str] = BY_PATH) -> DataFrame:
+    """Add `load_order`, a struct that sorts loads by registry columns, then id; unregistered loads last."""
     unknown_last = [part for name in order for part in (F.col(name).isNull(), name)]
     return join_lookup(rows, registry.select("load_id", *order), "load_id", "left").select(
-        *rows.columns, F.struct(*unknown_last, "load_id", "row_num").alias("arrival")
+        *rows.columns, F.struct(*unknown_last, "load_id").alias("load_order")
     )
 
 
-def summarize_claims(rows: DataFrame) -> DataFrame:
-    """What each load says about each meter on each `day`, with the first `row_num` and the `row_count`.
+def summarize_claims(readings: DataFrame) -> DataFrame:
+    """What each accepted load says about each meter on each `day`, with the first `row_num` and a `row_count`.
 
     This is all that buildings, ITPs and meters are derived from, and far smaller than the readings.
     """
     claim = ("load_id", "building_code", "itp_code", "meter_code", "metric", "unit")
-    return rows.groupBy(*claim, day_start("ts").alias("day")).agg(
-        F.min("row_num").alias("row_num"), F.count("*").alias("row_count")
+    claims = (
+        apply_defaults(readings)
+        .groupBy(*claim, day_start("ts").alias("day"))
+        .agg(F.min("row_num").alias("row_num"), F.count("*").alias("row_count"))
     )
+    return of_accepted_loads(claims, readings)
 
 
 def with_id(rows: DataFrame, stored: DataFrame, kind: str, key: Sequence[str] | None = None) -> DataFrame:
@@ -85,20 +84,30 @@ def with_meter_id(
     return with_id(with_id(rows, itps, "itp") if "itp_id" in meter_key else rows, meters, "meter", meter_key)
 
 
-def first_arrivals(rows: DataFrame, key: Sequence[str], *columns: str, latest: bool = False) -> DataFrame:
+def resolve_ids(readings: DataFrame, *hierarchy: DataFrame) -> DataFrame:
+    """The rows of accepted loads, each code with its own id and flag. The rows meet one join, not three."""
+    rows = apply_defaults(readings)
+    codes = [f"{kind}_code" for kind in KINDS]
+    resolved = rows.select(codes).distinct()
+    for kind, stored in zip(KINDS, hierarchy):
+        resolved = with_id(resolved, stored, kind)
+    return join_summary(of_accepted_loads(rows, readings), resolved, codes)
+
+
+def winning_rows(rows: DataFrame, key: Sequence[str], *columns: str, latest: bool = False) -> DataFrame:
     """Per key, `columns`, `load_id` and `row_num` of the row that arrived first, or last with `latest`."""
-    winner = (F.max if latest else F.min)(F.struct("arrival", *columns))
+    winner = (F.max if latest else F.min)(F.struct("load_order", "row_num", *columns))
     return (
         rows.groupBy(*key)
         .agg(winner.alias("won"))
-        .select(*key, *(f"won.{name}" for name in columns), "won.arrival.load_id", "won.arrival.row_num")
+        .select(*key, *(f"won.{name}" for name in columns), "won.load_order.load_id", "won.row_num")
     )
 
 
 def new_buildings(claims: DataFrame, buildings: DataFrame) -> DataFrame:
     """Building rows for the unseen building codes; they have no district yet."""
     unseen = with_id(claims, buildings, "building").where("new_building")
-    return first_arrivals(unseen, ["building_id", "building_code"]).withColumns(
+    return winning_rows(unseen, ["building_id", "building_code"]).withColumns(
         {"external_code": F.col("building_code"), "district_id": F.lit(None).cast("string")}
     )
 
@@ -106,7 +115,7 @@ def new_buildings(claims: DataFrame, buildings: DataFrame) -> DataFrame:
 def new_itps(claims: DataFrame, buildings: DataFrame, itps: DataFrame) -> DataFrame:
     """ITP rows for the unseen ITP codes, each under the building of its first row."""
     unseen = with_id(claims, itps, "itp").where("new_itp")
-    first = first_arrivals(unseen, ["itp_id", "itp_code"], "building_code")
+    first = winning_rows(unseen, ["itp_id", "itp_code"], "building_code")
     return with_id(first, buildings, "building").withColumnRenamed("itp_code", "external_code")
 
 
@@ -115,7 +124,7 @@ def new_meters(
 ) -> DataFrame:
     """Meter rows for the unseen meters, each with the ITP, metric and unit of its first row."""
     unseen = with_id(with_id(claims, itps, "itp"), meters, "meter", meter_key).where("new_meter")
-    first = first_arrivals(unseen, ["meter_id", "meter_code"], "itp_id", "metric", "unit")
+    first = winning_rows(unseen, ["meter_id", "meter_code"], "itp_id", "metric", "unit")
     return first.withColumnRenamed("meter_code", "external_code")
 
 
@@ -132,4 +141,4 @@ def new_measurements(rows: DataFrame, stored: DataFrame) -> DataFrame:
     key = ["meter_id", "ts"]
     # The winners are already partitioned and sorted by the key, so only the history is shuffled.
     history = stored.select(key).hint("merge")
-    return as_measurements(first_arrivals(rows, key, "value").join(history, key, "left_anti"))
+    return as_measurements(winning_rows(rows, key, "value").join(history, key, "left_anti"))

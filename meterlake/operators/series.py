@@ -11,6 +11,7 @@ from meterlake.functions.numbers import is_finite
 from meterlake.functions.vocabulary import RUNNING_TOTALS
 from meterlake.plans.joins import join_summary
 from meterlake.plans.ordering import ROWS_PER_SLICE, with_previous, with_time_slice
+from meterlake.plans.sizing import measured
 
 # An interval is a gap when it exceeds both this length and this multiple of the meter's usual one.
 SHORTEST_GAP = HOUR
@@ -101,10 +102,10 @@ def counter_increments(
     counters = meters.where(F.col("metric").isin(*RUNNING_TOTALS)).select(
         "meter_id", F.col("external_code").alias("meter_code"), "metric"
     )
-    readings = join_summary(measurements.where(is_finite("value")), counters, "meter_id")
     columns = ("meter_code", "ts", "metric", "value")
+    readings = measured(join_summary(measurements.where(is_finite("value")), counters, "meter_id").select(*columns))
     rise = F.col("value") - F.col("previous.value")
-    return with_previous(readings.select(*columns), "meter_code", ["ts", "value"], rows_per_slice).select(
+    return with_previous(readings, "meter_code", ["ts", "value"], rows_per_slice).select(
         *columns,
         F.col("previous.ts").alias("previous_ts"),
         F.when(rise >= 0, rise).alias("increment"),

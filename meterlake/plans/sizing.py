@@ -30,7 +30,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def measured(rows: DataFrame) -> DataFrame:
-    """A summary of a large input, written out so that its own size is known; a small one is left lazy."""
+    """Rows drawn from a large input, written out so that their own size is known; others are left lazy."""
     return rows if fits_broadcast(rows) else materialize(rows.hint("rebalance"))
 
 

@@ -9,8 +9,6 @@ from meterlake.plans.joins import join_lookup
 from meterlake.sources.datasets import CORE_TABLES, read_core, read_table
 from meterlake.sources.warehouse import Warehouse, warehouse_over
 
-_KINDS = ("building", "itp", "meter")
-
 
 def prepare_load(spark: SparkSession, folder: str, **options) -> CoreLoad:
     """A load of the dataset's parsed readings into a new warehouse over its registry and core tables."""
@@ -40,10 +38,8 @@ def apply_load_defaults(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The building, ITP and meter id of every accepted row: the stored one, or the one it would get."""
-    rows = loading.loadable(read_table(spark, folder, "parsed_readings"))
-    for kind, stored in zip(_KINDS, read_core(spark, folder).hierarchy):
-        rows = loading.with_id(rows, stored, kind)
-    columns = (pattern.format(kind) for pattern in ("{}_code", "{}_id", "new_{}") for kind in _KINDS)
+    rows = loading.resolve_ids(read_table(spark, folder, "parsed_readings"), *read_core(spark, folder).hierarchy)
+    columns = (pattern.format(kind) for pattern in ("{}_code", "{}_id", "new_{}") for kind in loading.KINDS)
     return rows.select("load_id", "row_num", *columns)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # All repetition is possessive, so a file of any length is matched in linear time and constant stack.
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
-_EMPTY_LINES = r"(?:\A﻿)?+(?:\r?\n)*+"
+_EMPTY_LINES = r"(?:\A\ufeff)?+(?:\r?\n)*+"
 
 
 def _field(delimiter: str) -> str:

@@ -16,7 +16,7 @@ TIMESTAMP_TEXTS = [
     *("31.02.2025", "2025-04-01 24:00", "2025-04-01 10:00+18:01", "1.4/2025", "10:30", "45760", "N/A", " ", "", None),
 ]
 NUMBER_TEXTS = ["12,5", " 7. ", ".5", "1_000", "1e3", "-3", "250", "-inf", "+NaN", "1__0", "1d", "1,234.5", "", None]
-NAME_TEXTS = [" Дом №5 ", "дом №5", "ＡＢ１", "a _b", "---", "Straße 1", "ИТП-1/а.", "N/A", "　", "", None]
+NAME_TEXTS = [" Дом №5 ", "дом №5", "ＡＢ１", "a _b", "---", "Straße 1", "ИТП-1/а.", "N/A", "\u3000", "", None]
 METRIC_TEXTS = [
     *("Подача", "Температура подачи", "Т2", "t1", "G1", "flow-return", "Объём за период", "Показания"),
     *("Наработка насоса", " water\xa0 level ", "\t", None),

@@ -86,7 +86,7 @@ def number(text: str | None) -> float | None:
     """A typed number."""
     written = (text or "").strip()
     try:
-        return float(written.translate({ord(","): "."})) if written.isascii() else None
+        return float(written.replace(",", ".")) if written.isascii() else None
     except ValueError:
         return None
 
@@ -144,7 +144,7 @@ def parse(file_name: str, header: list, cells: list, profile=GUESSED) -> tuple:
         instant(texts["ts"], profile.zone, profile.day_first),
         building,
         code(texts["itp"]).upper() or building + "_ITP",
-        code(texts["meter"]).lower() or "".join("".join(file_name.split(".xlsx")).split(".xls")),
+        code(texts["meter"]).lower() or file_name.replace(".xlsx", "").replace(".xls", ""),
         [*known, "_".join(label.split()).upper() or "CONSUMPTION"][0],
         number(texts["value"]),
         texts["unit"] and texts["unit"].strip(),

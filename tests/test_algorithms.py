@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meterlake import schemas
 from meterlake.operators import identity, series
+from meterlake.operators.limits import clipped_statistics
 from meterlake.plans.components import component_roots
 from meterlake.plans.ordering import with_position, with_time_slice
 from meterlake.queries import monitoring
@@ -60,8 +61,9 @@ def test_series_do_not_depend_on_where_slices_end(spark, busy_data, rows_per_sli
         assert_matches_sql(result, busy_data, sql)
 
 
-def test_clipping_stops_at_its_limit(spark, busy_data):
-    limits = monitoring.robust_meter_limits(spark, busy_data)
+@pytest.mark.parametrize("values_per_task", [0, 50, 10_000], ids=["across tasks", "mixed", "within tasks"])
+def test_both_ways_of_clipping_agree_and_stop_at_the_limit(spark, busy_data, values_per_task):
+    limits = clipped_statistics(read_core(spark, busy_data).measurements, values_per_task)
     assert rows_of(limits.where("meter_id = 'nested'"), "dropped", "rounds") == [(10, 10)]
     assert_matches_sql(limits, busy_data, monitoring.ROBUST_METER_LIMITS_SQL)
 

@@ -36,8 +36,8 @@ def decoded(spark, contents: dict) -> dict:
 
 def test_csv_dialects(spark):
     texts = {
-        "mark.csv": "﻿\r\n\na;b,c;;\r\n1;2;3\r\n\r\n;\n4",
-        "quoted.csv": '﻿"a",b\n"x,""y""\r\n\nz",""\n 5" pipe ,"tail"s\n"""",a\rb\n',
+        "mark.csv": "\ufeff\r\n\na;b,c;;\r\n1;2;3\r\n\r\n;\n4",
+        "quoted.csv": '\ufeff"a",b\n"x,""y""\r\n\nz",""\n 5" pipe ,"tail"s\n"""",a\rb\n',
         "late semicolon.csv": "a,b\n1;2,3\n",
         "no header.csv": ",,\n1,2\n",
     }

@@ -104,7 +104,7 @@ def test_ids_tell_apart_keys_that_join_to_the_same_text(spark):
     "function, model, texts",
     [
         (parse_number, row_by_row.number, st.text("0012_.,eE+- d", max_size=6)),
-        (entity_code, lambda text: row_by_row.code(text).upper() or None, st.text("aßЯё№ﬂ½１_-. \xa0̆😀\n")),
+        (entity_code, lambda text: row_by_row.code(text).upper() or None, st.text("aßЯё№ﬂ½１_-. \xa0\u0306😀\n")),
         (
             parse_timestamp,
             row_by_row.instant,
