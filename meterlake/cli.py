@@ -118,6 +118,7 @@ def _run_options(args: argparse.Namespace) -> etl.RunOptions:
         steps=args.steps.lower().replace(",", " ").split(),
         load_id=args.load_id,
         dry_run=args.dry_run,
+        undated=args.undated,
         profile=SourceProfile(**json.loads(args.profile.read_text("utf-8"))) if args.profile else GUESSED,
         meter_key=METER_BY_CHANNEL if args.channels else METER_BY_CODE,
         name_views=False,
@@ -143,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--steps", default=",".join(etl.STEPS), help="any of %(default)s")
         options.add_argument("--load-id", help="run the steps for this load only")
         options.add_argument("--dry-run", action="store_true", help="write nothing to the core tables")
+        options.add_argument("--undated", action="store_true", help="also take files that lie in raw/ itself")
         options.add_argument("--profile", type=Path, help="JSON file with a source profile")
         options.add_argument("--channels", action="store_true", help="identify meters by ITP, code and metric")
         return options

@@ -29,12 +29,14 @@ class RunOptions:
 
     `steps` are run in the order of `STEPS`. With `load_id` they are run for that load alone, even if
     they have been before. A `dry_run` leaves out the load step and so never writes to the core.
-    `name_views` can be turned off where nobody will query the session, as it lists every stored file.
+    `undated` also takes the files that lie in raw/ itself. `name_views` can be turned off where nobody
+    will query the session, as naming the views lists every stored file.
     """
 
     steps: Sequence[str] = STEPS
     load_id: str | None = None
     dry_run: bool = False
+    undated: bool = False
     profile: SourceProfile = GUESSED
     arrival: Sequence[str] = BY_PATH
     meter_key: Sequence[str] = METER_BY_CODE
@@ -88,7 +90,7 @@ def run_etl(warehouse: Warehouse, files: DataFrame | None = None, options: RunOp
     measurements_before = warehouse.measurements.version()
     deliveries = listing = None
     if files is not None:
-        deliveries = of_loads(discover(files), options.load_id)
+        deliveries = of_loads(discover(files, options.undated), options.load_id)
         listing = staging.list_deliveries(deliveries)
     scope = listing if options.load_id is None else options.load_id
 

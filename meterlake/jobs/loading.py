@@ -89,7 +89,8 @@ class CoreLoad:
         """Let the latest arrival overrule stored values, rewriting the days that change; return the changes."""
         rows, rivals = self._keyed(self.rows), self._stored_rivals()
         self.add_meters()
-        changes, measurements = materialize(corrections.find_corrections(rows, rivals)), self.warehouse.measurements
+        measurements = self.warehouse.measurements
+        changes = materialize(corrections.find_corrections(rows, rivals))
         if days := days_in(changes, "ts"):
             measurements.replace_days(corrections.merge_corrections(changes, measurements.read(days)), days)
         return changes

@@ -121,7 +121,7 @@ def _with_features(series: DataFrame, key: str, cutoff: date) -> DataFrame:
 def _fit_and_predict(store: ModelStore, name: str, rows: DataFrame, cutoff: date) -> DataFrame:
     columns = [*_FEATURES, "deviation"]
     # One neutral example makes a model without any history predict the typical value.
-    neutral = rows.sparkSession.range(1, numPartitions=1).select(*(F.lit(0.0).alias(name) for name in columns))
+    neutral = rows.sparkSession.range(1, numPartitions=1).select(*(F.lit(0.0).alias(column) for column in columns))
     examples = rows.where("training").select(columns).dropna().unionByName(neutral)
     regression = LinearRegression(labelCol="deviation", predictionCol="correction", regParam=1e-4, solver="normal")
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=_FEATURES, outputCol="features"), regression])

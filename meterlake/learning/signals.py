@@ -12,52 +12,40 @@ from meterlake.operators.balances import VOLUMES, sums, with_lineage, with_loss
 from meterlake.plans.scratch import materialize
 from meterlake.sources.datasets import Core
 
-# Every signal lies between 0, for nothing unusual or no meter to tell, and 1.
-SIGNALS = (
-    "excess",
-    "shortfall",
-    "excess_hours",
-    "stuck_hours",
-    "zero_hours",
-    "off_band_hours",
-    "off_band",
-    "loss_rise",
-    "loss_fall",
-    "consumption_rise",
-    "consumption_fall",
-)
-# The same for the end of the day alone, which shows whether the trouble is still going on.
-EVENING_SIGNALS = ("evening_excess", "evening_stuck", "evening_off_band")
-
+# Each signal grades the daily mean of an hourly finding from 0, at the first bound, to 1, at the second.
+# It is also 0 where the building has no meter to tell.
+_GRADES = {
+    "excess": ("excess_share", 0.005, 0.04),
+    "shortfall": ("excess_share", -0.005, -0.04),
+    "excess_hours": ("leaking", 0.0, 1.0),
+    "stuck_hours": ("stuck", 0.05, 0.25),
+    "zero_hours": ("zero", 0.0, 0.25),
+    "off_band_hours": ("breaching", 0.0, 1.0),
+    "off_band": ("degrees_off", 0.0, 1.0),
+    "loss_rise": ("loss_change", 0.05, 0.35),
+    "loss_fall": ("loss_change", -0.05, -0.35),
+    "consumption_rise": ("consumption_change", 0.05, 0.35),
+    "consumption_fall": ("consumption_change", -0.05, -0.35),
+}
+# Findings that are also averaged over the end of the day alone, to show whether trouble is still going on.
+_EVENING_FINDINGS = ("leaking", "stuck", "breaching")
 _EVENING_STARTS = 20
 _USUAL_DAYS = 9
 
+SIGNALS = tuple(_GRADES)
+EVENING_SIGNALS = tuple(f"evening_{finding}" for finding in _EVENING_FINDINGS)
+
 
 def daily_signals(core: Core) -> DataFrame:
     """`readings`, `SIGNALS` and `EVENING_SIGNALS` per building and UTC `day`, from that day and earlier ones."""
-    hours = _building_hours(core)
-    excess, off_band = F.col("excess"), F.col("off_band")
+    graded = (_ramp(F.avg(finding), *bounds).alias(name) for name, (finding, *bounds) in _GRADES.items())
     in_evening = F.col("hour_of_day") >= _EVENING_STARTS
-    findings = {"excess": _ramp(excess, 0.01, 0.05), "stuck": F.col("stuck"), "off_band": _ramp(off_band, 0.0, 2.0)}
-    days = hours.groupBy("building_code", "day").agg(
-        *sums("readings"),
-        _ramp(F.avg(excess), 0.005, 0.04).alias("excess"),
-        _ramp(-F.avg(excess), 0.005, 0.04).alias("shortfall"),
-        _ramp(F.avg(off_band), 0.0, 1.0).alias("off_band"),
-        _ramp(F.avg("zero"), 0.0, 0.25).alias("zero_hours"),
-        _ramp(F.avg("stuck"), 0.05, 0.25).alias("stuck_hours"),
-        F.avg(findings["excess"]).alias("excess_hours"),
-        F.avg(findings["off_band"]).alias("off_band_hours"),
-        *(
-            _ramp(sign * F.avg(f"{figure}_change"), 0.05, 0.35).alias(f"{figure}_{direction}")
-            for figure in ("loss", "consumption")
-            for direction, sign in (("rise", 1), ("fall", -1))
-        ),
-        *(
-            F.coalesce(F.avg(F.when(in_evening, found)), F.avg(found)).alias(f"evening_{name}")
-            for name, found in findings.items()
-        ),
+    evening = (
+        F.coalesce(F.avg(F.when(in_evening, F.col(finding))), F.avg(finding)).alias(name)
+        for name, finding in zip(EVENING_SIGNALS, _EVENING_FINDINGS)
     )
+    hours = _with_findings(_building_hours(core))
+    days = hours.groupBy("building_code", "day").agg(*sums("readings"), *graded, *evening)
     return materialize(days.fillna(0.0, [*SIGNALS, *EVENING_SIGNALS]))
 
 
@@ -67,7 +55,7 @@ def _ramp(value: Column, harmless: float, certain: float) -> Column:
 
 
 def _building_hours(core: Core) -> DataFrame:
-    """One row per building and hour, with findings that are null where its meters cannot show them.
+    """Per building and hour: its volumes, whether a water meter was `stuck` or `zero`, and `degrees_off` the band.
 
     Readings are first reduced to one row per meter and hour, which bounds the windows that follow.
     """
@@ -80,7 +68,7 @@ def _building_hours(core: Core) -> DataFrame:
     is_volume = metric.isin(*(volume.upper() for volume in VOLUMES))
     t1, t2 = (F.avg(F.when((metric == name) & mean.between(*PLAUSIBLE_TEMPERATURE), mean)) for name in ("T1", "T2"))
     low, high = DELTA_T_BAND
-    hours = with_loss(
+    return with_loss(
         with_lineage(meter_hours.withColumn("repeated", repeated), core)
         .where(F.col("building_code").isNotNull())
         .groupBy("building_code", "hour")
@@ -89,13 +77,23 @@ def _building_hours(core: Core) -> DataFrame:
             *(F.sum(F.when(metric == volume.upper(), F.col("total"))).alias(volume) for volume in VOLUMES),
             F.max(F.when(is_volume, F.col("repeated"))).cast("double").alias("stuck"),
             F.max(F.when(is_volume, mean == 0)).cast("double").alias("zero"),
-            clamp(F.greatest(low - (t1 - t2), (t1 - t2) - high), 0.0, 5.0).alias("off_band"),
+            clamp(F.greatest(low - (t1 - t2), (t1 - t2) - high), 0.0, 5.0).alias("degrees_off"),
         )
     )
-    # Ratios are bounded so that one spike cannot outweigh the rest of the day.
-    hours = hours.withColumn("excess", bounded_ratio(F.col("loss") - F.col("consumption"), "supply", 0.15))
-    hours = hours.withColumns({"day": clock.utc_date("hour"), "hour_of_day": clock.utc_hour("hour")})
-    hours = hours.repartition("building_code")
+
+
+def _with_findings(hours: DataFrame) -> DataFrame:
+    """Add the share of the supply that is unaccounted for, and how far the hour is from its usual figures.
+
+    Ratios are bounded so that one spike cannot outweigh the rest of the day.
+    """
+    hours = (
+        hours.repartition("building_code")
+        .withColumns({"day": clock.utc_date("hour"), "hour_of_day": clock.utc_hour("hour")})
+        .withColumn("excess_share", bounded_ratio(F.col("loss") - F.col("consumption"), "supply", 0.15))
+        .withColumn("leaking", _ramp(F.col("excess_share"), 0.01, 0.05))
+        .withColumn("breaching", _ramp(F.col("degrees_off"), 0.0, 2.0))
+    )
     same_hour = Window.partitionBy("building_code", "hour_of_day").orderBy("day")
     for figure in ("loss", "consumption"):
         hours = with_trailing_median(hours, "usual", figure, same_hour, _USUAL_DAYS)

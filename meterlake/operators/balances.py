@@ -54,13 +54,15 @@ def flat_view(core: Core) -> DataFrame:
 def meter_amounts(measurements: DataFrame, meters: DataFrame, **periods: Column) -> DataFrame:
     """Rows of `value` and `readings` with `periods` and the columns of `meters`, ready to be summed.
 
-    If the meters are too many to broadcast, each one's periods are summed before the join, so that
-    even the busiest meter brings only one row per period to it.
+    Each meter's periods are summed before the join, so even the busiest meter brings only one row per
+    period to it. For the period `hour`, in which most meters report just once, that is not worth a
+    shuffle as long as the meters can be broadcast.
     """
     amounts = measurements.withColumns({**periods, "readings": F.lit(1).cast("long")})
-    if fits_broadcast(meters):
-        return amounts.join(F.broadcast(meters), "meter_id", "left")
-    return amounts.groupBy("meter_id", *periods).agg(*sums("value", "readings")).join(meters, "meter_id", "left")
+    small = fits_broadcast(meters)
+    if not (small and "hour" in periods):
+        amounts = amounts.groupBy("meter_id", *periods).agg(*sums("value", "readings"))
+    return amounts.join(F.broadcast(meters) if small else meters, "meter_id", "left")
 
 
 def sums(*columns: str) -> list[Column]:

@@ -21,7 +21,7 @@ DEFAULT_PATTERNS = ("*.csv", "*.xlsx")
 
 _DATED_FOLDER = r"\Araw/((?!0000)\d{4}-\d\d-\d\d)/"
 # Names that begin with ~$ are the lock files of open spreadsheets.
-_SPREADSHEET = _DATED_FOLDER + r"(?!~\$)[^/]*\.(?i:xlsx|xls|csv)\z"
+_SPREADSHEET = r"(?!~\$)[^/]*\.(?i:xlsx|xls|csv)\z"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _HIDDEN_SPREADSHEET = "[_.]*.{[xX][lL][sS],[xX][lL][sS][xX],[cC][sS][vV]}"
 
@@ -52,7 +52,7 @@ class DropFolder:
             folders = [f"{self.root}/raw/{day}" for day in self.existing_days(days)]
         if not folders:
             return no_rows(self.spark, schemas.DELIVERED_FILES)
-        for folder in folders if days is not None else [f"{self.root}/raw/*"]:
+        for folder in folders if days is not None else [*folders, f"{self.root}/raw/*"]:
             for path in filesystem.glob(self.spark, f"{folder}/{_HIDDEN_SPREADSHEET}"):
                 log.warning("Not read because its name begins with '_' or '.': %s", path)
         return self._relative(self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True))
@@ -105,13 +105,16 @@ def file_name() -> Column:
     return F.substring_index("file_path", "/", -1)
 
 
-def discover(files: DataFrame) -> DataFrame:
-    """Keep the spreadsheets that lie directly in a dated folder, and describe them.
+def discover(files: DataFrame, undated: bool = False) -> DataFrame:
+    """Keep the spreadsheets that lie directly in a dated folder, or with `undated` also in raw/ itself.
 
     `load_id` follows from path and content: the same delivery always has the same id, while a file
     that is corrected in place becomes a new load.
     """
-    return files.where(F.col("file_path").rlike(_SPREADSHEET) & folder_date().isNotNull()).withColumns(
+    wanted = F.col("file_path").rlike(_DATED_FOLDER + _SPREADSHEET) & folder_date().isNotNull()
+    if undated:
+        wanted |= F.col("file_path").rlike(rf"\Araw/{_SPREADSHEET}")
+    return files.where(wanted).withColumns(
         {
             "load_id": stable_id("load", "file_path", F.sha2("content", 256)),
             "file_name": file_name(),

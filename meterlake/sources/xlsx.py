@@ -29,6 +29,8 @@ _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 5
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 _DIGITS = "0123456789"
+# The format allows no more rows in a sheet.
+_MAX_ROWS = 1_048_576
 
 
 class Workbook:
@@ -59,6 +61,8 @@ class Workbook:
         for _, element in iterparse(self._archive.open(part)):
             if element.tag.endswith("}row"):
                 number = int(element.get("r", number + 1))
+                if not 1 <= number <= _MAX_ROWS:
+                    raise ValueError(f"bad row number {number}")
                 if cells := self._cells(element):
                     grid.extend([] for _ in range(number - len(grid)))
                     grid[number - 1] = cells

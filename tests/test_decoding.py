@@ -110,6 +110,7 @@ def test_unreadable_files_are_reported_and_give_no_rows(spark, warehouse):
         "latin.csv": b"a,b\n1,\xe9\n",
         "cut.xlsx": workbook(sound)[:-40],
         "broken late.xlsx": workbook(sound + "<unclosed>"),
+        "endless.xlsx": workbook(sound.replace('<row r="2"', '<row r="99999999999"')),
         "no sheets.xlsx": workbook(),
         "nothing.xlsx": b"",
         "renamed.xls": workbook(sound),
@@ -121,6 +122,26 @@ def test_unreadable_files_are_reported_and_give_no_rows(spark, warehouse):
     assert sorted(reported) == sorted((f"raw/2025-04-01/{name}",) for name in damaged)
 
 
+def test_no_damage_to_a_workbook_fails_the_job(spark):
+    random, sheet = Random(8), sheet_xml([["a", "b"], ["1", "2"]], merged=["A1:A2"])
+    contents = {}
+    for index in range(300):
+        archive, text = bytearray(workbook(sheet)), list(sheet)
+        archive[random.randrange(len(archive))] = random.randrange(256)
+        text[random.randrange(len(text))] = random.choice('09-Z:"<')
+        contents |= {f"archive {index}.xlsx": bytes(archive), f"text {index}.xlsx": workbook("".join(text))}
+    files = delivered(spark, contents)
+    assert {name for (name,) in rows_of(sheets.decode(files), "file_name")} == contents.keys()
+    assert 0 < sheets.decode_all_sheets(files).select("file_name").distinct().count() < len(contents)
+
+
+@pytest.mark.parametrize("undated, expected", [(False, ["a.csv"]), (True, ["a.csv", "b.XLS"])])
+def test_files_in_the_top_folder_are_taken_on_request(spark, undated, expected):
+    paths = ["raw/2025-04-01/a.csv", "raw/b.XLS", "raw/~$b.xls", "raw/misc/c.csv", "d.csv"]
+    files = frame(spark, schemas.DELIVERED_FILES, [(path, at("2025-04-01"), b"x") for path in paths])
+    assert_same_rows(discover(files, undated).select("file_name"), [(name,) for name in expected])
+
+
 def test_irregular_workbook(spark):
     header = ["Дата", "Дом", "Счетчик", "Значение", "Ед."]
     report = [

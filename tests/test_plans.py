@@ -28,7 +28,7 @@ def final_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
-def test_a_balance_reads_three_columns_and_shuffles_once(spark, small_data):
+def test_the_hourly_balance_reads_three_columns_and_shuffles_once(spark, small_data):
     plan = final_plan(balances.hourly_balance(spark, small_data))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "ReadSchema: struct<meter_id:string,ts:timestamp,value:double>" in plan
