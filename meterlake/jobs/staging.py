@@ -7,7 +7,7 @@ from meterlake.operators import corrections, gating
 from meterlake.operators.features import reading_times
 from meterlake.operators.parsing import GUESSED, READING_COLUMNS, SourceProfile, parse_rows, with_layout
 from meterlake.operators.profiling import first_date_cell, profile_sheets
-from meterlake.plans.joins import join_lookup
+from meterlake.plans.joins import join_lookup, join_summary
 from meterlake.plans.scratch import materialize
 from meterlake.plans.sizing import measured
 from meterlake.sources.load_table import Loads, of_loads
@@ -40,7 +40,7 @@ def stage_deliveries(
 ) -> None:
     """Register and parse the listed files that still need it, decoding each of them once.
 
-    A file is staged wholly or not at all, and its outcome is recorded either way. The outcome is
+    A file is either staged or quarantined as a whole, and its outcome is recorded either way. The outcome is
     written last, so a file whose run was cut short is simply parsed again by the next one.
     """
     is_registered, is_parsed = F.col("registered").isNotNull(), F.col("parsed").isNotNull()
@@ -59,11 +59,7 @@ def stage_deliveries(
         loads = files.where("to_register").withColumn("row_count", F.col("row_count").cast("int"))
         warehouse.registry.append(stamped(loads))
     if parse:
-        attempted = files.where("to_parse")
-        sound = attempted.where(F.col("status").isin("staged", "empty"))
-        readings = parsed.where(F.col("row_num").isNotNull()).withColumnRenamed("file_name", "source_file")
-        warehouse.staged.replace_loads(of_loads(readings, sound), sound)
-        warehouse.parse_outcomes.replace_loads(stamped(attempted), attempted)
+        _store_parsed(warehouse, parsed, files.where("to_parse"))
 
 
 def enrich(warehouse: Warehouse, loads: Loads | None = None) -> None:
@@ -110,6 +106,15 @@ def _decode_and_parse(deliveries: DataFrame, profile: SourceProfile) -> DataFram
     return materialize(rows.select(*FILE_COLUMNS, "error", "row_num", *READING_COLUMNS, date_cell))
 
 
+def _store_parsed(warehouse: Warehouse, parsed: DataFrame, files: DataFrame) -> None:
+    readings = parsed.where(F.col("row_num").isNotNull()).withColumnRenamed("file_name", "source_file")
+    sound = files.where(F.col("status").isin("staged", "empty"))
+    rejected = files.where(F.col("status") == "rejected").select("load_id", F.lit("bad").alias("quality"), "reason")
+    warehouse.staged.replace_loads(of_loads(readings, sound), sound)
+    warehouse.quarantine.replace_loads(stamped(join_summary(readings, rejected, "load_id")), files)
+    warehouse.parse_outcomes.replace_loads(stamped(files), files)
+
+
 def _judge_files(parsed: DataFrame) -> DataFrame:
     """Per file, its profile, `status` and the `reason` for a failure."""
     defects = {"bad_rows": gating.is_unusable(), **gating.null_conditions()}

@@ -64,6 +64,9 @@ class SourceProfile:
         unknown = set(self.headers.values()) - {None, *ROLE_KEYWORDS}
         if unknown:
             raise ValueError(f"Unknown roles {sorted(unknown)}; choose from {list(ROLE_KEYWORDS)}")
+        for header in (*self.headers, self.time_header or ""):
+            if header != header.strip().lower():
+                raise ValueError(f"Header {header!r} would never match; write it trimmed and in lower case")
         try:
             ZoneInfo(self.zone)
         except ZoneInfoNotFoundError:

@@ -201,7 +201,14 @@ def test_name_patterns(spark, patterns, expected):
     assert_same_rows(match_patterns(files, patterns), [(name, "", place) for place, name in enumerate(expected, 1)])
 
 
-@pytest.mark.parametrize("mistake", [{"headers": {"адрес": "street"}}, {"zone": "Mars/Olympus"}])
-def test_a_profile_refuses_what_it_does_not_know(mistake):
-    with pytest.raises(ValueError, match="Unknown"):
+@pytest.mark.parametrize(
+    "mistake, message",
+    [
+        ({"headers": {"адрес": "street"}}, "Unknown roles"),
+        ({"zone": "Mars/Olympus"}, "Unknown time zone"),
+        ({"headers": {"Счётчик": "meter"}}, "lower case"),
+    ],
+)
+def test_a_profile_refuses_what_cannot_work(mistake, message):
+    with pytest.raises(ValueError, match=message):
         SourceProfile(**mistake)

@@ -68,6 +68,7 @@ def test_worked_example(spark, loaded):
     assert [table.count() for table in loaded.core()] == [2, 2, 5, 7]
     assert loaded.staged.read().count() == loaded.reading_times.read().count() == 8
     assert_same_rows(loaded.daily_balance.read(), EXAMPLE_DAYS)
+    assert_same_rows(loaded.quarantine.read().select("source_file", "value"), [("flawed.csv", 1), ("flawed.csv", None)])
     assert audit_keys(loaded.core()).where("not passed").isEmpty()
     assert_same_rows(
         loaded.parse_outcomes.read().select("status", "reason"),
