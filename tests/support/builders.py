@@ -63,7 +63,9 @@ def add_part(folder: Path, name: str, rows) -> None:
     """Add one more file to a dataset table that is a folder, as a stream's source would."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(schemas.DATASET[name], rows), table / f"part-{len(os.listdir(table))}.parquet")
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    pq.write_table(arrow_table(schemas.DATASET[name], rows), table / "_arriving")
+    (table / "_arriving").rename(table / f"part-{len(os.listdir(table))}.parquet")
 
 
 def deliver(root: Path, files) -> None:
