@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,10 +26,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(located) or ())
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, with its folders; fails if the file exists."""
+def touch(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file, with its folders; fails if the file exists."""
     filesystem, located = _locate(spark, path)
-    filesystem.create(located, False).close()
+    with closing(filesystem.create(located, False)) as stream:
+        stream.write(content)
 
 
 @contextmanager
