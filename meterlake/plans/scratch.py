@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -30,13 +30,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_open_scope.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute rows once and read them back from Parquet.
 
     This cuts the lineage like checkpoint(), and also gives later steps column pruning and a true size.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "rows")
+    path = path or new_folder(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -50,3 +50,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             yield
         finally:
             _open_scope.reset(token)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what a function returns, and remove everything that it materialized on the way."""
+    path = new_folder(spark, "result")
+    with scratch_scope(spark):
+        return materialize(compute(), path)
