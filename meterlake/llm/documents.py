@@ -44,3 +44,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of `doc_id`, as text, leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def with_current_length(docs: DataFrame) -> DataFrame:
+    """Bring `n_chars`, if the documents have it, in line with a text that has changed."""
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -4,36 +4,49 @@ A rolling hash over the hashes of two neighbouring lines decides whether a chunk
 
 * It always does where that hash occurs once in the corpus, for no repeated passage can cross such a place. So the
   edges of a shared passage are boundaries, and most of the corpus is compared by eight bytes per line only.
-* Within a repeated stretch it does where the hash is divisible by `average_lines`, unless that would leave a single
+* Within a repeated stretch it does where the hash is divisible by a small number, unless that would leave a single
   line. These boundaries follow from content alone, so lines added or lost elsewhere do not shift them.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.llm.documents import document_key, let, with_results
+from meterlake.llm.documents import document_key, let, unused_name, with_results
 from meterlake.plans.joins import join_summary
 from meterlake.plans.scratch import materialize
 from meterlake.plans.sizing import spread
 
 
-def remove_repeated_chunks(
-    docs: DataFrame, average_lines: int = 4, max_lines: int = 32, long_line_words: int | None = 50
-) -> DataFrame:
-    """Remove each chunk whose bytes occur as an earlier chunk, and add `n_removed_lines`.
+@dataclass(frozen=True)
+class Chunking:
+    """A chunk has at least two lines that are not blank, and about `max_lines` at most.
+
+    A line of more than `long_line_words` words is a passage that was never wrapped, and is a chunk by itself as
+    well; None turns that off.
+    """
+
+    divisor: int = 4
+    max_lines: int = 32
+    long_line_words: int | None = 50
+
+    def __post_init__(self):
+        if self.divisor < 2 or self.max_lines < 2:
+            raise ValueError("Chunks have at least two lines")
 
-    Earlier means a lower `doc_id`, or higher up in the same text, so one copy of every line survives. A chunk has
-    at least two lines that are not blank, and about `max_lines` at most. A line of more than `long_line_words`
-    words is a passage that was never wrapped, and is a chunk by itself as well; None turns that off.
+
+def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking(), count: str = "n_removed_lines") -> DataFrame:
+    """Remove each chunk whose bytes occur as an earlier chunk, and add the number of lines lost as column `count`.
+
+    Earlier means a lower `doc_id`, or higher up in the same text, so one copy of every line survives.
 
     Lines end at line feeds. Every row is returned; a text that loses all its lines becomes empty, and null and
     empty texts stay as they are. Rows with equal id and text are one document and get the same result. A null id
     sorts first, and different texts under one id sort by their hash. No rows give no rows.
     """
-    if average_lines < 2 or max_lines < 2:
-        raise ValueError("Chunks have at least two lines")
-    links = _repeated(materialize(_links(spread(docs), long_line_words)))
-    chunks = materialize(_chunks(links, average_lines, max_lines))
+    links = _repeated(materialize(_links(spread(docs), chunking.long_line_words)))
+    chunks = materialize(_chunks(links, chunking.divisor, chunking.max_lines))
     copies = chunks.join(_first_occurrences(docs, chunks), chunks.columns, "left_anti")
     line_numbers = F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last"))))
     return with_results(
@@ -41,11 +54,18 @@ def remove_repeated_chunks(
         copies.groupBy("doc").agg(line_numbers.alias("lines")),
         lambda removed: {
             "text": F.when(removed.isNull(), F.col("text")).otherwise(_without_lines(removed["lines"])),
-            "n_removed_lines": F.coalesce(F.array_size(removed["lines"]), F.lit(0)).cast("long"),
+            count: F.coalesce(F.array_size(removed["lines"]), F.lit(0)).cast("long"),
         },
     )
 
 
+def drop_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    """`remove_repeated_chunks` as a filter: no column is added, and documents that the removal leaves blank go."""
+    count = unused_name(docs, "n_removed_lines")
+    cleaned = remove_repeated_chunks(docs, chunking, count)
+    return cleaned.where((F.col(count) == 0) | F.col("text").rlike(r"\S")).drop(count)
+
+
 def _lines() -> Column:
     return F.split("text", "\n")
 
@@ -81,10 +101,10 @@ def _repeated(links: DataFrame) -> DataFrame:
     return join_summary(links, hashes, "hash", "left_semi").distinct()
 
 
-def _chunks(links: DataFrame, average_lines: int, max_lines: int) -> DataFrame:
+def _chunks(links: DataFrame, divisor: int, max_lines: int) -> DataFrame:
     """Chain repeated links into chunks: `doc`, `first` and `last`."""
     first, last = F.col("first"), F.col("last")
-    links = links.withColumns({"alone": first == last, "divisible": F.col("hash") % average_lines == 0})
+    links = links.withColumns({"alone": first == last, "divisible": F.col("hash") % divisor == 0})
     in_order = Window.partitionBy("doc", "alone").orderBy("first")
     held_above = F.lag(last).over(in_order).eqNullSafe(first) & ~F.lag("divisible").over(in_order)
     held_below = F.lead(first).over(in_order).eqNullSafe(last) & ~F.lead("divisible").over(in_order)

@@ -11,11 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.llm.decontamination import find_contamination
+from meterlake.llm.documents import in_fold
+from meterlake.llm.embedding_dedup import near_duplicate_vectors
+from meterlake.llm.language_id import fit_language_classifier
+from meterlake.llm.language_model import fit_language_model
 from meterlake.llm.line_dedup import remove_repeated_chunks
+from meterlake.llm.minhash import Similarity, near_duplicates
 from meterlake.llm.packing import pack
 from meterlake.llm.pseudonyms import pseudonymize
 from meterlake.llm.token_store import write_token_store
 from meterlake.llm.tokenizing import Vocabulary, ids_crc32
+from meterlake.llm.toxicity import fit_toxicity_model
 from meterlake.plans.scratch import new_folder
 from meterlake.sources.datasets import table_path
 
@@ -35,6 +41,39 @@ def _vocabulary(name: str, end_id: int, tokenizer_folder: str | None) -> Vocabul
     return Vocabulary.from_file(os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], name), end_id)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, from a network that never saw the labels of the held-out fifth."""
+    docs, held_out = read(spark, folder, "documents").select("doc_id", "text"), in_fold(5, 0)
+    scored = fit_toxicity_model(docs, read(spark, folder, "labels").where(~held_out)).score(docs)
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, from a classifier that never saw the held-out quarter."""
+    docs, held_out = read(spark, folder, "documents"), in_fold(4, 2)
+    identified = fit_language_classifier(docs.where(~held_out)).identify(docs.select("doc_id", "text"))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's links and group, among those of its label with a cosine of 0.93 or more."""
+    grouped = near_duplicate_vectors(read(spark, folder, "embeddings"), 0.93, within="label")
+    return grouped.select("vec_id", "n_links", "component_id", "kept")
+
+
+def text_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group, where documents that share 80 % of their word pairs are linked."""
+    return near_duplicates(read(spark, folder, "documents"), Similarity(shingle_words=2))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability, under a model of all documents but the held-out tenth."""
+    docs, held_out = read(spark, folder, "documents"), in_fold(10, 0)
+    scored = fit_language_model(docs.where(~held_out)).score(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
 def stored_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Write all documents as a token store and give each one's position, length and checksum as read back."""
     vocabulary = _vocabulary("word_bpe_49k.json", 2, tokenizer_folder)
@@ -106,3 +145,27 @@ SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesc
     coalesce(20 * found.n_hit >= len(words), false) AS contaminated
 FROM texts LEFT JOIN found USING (id) WHERE kind = 'document'
 """
+
+TEXT_DUPLICATES_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, next_word) AS shingle
+    FROM (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(words[2:]) AS next_word FROM texts)
+    WHERE next_word IS NOT NULL OR n_words = 1
+), sizes AS MATERIALIZED (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), links AS MATERIALIZED (
+    SELECT one, other
+    FROM (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+          FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL)
+    JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 80 * (a.n_shingles + b.n_shingles - shared)
+), reach AS (
+    SELECT doc_id, doc_id AS reached FROM sizes UNION SELECT doc_id, other FROM reach JOIN links ON one = reached
+)
+SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
+FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles
+"""

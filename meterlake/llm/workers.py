@@ -3,8 +3,9 @@
 import io
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -41,10 +42,29 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema)
     return rows.mapInArrow(function, schema)
 
 
-def map_groups(rows: DataFrame, key: list[str], function: Callable[[pa.Table], pa.Table], schema) -> DataFrame:
-    """Run a function over each group. The caller must have bounded the size of the groups."""
-    _ship_package(rows.sparkSession.sparkContext)
-    return rows.groupBy(*key).applyInArrow(lambda group: function(group), schema)
+def map_groups(
+    rows: DataFrame, key: list[str], function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema
+) -> DataFrame:
+    """Run a function over each group, which the caller must have bounded in size; None stands for no rows.
+
+    Unlike applyInArrow, this sends many small groups to Python in one batch.
+    """
+
+    def each_group(batches: Batches) -> Batches:
+        held = []
+        for batch in batches:
+            batch = pa.concat_batches([*held, batch])
+            starts = [0, *(np.flatnonzero(np.diff(batch["key_hash"].to_numpy())) + 1).tolist()]
+            yield from merged(batch[start:stop] for start, stop in pairwise(starts))
+            held = [batch[starts[-1] :]]
+        yield from merged(held)
+
+    def merged(groups: Iterable[pa.RecordBatch]) -> Batches:
+        if results := [result for result in map(function, groups) if result is not None]:
+            yield pa.concat_batches(results)
+
+    ordered = rows.repartition(*key).sortWithinPartitions(*key)
+    return map_batches(ordered.withColumn("key_hash", F.xxhash64(*key)), each_group, schema)
 
 
 def map_column(rows: DataFrame, column: str, function: Callable[[Arrays], Arrays], result_type: str) -> Column:
