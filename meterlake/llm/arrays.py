@@ -1,6 +1,6 @@
 """Vectorized steps on the texts and lists of one Arrow batch."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -59,6 +59,13 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def simplified(texts: pa.Array, keep: Callable[[str], bool]) -> tuple[np.ndarray, np.ndarray]:
+    """`utf8` of the texts in lower case, with a blank for each ASCII character that `keep` rejects."""
+    table = np.array([byte if byte > 127 or keep(chr(byte)) else ord(" ") for byte in range(256)], np.uint8)
+    data, offsets = utf8(pc.utf8_lower(texts))
+    return table.take(data), offsets
+
+
 def strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of `utf8`."""
     return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))

@@ -126,7 +126,7 @@ def _hits(positions: DataFrame, windows: DataFrame, anchor_lengths: list[int]) -
     return (
         positions.withColumn("lead", F.explode(F.lit(anchor_lengths).cast("array<int>")))
         .join(F.broadcast(anchors), F.xxhash64(F.slice("words", "at", "lead")) == F.col("anchor"))
-        .join(F.broadcast(windows.drop("anchor")), F.array_join(F.slice("words", "at", "wanted"), " ") == F.col("window"))
+        .join(F.broadcast(windows), F.array_join(F.slice("words", "at", "wanted"), " ") == F.col("window"))
         .select("doc", "n_words", start.alias("start"), (start + F.col("length")).alias("stop"), "item_ids")
     )
 
@@ -139,7 +139,8 @@ def _findings(
         raise ValueError("A window has at least one word")
     windows = materialize(_windows(benchmark, window))
     entry_bytes = F.octet_length(F.concat_ws(" " * 16, "window", "item_ids")) + _ENTRY_OVERHEAD_BYTES
-    size, anchor_lengths = windows.agg(F.sum(entry_bytes), F.collect_set(F.least("length", F.lit(_ANCHOR_WORDS)))).first()
+    lengths = F.collect_set(F.least("length", F.lit(_ANCHOR_WORDS)))
+    size, anchor_lengths = windows.agg(F.sum(entry_bytes), lengths).first()
     count = math.ceil((size or 1) / broadcast_bytes)
     shares = (windows.where(F.pmod(F.xxhash64("window"), F.lit(count)) == share) for share in range(count))
     positions = _positions(spread(docs), window)

@@ -117,7 +117,7 @@ def near_duplicate_vectors(
         F.col("vec_id").cast("long").alias("id"), (F.col(within) if within else F.lit(0)).alias("group"), "embedding"
     ).where(F.isnotnull("id") & F.isnotnull("group") & finite & F.exists("embedding", lambda value: value != 0))
     vectors = usable.groupBy("id").agg(F.min(F.struct("group", "embedding")).alias("first")).select("id", "first.*")
-    linked = materialize_result(rows.sparkSession, lambda: _linked(materialize(vectors), threshold, miss_rate, block_vectors))
+    linked = materialize_result(rows.sparkSession, lambda: _linked(vectors, threshold, miss_rate, block_vectors))
 
     name = unused_name(rows, "result")
     found = F.col(name)
@@ -132,15 +132,19 @@ def near_duplicate_vectors(
 
 def _linked(vectors: DataFrame, threshold: float, miss_rate: float, block_vectors: int) -> DataFrame:
     """`id`, `n_links` and `root` (null for a component's lowest) of every vector that has a link."""
-    originals = materialize(vectors.groupBy("group", "embedding").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    vectors = materialize(vectors)
+    equal = vectors.groupBy("group", "embedding")
+    originals = materialize(equal.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     largest_group = originals.groupBy("group").count().agg(F.max("count")).first()[0]
-    found = materialize(_links(originals, SignHashing.for_size(largest_group or 0, threshold, miss_rate), block_vectors))
+    hashing = SignHashing.for_size(largest_group or 0, threshold, miss_rate)
+    found = materialize(_links(originals, hashing, block_vectors))
 
     repeated = originals.where(F.col("copies") > 1).withColumnRenamed("id", "original")
     copies = join_summary(vectors, repeated, ["group", "embedding"]).where(F.col("id") != F.col("original"))
     copies = materialize(copies.select("id", "original"))
     own_links = repeated.select("original", F.col("copies") - 1)
-    counts = materialize(found.select("id", "n_links").union(own_links).groupBy("id").agg(F.sum("n_links").alias("n_links")))
+    shares = found.select("id", "n_links").union(own_links)
+    counts = materialize(shares.groupBy("id").agg(F.sum("n_links").alias("n_links")))
     inherited = join_lookup(copies, counts.withColumnRenamed("id", "original"), "original").drop("original")
     roots = components(found.select("id", "root").union(copies))
     return counts.unionByName(inherited).join(roots.withColumnRenamed("node", "id"), "id", "left")
@@ -150,7 +154,9 @@ def _links(originals: DataFrame, hashing: SignHashing, block_vectors: int) -> Da
     """Rows of `id`, a share of its `n_links`, and the `root` that it reaches within one tile."""
 
     def sketch(arrays: Arrays) -> Arrays:
-        return (hashing.sketch(part[at : at + BLOCK_VECTORS]) for part in arrays for at in range(0, len(part), BLOCK_VECTORS))
+        for vectors in arrays:
+            for first in range(0, len(vectors), BLOCK_VECTORS):
+                yield hashing.sketch(vectors.slice(first, BLOCK_VECTORS))
 
     def with_close_partner(tile: pa.RecordBatch) -> pa.RecordBatch | None:
         left, right, close = hashing.candidates(tile)
@@ -169,7 +175,8 @@ def _links(originals: DataFrame, hashing: SignHashing, block_vectors: int) -> Da
         roots = ids[lowest_reachable(len(tile), left[one], right[other])]
         return pa.record_batch({"id": ids, "n_links": n_links, "root": roots}).filter(n_links > 0)
 
-    sketched = originals.withColumn("sketch", map_column(originals, "embedding", sketch, "codes array<int>, signs array<long>"))
+    sketches = map_column(originals, "embedding", sketch, "codes array<int>, signs array<long>")
+    sketched = originals.withColumn("sketch", sketches)
     sketched = materialize(sketched.select(*originals.columns, "sketch.*", F.size("embedding").alias("dimension")))
     everywhere = sketched.drop("embedding", "copies").withColumn("table", F.explode(F.lit(list(range(hashing.tables)))))
     wanted = _map_tiles(everywhere, with_close_partner, "id long, table int", block_vectors)
@@ -178,7 +185,7 @@ def _links(originals: DataFrame, hashing: SignHashing, block_vectors: int) -> Da
     return _map_tiles(contenders, verify, "id long, n_links long, root long", block_vectors)
 
 
-def _map_tiles(entries: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, block_vectors: int) -> DataFrame:
+def _map_tiles(entries: DataFrame, function: Callable, schema: str, block_vectors: int) -> DataFrame:
     """Split each bucket into blocks and run a function on every two of them, `low` and `high`, and on each alone."""
     bucket = ["group", "dimension", "table", "code"]
     entries = entries.withColumns({"code": F.get("codes", "table"), "earlier_codes": F.slice("codes", 1, "table")})

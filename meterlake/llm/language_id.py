@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.arrays import offsets_of, owners, ranges, structs, text_parts, utf8
+from meterlake.llm.arrays import offsets_of, owners, ranges, simplified, structs, text_parts
 from meterlake.llm.documents import unused_name, with_fields
 from meterlake.llm.sampling import SampleBound, labelled_sample
 from meterlake.llm.workers import Arrays, map_column
@@ -31,14 +31,13 @@ PASSAGE_BYTES = 2048
 
 _PASSAGES_PER_BLOCK = 32
 _SNIPPET_CHARACTERS = 32
-_LETTERS_ONLY = np.array([byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)], np.uint8)
 
 
 def presence_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For blocks of passages: the text that each is from, its size, and its row of ones for the hashed n-grams in it."""
-    data, offsets = utf8(pc.utf8_lower(texts))
+    """For blocks of passages: the text that each is from, its size, and a row with a 1 for each n-gram in it."""
+    data, offsets = simplified(texts, str.isalpha)
     # Blanks around each text mark its edges and keep its n-grams from reaching into the next.
-    data = np.insert(_LETTERS_ONLY[data], np.repeat(offsets, LONGEST_GRAM), ord(" "))
+    data = np.insert(data, np.repeat(offsets, LONGEST_GRAM), ord(" "))
     lengths = np.diff(offsets) + LONGEST_GRAM
     counts = -(-lengths // PASSAGE_BYTES)
     text = owners(counts)
@@ -119,7 +118,8 @@ def fit_language_classifier(
     languages, labels = np.unique(examples["label"].to_pylist(), return_inverse=True)
     # Each text is shown a second time as a few words, so that short texts are learned as well as long ones.
     texts = examples["text"].combine_chunks()
-    texts, labels = pa.concat_arrays([texts, pc.utf8_slice_codeunits(texts, 0, _SNIPPET_CHARACTERS)]), np.tile(labels, 2)
+    snippets = pc.utf8_slice_codeunits(texts, 0, _SNIPPET_CHARACTERS)
+    texts, labels = pa.concat_arrays([texts, snippets]), np.tile(labels, 2)
 
     basis = _landmarks(texts, labels, max(landmarks, len(languages)))
     eigenvalues, eigenvectors = np.linalg.eigh((basis @ basis.T).astype(np.float64))

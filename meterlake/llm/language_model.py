@@ -31,6 +31,7 @@ WARM_UP_TOKENS = 400_000
 # No word is empty, so the empty string can stand for the end.
 _END_TOKEN = pa.array([""])
 _PART_BYTES = 6 << 20
+_LONGEST_BROADCAST_WORD = 64
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -108,7 +109,8 @@ class LanguageModel:
             for part in batch_parts(batches, _PART_BYTES):
                 distinct, codes, sizes = _tokens(part["text"])
                 counts = frequent["count"].take(pc.index_in(distinct, frequent["token"])).fill_null(0).to_numpy()
-                stream, offsets, rare = symbols.of(distinct)[codes], offsets_of(sizes), np.flatnonzero((counts == 0)[codes])
+                stream, offsets = symbols.of(distinct)[codes], offsets_of(sizes)
+                rare = np.flatnonzero((counts == 0)[codes])
                 rare_offsets = np.searchsorted(rare, offsets)
                 context = network.log_likelihoods(stream, sizes) / np.log(10)
                 yield pa.record_batch(
@@ -138,13 +140,12 @@ def fit_language_model(
     In each epoch all partitions train a copy of the network side by side, and Spark averages the copies by the tokens
     they saw. For their features to agree they start from a common network, warmed up on about `warm_up_tokens`.
     The weights thus depend slightly on the partitioning; the counts do not. At most `broadcast_words` counts are sent
-    to the tasks, which affects speed only. No rows give a model for which every token is unseen.
+    to the tasks, and the network's words are the first of those.
+    No rows give a model for which every token is unseen.
     """
     texts = spread(docs.select("doc_id", "text"))
     counts = materialize(_token_counts(texts))
-    n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    head = counts.where(F.octet_length("token") <= 64).orderBy(F.desc("count"), "token").limit(broadcast_words).toArrow()
-    frequent = pa.record_batch({name: head[name].combine_chunks() for name in head.column_names})
+    n_tokens, n_distinct, frequent = _totals_and_head(counts, broadcast_words)
     words = frequent["token"].filter(pc.not_equal(frequent["token"], ""))[:network_words]
     symbols = Symbols(pa.concat_arrays([_END_TOKEN, words]))
 
@@ -168,6 +169,21 @@ def _token_counts(texts: DataFrame) -> DataFrame:
     return map_batches(texts, count, "token string, count long").groupBy("token").agg(F.sum("count").alias("count"))
 
 
+def _totals_and_head(counts: DataFrame, limit: int) -> tuple[int, int, pa.RecordBatch]:
+    """The numbers of all and of distinct tokens, and at most `limit` of the most frequent short ones, sorted.
+
+    A histogram finds the cut-off first. A top-k would send k rows from every partition to one place.
+    """
+    level = F.floor(8 * F.log2("count"))
+    histogram = counts.groupBy(level.alias("level")).agg(F.sum("count").alias("all"), F.count("*").alias("distinct"))
+    levels, tokens, distinct = (column.to_numpy() for column in histogram.toArrow().sort_by([("level", "descending")]))
+    lowest = min(levels[np.cumsum(distinct) <= limit].tolist(), default=None)
+    head = counts.where((level >= lowest) & (F.octet_length("token") <= _LONGEST_BROADCAST_WORD)).toArrow()
+    head = head.sort_by([("count", "descending"), ("token", "ascending")])
+    frequent = pa.record_batch({name: head[name].combine_chunks() for name in head.column_names})
+    return int(tokens.sum()), int(distinct.sum()), frequent
+
+
 def _symbol_mass(counts: DataFrame, symbols: Symbols) -> np.ndarray:
     def add_up(batches: Batches) -> np.ndarray:
         mass = np.zeros(len(symbols))

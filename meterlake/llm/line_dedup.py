@@ -36,7 +36,9 @@ class Chunking:
             raise ValueError("Chunks have at least two lines")
 
 
-def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking(), count: str = "n_removed_lines") -> DataFrame:
+def remove_repeated_chunks(
+    docs: DataFrame, chunking: Chunking = Chunking(), count: str = "n_removed_lines"
+) -> DataFrame:
     """Remove each chunk whose bytes occur as an earlier chunk, and add the number of lines lost as column `count`.
 
     Earlier means a lower `doc_id`, or higher up in the same text, so one copy of every line survives.

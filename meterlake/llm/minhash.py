@@ -80,10 +80,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that `near_duplicates` keeps, with all their columns."""
     name = unused_name(docs, "duplicate_id")
-    duplicates = materialize_result(
-        docs.sparkSession, lambda: _roots(docs, _sketches(docs, similarity), similarity).select(F.col("node").alias(name))
-    )
-    return docs.join(duplicates, F.col("doc_id") == F.col(name), "left_anti")
+    roots = materialize_result(docs.sparkSession, lambda: _roots(docs, _sketches(docs, similarity), similarity))
+    return docs.join(roots.select(F.col("node").alias(name)), F.col("doc_id") == F.col(name), "left_anti")
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -97,7 +95,8 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(batches: Batches) -> Batches:
         for part in batch_parts(batches):
             shingles = Shingles(part["text"], similarity.shingle_words)
-            buckets = mix(shingles.signatures(bins) ^ mix(np.arange(bins))).reshape(-1, similarity.band_rows).sum(axis=1)
+            salted = mix(shingles.signatures(bins) ^ mix(np.arange(bins)))
+            buckets = salted.reshape(-1, similarity.band_rows).sum(axis=1)
             data, offsets = utf8(part["text"])
             yield pa.record_batch(
                 {
@@ -153,7 +152,8 @@ def _confirmed(candidates: DataFrame, texts: DataFrame, similarity: Similarity)
                 shingles = Shingles(distinct.dictionary, similarity.shingle_words)
                 sets = shingles.sets(shingles.numbers())
                 ends = zip(*distinct.indices.to_numpy().reshape(2, -1))
-                yield pairs.select(["doc_id", "centre"]).filter([is_link(sets[one], sets[other]) for one, other in ends])
+                linked = [is_link(sets[one], sets[other]) for one, other in ends]
+                yield pairs.select(["doc_id", "centre"]).filter(linked)
 
     pairs = join_lookup(join_lookup(candidates, texts, "doc_id"), texts.toDF("centre", "centre_text"), "centre")
     return map_batches(pairs, confirm, "doc_id long, centre long")
@@ -186,7 +186,8 @@ def _hopeful_members(members: DataFrame, roots: DataFrame, texts: DataFrame, sim
     if unsettled.isEmpty():
         return unsettled
     their_texts = texts.join(unsettled.select("doc_id", "component").distinct(), "doc_id")
-    shingles = materialize(map_batches(their_texts, list_shingles, "doc_id long, component long, size long, shingle long"))
+    schema = "doc_id long, component long, size long, shingle long"
+    shingles = materialize(map_batches(their_texts, list_shingles, schema))
     bounds = _across_components(shingles, "shingle").groupBy("doc_id", "size").agg(F.count("*").alias("shared"))
     shared = F.col("shared")
     return materialize(unsettled.join(bounds.where(similarity.reached(shared, F.col("size"), shared)), "doc_id"))

@@ -28,7 +28,9 @@ class GruPass:
     `carry` has a row per step and is 0 where a lane must forget its state before that step, and 1 elsewhere.
     """
 
-    def __init__(self, weights: Weights, name: str, inputs: np.ndarray, carry: np.ndarray, state: np.ndarray | None = None):
+    def __init__(
+        self, weights: Weights, name: str, inputs: np.ndarray, carry: np.ndarray, state: np.ndarray | None = None
+    ):
         self._name, self._inputs, self._carry = name, inputs, carry
         self._from_input, self._from_state = weights[f"{name}.input"], weights[f"{name}.state"]
         size = self._from_state.shape[1]

@@ -29,7 +29,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> p
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
     ranked = join_summary(known, known.groupBy("label").count(), "label")
     ranked = ranked.select("doc_id", "label", (draw * F.col("count")).alias("rank"))
-    chosen = F.broadcast(ranked.orderBy("rank", "label").limit(bound.documents))
+    # The filter leaves a few times the sample, so the top-k has little to merge however many partitions there are.
+    contenders = ranked.where(F.col("rank") < 2 * bound.documents)
+    chosen = F.broadcast(contenders.orderBy("rank", "label").limit(bound.documents))
     texts = docs.select("doc_id", "text").where(F.octet_length("text") <= bound.text_bytes // 4).join(chosen, "doc_id")
     with scratch_scope(docs.sparkSession):
         sample = materialize(texts.groupBy("text", "label").agg(F.min("rank").alias("rank")))

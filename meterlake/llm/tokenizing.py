@@ -98,7 +98,7 @@ class _Encoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
 
-_encoder = lru_cache(maxsize=1)(_Encoder)
+_encoder = lru_cache(maxsize=2)(_Encoder)
 
 
 def ids_crc32(rows: DataFrame) -> Column:

@@ -10,11 +10,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.arrays import offsets_of, owners, ranges, split_words, string_hashes, strings, text_parts, utf8
+from meterlake.llm.arrays import (
+    offsets_of,
+    owners,
+    ranges,
+    simplified,
+    split_words,
+    string_hashes,
+    strings,
+    text_parts,
+    utf8,
+)
 from meterlake.llm.recurrent import Adam, GruPass, Weights, new_gru, outer_sum, random_matrix, sum_by_code
 from meterlake.llm.sampling import SampleBound, labelled_sample
 from meterlake.llm.workers import Arrays, map_column
@@ -30,16 +39,16 @@ EMBEDDING_SIZE = 8
 HIDDEN_SIZE = 12
 
 _SCORED_WINDOWS = 256
-_TRAINED_WINDOWS = 64
-_WITHOUT_PUNCTUATION = np.array([byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8)
+_EMBEDDED_WORDS = 8192
+_TOXIC_PER_STEP = 16
+_CLEAN_PER_STEP = 48
 
 
 class Windows:
     """Some texts as overlapping windows of words, with the table rows of each distinct word and of its n-grams."""
 
     def __init__(self, texts: pa.Array):
-        data, offsets = utf8(pc.utf8_lower(texts))
-        distinct, self.codes, counts = split_words(strings(_WITHOUT_PUNCTUATION[data], offsets))
+        distinct, self.codes, counts = split_words(strings(*simplified(texts, str.isalnum)))
         self.word_rows = (string_hashes(distinct) >> np.uint64(64 - TABLE_BITS)).astype(np.intp)
         self._gram_rows, self._gram_offsets = _gram_rows(distinct)
         self.word_offsets = offsets_of(counts)
@@ -130,7 +139,8 @@ class ToxicityModel:
     def window_logits(self, windows: Windows) -> np.ndarray:
         """The network's output for every window."""
         every_word = np.arange(len(windows.word_rows))
-        vectors = np.concatenate([self.embed(windows, codes) for codes in np.array_split(every_word, 1 + len(every_word) // 8192)])
+        shares = np.array_split(every_word, 1 + len(every_word) // _EMBEDDED_WORDS)
+        vectors = np.concatenate([self.embed(windows, codes) for codes in shares])
         logits = np.zeros(len(windows.text))
         for first in range(0, len(logits), _SCORED_WINDOWS):
             block = slice(first, first + _SCORED_WINDOWS)
@@ -181,7 +191,7 @@ def train(texts: pa.Array, labels: np.ndarray, phases: int = 3, steps: int = 120
             lessons = worst_first[np.unique(windows.text[worst_first], return_index=True)[1]]
         toxic, clean = lessons[targets[lessons] == 1], lessons[targets[lessons] == 0]
         for _ in range(steps):
-            batch = np.concatenate([random.choice(side, _TRAINED_WINDOWS // 4) for side in (toxic, clean, clean, clean)])
+            batch = np.concatenate([random.choice(toxic, _TOXIC_PER_STEP), random.choice(clean, _CLEAN_PER_STEP)])
             _learn(model, optimizer, windows, batch, targets[batch], rate / (1 + phase))
     return model
 
@@ -199,9 +209,10 @@ def _learn(
     # Embeddings take plain gradient steps: Adam would enlarge those of rare words and learn the sample by heart.
     word_steps, gram_steps = np.split(-rate * len(batch) * sum_by_code(places, input_errors, len(words)).T, 2)
     rows, counts = windows.grams(words)
+    gram_steps /= np.sqrt(counts)
     for feature in range(EMBEDDING_SIZE):
         np.add.at(model.word_table[feature], windows.word_rows[words], word_steps[feature])
-        np.add.at(model.gram_table[feature], rows, np.repeat(gram_steps[feature] / np.sqrt(counts, dtype=np.float32), counts))
+        np.add.at(model.gram_table[feature], rows, np.repeat(gram_steps[feature], counts))
 
 
 def _evidence(windows: Windows, labels: np.ndarray) -> np.ndarray:

@@ -100,7 +100,9 @@ class WordNetwork:
             seen += len(symbols)
         return seen
 
-    def gradients(self, previous: np.ndarray, following: np.ndarray, state: np.ndarray | None) -> tuple[Weights, np.ndarray]:
+    def gradients(
+        self, previous: np.ndarray, following: np.ndarray, state: np.ndarray | None
+    ) -> tuple[Weights, np.ndarray]:
         """The gradients of a window's mean negative log probability, and the state after it."""
         run = self._read(previous, state)
         _, output_gradients, state_errors = self._predict(run.states, following, learn=True)
@@ -112,7 +114,7 @@ class WordNetwork:
         inputs = self.weights["embedding"].take(previous, axis=0).transpose(0, 2, 1)
         return GruPass(self.weights, "gru", inputs, (previous != END).astype(inputs.dtype, order="C"), state)
 
-    def _predict(self, states: np.ndarray, following: np.ndarray, learn: bool) -> tuple[np.ndarray, Weights, np.ndarray]:
+    def _predict(self, states: np.ndarray, following: np.ndarray, learn: bool) -> tuple:
         """The log probabilities of the following symbols; when learning, also the output and state gradients."""
         steps, size, lanes = states.shape
         rows = self.rows[following.ravel()]
@@ -127,7 +129,8 @@ class WordNetwork:
         bounds = np.searchsorted(classes, np.arange(len(self.class_starts), dtype=np.int16))
         for number in np.flatnonzero(np.diff(bounds)):
             cases, members = slice(*bounds[number : number + 2]), slice(*self.class_starts[number : number + 2])
-            score, gradient, error = _softmax(self.weights["symbol"][members], hidden[cases], rows[cases] - members.start, learn)
+            layer, targets = self.weights["symbol"][members], rows[cases] - members.start
+            score, gradient, error = _softmax(layer, hidden[cases], targets, learn)
             scores[cases] += score
             if learn:
                 symbol_gradient[members] = gradient
