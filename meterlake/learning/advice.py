@@ -1,5 +1,6 @@
 """The dispatchers' work list: recent findings and the risk for the day ahead, ranked and put into words."""
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from meterlake.learning.incidents import forecast_risk
 from meterlake.learning.signals import daily_signals
 from meterlake.learning.store import ModelStore
 from meterlake.operators import alerts
-from meterlake.operators.balances import hourly_totals, meter_lineage
+from meterlake.operators.balances import hourly_totals, meter_lineage, sums, totals
 from meterlake.plans.ordering import with_position
 from meterlake.plans.scratch import materialize
 from meterlake.sources.datasets import Core
@@ -21,6 +22,8 @@ LOOKBACK = timedelta(days=7)
 PERSISTENT_SHARE = 0.5
 # The risk from which a building is listed even without a finding.
 NOTABLE_RISK = 0.25
+# A day has been reported once it has this share of the buildings of the best covered day.
+BROAD_COVERAGE = 0.5
 
 ACTIONS = {
     "possible_leak": "Inspect the hot water circuit for a leak.",
@@ -31,16 +34,33 @@ ACTIONS = {
     "elevated_risk": "Watch this building's readings today.",
 }
 
+log = logging.getLogger(__name__)
+
+
+def last_reported_day(core: Core) -> tuple[date | None, int]:
+    """The latest day with broad coverage of the buildings, and the number of readings dated after it.
+
+    A few mistyped dates can thus not pass for the present.
+    """
+    building_days = totals(core, day=utc_date("ts")).where(F.col("building_code").isNotNull())
+    days = building_days.groupBy("day").agg(F.count("*").alias("buildings"), *sums("readings")).collect()
+    needed = BROAD_COVERAGE * max((row.buildings for row in days), default=0)
+    last = max((row.day for row in days if row.buildings >= needed), default=None)
+    return last, sum(row.readings for row in days if row.day > last)
+
 
 def recommend(store: ModelStore, core: Core, marks: DataFrame, day: date | None = None) -> DataFrame:
-    """Advice for the morning of `day`, by default the day after the newest reading, ranked per district.
+    """Advice for the morning of `day`, by default the one after `last_reported_day`, ranked per district.
 
     There is one row per building and issue. Its `priority` adds up how much of each recent day the
     finding held, halved for every day of age, and the building's risk of an incident on `day`.
     """
-    signals = daily_signals(core)
-    day = day or signals.agg(F.date_add(F.max("day"), 1)).first()[0] or date.today()
-    signals = signals.where(F.col("day") < day)
+    if day is None:
+        last, later = last_reported_day(core)
+        day = last + timedelta(days=1) if last else date.today()
+        if later:
+            log.warning("%d readings are dated after %s, the last day that most buildings reported", later, last)
+    signals = daily_signals(core, day).where(F.col("day") < day)
     recent_signals = signals.where(F.col("day") >= day - LOOKBACK)
     upcoming = recent_signals.select("building_code", F.lit(day).alias("day"))
     risks = forecast_risk(store, signals, marks, [day], upcoming).select(
@@ -94,7 +114,7 @@ def _finding(rows: DataFrame, issue: Column, share: Column, evidence: Column) ->
 
 
 def _meter_findings(signals: DataFrame) -> DataFrame:
-    strength = F.greatest("stuck_hours", "zero_hours")
+    strength = F.col("faulty_share")
     evidence = F.lit("a water meter stood still or read zero")
     return _finding(signals.where(strength >= PERSISTENT_SHARE), F.lit("meter_fault"), strength, evidence)
 

@@ -19,6 +19,8 @@ from meterlake.plans.scratch import materialize
 
 # Most marks are entered within this many days; a younger day without one is not yet a quiet day.
 MARKING_DELAY = timedelta(days=2)
+# More kinds than this are free text rather than classes.
+MAX_KINDS = 100
 
 _DAY = ["building_code", "day"]
 _RISK_FEATURES = (*SIGNALS, *EVENING_SIGNALS, "incident_rate", "recent_incident")
@@ -46,7 +48,10 @@ def classify_incidents(store: ModelStore, signals: DataFrame, marks: DataFrame,
     )
     incidents = materialize(signals.join(kinds_by_day, _DAY))
     training, held_out = incidents.where(F.col("day") < cutoff), incidents.where(F.col("day") >= cutoff)
-    kinds = [row.kind for row in training.groupBy("kind").count().orderBy(F.desc("count"), "kind").collect()]
+    by_frequency = training.groupBy("kind").count().orderBy(F.desc("count"), "kind")
+    kinds = [row.kind for row in by_frequency.take(MAX_KINDS + 1)]
+    if len(kinds) > MAX_KINDS:
+        raise ValueError(f"The marks name more than {MAX_KINDS} kinds of incident")
     if not kinds:
         return held_out.select(*_DAY, "kind", F.lit(None).cast("string").alias("predicted_kind"))
 
@@ -64,17 +69,19 @@ def forecast_risk(
     marks: DataFrame,
     training_dates: Sequence[date],
     upcoming: DataFrame | None = None,
+    marking_delay: timedelta = MARKING_DELAY,
 ) -> DataFrame:
     """The `probability` of an incident on each day from the first training date on, as seen at its start.
 
     A model is trained at each date from the marks entered by then, and serves until the next.
-    `upcoming` adds rows of `building_code` and `day` that have no readings yet.
+    `upcoming` adds rows of `building_code` and `day` that have no readings yet. The days within `marking_delay`
+    before a training date are not yet examples, as their marks are mostly still to come; zero trains on them too.
     """
     mornings = materialize(_known_each_morning(signals, marks, upcoming))
     day, dates, periods = F.col("day"), sorted(training_dates), []
     for start, end in zip(dates, [*dates[1:], None]):
         known_then = F.coalesce(F.col("known_on") <= start, F.lit(False))
-        training = mornings.where(day < start - MARKING_DELAY).withColumn("marked", known_then)
+        training = mornings.where(day < start - marking_delay).withColumn("marked", known_then)
         model = store.train("incident_risk", start, _classifier(_RISK_FEATURES), _examples(training, _RISK_FEATURES))
         served = mornings.where((day >= start) & (day < end) if end else day >= start)
         scored = _with_probability(model.transform(served))

@@ -1,5 +1,7 @@
 """The signs of trouble in a building's day, as numbers that do not depend on the building's size."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,56 +9,69 @@ from meterlake.functions import clock
 from meterlake.functions.numbers import bounded_ratio, clamp, finite_or_null
 from meterlake.functions.vocabulary import PLAUSIBLE_TEMPERATURE
 from meterlake.learning.baselines import with_trailing_median
-from meterlake.operators.alerts import DELTA_T_BAND
+from meterlake.operators.alerts import ALLOWED_MISMATCH, DELTA_T_BAND
 from meterlake.operators.balances import VOLUMES, sums, with_lineage, with_loss
 from meterlake.plans.scratch import materialize
 from meterlake.sources.datasets import Core
 
-# Each signal grades the daily mean of an hourly finding from 0, at the first bound, to 1, at the second.
-# It is also 0 where the building has no meter to tell.
-_GRADES = {
-    "excess": ("excess_share", 0.005, 0.04),
-    "shortfall": ("excess_share", -0.005, -0.04),
-    "excess_hours": ("leaking", 0.0, 1.0),
-    "stuck_hours": ("stuck", 0.05, 0.25),
-    "zero_hours": ("zero", 0.0, 0.25),
-    "off_band_hours": ("breaching", 0.0, 1.0),
-    "off_band": ("degrees_off", 0.0, 1.0),
-    "loss_rise": ("loss_change", 0.05, 0.35),
-    "loss_fall": ("loss_change", -0.05, -0.35),
-    "consumption_rise": ("consumption_change", 0.05, 0.35),
-    "consumption_fall": ("consumption_change", -0.05, -0.35),
+# Each signal grades the daily mean of an hourly finding, in one direction.
+_GRADED = {
+    "excess": ("excess_share", 1),
+    "shortfall": ("excess_share", -1),
+    "excess_hours": ("leaking", 1),
+    "stuck_hours": ("stuck", 1),
+    "zero_hours": ("zero", 1),
+    "off_band_hours": ("breaching", 1),
+    "off_band": ("bands_off", 1),
+    "loss_rise": ("loss_change", 1),
+    "loss_fall": ("loss_change", -1),
+    "consumption_rise": ("consumption_change", 1),
+    "consumption_fall": ("consumption_change", -1),
 }
+# A grade is 0 up to the first of these quantiles of all buildings' earlier days, and 1 from the second on.
+_GRADE_QUANTILES = [0.75, 0.99]
+# Means lie between -1 and 1. Rounded like this they take few values, so their exact quantiles need little memory.
+_DECIMALS = 3
 # Findings that are also averaged over the end of the day alone, to show whether trouble is still going on.
 _EVENING_FINDINGS = ("leaking", "stuck", "breaching")
 _EVENING_STARTS = 20
 _USUAL_DAYS = 9
 
-SIGNALS = tuple(_GRADES)
+SIGNALS = tuple(_GRADED)
 EVENING_SIGNALS = tuple(f"evening_{finding}" for finding in _EVENING_FINDINGS)
 
 
-def daily_signals(core: Core) -> DataFrame:
-    """`readings`, `SIGNALS` and `EVENING_SIGNALS` per building and UTC `day`, from that day and earlier ones."""
-    graded = (_ramp(F.avg(finding), *bounds).alias(name) for name, (finding, *bounds) in _GRADES.items())
+def daily_signals(core: Core, calibrated_before: date = date.max) -> DataFrame:
+    """`readings`, `SIGNALS`, `EVENING_SIGNALS` and `faulty_share` per building and UTC `day`.
+
+    Findings come from that day and earlier ones, by the alert rules' own limits. They are graded against the
+    readings before `calibrated_before`, and never against marks, so models can be tested on the days from then on.
+    A signal is 0 where the building has no meter to tell.
+    """
+    means = ((sign * F.avg(finding)).alias(name) for name, (finding, sign) in _GRADED.items())
     in_evening = F.col("hour_of_day") >= _EVENING_STARTS
     evening = (
         F.coalesce(F.avg(F.when(in_evening, F.col(finding))), F.avg(finding)).alias(name)
         for name, finding in zip(EVENING_SIGNALS, _EVENING_FINDINGS)
     )
+    faulty = F.avg(F.greatest("stuck", "zero")).alias("faulty_share")
     hours = _with_findings(_building_hours(core))
-    days = hours.groupBy("building_code", "day").agg(*sums("readings"), *graded, *evening)
-    return materialize(days.fillna(0.0, [*SIGNALS, *EVENING_SIGNALS]))
+    days = materialize(hours.groupBy("building_code", "day").agg(*sums("readings"), *means, *evening, faulty))
+    quantiles = (F.percentile(F.round(name, _DECIMALS), _GRADE_QUANTILES) for name in SIGNALS)
+    bounds = days.where(F.col("day") < calibrated_before).agg(*quantiles).first()
+    grades = {name: _grade(F.col(name), *(usual or (0.0, 1.0))) for name, usual in zip(SIGNALS, bounds)}
+    return days.withColumns(grades).fillna(0.0, [*SIGNALS, *EVENING_SIGNALS])
 
 
-def _ramp(value: Column, harmless: float, certain: float) -> Column:
+def _grade(value: Column, harmless: float, certain: float) -> Column:
     """0 up to `harmless`, 1 from `certain` on, and in proportion between them."""
-    return clamp((value - harmless) / (certain - harmless), 0.0, 1.0)
+    return clamp((value - harmless) / max(certain - harmless, 10.0**-_DECIMALS), 0.0, 1.0)
 
 
 def _building_hours(core: Core) -> DataFrame:
-    """Per building and hour: its volumes, whether a water meter was `stuck` or `zero`, and `degrees_off` the band.
+    """Per building and hour: its volumes, whether a water meter was `stuck` or `zero`, and `bands_off`.
 
+    The last is how far the temperature drop lies outside its band, in widths of that band.
     Readings are first reduced to one row per meter and hour, which bounds the windows that follow.
     """
     value, metric = finite_or_null(F.col("value")), F.col("metric")
@@ -77,22 +92,22 @@ def _building_hours(core: Core) -> DataFrame:
             *(F.sum(F.when(metric == volume.upper(), F.col("total"))).alias(volume) for volume in VOLUMES),
             F.max(F.when(is_volume, F.col("repeated"))).cast("double").alias("stuck"),
             F.max(F.when(is_volume, mean == 0)).cast("double").alias("zero"),
-            clamp(F.greatest(low - (t1 - t2), (t1 - t2) - high), 0.0, 5.0).alias("degrees_off"),
+            clamp(F.greatest(low - (t1 - t2), (t1 - t2) - high) / (high - low), 0.0, 1.0).alias("bands_off"),
         )
     )
 
 
 def _with_findings(hours: DataFrame) -> DataFrame:
-    """Add the share of the supply that is unaccounted for, and how far the hour is from its usual figures.
+    """Add by what share hot water use exceeds cold water intake, and how far the hour is from its usual figures.
 
     Ratios are bounded so that one spike cannot outweigh the rest of the day.
     """
     hours = (
         hours.repartition("building_code")
         .withColumns({"day": clock.utc_date("hour"), "hour_of_day": clock.utc_hour("hour")})
-        .withColumn("excess_share", bounded_ratio(F.col("loss") - F.col("consumption"), "supply", 0.15))
-        .withColumn("leaking", _ramp(F.col("excess_share"), 0.01, 0.05))
-        .withColumn("breaching", _ramp(F.col("degrees_off"), 0.0, 2.0))
+        .withColumn("excess_share", bounded_ratio(F.col("loss") - F.col("consumption"), "consumption", 1.0))
+        .withColumn("leaking", (F.col("excess_share") > ALLOWED_MISMATCH).cast("double"))
+        .withColumn("breaching", (F.col("bands_off") > 0).cast("double"))
     )
     same_hour = Window.partitionBy("building_code", "hour_of_day").orderBy("day")
     for figure in ("loss", "consumption"):

@@ -2,7 +2,6 @@
 
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,73 +9,37 @@ from meterlake.functions.clock import utc_date
 from meterlake.functions.numbers import TOLERANCE, is_finite
 from meterlake.plans.joins import join_lookup
 from meterlake.plans.scratch import materialize
-from meterlake.plans.sizing import share_out
 
 CLIP_DEVIATIONS = 3.0
 MAX_CLIPS = 10
-VALUES_PER_TASK = 100_000
-_CLIPPED = "meter_id string, kept bigint, dropped bigint, mean double, stddev double, rounds int"
+# Means and deviations are off by a few units in the last place of the largest value, which can exceed TOLERANCE.
+_RELATIVE_ROUNDING = 2.0**-46
 
 PERCENTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 # A percentile's rank is off by at most the row count divided by this.
 PERCENTILE_ACCURACY = 2000
 
 
-def clipped_statistics(measurements: DataFrame, values_per_task: int = VALUES_PER_TASK) -> DataFrame:
+def clipped_statistics(measurements: DataFrame) -> DataFrame:
     """Each meter's mean and deviation after outliers are dropped again and again until none is left.
 
-    A meter with at most `values_per_task` values is finished within one task, after a single shuffle.
-    The few busier ones are never gathered: they are clipped by repeated aggregates over all tasks.
+    What a meter keeps is always one range, so a pass is one aggregate under that range's two bounds. No meter's
+    values are ever gathered in one task, and a value that lies exactly on a bound stays however large it is.
     """
     values = measurements.where(is_finite("value")).select("meter_id", "value")
-    sizes = values.groupBy("meter_id").agg(F.count("*").alias("total"))
-    busy = materialize(sizes.where(F.col("total") > values_per_task))
-    if busy.isEmpty():
-        return _clip_within_tasks(values)
-    ordinary = _clip_within_tasks(join_lookup(values, busy, "meter_id", "left_anti"))
-    return ordinary.unionByName(_clip_across_tasks(materialize(join_lookup(values, busy, "meter_id"))))
-
-
-def _clip_within_tasks(values: DataFrame) -> DataFrame:
-    def clip(meter: pa.Table) -> pa.Table:
-        kept, clips = meter["value"].to_numpy(), 0
-        while clips < MAX_CLIPS:
-            outliers = abs(kept - kept.mean()) > CLIP_DEVIATIONS * kept.std() + TOLERANCE
-            if not outliers.any():
-                break
-            kept, clips = kept[~outliers], clips + 1
-        return pa.table(
-            {
-                "meter_id": meter["meter_id"][:1],
-                "kept": [len(kept)],
-                "dropped": [len(meter) - len(kept)],
-                "mean": [kept.mean()],
-                # Measured from one of the values, equal values give exactly 0 rather than rounding noise.
-                "stddev": [(kept - kept[0]).std()],
-                "rounds": pa.array([clips], pa.int32()),
-            }
-        )
-
-    return share_out(values, "meter_id").groupBy("meter_id").applyInArrow(clip, _CLIPPED)
-
-
-def _clip_across_tasks(values: DataFrame) -> DataFrame:
-    """What a meter keeps is always one range, so a pass needs only that range's two bounds."""
     value, low, high, mean = map(F.col, ("value", "low", "high", "mean"))
-    reach = CLIP_DEVIATIONS * F.col("stddev") + TOLERANCE
+    reach = CLIP_DEVIATIONS * F.col("stddev") + TOLERANCE + _RELATIVE_ROUNDING * F.greatest(-low, high)
     has_outliers = (low < high) & ((low < mean - reach) | (high > mean + reach)) & is_finite(reach)
     narrowed = F.greatest(low, mean - reach).alias("low"), F.least(high, mean + reach).alias("high")
+    figures = {"kept": F.count, "mean": F.avg, "stddev": F.stddev_pop, "low": F.min, "high": F.max}
+    aggregates = [aggregate(value).alias(name) for name, aggregate in figures.items()]
 
-    def describe(kept: DataFrame) -> DataFrame:
-        figures = {"kept": F.count, "mean": F.avg, "stddev": F.stddev_pop, "low": F.min, "high": F.max}
-        aggregates = (aggregate(value).alias(name) for name, aggregate in figures.items())
-        return materialize(kept.groupBy("meter_id", "total").agg(*aggregates))
-
-    current, settled = describe(values), []
+    current, settled = materialize(values.groupBy("meter_id").agg(F.count("*").alias("total"), *aggregates)), []
     while len(settled) < MAX_CLIPS and not current.where(has_outliers).isEmpty():
         settled.append(current.where(~has_outliers))
-        bounds = current.where(has_outliers).select("meter_id", *narrowed)
-        current = describe(join_lookup(values, bounds, "meter_id").where(value.between(low, high)))
+        bounds = current.where(has_outliers).select("meter_id", "total", *narrowed)
+        kept = join_lookup(values, bounds, "meter_id").where(value.between(low, high))
+        current = materialize(kept.groupBy("meter_id", "total").agg(*aggregates))
     by_clips = (part.withColumn("rounds", F.lit(clips)) for clips, part in enumerate([*settled, current]))
     return reduce(DataFrame.unionByName, by_clips).select(
         "meter_id", "kept", (F.col("total") - F.col("kept")).alias("dropped"), "mean", "stddev", "rounds"

@@ -1,7 +1,7 @@
 """Forecasts, incident models and advice. Models are trained on the days before a cutoff and tested after it."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,8 +20,8 @@ def _store(spark: SparkSession, folder: str) -> ModelStore:
     return ModelStore(warehouse_over(spark, folder))
 
 
-def _signals_and_marks(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return daily_signals(read_core(spark, folder)), read_table(spark, folder, "incident_marks")
+def _signals_and_marks(spark: SparkSession, folder: str, cutoff: date) -> tuple[DataFrame, DataFrame]:
+    return daily_signals(read_core(spark, folder), cutoff), read_table(spark, folder, "incident_marks")
 
 
 def forecast_building_consumption(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
@@ -36,19 +36,26 @@ def forecast_district_consumption(spark: SparkSession, folder: str, cutoff: date
 
 def detect_incidents(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
     """The probability that a building had an incident on a day just closed."""
-    return incidents.detect_incidents(_store(spark, folder), *_signals_and_marks(spark, folder), cutoff)
+    return incidents.detect_incidents(_store(spark, folder), *_signals_and_marks(spark, folder, cutoff), cutoff)
 
 
 def classify_incidents(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
     """Whether a marked incident looks like a leak, a meter fault or a temperature problem."""
-    return incidents.classify_incidents(_store(spark, folder), *_signals_and_marks(spark, folder), cutoff)
+    return incidents.classify_incidents(_store(spark, folder), *_signals_and_marks(spark, folder, cutoff), cutoff)
 
 
 def forecast_incident_risk(
-    spark: SparkSession, folder: str, training_dates: Sequence[date] = WEEKLY_TRAINING
+    spark: SparkSession,
+    folder: str,
+    training_dates: Sequence[date] = WEEKLY_TRAINING,
+    marking_delay: timedelta = incidents.MARKING_DELAY,
 ) -> DataFrame:
-    """Each building's risk of an incident on the day ahead, from a model retrained every week."""
-    return incidents.forecast_risk(_store(spark, folder), *_signals_and_marks(spark, folder), training_dates)
+    """Each building's risk of an incident on the day ahead, from a model retrained every week.
+
+    A day becomes a training example once it is `marking_delay` old, by when its marks have usually been entered.
+    """
+    signals, marks = _signals_and_marks(spark, folder, min(training_dates))
+    return incidents.forecast_risk(_store(spark, folder), signals, marks, training_dates, marking_delay=marking_delay)
 
 
 def anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,6 +69,6 @@ def cluster_consumption_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dispatcher_recommendations(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
-    """A ranked list per district of what to check on the morning after the newest reading, and why."""
+    """A ranked list per district of what to check on the morning after the last broadly reported day, and why."""
     marks = read_table(spark, folder, "incident_marks")
     return advice.recommend(_store(spark, folder), read_core(spark, folder), marks, day)

@@ -7,6 +7,7 @@ import pytest
 from meterlake.session import build_session
 from meterlake.sources.warehouse import Warehouse
 from tests.support.odd_data import write_odd_dataset
+from tests.support.plans import assert_scalable, recorded_plans
 
 # Sizes at which even a tiny table takes the plans meant for huge ones, and a zone off the full hour.
 CLUSTER_LIKE = {
@@ -52,6 +53,14 @@ def cluster_like(configure):
     configure(CLUSTER_LIKE)
 
 
+@pytest.fixture
+def scalable_plans(spark, tmp_path_factory):
+    """Fail a test in which any action has a plan that cannot scale. Gives a function that lists the nodes so far."""
+    with recorded_plans(spark, tmp_path_factory.mktemp("events")) as nodes:
+        yield nodes
+        assert_scalable(nodes())
+
+
 @pytest.fixture(scope="session")
 def small_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -20,6 +20,8 @@ from meterlake.sources.datasets import read_core
 from tests.support.builders import at, frame, write_dataset
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
+pytestmark = pytest.mark.usefixtures("scalable_plans")
+
 
 @pytest.fixture(scope="module")
 def busy_data(tmp_path_factory):
@@ -61,9 +63,17 @@ def test_series_do_not_depend_on_where_slices_end(spark, busy_data, rows_per_sli
         assert_matches_sql(result, busy_data, sql)
 
 
-@pytest.mark.parametrize("values_per_task", [0, 50, 10_000], ids=["across tasks", "mixed", "within tasks"])
-def test_both_ways_of_clipping_agree_and_stop_at_the_limit(spark, busy_data, values_per_task):
-    limits = clipped_statistics(read_core(spark, busy_data).measurements, values_per_task)
+def test_a_value_exactly_on_the_limit_stays_however_large_it_is(spark):
+    # One value beside nine equal ones always lies exactly three deviations from their mean.
+    random = Random(8)
+    series = ([random.random()] * 9 + [10 ** random.uniform(7, 9)] for _ in range(300))
+    rows = [(str(meter), value) for meter, values in enumerate(series) for value in values]
+    limits = clipped_statistics(frame(spark, "meter_id string, value double", rows).repartition(3))
+    assert set(rows_of(limits, "kept", "dropped", "rounds")) == {(10, 0, 0)}
+
+
+def test_clipping_stops_at_the_limit(spark, busy_data):
+    limits = clipped_statistics(read_core(spark, busy_data).measurements)
     assert rows_of(limits.where("meter_id = 'nested'"), "dropped", "rounds") == [(10, 10)]
     assert_matches_sql(limits, busy_data, monitoring.ROBUST_METER_LIMITS_SQL)
 

@@ -20,6 +20,8 @@ from meterlake.sources.datasets import read_core, read_table
 from tests.support.builders import at, write_dataset
 from tests.support.compare import assert_same_rows, records_of, rows_of, run_sql
 
+pytestmark = pytest.mark.usefixtures("scalable_plans")
+
 METERED_HOURS = f"""(
     SELECT building_code, date_trunc('hour', ts) AS hour, sum(value) AS actual FROM {BOOKED_MEASUREMENTS_SQL}
     WHERE metric = 'CONSUMPTION' AND building_code IS NOT NULL GROUP BY ALL HAVING isfinite(actual))"""
@@ -37,7 +39,7 @@ def store(warehouse):
 
 @pytest.fixture(scope="module")
 def signals(spark, large_data):
-    return daily_signals(read_core(spark, large_data))
+    return daily_signals(read_core(spark, large_data), WEEKLY_TRAINING[0])
 
 
 @pytest.fixture(scope="module")
@@ -96,7 +98,7 @@ def test_forecasts_cover_the_right_rows_of_odd_data(spark, cluster_like, odd_dat
 
 def test_signals_ignore_later_days(spark, small_data):
     core = read_core(spark, small_data)
-    before = (daily_signals(side).where(F.col("day") < CUTOFF) for side in (core, tripled_from(core, CUTOFF)))
+    before = (daily_signals(side, CUTOFF).where(F.col("day") < CUTOFF) for side in (core, tripled_from(core, CUTOFF)))
     assert_same_rows(*before)
 
 
@@ -173,10 +175,11 @@ def test_peer_groups_are_tight_and_their_distances_true(spark, warehouse, large_
     assert sum(row[3] ** 2 for row in rows) < 0.15 * sum(dist(own, overall) ** 2 for own in shape.values())
 
 
-def test_advice_names_each_planted_fault_and_spares_the_sound_building(spark, tmp_path):
+def test_advice_names_each_planted_fault_and_spares_the_sound_building(spark, tmp_path, caplog):
     faults = {"SOUND": {}, "LEAKY": {"SUPPLY": 1.0}, "COLD": {"T2": 8.0}, "STUCK": {}, "MENDED": {"SUPPLY": 1.0}}
     usual = {"SUPPLY": 6.0, "RETURN": 4.0, "CONSUMPTION": 2.0, "T1": 60.0, "T2": 40.0}
-    measurements = []
+    # One reading with day and month swapped must not pass for the present.
+    measurements = [("id", "SOUNDSUPPLY", at("2025-10-03"), 6.0, None)]
     for code, shifts in faults.items():
         for hour in range(240):
             faulty = 168 <= hour < 192 if code == "MENDED" else hour >= 216
@@ -200,3 +203,4 @@ def test_advice_names_each_planted_fault_and_spares_the_sound_building(spark, tm
     }
     assert [row["position"] for row in listed] == [1, 2, 3, 4] and listed[-1]["building_code"] == "MENDED"
     assert listed[-1]["advice"].startswith(f"{advice.ACTIONS['possible_leak']} On 2025-03-08 hot water use was 23.9 m3")
+    assert "1 readings are dated after 2025-03-10" in caplog.text
