@@ -7,19 +7,22 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
 
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.filesystem import qualified
 from meterlake.jobs import etl, publishing
 from meterlake.jobs.quality import QualityRun
 from meterlake.operators.balances import sums
 from meterlake.operators.loading import METER_BY_CHANNEL, METER_BY_CODE
 from meterlake.operators.parsing import GUESSED, SourceProfile
 from meterlake.plans.scratch import scratch_scope
+from meterlake.schemas import EXCHANGED
 from meterlake.session import build_session
-from meterlake.sources.database import BalanceDatabase
-from meterlake.sources.datasets import read_core
-from meterlake.sources.files import DropFolder
-from meterlake.sources.tables import Table
+from meterlake.sources.database import Database
+from meterlake.sources.datasets import CORE_TABLES, table_path
+from meterlake.sources.files import MAX_FILE_BYTES, DropFolder
+from meterlake.sources.tables import BatchFolder
 from meterlake.sources.warehouse import Warehouse
 from meterlake.streaming.ingest import FileStream
 
@@ -32,38 +35,55 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(args.log_level)
     spark = build_session(args.master)
-    history = read_core(spark, args.history)._asdict() if args.history else None
-    warehouse = Warehouse(spark, args.warehouse, history, lambda table: log.info("Wrote %s", table.name))
     try:
         with scratch_scope(spark):
-            args.command(warehouse, args)
+            args.command(_warehouse(spark, args), args)
     except (ValueError, FileNotFoundError) as refusal:
         log.error("%s", refusal)
         return 2
     return 0
 
 
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    """The warehouse, which its first write ties to the history that it builds on."""
+    folder = args.history and qualified(spark, args.history)
+
+    def written(table: BatchFolder) -> None:
+        warehouse.fix_setting("history", folder)
+        log.info("Wrote %s", table.name)
+
+    history = folder and {name: table_path(folder, name) for name in CORE_TABLES}
+    warehouse = Warehouse(spark, args.warehouse, history, written, args.namespace)
+    warehouse.check_setting("history", folder)
+    return warehouse
+
+
+def _drop_folder(warehouse: Warehouse, args: argparse.Namespace) -> DropFolder | None:
+    return args.drop and DropFolder(warehouse.spark, args.drop, args.max_file_bytes)
+
+
 def _run(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Take all delivered files, or without --drop the staged loads, through the steps."""
-    files = DropFolder(warehouse.spark, args.drop).files() if args.drop else None
-    _show_outcomes(etl.run_etl(warehouse, files, _run_options(args)))
+    run = etl.run_etl(warehouse, _drop_folder(warehouse, args), _run_options(args))
+    for (load_id,) in run.unknown_loads().collect() if args.load_id else ():
+        log.warning("There is no load %s", load_id)
+    _show_outcomes(run)
 
 
 def _today(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run over one day's folder."""
-    _show_outcomes(etl.run_day(warehouse, DropFolder(warehouse.spark, args.drop), args.day, _run_options(args)))
+    _show_outcomes(etl.run_day(warehouse, _drop_folder(warehouse, args), args.day, _run_options(args)))
 
 
 def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run over the folders of a range of dates."""
-    days = etl.backfill(warehouse, DropFolder(warehouse.spark, args.drop), args.start, args.end, _run_options(args))
+    days = etl.backfill(warehouse, _drop_folder(warehouse, args), args.start, args.end, _run_options(args))
     days.orderBy("folder_date").show((args.end - args.start).days + 1, truncate=False)
 
 
 def _watch(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load files as they arrive, resuming where the last watch stopped."""
-    files = DropFolder(warehouse.spark, args.drop).stream()
-    FileStream(warehouse, _run_options(args)).start(files, args.every).awaitTermination()
+    FileStream(warehouse, _run_options(args)).start(_drop_folder(warehouse, args), args.every).awaitTermination()
 
 
 def _rebuild(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -73,7 +93,7 @@ def _rebuild(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _quality(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run the quality suite on the staged loads and store its results."""
-    results = QualityRun(warehouse, args.name).check(warehouse.staged.read(args.load_id)).results.read()
+    results = QualityRun(warehouse, args.name).check_table(warehouse.staged, args.load_id).results.read()
     failed_loads = F.count_if(~F.col("success")).alias("failed_loads")
     results.groupBy("check_name").agg(*sums("evaluated", "unexpected"), failed_loads).show(truncate=False)
 
@@ -85,27 +105,25 @@ def _features(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _export(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Export the monthly report as CSV and, with --database, the hourly balances over JDBC."""
+    """Export the monthly report as CSV and, with --database, the chosen tables over JDBC."""
     publishing.export_monthly_report(warehouse)
-    print(warehouse.monthly_report.batches()[-1].path)
+    print(warehouse.monthly_report.path)
     if args.database:
-        BalanceDatabase(args.database).write(warehouse.hourly_balance.read())
+        publishing.export_tables(warehouse, Database(warehouse.spark, args.database), args.tables.split(","))
 
 
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Show the result of a query over the flat view, the balances and the feature views."""
     publishing.name_views(warehouse)
-    publishing.name_feature_views(warehouse)
+    warehouse.spark.catalog.setCurrentDatabase(args.namespace)
     warehouse.spark.sql(args.statement).show(args.rows, truncate=False)
 
 
 def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Merge the small files of recent loads, and list the folders that are no longer needed."""
-    for table in warehouse.tables():
-        if isinstance(table, Table):
-            table.compact()
-        for folder in table.unused_folders():
-            print(folder)
+    unused = warehouse.compact()
+    publishing.name_views(warehouse)
+    print(*unused, sep="\n")
 
 
 def _show_outcomes(run: etl.FinishedRun) -> None:
@@ -121,7 +139,6 @@ def _run_options(args: argparse.Namespace) -> etl.RunOptions:
         undated=args.undated,
         profile=SourceProfile(**json.loads(args.profile.read_text("utf-8"))) if args.profile else GUESSED,
         meter_key=METER_BY_CHANNEL if args.channels else METER_BY_CODE,
-        name_views=False,
     )
 
 
@@ -134,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         options.add_argument("--warehouse", required=True, help="root folder of the warehouse")
         options.add_argument("--history", help="dataset folder with core tables to build on")
+        options.add_argument("--namespace", default="default", help="catalog database of the published views")
         options.add_argument("--master", help="Spark master, if not set by spark-submit")
         options.add_argument("--log-level", default="INFO", type=str.upper)
         return options
@@ -142,7 +160,8 @@ def _parser() -> argparse.ArgumentParser:
         options = add(name, command)
         options.add_argument("--drop", required=needs_drop, help="folder that holds raw/YYYY-MM-DD/")
         options.add_argument("--steps", default=",".join(etl.STEPS), help="any of %(default)s")
-        options.add_argument("--load-id", help="run the steps for this load only")
+        options.add_argument("--load-id", action="append", help="run the steps again for this load; may be repeated")
+        options.add_argument("--max-file-bytes", type=int, default=MAX_FILE_BYTES, help="larger files are reported")
         options.add_argument("--dry-run", action="store_true", help="write nothing to the core tables")
         options.add_argument("--undated", action="store_true", help="also take files that lie in raw/ itself")
         options.add_argument("--profile", type=Path, help="JSON file with a source profile")
@@ -160,7 +179,9 @@ def _parser() -> argparse.ArgumentParser:
     quality.add_argument("--load-id", help="check this load only")
     quality.add_argument("--name", default=f"{datetime.now(UTC):%Y%m%d-%H%M%S}", help="name of the stored run")
     add("features", _features)
-    add("export", _export).add_argument("--database", help="JDBC address")
+    export = add("export", _export)
+    export.add_argument("--database", help="JDBC address")
+    export.add_argument("--tables", default="hourly_balance", help=f"any of {','.join(EXCHANGED)}")
     sql = add("sql", _sql)
     sql.add_argument("statement")
     sql.add_argument("--rows", type=int, default=50, help="how many rows to show")

@@ -1,8 +1,10 @@
 """The few folder operations that the jobs need, on any file system that Spark can reach."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +28,42 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(located) or ())
 
 
+def file_details(spark: SparkSession, pattern: str) -> list[tuple[str, datetime, int]]:
+    """The path, time of last change and size of each file that matches a pattern."""
+    filesystem, located = _locate(spark, pattern)
+    epoch = datetime.fromtimestamp(0, UTC)
+    return [
+        (status.getPath().toString(), epoch + timedelta(milliseconds=status.getModificationTime()), status.getLen())
+        for status in filesystem.globStatus(located) or ()
+        if status.isFile()
+    ]
+
+
+def literal(path: str) -> str:
+    """A pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    filesystem, located = _locate(spark, path)
+    return filesystem.exists(located)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    filesystem, located = _locate(spark, path)
+    with closing(filesystem.open(located)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder; fails rather than replace anything."""
+    filesystem, located = _locate(spark, target)
+    if filesystem.exists(located) or not filesystem.rename(_locate(spark, source)[1], located):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
 def touch(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Create a small file, with its folders; fails if the file exists."""
     filesystem, located = _locate(spark, path)

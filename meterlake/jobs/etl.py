@@ -2,8 +2,9 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from meterlake.jobs.loading import CoreLoad
 from meterlake.operators.loading import BY_PATH, METER_BY_CODE
 from meterlake.operators.parsing import GUESSED, SourceProfile
 from meterlake.plans.scratch import materialize, scratch_scope
-from meterlake.sources.files import DropFolder, FileArchive, discover, folder_date
+from meterlake.sources.files import FILE_STATE, FileArchive, FileSource, folder_date
 from meterlake.sources.load_table import Loads, load_ids, of_loads
 from meterlake.sources.tables import BatchFolder, stamped
 from meterlake.sources.warehouse import Warehouse
@@ -27,20 +28,18 @@ log = logging.getLogger(__name__)
 class RunOptions:
     """What a run does.
 
-    `steps` are run in the order of `STEPS`. With `load_id` they are run for that load alone, even if
-    they have been before. A `dry_run` leaves out the load step and so never writes to the core.
-    `undated` also takes the files that lie in raw/ itself. `name_views` can be turned off where nobody
-    will query the session, as naming the views lists every stored file.
+    `steps` are run in the order of `STEPS`. With `load_id`, which is one id, several or a table of them, they are
+    run for those registered loads alone, even if they have been before. A `dry_run` leaves out the load step and
+    so never writes to the core. `undated` also takes the files that lie in raw/ itself.
     """
 
     steps: Sequence[str] = STEPS
-    load_id: str | None = None
+    load_id: Loads | None = None
     dry_run: bool = False
     undated: bool = False
     profile: SourceProfile = GUESSED
     arrival: Sequence[str] = BY_PATH
     meter_key: Sequence[str] = METER_BY_CODE
-    name_views: bool = True
 
     def __post_init__(self):
         unknown = [step for step in self.steps if step not in STEPS]
@@ -66,6 +65,12 @@ class FinishedRun:
         outcomes = self.warehouse.parse_outcomes.read(self.loads).drop("inserted_at")
         return outcomes.join(inserted, "load_id", "full").fillna({"status": "staged", "rows_inserted": 0})
 
+    def unknown_loads(self) -> DataFrame:
+        """The `load_id` values that were asked for but are neither registered nor staged."""
+        asked = load_ids(self.warehouse.spark, [] if self.loads is None else self.loads)
+        known = (table.select("load_id") for table in (self.warehouse.registry.read(), self.warehouse.staged.loads()))
+        return asked.join(of_loads(DataFrame.unionByName(*known), asked), "load_id", "left_anti")
+
 
 class RunStopped(Exception):
     """A run was broken off on purpose between two of its writes."""
@@ -81,53 +86,60 @@ def stop_after(table_name: str) -> Callable[[BatchFolder], None]:
     return check
 
 
-def run_etl(warehouse: Warehouse, files: DataFrame | None = None, options: RunOptions = ALL_STEPS) -> FinishedRun:
-    """Take `files`, or without them the staged loads, through the chosen steps.
+def run_etl(
+    warehouse: Warehouse, files: FileSource | DataFrame | None = None, options: RunOptions = ALL_STEPS
+) -> FinishedRun:
+    """Take the files of a folder or table, or without any the staged loads, through the chosen steps.
 
     Each step handles all its loads at once and skips those that it has finished before. A rerun
     therefore adds nothing, and a run that was cut short is completed by starting it again.
     """
-    measurements_before = warehouse.measurements.version()
-    deliveries = listing = None
-    if files is not None:
-        deliveries = of_loads(discover(files, options.undated), options.load_id)
-        listing = staging.list_deliveries(deliveries)
-    scope = listing if options.load_id is None else options.load_id
+    source = FileArchive(files) if isinstance(files, DataFrame) else files and files.afresh()
+    by_id = options.load_id is not None
+    if by_id and source is None and "parse" in options.steps:
+        raise ValueError("Parsing a load again needs the drop folder; name it, or leave out the parse step")
+    warehouse.check_setting("meter_key", options.meter_key)
+    run = FinishedRun(warehouse, options.load_id, warehouse.measurements.version())
+    if source is not None and not by_id:
+        run = replace(run, loads=materialize(source.deliveries(warehouse.registry.read(), options.undated)))
 
     with scratch_scope(warehouse.spark):
-        if deliveries is not None:
-            staging.stage_deliveries(
-                warehouse,
-                deliveries,
-                listing,
-                register="ingest" in options.steps,
-                parse="parse" in options.steps,
-                parse_again=options.load_id is not None,
-                profile=options.profile,
-            )
-        if "enrich" in options.steps:
-            _enrich(warehouse, scope)
-        if "load" in options.steps and not options.dry_run:
-            _load(warehouse, scope, options)
+        stage = partial(staging.stage_deliveries, warehouse, parse="parse" in options.steps, profile=options.profile)
+        if source is not None and by_id:
+            registered = materialize(of_loads(warehouse.registry.read(), run.loads).select("load_id", *FILE_STATE))
+            stage(source.narrowed_to(registered), registered, register=False, parse_again=True)
+        elif source is not None:
+            stage(source, run.loads, register="ingest" in options.steps)
+        _enrich_and_load(warehouse, run.loads, options)
         if "publish" in options.steps:
-            publishing.refresh_balances(warehouse)
-            if options.name_views:
-                publishing.name_views(warehouse)
-    return FinishedRun(warehouse, scope, measurements_before)
+            publishing.publish(warehouse)
+    return run
+
+
+def reparse(
+    warehouse: Warehouse, files: FileSource | DataFrame, loads: Loads, profile: SourceProfile = GUESSED
+) -> FinishedRun:
+    """Parse registered loads again from the files at their registered paths, then load and publish those that pass.
+
+    A load that now fails, or whose file is gone, is recorded as such, keeps its earlier staged rows and goes no
+    further. Ids that are not known are no error; the run lists them.
+    """
+    meter_key = warehouse.setting("meter_key", METER_BY_CODE)
+    return run_etl(warehouse, files, RunOptions(STEPS[1:], loads, profile=profile, meter_key=meter_key))
 
 
 def run_day(
-    warehouse: Warehouse, source: DropFolder | FileArchive, day: date | None = None, options: RunOptions = ALL_STEPS
+    warehouse: Warehouse, source: FileSource, day: date | None = None, options: RunOptions = ALL_STEPS
 ) -> FinishedRun:
     """Run over the folder of one day, by default today. Meant to be repeated as files come in."""
     day = day or date.today()
     if not source.existing_days([day]):
         raise FileNotFoundError(f"There is no delivery folder raw/{day}")
-    return run_etl(warehouse, source.files([day]), options)
+    return run_etl(warehouse, source.on_days([day]), options)
 
 
 def backfill(
-    warehouse: Warehouse, source: DropFolder | FileArchive, start: date, end: date, options: RunOptions = ALL_STEPS
+    warehouse: Warehouse, source: FileSource, start: date, end: date, options: RunOptions = ALL_STEPS
 ) -> DataFrame:
     """Run over the folders from `start` through `end`, and report each date; missing ones are skipped.
 
@@ -139,12 +151,12 @@ def backfill(
     present = source.existing_days([start + timedelta(days=offset) for offset in range(length)])
     counts = {
         "files": F.count("*"),
-        "files_failed": F.count_if(F.col("status").isin("unreadable", "rejected")),
+        "files_failed": F.count_if(F.col("status").isin(*staging.FAILURES)),
         "rows_staged": F.sum("rows_staged"),
         "rows_inserted": F.sum("rows_inserted"),
     }
     per_folder = (
-        run_etl(warehouse, source.files(present), options)
+        run_etl(warehouse, source.on_days(present), options)
         .report()
         .groupBy(folder_date().alias("folder_date"))
         .agg(*(count.alias(name) for name, count in counts.items()))
@@ -159,34 +171,37 @@ def backfill(
     )
 
 
-def _enrich(warehouse: Warehouse, scope: Loads | None) -> None:
-    loads = _outstanding(warehouse, scope, warehouse.reading_times.loads())
-    if loads is None:
-        log.info("No load is waiting to be enriched")
-        return
-    staging.enrich(warehouse, loads)
-
-
-def _load(warehouse: Warehouse, scope: Loads | None, options: RunOptions) -> None:
-    loads = _outstanding(warehouse, scope, warehouse.finished_loads.read())
-    if loads is None:
-        log.info("No load is waiting to enter the core")
+def _enrich_and_load(warehouse: Warehouse, scope: Loads | None, options: RunOptions) -> None:
+    enrich, load = "enrich" in options.steps, "load" in options.steps and not options.dry_run
+    if not (enrich or load):
         return
-    CoreLoad(warehouse, warehouse.staged.read(loads), options.arrival, options.meter_key).add_measurements()
-    finished = load_ids(warehouse.spark, loads).withColumn("as_of", F.lit(warehouse.staged.version()).cast("long"))
-    warehouse.finished_loads.append(stamped(finished))
-
-
-def _outstanding(warehouse: Warehouse, scope: Loads | None, done: DataFrame) -> Loads | None:
-    """The loads in scope that were staged after a step last handled them; None if there are none."""
-    if isinstance(scope, str):
-        return scope
-    staged = warehouse.staged.loads().select("load_id", "version")
-    loads = materialize(
-        of_loads(staged.unionByName(done.select("load_id", "as_of"), allowMissingColumns=True), scope)
+    waiting = materialize(_waiting_loads(warehouse, scope, again=options.load_id is not None))
+    to_enrich, to_load = waiting.agg(F.count_if("to_enrich"), F.count_if("to_load")).first()
+    log.info("%d loads wait to be enriched and %d to enter the core", to_enrich, to_load)
+    if enrich and to_enrich:
+        staging.enrich(warehouse, waiting.where("to_enrich"))
+    if load and to_load:
+        loads = waiting.where("to_load")
+        CoreLoad(warehouse, warehouse.staged.read(loads), options.arrival, options.meter_key).add_measurements()
+        staged_version = F.lit(warehouse.staged.version()).cast("long")
+        warehouse.finished_loads.append(stamped(loads.withColumn("as_of", staged_version)))
+
+
+def _waiting_loads(warehouse: Warehouse, scope: Loads | None, again: bool) -> DataFrame:
+    """The loads that were staged after a step last handled them, unless a later parse of theirs has failed."""
+    facts = [
+        warehouse.staged.loads().select("load_id", "version"),
+        warehouse.reading_times.loads().select("load_id", F.col("as_of").alias("enrich")),
+        warehouse.finished_loads.read().select("load_id", F.col("as_of").alias("load")),
+        warehouse.parse_outcomes.read(scope).select("load_id", F.col("status").isin(*staging.FAILURES).alias("failed")),
+    ]
+    is_due = (
+        ((F.max("version") > F.coalesce(F.max(step), F.lit(-1))) | again).alias(f"to_{step}")
+        for step in ("enrich", "load")
+    )
+    return (
+        of_loads(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts), scope)
         .groupBy("load_id")
-        .agg((F.max("version") > F.coalesce(F.max("as_of"), F.lit(-1))).alias("outstanding"))
-        .where("outstanding")
-        .select("load_id")
+        .agg(((F.count("version") > 0) & (F.count_if("failed") == 0)).alias("sound"), *is_due)
+        .where("sound AND (to_enrich OR to_load)")
     )
-    return None if loads.isEmpty() else loads

@@ -28,6 +28,7 @@ class CoreLoad:
     """Loads one set of staged readings. Loads with an unusable row are left out.
 
     `arrival` names the registry columns that order the loads, and `meter_key` what identifies a meter.
+    The first load fixes that key for its warehouse, as any other would match stored meters wrongly.
     New rows' ids follow from their codes, so children can name new parents without reading them back.
     """
 
@@ -38,6 +39,7 @@ class CoreLoad:
         arrival: Sequence[str] = loading.BY_PATH,
         meter_key: Sequence[str] = loading.METER_BY_CODE,
     ):
+        warehouse.check_setting("meter_key", meter_key)
         self.warehouse = warehouse
         self.readings = readings
         self.arrival = arrival
@@ -75,6 +77,7 @@ class CoreLoad:
         """Append the unseen buildings and ITPs, then the unseen meters."""
         itps, meters = self.warehouse.itps.read(), self.warehouse.meters
         self.add_itps()
+        self.warehouse.fix_setting("meter_key", self.meter_key)
         meters.append(loading.new_meters(self.claims, itps, meters.read(), self.meter_key))
         return self
 

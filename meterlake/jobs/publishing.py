@@ -1,13 +1,17 @@
 """Publishing: the balance tables, the views over them and exports for consumers."""
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.clock import DAYTIME, SEASONS
 from meterlake.operators import balances, features, quality, reports
 from meterlake.plans.scratch import materialize
-from meterlake.sources.datasets import Core
+from meterlake.sources.catalog import current_rows, quoted, utc_date_sql
+from meterlake.sources.database import Database
+from meterlake.sources.datasets import CORE_TABLES, Core
 from meterlake.sources.warehouse import Warehouse
 
 # Per feature view, the columns that must not be null and whether together they must be unique.
@@ -17,9 +21,41 @@ FEATURE_TESTS = {
     "ml_hourly_by_district": (("ts", "district_id"), False),
 }
 
+_BUILDING_FEATURES_VIEW = f"""
+SELECT ts, building_code, supply, `return`, consumption, loss,
+    IF(utc_hour >= {DAYTIME[0]} AND utc_hour < {DAYTIME[1]}, 'day', 'night') AS day_night,
+    month(utc_day) AS month,
+    array{SEASONS}[month(utc_day) % 12 DIV 3] AS season,
+    weekday(utc_day) >= 5 AS is_weekend
+FROM (SELECT *, {utc_date_sql("ts")} AS utc_day, pmod(unix_seconds(ts), 86400) DIV 3600 AS utc_hour FROM balance)
+"""
+
+# The published views in Spark SQL. A table's name in braces stands for its current rows.
+VIEWS = {
+    "measurements_flat": """
+        SELECT measurement_id, building_code, itp_code, meter_code, coalesce(metric, unit, '') AS metric,
+            ts AS `timestamp`, value, unit, inserted_at
+        FROM ({measurements}) LEFT JOIN (
+            SELECT meter_id, b.external_code AS building_code, i.external_code AS itp_code,
+                m.external_code AS meter_code, metric, unit
+            FROM ({meters}) m LEFT JOIN ({itps}) i USING (itp_id) LEFT JOIN ({buildings}) b USING (building_id)
+        ) USING (meter_id)
+    """,
+    "daily_balance": "{daily_balance}",
+    "hourly_balance": "{hourly_balance}",
+    "ml_daily_by_building": "WITH balance AS (SELECT *, day AS ts FROM ({daily_balance}))" + _BUILDING_FEATURES_VIEW,
+    "ml_hourly_by_building": "WITH balance AS (SELECT *, hour AS ts FROM ({hourly_balance}))" + _BUILDING_FEATURES_VIEW,
+    "ml_hourly_by_district": """
+        SELECT hour AS ts, district_id, count(*) AS buildings_reporting, sum(consumption) AS sum_consumption,
+            sum(supply) AS sum_supply, sum(`return`) AS sum_return, avg(loss) AS avg_loss
+        FROM ({hourly_balance}) JOIN ({buildings}) ON building_code = external_code
+        GROUP BY hour, district_id ORDER BY ts, district_id NULLS LAST
+    """,
+}
+
 
 def publish(warehouse: Warehouse, rebuild: bool = False) -> None:
-    """Refresh both balance tables, then name them and the flat view in the session."""
+    """Refresh both balance tables, then switch the views over to them. If that fails, the old views stay."""
     refresh_balances(warehouse, rebuild)
     name_views(warehouse)
 
@@ -38,33 +74,30 @@ def refresh_balances(warehouse: Warehouse, rebuild: bool = False) -> None:
 
 
 def name_views(warehouse: Warehouse) -> None:
-    """Make measurements_flat, hourly_balance and daily_balance queryable with SQL."""
-    balances.flat_view(warehouse.core()).createOrReplaceTempView("measurements_flat")
-    for table in (warehouse.hourly_balance, warehouse.daily_balance):
-        table.read().createOrReplaceTempView(table.name)
+    """Point `VIEWS` in Spark's catalog at the current rows, for every session that shares the catalog."""
+    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(warehouse.namespace)}")
+    names = (*CORE_TABLES, "hourly_balance", "daily_balance")
+    tables = {name: current_rows(getattr(warehouse, name), warehouse.namespace) for name in names}
+    for view, definition in VIEWS.items():
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view_name(warehouse, view)} AS {definition.format(**tables)}")
 
 
-def publish_features(warehouse: Warehouse) -> None:
-    """Publish the balances and their calendar, then name the three feature views."""
-    publish(warehouse)
-    warehouse.calendar.overwrite(features.hourly_calendar(warehouse.daily_balance.read(), "day"))
-    name_feature_views(warehouse)
+def view_name(warehouse: Warehouse, view: str) -> str:
+    """The full name of one of `VIEWS`."""
+    return f"{quoted(warehouse.namespace)}.{view}"
 
 
-def name_feature_views(warehouse: Warehouse) -> None:
-    """Make the feature views over the published tables queryable with SQL."""
-    daily, hourly = warehouse.daily_balance.read(), warehouse.hourly_balance.read()
-    calendar = warehouse.calendar.read()
-    districts = features.district_features(features.with_district(hourly, warehouse.buildings.read()))
-    features.building_features(daily, "day", calendar).createOrReplaceTempView("ml_daily_by_building")
-    features.building_features(hourly, "hour", calendar).createOrReplaceTempView("ml_hourly_by_building")
-    features.in_time_order(districts).createOrReplaceTempView("ml_hourly_by_district")
+def publish_features(warehouse: Warehouse) -> None:
+    """Publish all views, and store the calendar of the days that have a balance."""
+    publish(warehouse)
+    warehouse.calendar.overwrite(features.calendar_of_days(warehouse.daily_balance.read(), "day"))
 
 
 def check_feature_views(warehouse: Warehouse) -> DataFrame:
     """The result of each of `FEATURE_TESTS` on the named views. A failure is reported, not raised."""
+    views = {view: warehouse.spark.table(view_name(warehouse, view)) for view in FEATURE_TESTS}
     results = (
-        quality.check_key(warehouse.spark.table(view), key, unique).select(F.lit(view).alias("model"), "*")
+        quality.check_key(views[view], key, unique).select(F.lit(view).alias("model"), "*")
         for view, (key, unique) in FEATURE_TESTS.items()
     )
     return reduce(DataFrame.unionByName, results)
@@ -75,3 +108,12 @@ def export_monthly_report(warehouse: Warehouse) -> DataFrame:
     report = materialize(reports.monthly_balances(warehouse.core()))
     warehouse.monthly_report.overwrite(report.orderBy("month", "district_id", "building_code", "itp_code", "level"))
     return report
+
+
+def export_tables(warehouse: Warehouse, database: Database, names: Iterable[str]) -> None:
+    """Publish, then replace the database's copies of some core tables and views."""
+    tables = [database.table(name) for name in names]
+    publish(warehouse)
+    core = warehouse.core()._asdict()
+    for table in tables:
+        table.write(core[table.name] if table.name in core else warehouse.spark.table(view_name(warehouse, table.name)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterlake.operators import gating, quality
 from meterlake.plans.scratch import materialize
-from meterlake.sources.load_table import of_loads
+from meterlake.sources.load_table import Loads, LoadTable, of_loads
 from meterlake.sources.tables import stamped
 from meterlake.sources.warehouse import Warehouse
 
@@ -50,11 +50,20 @@ class QualityRun:
         self.samples = warehouse.table(f"quality/runs/{name}/samples", SAMPLES)
         self.columns = warehouse.table(f"quality/runs/{name}/columns", COLUMN_COMPARISON)
 
-    def check(self, readings: DataFrame, load_id: str | None = None) -> "QualityRun":
-        """Run the suite on one load or on all, replacing what this run stored before."""
+    def check(self, readings: DataFrame, load_id: Loads | None = None) -> "QualityRun":
+        """Run the row checks on some loads or on all and compare the columns, replacing what this run stored."""
         rows = of_loads(readings, load_id)
         self.columns.overwrite(quality.compare_columns(readings))
-        self.results.overwrite(quality.run_suite(rows))
+        return self._store(quality.run_suite(rows), rows)
+
+    def check_table(self, table: LoadTable, load_id: Loads | None = None) -> "QualityRun":
+        """`check` for a stored table. The columns are those of its files, and count as one more result per load."""
+        rows = table.read(load_id)
+        self.columns.overwrite(quality.compare_columns(table.as_stored()))
+        return self._store(quality.with_column_check(quality.run_suite(rows), self.columns.read()), rows)
+
+    def _store(self, results: DataFrame, rows: DataFrame) -> "QualityRun":
+        self.results.overwrite(results)
         results = self.results.read()
         failing = of_loads(rows, results.where(~F.col("success")))
         self.samples.overwrite(quality.failure_samples(failing, results))

@@ -10,11 +10,15 @@ from meterlake.operators.profiling import first_date_cell, profile_sheets
 from meterlake.plans.joins import join_lookup, join_summary
 from meterlake.plans.scratch import materialize
 from meterlake.plans.sizing import measured
+from meterlake.sources.files import FileSource, discover, file_name
 from meterlake.sources.load_table import Loads, of_loads
 from meterlake.sources.sheets import FILE_COLUMNS, decode, sheet_rows, unreadable
 from meterlake.sources.tables import stamped
 from meterlake.sources.warehouse import Warehouse
 
+# The outcomes of a parse after which a load goes no further.
+FAILURES = ("unreadable", "rejected")
+
 
 def set_aside_unreadable(warehouse: Warehouse, blocks: DataFrame) -> DataFrame:
     """Report the files that could not be decoded in `unreadable_files`, and return the rows of the rest."""
@@ -23,14 +27,9 @@ def set_aside_unreadable(warehouse: Warehouse, blocks: DataFrame) -> DataFrame:
     return sheet_rows(blocks)
 
 
-def list_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The id, path and time of discovered files, stored so that their content is hashed only once."""
-    return materialize(deliveries.select("load_id", "file_path", "modified_at"))
-
-
 def stage_deliveries(
     warehouse: Warehouse,
-    deliveries: DataFrame,
+    source: FileSource,
     listing: DataFrame,
     *,
     register: bool = True,
@@ -38,23 +37,28 @@ def stage_deliveries(
     parse_again: bool = False,
     profile: SourceProfile = GUESSED,
 ) -> None:
-    """Register and parse the listed files that still need it, decoding each of them once.
+    """Register and parse the listed loads that still need it, opening no other file and decoding each once.
 
-    A file is either staged or quarantined as a whole, and its outcome is recorded either way. The outcome is
-    written last, so a file whose run was cut short is simply parsed again by the next one.
+    A load needs parsing until it has been parsed under this profile or has entered the core. So a rehearsal never
+    decides what a later run loads. A file is either staged or quarantined as a whole, and its outcome is recorded
+    either way. The outcome is written last, so a file whose run was cut short is parsed again by the next one.
     """
-    is_registered, is_parsed = F.col("registered").isNotNull(), F.col("parsed").isNotNull()
+    same_profile = F.col("profile") == profile.fingerprint()
+    settled = warehouse.parse_outcomes.read(listing).where(same_profile).select("load_id")
+    settled = settled.unionByName(warehouse.finished_loads.read().select("load_id"))
+    is_registered, is_settled = F.col("registered").isNotNull(), F.col("settled").isNotNull()
     work = measured(
         listing.transform(_flag_known, warehouse.registry.read(), "registered")
-        .transform(_flag_known, warehouse.parse_outcomes.loads(), "parsed")
+        .transform(_flag_known, settled, "settled")
         .withColumn("to_register", ~is_registered & register)
-        .withColumn("to_parse", (is_registered | register) & (~is_parsed | parse_again) & parse)
+        .withColumn("to_parse", (is_registered | register) & (~is_settled | parse_again) & parse)
         .where(F.col("to_register") | F.col("to_parse"))
     )
     if work.isEmpty():
         return
-    parsed = _decode_and_parse(join_lookup(deliveries, work, "file_path", "left_semi"), profile)
-    files = materialize(_judge_files(parsed).join(work.drop("file_path"), "load_id"))
+    opened = discover(source.files(work), undated=True).drop("load_id")
+    parsed = _decode_and_parse(join_lookup(opened, work.select("file_path", "load_id"), "file_path"), profile, parse)
+    files = materialize(_judge_files(parsed, work).withColumn("profile", F.lit(profile.fingerprint())))
     if register:
         loads = files.where("to_register").withColumn("row_count", F.col("row_count").cast("int"))
         warehouse.registry.append(stamped(loads))
@@ -80,7 +84,7 @@ def replace_staged(warehouse: Warehouse, readings: DataFrame, named: DataFrame |
     rows = of_loads(readings, loads)
     if named is not None:
         loads = loads.unionByName(named.select("load_id").join(verdicts, "load_id", "left_anti"))
-    warehouse.staged.replace_loads(rows, loads)
+    _stage(warehouse, rows, loads)
     failed = verdicts.where(~F.col("accepted")).withColumn("reason", gating.rejection_reason())
     warehouse.failed_replacements.append(stamped(failed))
 
@@ -99,24 +103,31 @@ def _flag_known(listing: DataFrame, known: DataFrame, flag: str) -> DataFrame:
     return listing.join(found, "load_id", "left")
 
 
-def _decode_and_parse(deliveries: DataFrame, profile: SourceProfile) -> DataFrame:
+def _stage(warehouse: Warehouse, readings: DataFrame, loads: DataFrame) -> None:
+    """Implausible values are flagged for the quality suite, but stay."""
+    warehouse.staged.replace_loads(stamped(gating.mark_by_row(readings)), loads)
+
+
+def _decode_and_parse(deliveries: DataFrame, profile: SourceProfile, with_readings: bool) -> DataFrame:
+    """Each data row's date cell and, unless files are only being registered, its reading."""
     blocks = with_layout(decode(deliveries), profile)
     rows = parse_rows(sheet_rows(blocks, keep_empty=True), profile)
+    readings = (F.when(F.lit(with_readings), F.col(name)).alias(name) for name in READING_COLUMNS)
     date_cell = first_date_cell(profile).alias("date_cell")
-    return materialize(rows.select(*FILE_COLUMNS, "error", "row_num", *READING_COLUMNS, date_cell))
+    return materialize(rows.select(*FILE_COLUMNS, "error", "row_num", *readings, date_cell))
 
 
 def _store_parsed(warehouse: Warehouse, parsed: DataFrame, files: DataFrame) -> None:
     readings = parsed.where(F.col("row_num").isNotNull()).withColumnRenamed("file_name", "source_file")
     sound = files.where(F.col("status").isin("staged", "empty"))
     rejected = files.where(F.col("status") == "rejected").select("load_id", F.lit("bad").alias("quality"), "reason")
-    warehouse.staged.replace_loads(of_loads(readings, sound), sound)
+    _stage(warehouse, of_loads(readings, sound), sound)
     warehouse.quarantine.replace_loads(stamped(join_summary(readings, rejected, "load_id")), files)
     warehouse.parse_outcomes.replace_loads(stamped(files), files)
 
 
-def _judge_files(parsed: DataFrame) -> DataFrame:
-    """Per file, its profile, `status` and the `reason` for a failure."""
+def _judge_files(parsed: DataFrame, work: DataFrame) -> DataFrame:
+    """Per load of `work`, its profile, `status` and the `reason` for a failure."""
     defects = {"bad_rows": gating.is_unusable(), **gating.null_conditions()}
     in_data_row = {name: F.col("row_num").isNotNull() & found for name, found in defects.items()}
     readable, row_count, bad_rows = F.col("error").isNull(), F.col("row_count"), F.col("bad_rows")
@@ -126,8 +137,11 @@ def _judge_files(parsed: DataFrame) -> DataFrame:
         .when(bad_rows > 0, "rejected")
         .otherwise("staged")
     )
-    return profile_sheets(parsed, (*FILE_COLUMNS, "error"), **in_data_row).withColumns(
+    profiled = work.join(profile_sheets(parsed, ("load_id", "error"), **in_data_row), "load_id", "left")
+    error = F.when(row_count.isNull(), "the file is missing").otherwise(F.col("error"))
+    return profiled.withColumn("error", error).withColumns(
         {
+            "file_name": file_name(),
             "status": status,
             "reason": F.coalesce("error", gating.rejection_reason()),
             "rows_staged": F.when(bad_rows == 0, row_count).otherwise(0),

@@ -56,13 +56,13 @@ def meter_amounts(measurements: DataFrame, meters: DataFrame, **periods: Column)
 
     Each meter's periods are summed before the join, so even the busiest meter brings only one row per
     period to it. For the period `hour`, in which most meters report just once, that is not worth a
-    shuffle as long as the meters can be broadcast.
+    shuffle, and the join itself splits a busy meter.
     """
     amounts = measurements.withColumns({**periods, "readings": F.lit(1).cast("long")})
-    small = fits_broadcast(meters)
-    if not (small and "hour" in periods):
-        amounts = amounts.groupBy("meter_id", *periods).agg(*sums("value", "readings"))
-    return amounts.join(F.broadcast(meters) if small else meters, "meter_id", "left")
+    if "hour" in periods:
+        return join_lookup(amounts, meters, "meter_id", "left")
+    amounts = amounts.groupBy("meter_id", *periods).agg(*sums("value", "readings"))
+    return amounts.join(F.broadcast(meters) if fits_broadcast(meters) else meters, "meter_id", "left")
 
 
 def sums(*columns: str) -> list[Column]:

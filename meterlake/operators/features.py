@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions import clock
 from meterlake.operators.balances import FIGURES
+from meterlake.plans.joins import join_summary
 from meterlake.plans.sizing import share_out
 
 LAG_HOURS = (1, 24, 168)
@@ -37,6 +38,15 @@ def hourly_calendar(rows: DataFrame, time_column: str, daytime: tuple[int, int]
     """One row for each hour of the UTC days from the earliest instant in a column to the latest."""
     first, last = (clock.utc_date(bound(time_column)) for bound in (F.min, F.max))
     days = rows.agg(F.sequence(first, last).alias("days")).select(F.explode("days").alias("day"))
+    return _hours_of(days, daytime)
+
+
+def calendar_of_days(rows: DataFrame, time_column: str, daytime: tuple[int, int] = clock.DAYTIME) -> DataFrame:
+    """The calendar of just those days that occur in a column, so a mistyped year adds one day and not millennia."""
+    return _hours_of(rows.select(clock.utc_date(time_column).alias("day")).distinct(), daytime)
+
+
+def _hours_of(days: DataFrame, daytime: tuple[int, int]) -> DataFrame:
     start = F.unix_micros(clock.midnight("day"))
     hours = share_out(days, "day").select(F.explode(F.sequence(start, start + 23 * clock.HOUR, F.lit(clock.HOUR))))
     return hours.select(F.timestamp_micros("col").alias("ts")).withColumns(calendar_attributes(daytime))
@@ -48,7 +58,7 @@ def building_features(balance: DataFrame, period: str, calendar: DataFrame | Non
     They are computed in place unless a stored `calendar` is given; instants missing from it get nulls.
     """
     rows = balance.select(F.col(period).alias("ts"), "building_code", *FIGURES)
-    return rows.withColumns(calendar_attributes()) if calendar is None else rows.join(calendar, "ts", "left")
+    return rows.withColumns(calendar_attributes()) if calendar is None else join_summary(rows, calendar, "ts", "left")
 
 
 def with_district(balance: DataFrame, buildings: DataFrame) -> DataFrame:

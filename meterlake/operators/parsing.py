@@ -3,15 +3,16 @@
 Every row is converted on its own, so no row is shuffled and one file cannot affect another.
 """
 
+import hashlib
+import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
-from datetime import date
+from dataclasses import asdict, dataclass, field
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.clock import LOCAL_ZONE, within_days
+from meterlake.functions.clock import LOCAL_ZONE
 from meterlake.functions.numbers import parse_number
 from meterlake.functions.text import contains_any, entity_code, meter_code, non_blank, strip
 from meterlake.functions.timestamps import parse_timestamp
@@ -72,6 +73,10 @@ class SourceProfile:
         except ZoneInfoNotFoundError:
             raise ValueError(f"Unknown time zone {self.zone!r}") from None
 
+    def fingerprint(self) -> str:
+        """Text that changes with any setting. It is stored with each parse, to tell when one is out of date."""
+        return hashlib.sha256(json.dumps(asdict(self)).encode()).hexdigest()[:16]
+
 
 GUESSED = SourceProfile()
 
@@ -128,7 +133,7 @@ def with_shared_layout(rows: DataFrame, profile: SourceProfile = GUESSED) -> Dat
     Should there be too many of them to broadcast, resolving per row is still cheaper than a shuffle.
     """
     layouts = measured(with_layout(rows.select("header").distinct(), profile))
-    return rows.join(F.broadcast(layouts), "header") if fits_broadcast(layouts) else with_layout(rows, profile)
+    return rows.join(F.broadcast(layouts), "header", "left") if fits_broadcast(layouts) else with_layout(rows, profile)
 
 
 def pick_cells(rows: DataFrame, profile: SourceProfile = GUESSED) -> DataFrame:
@@ -142,7 +147,7 @@ def pick_cells(rows: DataFrame, profile: SourceProfile = GUESSED) -> DataFrame:
 
 def convert_texts(texts: DataFrame, profile: SourceProfile = GUESSED) -> DataFrame:
     """Add `source_file` and `READING_COLUMNS` to rows of `file_name` and `TEXT_COLUMNS`."""
-    readings = fill_missing_codes(with_codes(texts, profile)).withColumns(
+    return fill_missing_codes(with_codes(texts, profile)).withColumns(
         {
             "source_file": F.col("file_name"),
             "ts": parse_timestamp("ts_text", profile.zone, profile.day_first),
@@ -150,8 +155,6 @@ def convert_texts(texts: DataFrame, profile: SourceProfile = GUESSED) -> DataFra
             "unit": strip("unit_text"),
         }
     )
-    # An offset can push a placeholder such as 0001-01-01 off the calendar, where no day could hold it.
-    return readings.withColumn("ts", F.when(within_days("ts", date.min, date.max), F.col("ts")))
 
 
 def with_codes(texts: DataFrame, profile: SourceProfile = GUESSED) -> DataFrame:

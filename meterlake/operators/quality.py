@@ -16,6 +16,7 @@ EXPECTED_COLUMNS = tuple(schemas.column_names(schemas.CHECKED_READINGS))
 NOT_NULL_COLUMNS = ("ts", "building_code", "itp_code", "meter_code", "metric", "value")
 READING_KEY = ("ts", "meter_code", "metric", "source_file")
 UNIQUE_READING = "unique_reading"
+ORDERED_COLUMNS = "ordered_columns"
 
 # Degrees Celsius expected in service; narrower than what is merely plausible.
 EXPECTED_TEMPERATURE = (-20.0, 150.0)
@@ -164,6 +165,14 @@ def compare_columns(table: DataFrame, expected: Sequence[str] = EXPECTED_COLUMNS
     )
 
 
+def with_column_check(results: DataFrame, comparison: DataFrame) -> DataFrame:
+    """The suite's results and, for each load, the outcome of `compare_columns` on the table that holds it."""
+    positions, mismatches = comparison.agg(F.count("*"), F.count_if(~F.col("matches"))).first()
+    outcome = {"check_name": ORDERED_COLUMNS, "evaluated": positions, "unexpected": mismatches}
+    per_load = results.where(F.col("check_name") == UNIQUE_READING)
+    return results.unionByName(_with_success(per_load.withColumns({name: F.lit(outcome[name]) for name in outcome})))
+
+
 def _has_value_of(metrics: Sequence[str]) -> Column:
     return F.col("metric").isin(*metrics) & F.col("value").isNotNull()
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.jobs import publishing
 from meterlake.operators import balances, features
+from meterlake.plans.scratch import materialize
 from meterlake.queries.balances import DAILY_BALANCE_SQL, HOURLY_BALANCE_SQL, daily_balance, hourly_balance
 from meterlake.sources.datasets import CORE_TABLES, read_core, read_table
 from meterlake.sources.warehouse import warehouse_over
@@ -15,8 +16,9 @@ def time_attributes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_time_attributes(spark: SparkSession, folder: str) -> DataFrame:
-    """The hourly balances joined to the calendar table, as the published feature views are."""
-    return features.building_features(hourly_balance(spark, folder), "hour", time_attributes(spark, folder))
+    """The hourly balances joined to a calendar table of the days that have measurements."""
+    calendar = materialize(features.calendar_of_days(read_table(spark, folder, "measurements"), "ts"))
+    return features.building_features(hourly_balance(spark, folder), "hour", calendar)
 
 
 def balances_with_district(spark: SparkSession, folder: str) -> DataFrame:

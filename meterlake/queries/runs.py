@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from meterlake.functions.clock import hour_start
 from meterlake.jobs import etl
 from meterlake.operators import balances, gating, loading
+from meterlake.operators.parsing import LOCAL_OFFICES, SourceProfile
 from meterlake.queries.loading import sql_sound_loads, sql_with_defaults
 from meterlake.sources.datasets import CORE_TABLES, read_table
 from meterlake.sources.files import FileArchive
+from meterlake.sources.load_table import Loads
 from meterlake.sources.warehouse import Warehouse, warehouse_over
 
 
@@ -29,6 +31,27 @@ def etl_dry_run(spark: SparkSession, folder: str) -> DataFrame:
     return run.report().select("file_path", "status", "row_count", "bad_rows", "rows_staged")
 
 
+def reparse_registered_loads(
+    spark: SparkSession, folder: str, loads: Loads | None = None, profile: SourceProfile = LOCAL_OFFICES
+) -> DataFrame:
+    """Rehearse a run, parse its loads (by default all) again under a corrected profile, and load those that pass."""
+    warehouse, files = warehouse_over(spark, folder, *CORE_TABLES), read_table(spark, folder, "raw_files")
+    rehearsal = etl.run_etl(warehouse, files, etl.RunOptions(dry_run=True))
+    before = rehearsal.report().select("load_id", F.col("status").alias("status_before"))
+    after = etl.reparse(warehouse, files, rehearsal.loads if loads is None else loads, profile).report()
+    staged = warehouse.staged.read().groupBy("load_id").agg(F.count("*").alias("rows_staged"))
+    added = warehouse.measurements.appended_since().groupBy("load_id")
+    counts = ["rows_staged", "rows_inserted"]
+    return (
+        after.drop("rows_staged")
+        .join(before, "load_id")
+        .join(staged, "load_id", "left")
+        .join(added.agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")), "load_id", "left")
+        .select("file_path", "status_before", "status", "bad_rows", *counts, "first_ts", "last_ts")
+        .fillna(0, counts)
+    )
+
+
 def etl_single_load(spark: SparkSession, folder: str, load_id: str | None = None) -> DataFrame:
     """Enrich, load and publish one staged load, by default the largest sound one; show each row's fate."""
     warehouse = warehouse_over(spark, folder, "parsed_readings", *CORE_TABLES)

@@ -1,6 +1,7 @@
 """Registering files, and staging, gating, enriching and replacing their readings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from meterlake.jobs import quality, staging
 from meterlake.jobs.etl import RunOptions, run_etl
@@ -22,7 +23,7 @@ def register_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Append one load per delivered file, with its row count and date range, and return the new loads."""
     warehouse = warehouse_over(spark, folder, "load_registry")
     run_etl(warehouse, read_table(spark, folder, "raw_files"), RunOptions(["ingest"]))
-    return warehouse.registry.appended_since().drop("inserted_at", "modified_at")
+    return warehouse.registry.appended_since().drop("inserted_at", "modified_at", "size_bytes")
 
 
 def stage_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,6 +33,19 @@ def stage_files(spark: SparkSession, folder: str) -> DataFrame:
     return _staged_with_path(warehouse)
 
 
+def validate_staged_files(spark: SparkSession, folder: str, run_name: str = "after_staging") -> DataFrame:
+    """Stage every delivered file, run all ten checks on the stored table, and return each file's stored results."""
+    warehouse = warehouse_over(spark, folder)
+    run_etl(warehouse, read_table(spark, folder, "raw_files"), RunOptions(["ingest", "parse"]))
+    results = quality.QualityRun(warehouse, run_name).check_table(warehouse.staged).results.read()
+    flagged_rows = F.count_if(F.col("quality") == "bad").alias("flagged_rows")
+    flagged = warehouse.staged.read().groupBy("load_id").agg(flagged_rows)
+    load_passed = F.bool_and("success").over(Window.partitionBy("load_id")).alias("load_passed")
+    return results.join(flagged.join(warehouse.registry.read(), "load_id"), "load_id").select(
+        "file_path", "check_name", "evaluated", "unexpected", "success", load_passed, "flagged_rows"
+    )
+
+
 def scan_load(spark: SparkSession, folder: str, load_id: str | None = None) -> DataFrame:
     """The staged rows of every load, or of one, in row order and with the registered file path."""
     warehouse = warehouse_over(spark, folder, "load_registry", "parsed_readings")
@@ -49,7 +63,7 @@ def replace_load(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the loads that were parsed again without an unusable row, and return the staged table."""
     warehouse = warehouse_over(spark, folder, "parsed_readings")
     staging.replace_staged(warehouse, read_table(spark, folder, "reparsed_readings"))
-    return warehouse.staged.read()
+    return warehouse.staged.read().drop("quality", "reason", "inserted_at")
 
 
 def reparse_changes(spark: SparkSession, folder: str) -> DataFrame:

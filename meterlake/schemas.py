@@ -43,7 +43,7 @@ PROVENANCE = "load_id string, row_num int"
 CHECKED_READINGS = f"{READINGS}, quality string, reason string, inserted_at timestamp"
 PARSE_OUTCOMES = (
     "load_id string, file_path string, status string, reason string, row_count bigint, "
-    "bad_rows bigint, rows_staged bigint, inserted_at timestamp"
+    "bad_rows bigint, rows_staged bigint, profile string, inserted_at timestamp"
 )
 READING_TIMES = (
     "load_id string, row_num int, ts_hour timestamp, dow int, is_weekend boolean, inserted_at timestamp"
@@ -61,6 +61,42 @@ MONTHLY_REPORT = (
     f"readings bigint, {BALANCE_FIGURES}"
 )
 CALENDAR = "ts timestamp, day_night string, month int, season string, is_weekend boolean"
+BUILDING_FEATURES = (
+    f"ts timestamp, building_code string, {BALANCE_FIGURES}, day_night string, month int, season string, "
+    "is_weekend boolean"
+)
+DISTRICT_FEATURES = (
+    "ts timestamp, district_id string, buildings_reporting bigint, sum_consumption double, "
+    "sum_supply double, sum_return double, avg_loss double"
+)
+
+# The tables that can be handed to a relational database, by name.
+EXCHANGED = {
+    "buildings": BUILDINGS,
+    "itps": ITPS,
+    "meters": METERS,
+    "measurements": MEASUREMENTS,
+    "hourly_balance": HOURLY_BALANCE,
+    "daily_balance": DAILY_BALANCE,
+    "ml_daily_by_building": BUILDING_FEATURES,
+    "ml_hourly_by_building": BUILDING_FEATURES,
+    "ml_hourly_by_district": DISTRICT_FEATURES,
+}
+
+# What the streams keep.
+HOURLY_TOTALS = (
+    f"{HOURLY_BALANCE}, readings bigint, supply_readings bigint, return_readings bigint, consumption_readings bigint"
+)
+ALERTS = "building_code string, hour timestamp, loss double, consumption double, mismatch double, direction string"
+READING_TALLIES = (
+    "load_id string, ts timestamp, meter_code string, metric string, source_file string, "
+    "row_count bigint, null_rows bigint, temperature_rows bigint, negative_rows bigint"
+)
+QUALITY_REPORT = (
+    "load_id string, row_count bigint, null_rows bigint, duplicate_rows bigint, "
+    "temperature_rows bigint, negative_rows bigint, passed boolean"
+)
+METER_STATUS = "meter_code string, readings bigint, last_ts timestamp, last_value double, status string"
 
 
 def column_names(schema: str) -> list[str]:

@@ -1,11 +1,13 @@
-"""Handing the hourly balances to consumers in a relational database, over JDBC."""
+"""Exchanging tables with consumers in a relational database, over JDBC."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampType
 
 from meterlake import schemas
 from meterlake.plans.scratch import materialize, scratch_scope
@@ -13,56 +15,108 @@ from meterlake.plans.scratch import materialize, scratch_scope
 URL_SETTING = "spark.meterlake.database.url"
 
 _ATTEMPTS = 3
-_FIGURES = schemas.column_names(schemas.BALANCE_FIGURES)
-# STRING becomes the database's own unbounded text type, so no code is ever cut short.
-_COLUMN_TYPES = (
-    "building_code STRING, hour TIMESTAMP, supply DOUBLE, return DOUBLE, consumption DOUBLE, loss DOUBLE, "
-    "epoch_seconds BIGINT, shard INT"
-)
 
 
 @dataclass(frozen=True)
-class BalanceDatabase:
-    """A table of hourly balances at a JDBC address, written and read over several connections at once.
-
-    Besides the balance it has two columns. `epoch_seconds` fixes the instant even where TIMESTAMP has
-    no zone and clocks are set back, and `shard` divides the rows evenly among readers.
-    """
+class Database:
+    """A JDBC address, and how many connections may write or read one table at once."""
 
+    spark: SparkSession
     url: str
-    table: str = "hourly_balance"
     properties: Mapping[str, str] = field(default_factory=dict)
     connections: int = 8
 
-    def write(self, hourly: DataFrame) -> None:
+    def table(self, name: str) -> "DatabaseTable":
+        """One of the tables in `schemas.EXCHANGED`."""
+        if name not in schemas.EXCHANGED:
+            raise ValueError(f"Unknown table {name!r}; choose from {list(schemas.EXCHANGED)}")
+        return DatabaseTable(self, name, schemas.EXCHANGED[name])
+
+    def count(self, table: str) -> int:
+        """The number of a table's rows, counted by the database."""
+        counted = f"(SELECT COUNT(*) AS row_total FROM {table}) counted"
+        return self.spark.read.jdbc(self.url, counted, properties=dict(self.properties)).first()[0]
+
+    def has_table(self, table: str) -> bool:
+        """Whether the connection's own schema has such a table."""
+        with self._connection() as connection:
+            catalog = connection.getMetaData()
+            stored = table.upper() if catalog.storesUpperCaseIdentifiers() else table
+            return catalog.getTables(connection.getCatalog(), connection.getSchema(), stored, None).next()
+
+    def execute(self, *statements: str) -> None:
+        """Run statements in one transaction."""
+        with self._connection() as connection:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+            connection.commit()
+
+    @contextmanager
+    def _connection(self) -> Iterator:
+        # Spark's own way to connect, as only that finds the JDBC drivers that were passed with --jars.
+        jvm, settings = self.spark._jvm, {**self.properties, "url": self.url, "dbtable": "none"}
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(jvm.PythonUtils.toScalaMap(settings))
+        connect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options)
+        with closing(connect.apply(-1)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+            finally:
+                connection.rollback()
+
+
+@dataclass(frozen=True)
+class DatabaseTable:
+    """A table with a declared schema. Text takes the database's unbounded type, so no code is ever cut short.
+
+    The database's copy has further columns. One ending in `_micros` fixes each instant even where TIMESTAMP has no
+    zone and clocks are set back, and `shard` divides the rows evenly among readers.
+    """
+
+    database: Database
+    name: str
+    schema: str
+
+    def write(self, rows: DataFrame) -> None:
         """Replace the table. A value that the database cannot hold, such as NaN in some, fails the write.
 
-        A task whose executor is lost just after its commit is run again and doubles its rows, so the
-        table is counted afterwards and, if need be, written anew.
+        The rows go to a new table, which takes this one's place only when it is complete. A task whose executor
+        is lost just after its commit is run again and doubles its rows, so they are counted first.
         """
-        spark = hourly.sparkSession
-        shard = F.pmod(F.hash("building_code", "hour"), F.lit(self.connections))
-        extras = {"epoch_seconds": F.unix_seconds("hour"), "shard": shard}
-        options = {"createTableColumnTypes": _COLUMN_TYPES, "numPartitions": self.connections, "batchsize": 10_000}
-        with scratch_scope(spark):
+        columns = schemas.column_names(self.schema)
+        extras = {f"{name}_micros": F.unix_micros(name) for name in self._instants()}
+        extras["shard"] = F.pmod(F.hash(*columns), F.lit(self.database.connections))
+        with scratch_scope(self.database.spark):
             # Computed beforehand, by the whole cluster rather than by the few tasks that hold a connection.
-            rows = materialize(hourly.select("building_code", "hour", *_FIGURES).withColumns(extras))
-            for _ in range(_ATTEMPTS):
-                rows.write.options(**options).jdbc(self.url, self.table, "overwrite", dict(self.properties))
-                if self.count(spark) == rows.count():
-                    return
-        raise RuntimeError(f"Table {self.table} still has the wrong number of rows after {_ATTEMPTS} writes")
-
-    def count(self, spark: SparkSession) -> int:
-        """The number of rows, counted by the database."""
-        counted = f"(SELECT COUNT(*) AS row_total FROM {self.table}) counted"
-        return spark.read.jdbc(self.url, counted, properties=dict(self.properties)).first()[0]
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The balances as the database holds them."""
-        shards = {"lowerBound": 0, "upperBound": self.connections, "numPartitions": self.connections}
-        rows = spark.read.jdbc(self.url, self.table, "shard", properties=dict(self.properties), **shards)
-        return rows.select("building_code", F.timestamp_seconds("epoch_seconds").alias("hour"), *_FIGURES)
+            rows = materialize(rows.to(StructType.fromDDL(self.schema)).withColumns(extras))
+            if not any(self._try_to_replace(rows) for _ in range(_ATTEMPTS)):
+                raise RuntimeError(f"The copy of {self.name} had the wrong number of rows {_ATTEMPTS} times")
+
+    def read(self) -> DataFrame:
+        """The rows that the database holds, with their declared types."""
+        database = self.database
+        shards = {"lowerBound": 0, "upperBound": database.connections, "numPartitions": database.connections}
+        rows = database.spark.read.jdbc(database.url, self.name, "shard", properties={**database.properties}, **shards)
+        instants = {name: F.timestamp_micros(f"{name}_micros") for name in self._instants()}
+        return rows.withColumns(instants).to(StructType.fromDDL(self.schema))
+
+    def _instants(self) -> list[str]:
+        return [column.name for column in StructType.fromDDL(self.schema) if column.dataType == TimestampType()]
+
+    def _try_to_replace(self, rows: DataFrame) -> bool:
+        database, draft = self.database, f"{self.name}_{uuid.uuid4().hex[:8]}"
+        is_derby = database.url.startswith("jdbc:derby:")
+        rename = f"RENAME TABLE {draft} TO {self.name}" if is_derby else f"ALTER TABLE {draft} RENAME TO {self.name}"
+        writer = rows.write.options(numPartitions=database.connections, batchsize=10_000)
+        try:
+            writer.jdbc(database.url, draft, properties=dict(database.properties))
+            if database.count(draft) != rows.count():
+                return False
+            database.execute(*([f"DROP TABLE {self.name}"] if database.has_table(self.name) else []), rename)
+            return True
+        finally:
+            if database.has_table(draft):
+                database.execute(f"DROP TABLE {draft}")
 
 
 def configured_url(spark: SparkSession) -> str:
@@ -79,4 +133,4 @@ def embedded_url(spark: SparkSession) -> str:
     """A new in-memory Derby database. It opens no port, and only this JVM can see it."""
     # Derby would otherwise leave its log in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return f"jdbc:derby:memory:balances-{uuid.uuid4().hex};create=true"
+    return f"jdbc:derby:memory:meterlake-{uuid.uuid4().hex};create=true"

@@ -16,6 +16,8 @@ _DAY_FOLDER = "utc_day"
 class DayTable(Table):
     """A table partitioned by the UTC day of `time_column`; single days can be read and replaced."""
 
+    PARTITIONED_BY = ("batch", _DAY_FOLDER)
+
     def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str, **options):
         super().__init__(spark, path, schema, **options)
         self.time_column = time_column
@@ -70,7 +72,16 @@ class DayTable(Table):
         """Rewrite the days that frequent appends have scattered over several batches."""
         holders, _ = self._holders(self.batches())
         if scattered := [day for day, batches in holders.items() if len(batches) > 1]:
-            self.replace_days(self.read(scattered), scattered, self.as_of())
+            self.replace_days(self._compacted(scattered), scattered, self.as_of())
+
+    def partitions(self) -> list[tuple[str, ...]]:
+        """The batch and day of each folder of current rows."""
+        holders, _ = self._holders(self.batches())
+        return [(batch.name, str(day)) for day, batches in holders.items() for batch in batches]
+
+    def replaced_days(self) -> list[date]:
+        """The days on which the history no longer counts."""
+        return sorted(self._holders(self.batches())[1])
 
     def unused_folders(self) -> list[str]:
         """As for any table, and also the folders of days that have since been replaced."""
@@ -81,6 +92,9 @@ class DayTable(Table):
         )
         return sorted([*super().unused_folders(), *hidden])
 
+    def _compacted(self, days: Sequence[date]) -> DataFrame:
+        return self.read(days)
+
     def _holders(self, batches: Sequence[Batch]) -> tuple[dict[date, list[Batch]], set[date]]:
         """The batches that hold each day's current rows, and the days whose history is replaced."""
         holders: dict[date, list[Batch]] = {}

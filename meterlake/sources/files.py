@@ -1,98 +1,185 @@
 """Finding delivered files. Deliveries land in dated folders: raw/YYYY-MM-DD/NAME."""
 
 import fnmatch
-import logging
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake import filesystem, schemas
+from meterlake import filesystem
 from meterlake.functions.ids import stable_id
-from meterlake.plans.joins import join_lookup
+from meterlake.plans.joins import join_lookup, join_summary
 from meterlake.plans.ordering import with_position
 from meterlake.plans.scratch import materialize
 from meterlake.sources.datasets import ANY_FILE_AGE
 from meterlake.sources.tables import no_rows
 
 DEFAULT_PATTERNS = ("*.csv", "*.xlsx")
+# One task holds a whole file, and several copies of it while it is decoded.
+MAX_FILE_BYTES = 512 << 20
+FILES_PER_MICRO_BATCH = 100_000
+
+# What can be known of a file without opening it.
+FILE_STATE = ("file_path", "modified_at", "size_bytes")
 
 _DATED_FOLDER = r"\Araw/((?!0000)\d{4}-\d\d-\d\d)/"
 # Names that begin with ~$ are the lock files of open spreadsheets.
 _SPREADSHEET = r"(?!~\$)[^/]*\.(?i:xlsx|xls|csv)\z"
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_HIDDEN_SPREADSHEET = "[_.]*.{[xX][lL][sS],[xX][lL][sS][xX],[cC][sS][vV]}"
-
-log = logging.getLogger(__name__)
+_LISTED_FILE = "path string, modificationTime timestamp, length bigint"
 
 
 @dataclass(frozen=True)
 class DropFolder:
     """Deliveries on a file system; `root` is the folder that holds raw/.
 
-    Spark's file sources pass over empty files and names that begin with '_' or '.'. Spreadsheets with
-    such a name are logged, so that they can be renamed.
+    Files are listed first, and only those that a job asks for are opened. `days` limits the listing to those
+    folders, and `paths` to a table of `file_path` values.
     """
 
     spark: SparkSession
     root: str
+    max_file_bytes: int = MAX_FILE_BYTES
+    days: Sequence[date] | None = None
+    paths: DataFrame | None = None
 
     def existing_days(self, days: Sequence[date]) -> list[date]:
         """Those of the days that have a folder, even an empty one."""
         names = {path.rpartition("/")[2] for path in filesystem.glob(self.spark, f"{self.root}/raw/*")}
         return [day for day in days if day.isoformat() in names]
 
-    def files(self, days: Sequence[date] | None = None) -> DataFrame:
-        """Every file, or those in the folders of `days`; other folders are not even listed."""
-        if days is None:
-            folders = filesystem.glob(self.spark, f"{self.root}/raw")
-        else:
-            folders = [f"{self.root}/raw/{day}" for day in self.existing_days(days)]
-        if not folders:
-            return no_rows(self.spark, schemas.DELIVERED_FILES)
-        for folder in folders if days is not None else [*folders, f"{self.root}/raw/*"]:
-            for path in filesystem.glob(self.spark, f"{folder}/{_HIDDEN_SPREADSHEET}"):
-                log.warning("Not read because its name begins with '_' or '.': %s", path)
-        return self._relative(self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True))
-
-    def stream(self) -> DataFrame:
-        """The files as a stream that also brings those which arrive later."""
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        return self._relative(
-            reader.load(f"{self.root}/raw", recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+    def on_days(self, days: Sequence[date]) -> "DropFolder":
+        """The deliveries in the folders of `days`; other folders are not even listed."""
+        return replace(self, days=self.existing_days(days))
+
+    def narrowed_to(self, paths: DataFrame) -> "DropFolder":
+        """The deliveries at some values of `file_path`; only their folders are listed."""
+        days = [day for (day,) in paths.select(folder_date()).distinct().collect()]
+        return replace(self if None in days else self.on_days(days), paths=paths.select("file_path"))
+
+    def afresh(self) -> "DropFolder":
+        """The same deliveries as they are now; a listing, once made, is kept."""
+        return replace(self)
+
+    def stream(self, files_per_batch: int = FILES_PER_MICRO_BATCH) -> DataFrame:
+        """`FILE_STATE` of the files, oldest first, as a stream that also brings those which arrive later."""
+        reader = self.spark.readStream.format("binaryFile").schema(f"{_LISTED_FILE}, content binary")
+        options = {"recursiveFileLookup": True, "maxFileAge": ANY_FILE_AGE, "maxFilesPerTrigger": files_per_batch}
+        return reader.load(f"{self.root}/raw", **options).select(*self._state())
+
+    @cached_property
+    def listing(self) -> DataFrame:
+        """`FILE_STATE` of every file, and a `handle` for each that Spark's scan is able to open."""
+        seen = materialize(self._scan.select(*self._state(), "handle"))
+        # The scan passes over hidden names and empty files, so the file system is asked about those.
+        patterns = [f"{folder}/{below}[_.]*" for folder in self._folders for below in ("", "*/")]
+        known = self._scan.inputFiles()
+        if len(known) > seen.count():
+            addresses = self.spark.createDataFrame([(address,) for address in known], "address string")
+            empty = addresses.join(seen, _handle(F.col("address")) == F.col("handle"), "left_anti").collect()
+            patterns += (filesystem.literal(unquote(address)) for (address,) in empty)
+        if unseen := [file for pattern in patterns for file in filesystem.file_details(self.spark, pattern)]:
+            others = self.spark.createDataFrame(unseen, _LISTED_FILE).select(*self._state())
+            seen = seen.unionByName(materialize(others), allowMissingColumns=True)
+        return seen if self.paths is None else join_summary(seen, self.paths, "file_path", "left_semi")
+
+    def deliveries(self, registry: DataFrame, undated: bool = False) -> DataFrame:
+        """`load_id` and `FILE_STATE` of every spreadsheet. A file whose state is registered is not opened."""
+        listed = self.listing.where(is_delivery(undated)).select(*FILE_STATE)
+        opened_before = registry.where(F.col("load_id") != _load_id(F.lit(None))).select("load_id", *FILE_STATE)
+        known = materialize(join_summary(opened_before, listed, FILE_STATE, "left_semi"))
+        new = self.files(listed.join(known, "file_path", "left_anti"))
+        return known.unionByName(discover(new, undated).select(*known.columns))
+
+    def files(self, wanted: DataFrame | None = None) -> DataFrame:
+        """`FILE_STATE` and `content` of all files, or of those whose `file_path` is wanted; no other is opened.
+
+        A file that is too large or has a hidden name comes with an `error` instead of its content.
+        """
+        size = F.col("size_bytes")
+        error = (
+            F.when(size > self.max_file_bytes, f"larger than {self.max_file_bytes} bytes; deliver it in parts")
+            .when((size > 0) & F.isnull("handle"), "its name begins with '_' or '.', which hides it; rename it")
+            .alias("error")
         )
-
-    def _relative(self, binary_files: DataFrame) -> DataFrame:
+        chosen = self.listing.select("*", error)
+        if wanted is not None:
+            chosen = materialize(chosen.join(wanted, "file_path", "left_semi"))
+        to_open = F.isnotnull("handle") & F.isnull("error")
+        # Eight bytes per file, far less than Spark holds to plan the scan. The filter is applied to that plan.
+        handles = chosen.where(to_open).select("handle").toArrow()["handle"].to_pylist()
+        opened = self._scan.where(f"handle IN ({', '.join(map(str, handles)) or 'NULL'})")
+        rest = chosen.where(~to_open).select(*FILE_STATE, F.when(size == 0, F.lit(b"")).alias("content"), "error")
+        return opened.select(*self._state(), "content").unionByName(rest, allowMissingColumns=True)
+
+    @cached_property
+    def _folders(self) -> list[str]:
+        if self.days is None:
+            return filesystem.glob(self.spark, f"{self.root}/raw")
+        return [f"{self.root}/raw/{day}" for day in self.days]
+
+    @cached_property
+    def _scan(self) -> DataFrame:
+        if not self._folders:
+            return no_rows(self.spark, f"{_LISTED_FILE}, content binary, handle bigint")
+        scan = self.spark.read.load(self._folders, "binaryFile", recursiveFileLookup=True, ignoreMissingFiles=True)
+        return scan.withColumn("handle", _handle(F.col("_metadata.file_path")))
+
+    def _state(self) -> list[Column]:
         prefix = F.lit(filesystem.qualified(self.spark, self.root).rstrip("/") + "/")
-        return binary_files.select(
-            F.substr("path", F.length(prefix) + 1).alias("file_path"),
-            F.col("modificationTime").alias("modified_at"),
-            "content",
-        )
+        state = F.substr("path", F.length(prefix) + 1), F.col("modificationTime"), F.col("length")
+        return [value.alias(name) for name, value in zip(FILE_STATE, state)]
+
+
+def _handle(address: Column) -> Column:
+    # Spark spells a local file's address with one slash in some places and with three in others.
+    return F.xxhash64(F.replace(address, F.lit(":///"), F.lit(":/")))
 
 
 @dataclass(frozen=True)
 class FileArchive:
-    """Deliveries packed into a table of path, time and content, which spares listing many small files."""
+    """Deliveries packed into a table of path, time and content, which spares listing many small files.
+
+    It has the methods of `DropFolder`. Parquet skips row groups but not single rows, so it is read by whole days.
+    """
 
     table: DataFrame
 
     def existing_days(self, days: Sequence[date]) -> list[date]:
         """Those of the days that have at least one file of any kind."""
-        found = self.files(days).select(folder_date()).distinct()
+        found = self.on_days(days).table.select(folder_date()).distinct()
         return sorted(day for (day,) in found.collect())
 
-    def files(self, days: Sequence[date] | None = None) -> DataFrame:
-        """Every file, or those in the folders of `days`."""
-        if days is None:
-            return self.table
+    def on_days(self, days: Sequence[date]) -> "FileArchive":
+        """The deliveries in the folders of `days`."""
         if not days:
-            return self.table.limit(0)
+            return FileArchive(self.table.limit(0))
         # The range on the path reaches the Parquet scan; '0' is the character after '/'.
         in_range = F.col("file_path").between(f"raw/{min(days)}/", f"raw/{max(days)}0")
-        return self.table.where(in_range & folder_date().isin(list(days)))
+        return FileArchive(self.table.where(in_range & folder_date().isin(list(days))))
+
+    def narrowed_to(self, paths: DataFrame) -> "FileArchive":
+        """The stretch of the table that holds some values of `file_path`."""
+        first, last = paths.agg(F.min("file_path"), F.max("file_path")).first()
+        return FileArchive(self.table.where(F.col("file_path").between(first, last)))
+
+    def afresh(self) -> "FileArchive":
+        """The archive itself, which does not change."""
+        return self
+
+    def deliveries(self, registry: DataFrame, undated: bool = False) -> DataFrame:
+        """`load_id` and `FILE_STATE` of every spreadsheet."""
+        return discover(self.table, undated).select("load_id", *FILE_STATE)
+
+    def files(self, wanted: DataFrame | None = None) -> DataFrame:
+        """All files, or those whose `file_path` is wanted."""
+        return self.table if wanted is None else join_lookup(self.table, wanted, "file_path", "left_semi")
+
+
+FileSource = DropFolder | FileArchive
 
 
 def folder_date() -> Column:
@@ -105,26 +192,37 @@ def file_name() -> Column:
     return F.substring_index("file_path", "/", -1)
 
 
+def is_delivery(undated: bool = False) -> Column:
+    """Whether `file_path` is a spreadsheet directly in a dated folder, or with `undated` also in raw/ itself."""
+    dated = F.col("file_path").rlike(_DATED_FOLDER + _SPREADSHEET) & folder_date().isNotNull()
+    return dated | F.col("file_path").rlike(rf"\Araw/{_SPREADSHEET}") if undated else dated
+
+
 def discover(files: DataFrame, undated: bool = False) -> DataFrame:
-    """Keep the spreadsheets that lie directly in a dated folder, or with `undated` also in raw/ itself.
+    """Keep the deliveries and describe them; `error` says why one cannot be decoded, if that is known already.
 
     `load_id` follows from path and content: the same delivery always has the same id, while a file
-    that is corrected in place becomes a new load.
+    that is corrected in place becomes a new load. Where the content is out of reach, size and time stand in for it.
     """
-    wanted = F.col("file_path").rlike(_DATED_FOLDER + _SPREADSHEET) & folder_date().isNotNull()
-    if undated:
-        wanted |= F.col("file_path").rlike(rf"\Araw/{_SPREADSHEET}")
-    return files.where(wanted).withColumns(
+    extension = F.lower(F.substring_index("file_path", ".", -1))
+    defaults = {"size_bytes": F.octet_length("content").cast("long"), "error": F.lit(None).cast("string")}
+    complete = files.withColumns({name: value for name, value in defaults.items() if name not in files.columns})
+    return complete.where(is_delivery(undated)).withColumns(
         {
-            "load_id": stable_id("load", "file_path", F.sha2("content", 256)),
+            "load_id": _load_id(F.sha2("content", 256)),
             "file_name": file_name(),
             "folder_date": folder_date(),
-            "format": F.lower(F.substring_index("file_path", ".", -1)),
-            "size_bytes": F.octet_length("content").cast("long"),
+            "format": extension,
+            "error": F.coalesce("error", F.when(extension == "xls", "binary .xls workbooks are not supported")),
         }
     )
 
 
+def _load_id(digest: Column) -> Column:
+    stand_in = F.format_string("%d bytes at %d", "size_bytes", F.unix_micros("modified_at"))
+    return stable_id("load", "file_path", F.coalesce(digest, stand_in))
+
+
 def match_patterns(files: DataFrame, patterns: Iterable[str] = DEFAULT_PATTERNS) -> DataFrame:
     """Files whose name matches any shell pattern, numbered within their folder. Dot files never match."""
     choices = "|".join(fnmatch.translate(pattern.strip()) for pattern in patterns if pattern.strip())

@@ -9,8 +9,8 @@ from meterlake.plans.joins import join_lookup, join_summary
 from meterlake.plans.sizing import measured
 from meterlake.sources.tables import Batch, BatchFolder, no_rows
 
-# A choice of loads: one id, or a table with a `load_id` column.
-Loads = str | DataFrame
+# A choice of loads: one id, a few, or a table with a `load_id` column.
+Loads = str | Sequence[str] | DataFrame
 
 _LOAD_LIST = "_loads/list"
 
@@ -28,7 +28,9 @@ class LoadTable(BatchFolder):
         history = self._history_under(batches)
         name = F.split("batch", "-")
         written = self._listed(batches).select(
-            "load_id", name[0].cast("long").alias("version"), name[2].cast("long").alias("as_of")
+            "load_id",
+            F.coalesce("version", name[0].cast("long")).alias("version"),
+            F.coalesce("as_of", name[2].cast("long")).alias("as_of"),
         )
         if history is None:
             return written
@@ -51,14 +53,31 @@ class LoadTable(BatchFolder):
             return rows
         return self._on_top_of(join_lookup(of_loads(history, loads), latest, "load_id", "left_anti"), rows)
 
+    def as_stored(self) -> DataFrame:
+        """The latest batch under the schema of its own files rather than the declared one."""
+        batches = self.batches()
+        return self.spark.read.parquet(batches[-1].path) if batches else self.read()
+
     def replace_loads(self, rows: DataFrame, loads: Loads, as_of: int = 0) -> None:
         """Make `rows` the whole content of `loads`, which must cover them. A load without rows is cleared."""
         folder = self._next_batch("replace", as_of)
         load_ids(self.spark, loads).write.parquet(f"{folder}/{_LOAD_LIST}")
         self._commit(rows, folder)
 
+    def compact(self) -> None:
+        """Merge all batches into one, sorted so that reading a load skips the others' row groups.
+
+        Its list keeps each load's own `version` and `as_of`, so that no load looks newly written.
+        """
+        if len(self.batches()) > 1:
+            loads = self.loads().groupBy("load_id").agg(*(F.max(name).alias(name) for name in ("version", "as_of")))
+            rows, folder = self.read(), self._next_batch("overwrite", self.as_of())
+            loads.write.parquet(f"{folder}/{_LOAD_LIST}")
+            self._commit(rows.hint("rebalance", "load_id").sortWithinPartitions("load_id"), folder)
+
     def _listed(self, batches: Sequence[Batch]) -> DataFrame:
-        return self._with_batch("load_id string", [f"{batch.path}/{_LOAD_LIST}" for batch in batches])
+        lists = [f"{batch.path}/{_LOAD_LIST}" for batch in batches]
+        return self._with_batch("load_id string, version bigint, as_of bigint", lists)
 
     def _with_batch(self, schema: str, folders: Sequence[str]) -> DataFrame:
         """Read folders with the name of their `batch` as a partition column."""
@@ -69,16 +88,21 @@ class LoadTable(BatchFolder):
 
 
 def load_ids(spark: SparkSession, loads: Loads) -> DataFrame:
-    """A choice of loads, given as one id or as a table, as a table of `load_id`."""
-    if isinstance(loads, str):
-        return spark.range(1, numPartitions=1).select(F.lit(loads).alias("load_id"))
-    return loads.select("load_id")
+    """A choice of loads as a table of `load_id`."""
+    if isinstance(loads, DataFrame):
+        return loads.select("load_id")
+    listed = F.lit(_as_list(loads)).cast("array<string>")
+    return spark.range(1, numPartitions=1).select(F.explode(listed).alias("load_id"))
 
 
 def of_loads(rows: DataFrame, loads: Loads | None) -> DataFrame:
-    """The rows of one load id or of a table of `load_id` values; None keeps all."""
+    """The rows of a choice of loads; None keeps all."""
     if loads is None:
         return rows
-    if isinstance(loads, str):
-        return rows.where(F.col("load_id") == loads)
-    return join_summary(rows, loads.select("load_id"), "load_id", "left_semi")
+    if isinstance(loads, DataFrame):
+        return join_summary(rows, loads.select("load_id"), "load_id", "left_semi")
+    return rows.where(F.col("load_id").isin(_as_list(loads)))
+
+
+def _as_list(loads: str | Sequence[str]) -> list[str]:
+    return [loads] if isinstance(loads, str) else list(loads)

@@ -25,11 +25,8 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 def decode(files: DataFrame) -> DataFrame:
     """The blocks of files of every format."""
-    legacy = files.where(F.col("format") == "xls").select(
-        *FILE_COLUMNS, F.lit("binary .xls workbooks are not supported").alias("error")
-    )
     supported = decode_workbooks(files).unionByName(decode_csv(files))
-    return supported.unionByName(legacy, allowMissingColumns=True)
+    return supported.unionByName(unreadable(files), allowMissingColumns=True)
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
@@ -104,7 +101,7 @@ def unreadable(blocks: DataFrame) -> DataFrame:
 
 
 def _of_format(files: DataFrame, extension: str) -> DataFrame:
-    return spread(files.where(F.col("format") == extension).select(*FILE_COLUMNS, "content"))
+    return spread(files.where((F.col("format") == extension) & F.isnull("error")).select(*FILE_COLUMNS, "content"))
 
 
 def _unpack_workbooks(files: DataFrame, whole_book: bool) -> DataFrame:

@@ -5,6 +5,7 @@ numbered subfolder, a *batch*, which counts only once Spark has put its _SUCCESS
 deleted or edited, so a failed write leaves the previous content readable. A table has one writer at a time.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 from functools import lru_cache
 from typing import NamedTuple
@@ -35,21 +36,28 @@ class Batch(NamedTuple):
         number, mode, as_of = path.rpartition("=")[2].split("-")
         return cls(int(number), mode, int(as_of), path)
 
+    @property
+    def name(self) -> str:
+        """The value of `batch` as a partition column."""
+        return self.path.rpartition("=")[2]
+
 
 class BatchFolder:
     """What all kinds of table share: a schema and a folder of batches.
 
-    `history` holds rows from before the first batch. They are read where they lie and never copied.
+    `history` holds rows from before the first batch, as a Parquet path or a DataFrame. They are read where they lie.
     `on_commit` is called with the table after each finished write.
     """
 
+    PARTITIONED_BY = ("batch",)
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: str,
         *,
-        history: DataFrame | None = None,
+        history: str | DataFrame | None = None,
         on_commit: Callable[["BatchFolder"], None] | None = None,
     ):
         self.spark = spark
@@ -57,17 +65,23 @@ class BatchFolder:
         self.name = path.rpartition("/")[2]
         self.schema = schema
         self.columns = column_names(schema)
-        self._history = history
+        self._history_path = history if isinstance(history, str) else None
+        self._history = spark.read.schema(schema).parquet(history) if self._history_path else history
         self._on_commit = on_commit
+        self._finished: set[Batch] = set()
         # Finished folders never change, so a repeated read need not list their files again.
         self._open = lru_cache(maxsize=2)(self._read_folders)
 
     def batches(self) -> list[Batch]:
         """The finished batches that make up the table, oldest first."""
-        markers = filesystem.glob(self.spark, f"{self.path}/batch=*/_SUCCESS")
-        finished = sorted(Batch.at(marker.rpartition("/")[0]) for marker in markers)
-        start = max((batch.number for batch in finished if batch.mode == "overwrite"), default=0)
-        return [batch for batch in finished if batch.number >= start]
+        finished = []
+        for batch in reversed(self._started()):
+            if batch in self._finished or filesystem.exists(self.spark, f"{batch.path}/_SUCCESS"):
+                finished.append(batch)
+                if batch.mode == "overwrite":
+                    break
+        self._finished = set(finished)
+        return finished[::-1]
 
     def version(self) -> int:
         """The number of the latest batch; 0 before the first."""
@@ -85,9 +99,24 @@ class BatchFolder:
 
     def unused_folders(self) -> list[str]:
         """The folders that no longer hold current rows. They may be removed once no older read is running."""
-        started = [Batch.at(path) for path in filesystem.glob(self.spark, f"{self.path}/batch=*")]
         current, version = set(self.batches()), self.version()
-        return [batch.path for batch in started if batch not in current and batch.number < version]
+        return [batch.path for batch in self._started() if batch not in current and batch.number < version]
+
+    def partitions(self) -> list[tuple[str, ...]]:
+        """The values of `PARTITIONED_BY` that name the folders of the current rows."""
+        return [(batch.name,) for batch in self.batches()]
+
+    def history_path(self) -> str | None:
+        """Where other programs can read the history, if it still counts. A DataFrame is stored for them, once."""
+        if self._history_under(self.batches()) is None:
+            return None
+        pattern = f"{self.path}/history-*/_SUCCESS"
+        if not (self._history_path or filesystem.glob(self.spark, pattern)):
+            self._history.write.parquet(f"{self.path}/history-{uuid.uuid4().hex}")
+        return self._history_path or filesystem.glob(self.spark, pattern)[0].rpartition("/")[0]
+
+    def _started(self) -> list[Batch]:
+        return sorted(Batch.at(path) for path in filesystem.glob(self.spark, f"{self.path}/batch=*"))
 
     def _history_under(self, batches: Sequence[Batch]) -> DataFrame | None:
         return None if batches and batches[0].mode == "overwrite" else self._history
@@ -104,8 +133,7 @@ class BatchFolder:
 
     def _next_batch(self, mode: str, as_of: int) -> str:
         # Unfinished batches keep their number, so their leftovers never mix with a retry's files.
-        started = filesystem.glob(self.spark, f"{self.path}/batch=*")
-        number = max((Batch.at(path).number for path in started), default=0) + 1
+        number = max((batch.number for batch in self._started()), default=0) + 1
         return f"{self.path}/batch={number:08d}-{mode}-{as_of}"
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -140,19 +168,6 @@ class Table(BatchFolder):
             self.overwrite(self.read().hint("rebalance"), self.as_of())
 
 
-class CsvExport(Table):
-    """A report for people: UTF-8 CSV files with a header, in the folder of the latest batch."""
-
-    OPTIONS = {"header": True, "encoding": "UTF-8", "escape": '"'}
-
-    def _read_folders(self, folders: tuple[str, ...]) -> DataFrame:
-        return self.spark.read.csv(list(folders), self.schema, multiLine=True, **self.OPTIONS)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-        return rows.write.format("csv").options(**self.OPTIONS, **untrimmed)
-
-
 def stamped(rows: DataFrame) -> DataFrame:
     """Add `inserted_at`, the time of the write."""
     return rows.withColumn("inserted_at", F.current_timestamp())

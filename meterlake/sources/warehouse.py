@@ -1,39 +1,48 @@
 """The warehouse: the stage, core, published, feature and quality tables under one root folder."""
 
+import json
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake import schemas
+from meterlake import filesystem, schemas
 from meterlake.plans.scratch import new_folder
-from meterlake.sources.datasets import Core, read_table
+from meterlake.sources.change_tables import RevisedTable, SummedTable
+from meterlake.sources.csv_export import CsvExport
+from meterlake.sources.datasets import Core, table_path
 from meterlake.sources.day_table import DayTable
 from meterlake.sources.load_table import LoadTable
-from meterlake.sources.tables import BatchFolder, CsvExport, Table
+from meterlake.sources.tables import BatchFolder, Table
 
 
 class Warehouse:
     """The tables that the jobs share. Each appears with its first write.
 
-    `history` maps table names to rows kept elsewhere, such as an export of an earlier system; the
-    warehouse builds on them without copying them. `on_commit` is told about every finished write.
+    `history` maps table names to the Parquet paths or DataFrames of rows kept elsewhere, such as an export of an
+    earlier system, on which the warehouse builds. `on_commit` is told about every finished write. `namespace` is
+    the database of Spark's catalog in which the views are published.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
-        history: Mapping[str, DataFrame] | None = None,
+        history: Mapping[str, str | DataFrame] | None = None,
         on_commit: Callable[[BatchFolder], None] | None = None,
+        namespace: str = "default",
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.history = history or {}
         self.on_commit = on_commit
+        self.namespace = namespace
 
-        self.registry = self.table("stage/load_registry", f"{schemas.LOAD_REGISTRY}, modified_at timestamp")
+        self.registry = self.table(
+            "stage/load_registry", f"{schemas.LOAD_REGISTRY}, modified_at timestamp, size_bytes bigint"
+        )
         self.parse_outcomes = self.load_table("stage/parse_outcomes", schemas.PARSE_OUTCOMES)
-        self.staged = self.load_table("stage/parsed_readings", schemas.READINGS)
+        self.staged = self.load_table("stage/parsed_readings", schemas.CHECKED_READINGS)
         self.reading_times = self.load_table("stage/reading_times", schemas.READING_TIMES)
         self.reading_versions = self.load_table("stage/reading_versions", schemas.READING_VERSIONS)
         self.finished_loads = self.table("stage/finished_loads", schemas.FINISHED_LOADS)
@@ -55,10 +64,50 @@ class Warehouse:
         self.calendar = self.table("features/time_attributes", schemas.CALENDAR)
         self.monthly_report = CsvExport(spark, f"{self.root}/exports/monthly_balance", schemas.MONTHLY_REPORT)
 
+        self.hourly_totals = self._open(
+            SummedTable, "streams/hourly_totals", schemas.HOURLY_TOTALS, ("hour", "building_code")
+        )
+        self.district_features = self._open(
+            RevisedTable, "streams/district_features", schemas.DISTRICT_FEATURES, ("ts", "district_id")
+        )
+        self.standing_alerts = self._open(
+            RevisedTable, "streams/standing_alerts", schemas.ALERTS, ("hour", "building_code")
+        )
+        self.quarantined_rows = self.table("streams/quarantined_rows", schemas.CHECKED_READINGS)
+        self.reading_tallies = self.load_table("streams/reading_tallies", schemas.READING_TALLIES)
+        self.quality_report = self.load_table("streams/quality_report", schemas.QUALITY_REPORT)
+        self.meter_status = self.table("streams/meter_status", schemas.METER_STATUS)
+
     def tables(self) -> list[BatchFolder]:
         """All of the tables above."""
         return [member for member in vars(self).values() if isinstance(member, BatchFolder)]
 
+    def compact(self) -> list[str]:
+        """Merge the many small writes of every table, and list the folders that nothing needs any more."""
+        for table in self.tables():
+            table.compact()
+        return [folder for table in (*self.tables(), self.monthly_report) for folder in table.unused_folders()]
+
+    def setting(self, name: str, default):
+        """The value that `fix_setting` has stored under a name, or else the default."""
+        path = f"{self.root}/settings/{name}.json"
+        return json.loads(filesystem.read_bytes(self.spark, path)) if filesystem.exists(self.spark, path) else default
+
+    def check_setting(self, name: str, value) -> None:
+        """Refuse to go on with another value than the one that the stored rows depend on."""
+        fixed, given = json.dumps(self.setting(name, value)), json.dumps(value)
+        if fixed != given:
+            raise ValueError(f"This warehouse was built with {name} {fixed} and cannot be used with {given}")
+
+    def fix_setting(self, name: str, value) -> None:
+        """Store a choice that must hold for the life of the warehouse."""
+        self.check_setting(name, value)
+        path = f"{self.root}/settings/{name}.json"
+        if not filesystem.exists(self.spark, path):
+            draft = f"{path}.{uuid.uuid4().hex}"
+            filesystem.touch(self.spark, draft, json.dumps(value).encode())
+            filesystem.move(self.spark, draft, path)
+
     def hierarchy(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The current buildings, ITPs and meters."""
         return self.buildings.read(), self.itps.read(), self.meters.read()
@@ -73,21 +122,22 @@ class Warehouse:
 
     def table(self, location: str, schema: str) -> Table:
         """A plain table at `location` under the root."""
-        return Table(self.spark, f"{self.root}/{location}", schema, **self._options(location))
+        return self._open(Table, location, schema)
 
     def day_table(self, location: str, schema: str, time_column: str) -> DayTable:
         """A table partitioned by day at `location` under the root."""
-        return DayTable(self.spark, f"{self.root}/{location}", schema, time_column, **self._options(location))
+        return self._open(DayTable, location, schema, time_column)
 
     def load_table(self, location: str, schema: str) -> LoadTable:
         """A table replaceable by load at `location` under the root."""
-        return LoadTable(self.spark, f"{self.root}/{location}", schema, **self._options(location))
+        return self._open(LoadTable, location, schema)
 
-    def _options(self, location: str) -> dict:
-        return {"history": self.history.get(location.rpartition("/")[2]), "on_commit": self.on_commit}
+    def _open(self, kind: type[BatchFolder], location: str, *definition):
+        history = self.history.get(location.rpartition("/")[2])
+        return kind(self.spark, f"{self.root}/{location}", *definition, history=history, on_commit=self.on_commit)
 
 
 def warehouse_over(spark: SparkSession, folder: str, *tables: str) -> Warehouse:
     """A new warehouse in the shared checkpoint folder whose history is the named tables of a dataset."""
-    history = {name: read_table(spark, folder, name) for name in tables}
+    history = {name: table_path(folder, name) for name in tables}
     return Warehouse(spark, new_folder(spark, "warehouse"), history)

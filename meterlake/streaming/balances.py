@@ -1,12 +1,14 @@
 """Hourly balances, district features and imbalance alerts, kept current from a stream of measurements."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterlake import schemas
 from meterlake.functions.clock import hour_start
 from meterlake.operators.alerts import imbalance_alerts
-from meterlake.operators.balances import COUNTS, VOLUMES, sums, totals, with_loss
+from meterlake.operators.balances import totals
 from meterlake.operators.features import district_features, with_district
 from meterlake.plans.scratch import materialize
 from meterlake.sources.datasets import Core
@@ -14,18 +16,13 @@ from meterlake.sources.day_table import days_in
 from meterlake.sources.warehouse import Warehouse
 from meterlake.streaming.batches import has_taken, start_stream
 
-HOURLY_TOTALS = ", ".join([schemas.HOURLY_BALANCE, *(f"{count} bigint" for count in COUNTS)])
-DISTRICT_FEATURES = (
-    "ts timestamp, district_id string, buildings_reporting bigint, sum_consumption double, "
-    "sum_supply double, sum_return double, avg_loss double"
-)
-ALERTS = "building_code string, hour timestamp, loss double, consumption double, mismatch double, direction string"
+_BUILDING_HOUR = ["building_code", "hour"]
 
 
 class BalanceStream:
-    """Adds each micro-batch to the `hourly` totals of the days that it touches.
+    """Appends each micro-batch's sums to the `hourly` totals; no other row is written.
 
-    If asked, the same days of `districts` and `alerts` are then derived afresh from the totals. So a
+    If asked, the rows of `districts` and `alerts` that it touches are then derived afresh from the totals. So a
     building counts once however many batches bring its readings, and an alert that late readings
     clear is withdrawn.
     """
@@ -34,9 +31,9 @@ class BalanceStream:
         self.warehouse = warehouse
         self.keep_districts = keep_districts
         self.keep_alerts = keep_alerts
-        self.hourly = warehouse.day_table("streams/hourly_totals", HOURLY_TOTALS, "hour")
-        self.districts = warehouse.day_table("streams/district_features", DISTRICT_FEATURES, "ts")
-        self.alerts = warehouse.day_table("streams/standing_alerts", ALERTS, "hour")
+        self.hourly = warehouse.hourly_totals
+        self.districts = warehouse.district_features
+        self.alerts = warehouse.standing_alerts
 
     def start(self, measurements: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of measurements."""
@@ -45,16 +42,22 @@ class BalanceStream:
 
     def take(self, measurements: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch."""
-        if not has_taken(self.hourly, batch_id):
-            self._add_to_totals(measurements, batch_id)
-        if self.keep_districts:
-            buildings = self.warehouse.buildings.read()
-            self.districts.refresh_from(self.hourly, lambda rows: district_features(with_district(rows, buildings)))
-        if self.keep_alerts:
-            self.alerts.refresh_from(self.hourly, imbalance_alerts)
-
-    def _add_to_totals(self, measurements: DataFrame, batch_id: int) -> None:
         gained = materialize(totals(Core(*self.warehouse.hierarchy(), measurements), hour=hour_start("ts")))
-        days = days_in(gained, "hour")
-        merged = self.hourly.read(days).unionByName(gained).groupBy("building_code", "hour")
-        self.hourly.replace_days(with_loss(merged.agg(*sums(*VOLUMES, *COUNTS))), days, batch_id)
+        days = days_in(gained, "hour") if self.keep_districts or self.keep_alerts else []
+        if not has_taken(self.hourly, batch_id):
+            self.hourly.append(gained, batch_id)
+        if self.keep_districts and not has_taken(self.districts, batch_id):
+            self._revise_districts(gained, days, batch_id)
+        if self.keep_alerts and not has_taken(self.alerts, batch_id):
+            self._revise_alerts(gained, days, batch_id)
+
+    def _revise_districts(self, gained: DataFrame, days: list[date], batch_id: int) -> None:
+        buildings, key = self.warehouse.buildings.read(), ["ts", "district_id"]
+        touched = district_features(with_district(gained, buildings)).select(F.struct(*key).alias("touched"))
+        current = district_features(with_district(self.hourly.read(days), buildings))
+        self.districts.revise(current.join(touched, F.struct(*key) == F.col("touched"), "left_semi"), batch_id)
+
+    def _revise_alerts(self, gained: DataFrame, days: list[date], batch_id: int) -> None:
+        raised = materialize(imbalance_alerts(self.hourly.read(days).join(gained, _BUILDING_HOUR, "left_semi")))
+        standing = self.alerts.read(days).join(gained, _BUILDING_HOUR, "left_semi")
+        self.alerts.revise(raised, batch_id, withdrawn=standing.join(raised, _BUILDING_HOUR, "left_anti"))

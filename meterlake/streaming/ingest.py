@@ -5,11 +5,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from meterlake import schemas
 from meterlake.jobs.etl import ALL_STEPS, RunOptions, run_etl
 from meterlake.jobs.loading import CoreLoad
 from meterlake.operators import gating
 from meterlake.operators.loading import BY_DELIVERY_TIME
+from meterlake.plans.scratch import materialize
+from meterlake.sources.files import DropFolder, is_delivery
 from meterlake.sources.tables import stamped
 from meterlake.sources.warehouse import Warehouse
 from meterlake.streaming.batches import has_taken, start_stream
@@ -22,16 +23,20 @@ class FileStream:
     """
 
     def __init__(self, warehouse: Warehouse, options: RunOptions = ALL_STEPS):
+        warehouse.check_setting("meter_key", options.meter_key)
         self.warehouse = warehouse
-        self.options = replace(options, arrival=BY_DELIVERY_TIME, name_views=False)
+        self.options = replace(options, arrival=BY_DELIVERY_TIME)
 
-    def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow a stream of `file_path`, `modified_at` and `content`."""
-        return start_stream(self.warehouse, "files", files, self.take, every)
+    def start(self, files: DropFolder | DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a drop folder, or a stream of `file_path`, `modified_at` and `content`."""
+        is_folder = isinstance(files, DropFolder)
 
-    def take(self, files: DataFrame, batch_id: int) -> None:
-        """Register, stage, load and publish one micro-batch."""
-        run_etl(self.warehouse, files, self.options)
+        def take(arrived: DataFrame, batch_id: int) -> None:
+            deliveries = arrived.where(is_delivery(self.options.undated))
+            source = files.narrowed_to(materialize(deliveries)) if is_folder else deliveries
+            run_etl(self.warehouse, source, self.options)
+
+        return start_stream(self.warehouse, "files", files.stream() if is_folder else files, take, every)
 
 
 class ReadingStream:
@@ -39,7 +44,7 @@ class ReadingStream:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.quarantine = warehouse.table("streams/quarantined_rows", schemas.CHECKED_READINGS)
+        self.quarantine = warehouse.quarantined_rows
 
     def start(self, readings: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of staged readings."""

@@ -14,16 +14,6 @@ from meterlake.plans.scratch import materialize
 from meterlake.sources.warehouse import Warehouse
 from meterlake.streaming.batches import has_taken, start_stream
 
-READING_TALLIES = (
-    "load_id string, ts timestamp, meter_code string, metric string, source_file string, "
-    "row_count bigint, null_rows bigint, temperature_rows bigint, negative_rows bigint"
-)
-QUALITY_REPORT = (
-    "load_id string, row_count bigint, null_rows bigint, duplicate_rows bigint, "
-    "temperature_rows bigint, negative_rows bigint, passed boolean"
-)
-METER_STATUS = "meter_code string, readings bigint, last_ts timestamp, last_value double, status string"
-
 SILENT_AFTER = 48 * HOUR
 
 
@@ -36,8 +26,8 @@ class QualityMonitor:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.tallies = warehouse.load_table("streams/reading_tallies", READING_TALLIES)
-        self.report = warehouse.load_table("streams/quality_report", QUALITY_REPORT)
+        self.tallies = warehouse.reading_tallies
+        self.report = warehouse.quality_report
 
     def start(self, readings: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of staged readings."""
@@ -83,7 +73,7 @@ class MeterMonitor:
     def __init__(self, warehouse: Warehouse, silent_after: int = SILENT_AFTER):
         self.warehouse = warehouse
         self.silent_after = silent_after
-        self.status = warehouse.table("streams/meter_status", METER_STATUS)
+        self.status = warehouse.meter_status
 
     def start(self, measurements: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of measurements."""

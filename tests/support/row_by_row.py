@@ -154,7 +154,8 @@ def parse(file_name: str, header: list, cells: list, profile=GUESSED) -> tuple:
 class SequentialRun:
     """Takes a dataset's files through the whole job, one row after another."""
 
-    def __init__(self, folder: str, chosen=lambda path: True, order=("file_path",)):
+    def __init__(self, folder: str, chosen=lambda path: True, order=("file_path",), profile=GUESSED):
+        self.profile = profile
         buildings = {row["building_id"]: row["external_code"] for row in read(folder, "buildings")}
         itps = {row["itp_id"]: row for row in read(folder, "itps")}
         meters = {row["meter_id"]: row for row in read(folder, "meters")}
@@ -177,7 +178,7 @@ class SequentialRun:
             self.outcomes[path] = ("unreadable", None, None, 0)
             return
         name = path.rpartition("/")[2]
-        rows = [parse(name, sheet[0], cells) for cells in sheet[1]]
+        rows = [parse(name, sheet[0], cells, self.profile) for cells in sheet[1]]
         bad = sum(None in row for row in rows)
         status = "rejected" if bad else "staged" if rows else "empty"
         self.outcomes[path] = (status, len(rows), bad, 0 if bad else len(rows))

@@ -26,14 +26,17 @@ def command(warehouse, tmp_path, capsys):
     return run
 
 
-def test_an_operators_day(command, warehouse):
+def test_an_operators_day(command, warehouse, small_data):
     assert "staged" in command("today", "--day", "2025-04-01")
     assert "skipped" in command("backfill", "2025-04-01", "2025-04-03")
     command("watch")
     assert_same_rows(warehouse.daily_balance.read(), [("ДОМ_1", at("2025-04-01"), 9.5, 0, 0, 9.5)])
-    assert "unique_reading" in command("quality", "--name", "nightly")
-    assert "not_null_district_id" in command("features")
     assert "|spring|9.5" in command("sql", "SELECT season, supply FROM ml_daily_by_building")
+    checks = command("quality", "--name", "nightly").replace(" ", "")
+    assert "unique_reading" in checks and "|ordered_columns|39|0|0|" in checks
+    assert "not_null_district_id" in command("features")
+    command("run", "--channels", exit_code=2)
+    command("rebuild", "--history", small_data, exit_code=2)
     export = Path(command("export").strip().removeprefix("file:"))
     assert any("2025-04-01,building,,ДОМ_1,,3,9.5" in part.read_text("utf-8") for part in export.glob("*.csv"))
     assert command("compact").count("/core/measurements/") == 3

@@ -10,7 +10,7 @@ import pytest
 from meterlake import schemas
 from meterlake.jobs.staging import set_aside_unreadable
 from meterlake.operators.irregular import recover_readings
-from meterlake.operators.parsing import SourceProfile
+from meterlake.operators.parsing import SourceProfile, with_shared_layout
 from meterlake.queries.files import scan_irregular_sheets
 from meterlake.sources import sheets, xlsx
 from meterlake.sources.files import DropFolder, discover, match_patterns
@@ -167,7 +167,7 @@ def test_irregular_workbook(spark):
     )
 
 
-def test_irregular_scan_keeps_regular_readings_and_rescues_rejected_workbooks(spark, medium_data):
+def test_irregular_scan_keeps_regular_readings_and_rescues_rejected_workbooks(spark, scalable_plans, medium_data):
     run = row_by_row.SequentialRun(medium_data)
     recovered = set(rows_of(scan_irregular_sheets(spark, medium_data).drop("sheet", "sheet_name", "header_row")))
     regular = {(path, row_num + 1, *row) for path, _, row_num, *row in run.staged if path.lower().endswith(".xlsx")}
@@ -175,22 +175,30 @@ def test_irregular_scan_keeps_regular_readings_and_rescues_rejected_workbooks(sp
     assert {run.outcomes[row[0]][0] for row in recovered - regular} == {"rejected"}
 
 
-def test_a_real_folder_gives_what_was_saved_in_it_and_warns_of_hidden_names(spark, odd_data, tmp_path, caplog):
+def test_a_real_folder_gives_what_was_saved_in_it_and_the_reason_for_hidden_names(spark, odd_data, tmp_path):
     everything = [tuple(file.values()) for file in row_by_row.read(odd_data, "raw_files")]
-    everything.append(("raw/2025-04-16/_draft.XLSX", at("2025-04-16"), b"a"))
+    added = {"_draft.XLSX": b"a", "пустой [1] 5%+.csv": b""}
+    everything += [(f"raw/2025-04-16/{name}", at("2025-04-16"), content) for name, content in added.items()]
     deliver(tmp_path / "drop box", everything)
     hidden = ["raw/2025-04-14/.hidden.csv", "raw/2025-04-16/_draft.XLSX"]
-    saved = [file for file in everything if file[0] not in hidden]
+    saved = [(path, time, None if path in hidden else content, path in hidden) for path, time, content in everything]
     (tmp_path / "drop box/raw/2025-04-15").mkdir()
     folder = DropFolder(spark, str(tmp_path / "drop box"))
-    assert_same_rows(folder.files(), [file for file in saved if file[0].startswith("raw/")])
-    assert all(path in caplog.text for path in hidden)
     days = [date(2025, 4, 11), date(2025, 4, 15), date(2025, 4, 16)]
     assert folder.existing_days(days) == days[1:]
-    assert_same_rows(folder.files(days), [file for file in saved if file[0].startswith("raw/2025-04-16/")])
+    for source, prefix in ((folder, "raw/"), (folder.on_days(days), "raw/2025-04-16/")):
+        found = source.files().selectExpr("file_path", "modified_at", "content", "error IS NOT NULL")
+        assert_same_rows(found, [file for file in saved if file[0].startswith(prefix)])
     assert DropFolder(spark, str(tmp_path / "nowhere")).files().isEmpty()
 
 
+@pytest.mark.parametrize("limit", ["10m", "-1"], ids=["broadcast", "per row"])
+def test_rows_without_a_header_survive_either_way_of_resolving_it(spark, configure, limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    rows = frame(spark, "header array<string>", [(["x", "value"],), (None,)])
+    assert_same_rows(with_shared_layout(rows).select("layout.value"), [(2,), (None,)])
+
+
 @pytest.mark.parametrize(
     "patterns, expected",
     [([" a* ", "*.csv", ""], ["a.txt", "ab.csv", "b.csv"]), (["?.[ct]??"], ["a.txt", "b.csv"]), ([" "], [])],

@@ -12,6 +12,7 @@ from meterlake.jobs.quality import QualityRun, quarantine_loads, quarantine_sing
 from meterlake.operators.audits import audit_keys
 from meterlake.operators.balances import daily_balance, daily_from_hourly
 from meterlake.operators.loading import METER_BY_CHANNEL
+from meterlake.operators.parsing import SourceProfile
 from meterlake.sources.files import FileArchive
 from meterlake.sources.warehouse import Warehouse
 from tests.support.builders import HEADER, at, csv_file, frame, reading, sheet_xml, workbook
@@ -101,11 +102,11 @@ def test_one_load_can_be_run_again_and_an_unknown_one_is_no_error(loaded, exampl
 
 
 def test_quality_run_of_the_example(loaded):
-    run = QualityRun(loaded, "example").check(loaded.staged.read())
+    run = QualityRun(loaded, "example").check_table(loaded.staged)
     failed = run.results.read().where("not success").select("check_name", "unexpected")
     assert_same_rows(failed, [("unique_reading", 2), ("temperature_range", 1)])
     assert_same_rows(run.samples.read().select("row_num"), [(1,), (5,), (6,)])
-    assert run.columns.read().where("matches").count() == 10
+    assert run.columns.read().where("matches").count() == 13 and run.results.read().count() == 10
     assert run.check(loaded.staged.read(), "another load").results.read().isEmpty()
     with pytest.raises(ValueError):
         QualityRun(loaded, "../core")
@@ -115,6 +116,10 @@ def test_channels_keep_the_metrics_of_one_meter_apart(warehouse, example):
     etl.run_etl(warehouse, example, etl.RunOptions(meter_key=METER_BY_CHANNEL))
     assert warehouse.meters.read().count() == 6
     assert_same_rows(warehouse.daily_balance.read(), [*EXAMPLE_DAYS[:2], ("ДОМ_2", at("2025-04-04"), 8, 3, 0, 5)])
+    before = versions(warehouse)
+    with pytest.raises(ValueError, match="meter_key"):
+        etl.run_etl(warehouse, files_of(warehouse.spark, {"2025-04-06/a.csv": csv_file(supply("2025-04-06", "9"))}))
+    assert versions(warehouse) == before
 
 
 def test_a_run_stopped_after_every_write_in_turn_ends_like_an_unbroken_one(spark, warehouse, example, loaded):
@@ -142,6 +147,26 @@ def test_a_rehearsed_file_that_is_then_fixed_loads_in_its_fixed_form(spark, ware
     assert warehouse.daily_balance.read([date(2025, 4, 1)]).inputFiles() == first_day
 
 
+def test_a_rehearsal_does_not_decide_what_a_profiled_run_loads(spark, warehouse):
+    contents = {
+        "2025-04-05/a.csv": csv_file(supply("01.04.2025", "1")),
+        "2025-04-05/mended.csv": b"when,value,unit\n2025-04-02,2,m3",
+    }
+    profiled = etl.RunOptions(profile=SourceProfile({"when": "ts"}, day_first=True))
+    for options in (etl.RunOptions(dry_run=True), profiled, etl.RunOptions(["parse", "load"])):
+        etl.run_etl(warehouse, files_of(spark, contents), options)
+    assert_same_rows(warehouse.measurements.read().select("ts"), [(at("2025-04-01"),), (at("2025-04-02"),)])
+
+
+def test_a_load_whose_second_parse_is_rejected_is_never_loaded(spark, warehouse):
+    files = files_of(spark, {"2025-04-05/a.csv": csv_file(supply("04.13.2025", "1"))})
+    rehearsal = etl.run_etl(warehouse, files, etl.RunOptions(["ingest", "parse"]))
+    report = etl.reparse(warehouse, files, rehearsal.loads, SourceProfile(day_first=True)).report()
+    assert rows_of(report, "status", "rows_inserted") == [("rejected", 0)]
+    etl.run_etl(warehouse, options=etl.RunOptions(["load"]))
+    assert warehouse.staged.read().count() == 1 and "measurements" not in versions(warehouse)
+
+
 def test_steps_run_in_their_own_order_and_wait_for_each_other(warehouse, example):
     etl.run_etl(warehouse, example, etl.RunOptions(["parse"]))
     assert not versions(warehouse)
@@ -173,13 +198,17 @@ def test_mistyped_and_placeholder_years_do_not_stop_a_run(spark, warehouse):
     report = etl.run_etl(warehouse, files_of(spark, contents)).report()
     assert_same_rows(report.select("bad_rows", "rows_inserted"), [(0, 4), (2, 0)])
     assert_same_rows(warehouse.daily_balance.read().select("day"), [(at(day),) for day in days])
+    publishing.publish_features(warehouse)
+    assert warehouse.calendar.read().count() == 24 * len(days)
 
 
 def test_a_failed_publication_leaves_the_previous_one(spark, loaded):
+    publishing.publish(loaded)
     unreadable = loaded.measurements.read().withColumn("value", F.raise_error("disk failure").cast("double"))
     with pytest.raises(Exception, match="disk failure"):
         publishing.publish(Warehouse(spark, loaded.root, {"measurements": unreadable}), rebuild=True)
     assert_same_rows(loaded.daily_balance.read(), EXAMPLE_DAYS)
+    assert_same_rows(spark.newSession().table("daily_balance"), EXAMPLE_DAYS)
     assert_same_rows(daily_from_hourly(loaded.hourly_balance.read()), EXAMPLE_DAYS)
 
 
@@ -193,6 +222,8 @@ def test_impossible_requests_are_refused_before_any_write(warehouse, example):
         etl.RunOptions(["ingest", "transform"])
     with pytest.raises(ValueError, match="after the end"):
         etl.backfill(warehouse, FileArchive(example), date(2025, 4, 6), date(2025, 4, 5))
+    with pytest.raises(ValueError, match="needs the drop folder"):
+        etl.run_etl(warehouse, options=etl.RunOptions(["parse"], "some load"))
     with pytest.raises(FileNotFoundError, match=f"raw/{date.today()}"):
         etl.run_day(warehouse, FileArchive(example))
     assert not versions(warehouse)

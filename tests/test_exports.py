@@ -1,55 +1,82 @@
-"""Balances reach databases and CSV files intact. The database is embedded in the test's own JVM."""
+"""Results reach the catalog, databases and CSV files intact. The database is embedded in the test's own JVM."""
 
+from datetime import date
 from math import nan
 
 import pytest
 
 from meterlake import schemas
-from meterlake.jobs.publishing import export_monthly_report
+from meterlake.jobs.publishing import export_monthly_report, publish
 from meterlake.plans.scratch import materialize
-from meterlake.queries.balances import HOURLY_BALANCE_SQL, database_roundtrip
-from meterlake.sources.database import BalanceDatabase, embedded_url
+from meterlake.queries import balances, features
+from meterlake.queries.consumers import DATABASE_EXCHANGE_SQL, database_exchange
+from meterlake.sources.database import Database, embedded_url
 from meterlake.sources.datasets import CORE_TABLES
 from meterlake.sources.warehouse import warehouse_over
-from tests.support.builders import at, frame
+from tests.support.builders import at, frame, write_dataset
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 
 HOURS = [
     (None, at("1969-12-31 23:00"), 0.1, 0.2, 1e-300, 0.1 - 0.2),
     ("Дом 'с кавычкой' " * 4000, at("2025-10-26 01:00"), 1e300, 0.0, 0.0, 1e300),
-    ("", at("2025-10-26 00:00"), 1 / 3, 0.0, 0.0, 1 / 3),
+    ("", at("2025-10-26 00:00:00.000001"), 1 / 3, 0.0, 0.0, 1 / 3),
 ]
 
 
-def test_hourly_balances_survive_the_database(spark, small_data):
-    assert_matches_sql(database_roundtrip(spark, small_data), small_data, HOURLY_BALANCE_SQL)
+def test_the_views_give_any_session_the_rows_of_the_queries(spark, cluster_like, odd_data):
+    warehouse = warehouse_over(spark, odd_data, *CORE_TABLES)
+    warehouse.namespace, day = "city", [date(2025, 3, 25)]
+    warehouse.measurements.replace_days(warehouse.measurements.read(day), day)
+    publish(warehouse)
+    client = spark.newSession()
+    for view, sql in {
+        "measurements_flat": balances.MEASUREMENTS_FLAT_SQL,
+        "daily_balance": balances.DAILY_BALANCE_SQL,
+        "hourly_balance": balances.HOURLY_BALANCE_SQL,
+        "ml_daily_by_building": features.ML_DAILY_BY_BUILDING_SQL,
+        "ml_hourly_by_building": features.ML_HOURLY_BY_BUILDING_SQL,
+        "ml_hourly_by_district": features.ML_HOURLY_BY_DISTRICT_SQL,
+    }.items():
+        assert_matches_sql(client.sql(f"SELECT * FROM city.{view}"), odd_data, sql)
+
+
+def test_hourly_balances_survive_the_database(spark, scalable_plans, small_data):
+    assert_matches_sql(balances.database_roundtrip(spark, small_data), small_data, balances.HOURLY_BALANCE_SQL)
+
+
+def test_every_declared_table_survives_the_database(spark, scalable_plans, small_data):
+    assert_matches_sql(database_exchange(spark, small_data), small_data, DATABASE_EXCHANGE_SQL)
+
 
+def test_an_empty_table_is_accounted_for_and_an_unknown_one_refused(spark, tmp_path):
+    found = database_exchange(spark, write_dataset(tmp_path), tables=["itps"])
+    assert_same_rows(found, [("itps", name, 0, 0, 0, 0) for name in schemas.column_names(schemas.ITPS)])
+    with pytest.raises(ValueError, match="Unknown table"):
+        database_exchange(spark, str(tmp_path), tables=["itps; DROP TABLE meters"])
 
-def test_odd_rows_survive_being_written_twice(spark, cluster_like):
-    database = BalanceDatabase(embedded_url(spark), connections=3)
+
+def test_odd_rows_survive_being_written_twice_and_a_failed_write(spark, cluster_like):
+    table = Database(spark, embedded_url(spark), connections=3).table("hourly_balance")
     for _ in range(2):
-        database.write(frame(spark, schemas.HOURLY_BALANCE, HOURS))
-    assert sorted(rows_of(database.read(spark)), key=repr) == sorted(HOURS, key=repr)
+        table.write(frame(spark, schemas.HOURLY_BALANCE, HOURS))
+    with pytest.raises(Exception, match="outside the range"):
+        table.write(frame(spark, schemas.HOURLY_BALANCE, [HOURS[2], (*HOURS[0][:5], nan)]))
+    assert sorted(rows_of(table.read()), key=repr) == sorted(HOURS, key=repr)
 
 
 def test_rows_doubled_by_a_retried_task_are_noticed_and_rewritten(spark):
     doubled = []
 
-    class FlakyDatabase(BalanceDatabase):
-        def count(self, session):
+    class FlakyDatabase(Database):
+        def count(self, table):
             if not doubled:
-                doubled.append(materialize(spark.read.jdbc(self.url, self.table)))
-                doubled[0].write.jdbc(self.url, self.table, "append")
-            return super().count(session)
-
-    database = FlakyDatabase(embedded_url(spark))
-    database.write(frame(spark, schemas.HOURLY_BALANCE, HOURS))
-    assert_same_rows(database.read(spark), HOURS)
+                doubled.append(materialize(spark.read.jdbc(self.url, table)))
+                doubled[0].write.jdbc(self.url, table, "append")
+            return super().count(table)
 
-
-def test_a_value_that_the_database_cannot_hold_fails_the_write(spark):
-    with pytest.raises(Exception, match="outside the range"):
-        BalanceDatabase(embedded_url(spark)).write(frame(spark, schemas.HOURLY_BALANCE, [(*HOURS[0][:5], nan)]))
+    table = FlakyDatabase(spark, embedded_url(spark)).table("hourly_balance")
+    table.write(frame(spark, schemas.HOURLY_BALANCE, HOURS))
+    assert_same_rows(table.read(), HOURS)
 
 
 def test_the_monthly_export_holds_the_latest_report_only(spark, odd_data):
@@ -58,3 +85,4 @@ def test_the_monthly_export_holds_the_latest_report_only(spark, odd_data):
     warehouse.buildings.overwrite(warehouse.buildings.read().replace("AB1", ' Дом "А", 1 ').where("building_id < 'b3'"))
     report = export_monthly_report(warehouse)
     assert_same_rows(warehouse.monthly_report.read(), report)
+    assert spark.read.csv(f"{warehouse.root}/exports/monthly_balance", header=True).count() == report.count()

@@ -2,15 +2,19 @@
 
 from collections import Counter
 from datetime import date
+from itertools import groupby
 
 import pytest
 
 from meterlake.operators.parsing import LOCAL_OFFICES, ROLE_KEYWORDS
+from meterlake.operators.quality import NOT_NULL_COLUMNS
 from meterlake.queries import files, parsing, runs, staging, streams
 from tests.support import row_by_row
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.row_by_row import SequentialRun
 
+pytestmark = pytest.mark.usefixtures("scalable_plans")
+
 
 @pytest.fixture(params=["typical", "odd"])
 def dataset(request):
@@ -86,6 +90,35 @@ def test_dry_run(spark, odd_data):
     assert_same_rows(runs.etl_dry_run(spark, odd_data), expected)
 
 
+def test_parsing_again_under_a_profile(spark, dataset):
+    first, second = SequentialRun(dataset), SequentialRun(dataset, profile=LOCAL_OFFICES)
+    expected = []
+    for path, (status, _, bad_rows, staged) in second.outcomes.items():
+        times = [ts for (_, ts), (origin, _) in second.added.items() if origin == path]
+        staged = first.outcomes[path][3] if status == "rejected" else staged
+        span = min(times, default=None), max(times, default=None)
+        expected.append((path, first.outcomes[path][0], status, bad_rows, staged, len(times), *span))
+    assert_same_rows(runs.reparse_registered_loads(spark, dataset), expected)
+
+
+def test_validation_of_staged_files(spark, dataset):
+    expected = []
+    for path, rows in groupby(SequentialRun(dataset).staged, lambda row: row[0]):
+        readings = [(ts, meter, metric, value) for _, _, _, ts, _, _, meter, metric, value, _ in rows]
+        degrees = [value for _, _, metric, value in readings if metric in ("T1", "T2")]
+        copies = Counter(reading[:3] for reading in readings).values()
+        checks = {f"not_null_{name}": (len(readings), 0) for name in NOT_NULL_COLUMNS} | {
+            "unique_reading": (len(readings), sum(count for count in copies if count > 1)),
+            "temperature_range": (len(degrees), sum(not -20 <= value <= 150 for value in degrees)),
+            "non_negative": (0, 0),
+            "ordered_columns": (13, 0),
+        }
+        flagged = sum(not -50 <= value <= 200 for value in degrees)
+        verdict = not any(unexpected for _, unexpected in checks.values()), flagged
+        expected += [(path, name, *counts, counts[1] == 0, *verdict) for name, counts in checks.items()]
+    assert_same_rows(staging.validate_staged_files(spark, dataset), expected)
+
+
 def test_resumed_run(spark, odd_data):
     assert_same_rows(runs.etl_resume_after_stop(spark, odd_data), SequentialRun(odd_data).meter_summary())
 

@@ -8,15 +8,23 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from meterlake.operators.balances import hourly_balance
 from meterlake.plans.joins import join_lookup, join_summary
 from meterlake.plans.scratch import materialize, scratch_scope, shared_folder
 from meterlake.queries import balances, monitoring, parsing
 from meterlake.sources import sheets
 from meterlake.sources.database import configured_url
-from meterlake.sources.datasets import read_table
+from meterlake.sources.datasets import read_core, read_table
 from meterlake.sources.files import FileArchive, discover
 from meterlake.sources.warehouse import warehouse_over
 
+SPLIT_SMALL_SKEW = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    "spark.sql.shuffle.partitions": "64",
+}
+
 
 @pytest.fixture(autouse=True)
 def full_plan_text(configure):
@@ -40,6 +48,16 @@ def test_without_a_broadcast_a_balance_sums_each_meter_before_the_join(spark, cl
     assert re.search(r"HashAggregate\(keys=\[meter_id#\d+, day#\d+\], functions=\[partial_sum", plan)
 
 
+def test_at_scale_the_hourly_balance_shuffles_facts_twice_and_splits_a_hot_meter(spark, configure, small_data):
+    configure(SPLIT_SMALL_SKEW)
+    core = read_core(spark, small_data)
+    meter = F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 5000).cast("string"))
+    facts = spark.range(150_000).select(meter, F.timestamp_seconds("id"), F.sin("id")).toDF("meter_id", "ts", "value")
+    plan = final_plan(hourly_balance(core._replace(measurements=facts)))
+    assert "SortMergeJoin(skew=true)" in plan
+    assert plan.partition("Range (")[0].count("Exchange hashpartitioning") == 2
+
+
 def test_parsing_and_csv_decoding_never_leave_the_jvm(spark, cluster_like, medium_data):
     assert not re.search("Python|Arrow|Exchange", final_plan(parsing.parse_readings(spark, medium_data)))
     blocks = sheets.decode_csv(discover(read_table(spark, medium_data, "raw_files")))
@@ -54,19 +72,12 @@ def test_day_and_load_filters_reach_the_scan(spark, small_data):
     warehouse, day = warehouse_over(spark, small_data, "measurements", "parsed_readings"), date(2025, 3, 30)
     archive = FileArchive(read_table(spark, small_data, "raw_files"))
     assert "GreaterThanOrEqual(ts,2025-03-" in final_plan(warehouse.measurements.read([day]))
-    assert "GreaterThanOrEqual(file_path,raw/2025-03-30/)" in final_plan(archive.files([day]))
+    assert "GreaterThanOrEqual(file_path,raw/2025-03-30/)" in final_plan(archive.on_days([day]).files())
     assert "EqualTo(load_id,x)" in final_plan(warehouse.staged.read("x"))
 
 
 def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(spark, configure):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-            "spark.sql.shuffle.partitions": "64",
-        }
-    )
+    configure(SPLIT_SMALL_SKEW)
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000)
     rows = spark.range(150_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("value"))
     joined = join_lookup(rows, rows.groupBy("key").count(), "key")

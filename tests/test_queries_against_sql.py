@@ -5,6 +5,7 @@ import pytest
 from meterlake.queries import (
     balances,
     buildings,
+    consumers,
     features,
     files,
     loading,
@@ -25,6 +26,7 @@ SQL_OF_THE_SAME_NAME = {
 }
 CASES = {
     **SQL_OF_THE_SAME_NAME,
+    consumers.publish_catalog: consumers.PUBLISH_CATALOG_SQL,
     features.join_time_attributes: features.ML_HOURLY_BY_BUILDING_SQL,
     streams.stream_hourly_balance: balances.HOURLY_BALANCE_SQL,
     streams.stream_district_features: features.ML_HOURLY_BY_DISTRICT_SQL,
@@ -37,8 +39,9 @@ every_query = pytest.mark.parametrize("query", CASES, ids=lambda query: query.__
 
 
 @every_query
-def test_on_typical_data(spark, small_data, query):
+def test_on_typical_data(spark, scalable_plans, small_data, query):
     assert_matches_sql(query(spark, small_data), small_data, CASES[query])
+    assert scalable_plans()
 
 
 @every_query

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.builders import at, frame
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of
 
 SCHEMA = "load_id string, ts timestamp, value double"
 FIRST, SECOND, THIRD = (date(2025, 4, day) for day in (1, 2, 3))
@@ -95,3 +95,12 @@ def test_loads_are_replaced_cleared_and_read_one_by_one(spark, warehouse):
     assert values(table.read(loads("a", "b", "c", "d"))) == [4, 10, 200]
     assert [values(table.read(load)) for load in "abcdz"] == [[10], [], [4], [200], []]
     assert not any("00000001-replace-0/part" in file for file in table.read("d").inputFiles())
+
+    versions = table.loads().groupBy("load_id").agg(F.max("version"), F.max("as_of"))
+    table.compact()
+    assert_same_rows(table.loads(), versions)
+    assert [values(table.read(load)) for load in "abcdz"] == [[10], [], [4], [200], []]
+    assert all("-overwrite-" in file for read in (table.read("d"), table.loads()) for file in read.inputFiles())
+    assert len(table.unused_folders()) == 2
+    table.replace_loads(rows(spark, ("a", 1, 1000)), ["a", "c"])
+    assert values(table.read()) == [30, 200, 1000]
