@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from meterlake.llm.arrays import batch_parts, lists, offsets_of
 from meterlake.llm.tokenizing import ENCODED_BYTES, Vocabulary
 from meterlake.llm.workers import Batches, map_batches
+from meterlake.sources.catalog import quoted
 
 _TOKEN_COLUMNS = "shard int, shard_offset long, n_tokens long, ids array<int>"
 
@@ -98,8 +99,8 @@ def write_token_store(docs: DataFrame, path: str, vocabulary: Vocabulary, layout
     first, and equal ids sort by text. Other columns are kept in the struct `meta`, so their names cannot clash.
     No rows give a store without documents.
     """
-    others = docs.drop("doc_id", "text")
-    meta = [F.struct(*(others[place] for place in range(len(others.columns)))).alias("meta")] if others.columns else []
+    others = docs.drop("doc_id", "text").columns
+    meta = [F.struct(*map(quoted, others)).alias("meta")] if others else []
     # Texts are smaller than their ids, so they are sorted first and encoded on their way into the files.
     ordered = docs.select("doc_id", "text", *meta).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
 
