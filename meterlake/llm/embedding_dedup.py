@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from meterlake.llm.arrays import lists, structs
 from meterlake.llm.documents import unused_name
 from meterlake.llm.graph import components, lowest_reachable
-from meterlake.llm.workers import Arrays, map_column, map_groups
+from meterlake.llm.workers import Arrays, map_column, map_tiles, tile_sides
 from meterlake.plans.joins import join_lookup, join_summary
 from meterlake.plans.scratch import materialize, materialize_result
 
@@ -63,14 +63,13 @@ class SignHashing:
 
     def candidates(self, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The rows of a tile's two sides, and which of their pairs are close and have met in no earlier table."""
-        block, low, high = tile["block"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
-        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        left, right = tile_sides(tile)
         differing = np.zeros((len(left), len(right)), np.uint16)
         for word in _matrix(tile["signs"]).view(np.uint64).T:
             differing += np.bitwise_count(word[left, None] ^ word[right])
         expected = 64 * _FILTER_WORDS * math.acos(self.threshold) / math.pi
         close = differing <= expected + _FILTER_DEVIATIONS * math.sqrt(expected + 1)
-        if low == high:
+        if left[0] == right[0]:
             close &= left[:, None] < right
         if close.any():
             for code in _matrix(tile["earlier_codes"]).T:
@@ -179,22 +178,17 @@ def _links(originals: DataFrame, hashing: SignHashing, block_vectors: int) -> Da
     sketched = originals.withColumn("sketch", sketches)
     sketched = materialize(sketched.select(*originals.columns, "sketch.*", F.size("embedding").alias("dimension")))
     everywhere = sketched.drop("embedding", "copies").withColumn("table", F.explode(F.lit(list(range(hashing.tables)))))
-    wanted = _map_tiles(everywhere, with_close_partner, "id long, table int", block_vectors)
+    wanted = _within_buckets(everywhere, with_close_partner, "id long, table int", block_vectors)
     tables = wanted.groupBy("id").agg(F.collect_set("table").alias("table"))
     contenders = materialize(sketched.join(tables, "id")).withColumn("table", F.explode("table"))
-    return _map_tiles(contenders, verify, "id long, n_links long, root long", block_vectors)
+    return _within_buckets(contenders, verify, "id long, n_links long, root long", block_vectors)
 
 
-def _map_tiles(entries: DataFrame, function: Callable, schema: str, block_vectors: int) -> DataFrame:
-    """Split each bucket into blocks and run a function on every two of them, `low` and `high`, and on each alone."""
+def _within_buckets(entries: DataFrame, function: Callable, schema: str, block_vectors: int) -> DataFrame:
+    """Split each bucket into blocks and run a function on every two of them, and on each alone."""
     bucket = ["group", "dimension", "table", "code"]
     entries = entries.withColumns({"code": F.get("codes", "table"), "earlier_codes": F.slice("codes", 1, "table")})
     sizes = entries.groupBy(*bucket).agg(F.ceil(F.count("*") / block_vectors).cast("int").alias("blocks"))
     blocks = F.coalesce("blocks", F.lit(1))
-    tiled = (
-        join_summary(entries, sizes.where(F.col("blocks") > 1), bucket, "left")
-        .withColumn("block", F.pmod(F.hash("id"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    )
-    return map_groups(tiled.drop("codes", "blocks", "partner"), [*bucket, "low", "high"], function, schema)
+    sized = join_summary(entries.drop("codes"), sizes.where(F.col("blocks") > 1), bucket, "left")
+    return map_tiles(sized, bucket, F.pmod(F.hash("id"), blocks), blocks, function, schema)

@@ -42,29 +42,49 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema)
     return rows.mapInArrow(function, schema)
 
 
-def map_groups(
-    rows: DataFrame, key: list[str], function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema
+def map_tiles(
+    rows: DataFrame,
+    key: list[str],
+    block: Column,
+    partners: Column,
+    function: Callable[[pa.RecordBatch], pa.RecordBatch | None],
+    schema: str,
 ) -> DataFrame:
-    """Run a function over each group, which the caller must have bounded in size; None stands for no rows.
+    """Let the rows of each key meet in tiles of two blocks, so that no task holds a whole group.
 
-    Unlike applyInArrow, this sends many small groups to Python in one batch.
+    A row lies in the given `block`, which meets the first `partners` blocks. The function gets each tile of two or
+    more rows that has both its `tile_sides`, and may return None for no rows. Many small tiles share one batch.
     """
 
-    def each_group(batches: Batches) -> Batches:
-        held = []
+    def results(tiles: Iterable[pa.RecordBatch]) -> Batches:
+        found = (function(tile) for tile in tiles if len(tile) > 1 and all(map(len, tile_sides(tile))))
+        if kept := [result for result in found if result is not None]:
+            yield pa.concat_batches(kept)
+
+    def each_tile(batches: Batches) -> Batches:
+        unfinished = []
         for batch in batches:
-            batch = pa.concat_batches([*held, batch])
-            starts = [0, *(np.flatnonzero(np.diff(batch["key_hash"].to_numpy())) + 1).tolist()]
-            yield from merged(batch[start:stop] for start, stop in pairwise(starts))
-            held = [batch[starts[-1] :]]
-        yield from merged(held)
-
-    def merged(groups: Iterable[pa.RecordBatch]) -> Batches:
-        if results := [result for result in map(function, groups) if result is not None]:
-            yield pa.concat_batches(results)
-
-    ordered = rows.repartition(*key).sortWithinPartitions(*key)
-    return map_batches(ordered.withColumn("key_hash", F.xxhash64(*key)), each_group, schema)
+            batch = pa.concat_batches([*unfinished, batch])
+            starts = [0, *(np.flatnonzero(np.diff(batch["tile"].to_numpy())) + 1).tolist()]
+            yield from results(batch[start:stop] for start, stop in pairwise(starts))
+            unfinished = [batch[starts[-1] :]]
+        yield from results(unfinished)
+
+    tile = [*key, "low", "high"]
+    tiled = (
+        rows.withColumn("block", block)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .repartition(*tile)
+        .sortWithinPartitions(*tile)
+    )
+    return map_batches(tiled.withColumn("tile", F.xxhash64(*tile)), each_tile, schema)
+
+
+def tile_sides(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of a tile's lower and of its higher block; they are the same where a block meets itself."""
+    block = tile["block"].to_numpy()
+    return np.flatnonzero(block == tile["low"][0].as_py()), np.flatnonzero(block == tile["high"][0].as_py())
 
 
 def map_column(rows: DataFrame, column: str, function: Callable[[Arrays], Arrays], result_type: str) -> Column:
