@@ -82,14 +82,14 @@ def stored_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None
 
 
 def training_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """The documents packed into sequences of 1,024 byte-level tokens, with each piece's ids and their checksum."""
-    pieces = pack(docs, _vocabulary("byte_bpe_50k.json", 0, tokenizer_folder), SEQUENCE_TOKENS)
-    return pieces.select("doc_id", "start", "length", ids_crc32(pieces), "doc_tokens", "sequence_id", "offset", "ids")
+    """The documents packed into sequences of 1,024 byte-level tokens, with each piece's ids."""
+    return pack(docs, _vocabulary("byte_bpe_50k.json", 0, tokenizer_folder), SEQUENCE_TOKENS)
 
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
-    """Where every piece of every document lies in the packed training sequences."""
-    return training_pieces(read(spark, folder, "documents"), tokenizer_folder).drop("ids")
+    """Where every piece of every document lies in the packed training sequences, and the checksum of its ids."""
+    pieces = training_pieces(read(spark, folder, "documents"), tokenizer_folder)
+    return pieces.select("doc_id", "start", "length", ids_crc32(pieces), "doc_tokens", "sequence_id", "offset")
 
 
 def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:
