@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators import corrections, gating
+from meterlake.operators import corrections, gating, irregular
 from meterlake.operators.features import reading_times
 from meterlake.operators.parsing import GUESSED, READING_COLUMNS, SourceProfile, parse_rows, with_layout
 from meterlake.operators.profiling import first_date_cell, profile_sheets
@@ -27,6 +27,14 @@ def set_aside_unreadable(warehouse: Warehouse, blocks: DataFrame) -> DataFrame:
     return sheet_rows(blocks)
 
 
+def recover_readings(warehouse: Warehouse, all_sheets: DataFrame, profile: SourceProfile = GUESSED) -> DataFrame:
+    """Return the readings of sheets laid out for people, and count every other row in `skipped_rows` by its reason."""
+    judged = materialize(irregular.judge_rows(all_sheets, profile))
+    reasons = judged.dropna(subset="skipped").groupBy("file_path", "sheet", F.col("skipped").alias("reason"))
+    warehouse.skipped_rows.append(stamped(reasons.agg(F.count("*").alias("row_count"))))
+    return judged.where(F.isnull("skipped")).drop("skipped")
+
+
 def stage_deliveries(
     warehouse: Warehouse,
     source: FileSource,

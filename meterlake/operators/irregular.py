@@ -1,16 +1,19 @@
 """Recovering readings from workbooks laid out for people: titles, merged cells, totals, several sheets."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import parse_number
 from meterlake.functions.text import contains_any
-from meterlake.operators.parsing import GUESSED, READING_COLUMNS, ROLE_KEYWORDS, SourceProfile, parse_rows, with_layout
+from meterlake.operators import parsing
+from meterlake.operators.parsing import GUESSED, READING_COLUMNS, ROLE_KEYWORDS, SourceProfile, with_layout
 from meterlake.plans.joins import join_summary
 from meterlake.plans.scratch import materialize
 
 # Words that open a label in a totals row.
 TOTALS_LABEL = r"(?iU)\A\s*(?:итого?|всего|(?:sub|grand )?totals?)\b"
+# A column that is blank in this share of a sheet's readings leaves out repeats; rarer blanks are just gaps.
+DITTO_SHARE = 1 / 3
 
 _SHEET = ["file_path", "sheet"]
 
@@ -31,20 +34,27 @@ def find_headers(sheet_rows: DataFrame, profile: SourceProfile = GUESSED) -> Dat
     )
 
 
-def recover_readings(sheet_rows: DataFrame, profile: SourceProfile = GUESSED) -> DataFrame:
-    """The readings below each sheet's header, with their place in the workbook.
+def judge_rows(sheet_rows: DataFrame, profile: SourceProfile = GUESSED) -> DataFrame:
+    """Every row with its place in the workbook, and either its reading or the reason why it is `skipped`.
 
-    Sheets without a header hold notes and give nothing. Neither do totals, nor repeated headers,
-    signatures and other rows that lack a time or a value.
+    Where a sheet writes a time, code, metric or unit only when it changes, the blanks below take it over. A window
+    holds one sheet, which the format limits to about a million rows.
     """
     sheet_rows = materialize(sheet_rows)
-    body = join_summary(sheet_rows, find_headers(sheet_rows, profile), _SHEET).where(
-        F.col("sheet_row") > F.col("header_row")
-    )
-    labels = F.array(F.get("cells", 0), "building_text", "itp_text", "meter_text")
-    is_total = F.exists(labels, lambda label: label.isNotNull() & label.rlike(TOTALS_LABEL))
-    return (
-        parse_rows(body, profile)
-        .where(F.col("ts").isNotNull() & F.col("value").isNotNull() & ~is_total)
-        .select("file_path", "sheet", "sheet_name", "header_row", "sheet_row", *READING_COLUMNS)
+    texts = parsing.pick_cells(join_summary(sheet_rows, find_headers(sheet_rows, profile), _SHEET, "left"), profile)
+    repeatable = [name for name in parsing.TEXT_COLUMNS if name != "value_text"]
+    labels = F.array(F.get(F.array_compact("cells"), 0), *repeatable)
+    skipped = (
+        F.when(F.isnull("header_row"), "no header on the sheet")
+        .when(F.col("sheet_row") <= F.col("header_row"), "title or header")
+        .when(F.exists(labels, lambda label: label.rlike(TOTALS_LABEL)), "total")
+        .when(parse_number("value_text").isNull(), "no value")
     )
+    sheet, is_data, filled = Window.partitionBy(_SHEET), F.isnull("skipped"), {}
+    for name in repeatable:
+        blank_share = F.avg(F.when(is_data, F.isnull(name).cast("int"))).over(sheet)
+        above = F.last(F.when(is_data, F.col(name)), ignorenulls=True).over(sheet.orderBy("sheet_row"))
+        filled[name] = F.when(blank_share >= DITTO_SHARE, above).otherwise(F.col(name))
+    readings = parsing.convert_texts(texts.withColumn("skipped", skipped).withColumns(filled), profile)
+    reason = F.coalesce("skipped", F.when(F.isnull("ts"), "no time")).alias("skipped")
+    return readings.select("file_path", "sheet", "sheet_name", "header_row", "sheet_row", *READING_COLUMNS, reason)

@@ -4,8 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.jobs.staging import set_aside_unreadable
-from meterlake.operators.irregular import recover_readings
+from meterlake.jobs.staging import recover_readings, set_aside_unreadable
 from meterlake.sources import files, sheets
 from meterlake.sources.datasets import read_table
 from meterlake.sources.warehouse import warehouse_over
@@ -50,8 +49,9 @@ def unreadable_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_irregular_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    """The readings on all sheets of all workbooks, despite titles, merged cells and totals."""
-    return recover_readings(sheets.decode_all_sheets(_discovered(spark, folder)))
+    """The readings on all sheets of the regular and the printed workbooks, despite titles, merged cells and totals."""
+    delivered = read_table(spark, folder, "raw_files").unionByName(read_table(spark, folder, "irregular_files"))
+    return recover_readings(warehouse_over(spark, folder), sheets.decode_all_sheets(files.discover(delivered)))
 
 
 DISCOVER_FILES_SQL = r"""

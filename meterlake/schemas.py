@@ -24,6 +24,7 @@ INCIDENT_MARKS = "mark_id bigint, building_code string, incident_day date, kind
 # The tables of a dataset folder, by name.
 DATASET = {
     "raw_files": DELIVERED_FILES,
+    "irregular_files": DELIVERED_FILES,
     "raw_rows": SHEET_ROWS,
     "raw_readings": TYPED_READINGS,
     "load_registry": LOAD_REGISTRY,
@@ -50,6 +51,7 @@ READING_TIMES = (
 )
 FINISHED_LOADS = "load_id string, as_of bigint, inserted_at timestamp"
 UNREADABLE_FILES = "file_path string, error string, inserted_at timestamp"
+SKIPPED_ROWS = "file_path string, sheet int, reason string, row_count bigint, inserted_at timestamp"
 FAILED_LOADS = "load_id string, reason string, first_bad_row int, inserted_at timestamp"
 READING_VERSIONS = "load_id string, meter_code string, ts timestamp, value double, is_deleted boolean"
 

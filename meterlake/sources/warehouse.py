@@ -50,6 +50,7 @@ class Warehouse:
         self.accepted = self.load_table("quality/accepted_readings", schemas.CHECKED_READINGS)
         self.quarantine = self.load_table("quality/quarantined_readings", schemas.CHECKED_READINGS)
         self.unreadable_files = self.table("quality/unreadable_files", schemas.UNREADABLE_FILES)
+        self.skipped_rows = self.table("quality/skipped_rows", schemas.SKIPPED_ROWS)
         self.failed_replacements = self.table("quality/failed_replacements", schemas.FAILED_LOADS)
 
         self.buildings = self.table("core/buildings", f"{schemas.BUILDINGS}, {schemas.PROVENANCE}")

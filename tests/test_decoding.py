@@ -8,8 +8,7 @@ from random import Random
 import pytest
 
 from meterlake import schemas
-from meterlake.jobs.staging import set_aside_unreadable
-from meterlake.operators.irregular import recover_readings
+from meterlake.jobs.staging import recover_readings, set_aside_unreadable
 from meterlake.operators.parsing import SourceProfile, with_shared_layout
 from meterlake.queries.files import scan_irregular_sheets
 from meterlake.sources import sheets, xlsx
@@ -142,7 +141,7 @@ def test_files_in_the_top_folder_are_taken_on_request(spark, undated, expected):
     assert_same_rows(discover(files, undated).select("file_name"), [(name,) for name in expected])
 
 
-def test_irregular_workbook(spark):
+def test_irregular_workbook(spark, warehouse):
     header = ["Дата", "Дом", "Счетчик", "Значение", "Ед."]
     report = [
         ["Показания на дату: дата и значение"],
@@ -156,7 +155,7 @@ def test_irregular_workbook(spark):
         ["Всего", None, None, "7,5"],
     ]
     content = workbook(sheet_xml([["Дата"], ["2025-04-09"]]), sheet_xml(report, merged=["A1:E1", "B4:B5"]))
-    found = recover_readings(sheets.decode_all_sheets(delivered(spark, {"report.xlsx": content})))
+    found = recover_readings(warehouse, sheets.decode_all_sheets(delivered(spark, {"report.xlsx": content})))
     assert_same_rows(
         found.select("sheet_name", "header_row", "sheet_row", "ts", "building_code", "value"),
         [
@@ -165,6 +164,23 @@ def test_irregular_workbook(spark):
             ("Sheet 2", 3, 8, at("2025-04-03"), "ДОМ_2", 4),
         ],
     )
+    skipped = [(1, "no header on the sheet", 2), (2, "title or header", 2), (2, "total", 2), (2, "no value", 1)]
+    assert_same_rows(warehouse.skipped_rows.read().select("sheet", "reason", "row_count"), skipped)
+
+
+def test_cells_left_blank_as_repeats_are_filled_but_gaps_and_subtotals_are_not(spark, warehouse):
+    rows = [
+        [None, "date", "building", "metric", "value"],
+        [None, "2025-04-01", "A", "supply", "1"],
+        [None, None, "A", "return", "2"],
+        [None, "2025-04-09", "A", "Total", "3"],
+        [None, None, None, "t1", "4"],
+        [None, "2025-04-02", "A", "supply", "5"],
+    ]
+    content = workbook(sheet_xml(rows))
+    found = recover_readings(warehouse, sheets.decode_all_sheets(delivered(spark, {"print.xlsx": content})))
+    expected = [(1, "A", 1), (1, "A", 2), (1, "UNKNOWN", 4), (2, "A", 5)]
+    assert_same_rows(found.selectExpr("day(ts)", "building_code", "value"), expected)
 
 
 def test_irregular_scan_keeps_regular_readings_and_rescues_rejected_workbooks(spark, scalable_plans, medium_data):
@@ -172,7 +188,9 @@ def test_irregular_scan_keeps_regular_readings_and_rescues_rejected_workbooks(sp
     recovered = set(rows_of(scan_irregular_sheets(spark, medium_data).drop("sheet", "sheet_name", "header_row")))
     regular = {(path, row_num + 1, *row) for path, _, row_num, *row in run.staged if path.lower().endswith(".xlsx")}
     assert regular < recovered
-    assert {run.outcomes[row[0]][0] for row in recovered - regular} == {"rejected"}
+    origins = {file["file_path"]: "printed" for file in row_by_row.read(medium_data, "irregular_files")}
+    origins |= {path: status for path, (status, *_) in run.outcomes.items()}
+    assert {origins[row[0]] for row in recovered - regular} == {"rejected", "printed"}
 
 
 def test_a_real_folder_gives_what_was_saved_in_it_and_the_reason_for_hidden_names(spark, odd_data, tmp_path):
