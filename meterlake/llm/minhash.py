@@ -4,7 +4,8 @@
 2. Each bucket's lowest document is the centre of a star, so a bucket of n yields n - 1 candidates however large it
    is. Candidates are confirmed on their full shingle sets, and the links are closed into components.
 3. A star misses the link between two members that both differ from its centre. So where a bucket still spans
-   several components, those members that exact bounds cannot rule out become centres as well.
+   several components, those members that exact bounds cannot rule out become centres as well. Their stars are
+   evaluated inside tasks, in tiles of bounded size, and only the links that join components come out.
 
 The components are therefore those that comparing all pairs of every bucket would give.
 """
@@ -17,18 +18,20 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.arrays import PART_BYTES, batch_parts, blocks, byte_lengths, lists, mix, owners, utf8
+from meterlake.llm.arrays import PART_BYTES, batch_parts, blocks, byte_lengths, lists, mix, offsets_of, owners, utf8
 from meterlake.llm.documents import unused_name
 from meterlake.llm.graph import components
 from meterlake.llm.shingles import Shingles
-from meterlake.llm.workers import Batches, map_batches
+from meterlake.llm.workers import Batches, map_batches, map_tiles, tile_sides
 from meterlake.plans.joins import join_lookup, join_summary
 from meterlake.plans.scratch import materialize, materialize_result
 from meterlake.plans.sizing import spread
 
+BLOCK_SHINGLES = 200_000
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -127,7 +130,7 @@ def _roots(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> Data
     hopeful = _hopeful_members(members.drop("centre"), roots, texts, similarity)
     if hopeful.isEmpty():
         return roots
-    more_links = materialize(_confirmed(_further_stars(hopeful, similarity), texts, similarity))
+    more_links = materialize(_links_of_further_stars(_neighbourhoods(hopeful, similarity), texts, similarity))
     return roots if more_links.isEmpty() else components(roots.union(more_links))
 
 
@@ -193,21 +196,49 @@ def _hopeful_members(members: DataFrame, roots: DataFrame, texts: DataFrame, sim
     return materialize(unsettled.join(bounds.where(similarity.reached(shared, F.col("size"), shared)), "doc_id"))
 
 
-def _further_stars(hopeful: DataFrame, similarity: Similarity) -> DataFrame:
-    """Candidates between components. A bucket's largest component needs no centres, so it is never paired up."""
-
-    def could_link(shared: Column, other_size: str) -> Column:
-        return similarity.reached(shared, F.col("size"), F.col(other_size))
-
-    parts = hopeful.groupBy("bucket", "component").agg(F.count("*").alias("members"), F.min("size").alias("size"))
-    buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("members", "component"))["component"].alias("largest"), F.min("size").alias("least_size")
+def _neighbourhoods(hopeful: DataFrame, similarity: Similarity) -> DataFrame:
+    """Merge the mixed buckets that have the same lowest component, so that members meet once and not once per band."""
+    buckets = hopeful.groupBy("bucket").agg(
+        F.min("component").alias("neighbourhood"), F.max("component").alias("highest"), F.min("size").alias("least")
+    )
+    members = join_summary(hopeful, buckets.where(F.col("neighbourhood") < F.col("highest")), "bucket")
+    could_link = similarity.reached(F.col("shared"), F.col("size"), F.col("least"))
+    return materialize(members.where(could_link).select("neighbourhood", "doc_id", "component", "size").distinct())
+
+
+def _links_of_further_stars(neighbours: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links between components. A neighbourhood's largest one needs no centres, so it is never compared with itself."""
+
+    def joined_components(tile: pa.RecordBatch) -> pa.RecordBatch:
+        shingles, (centres, members) = Shingles(tile["text"], similarity.shingle_words), tile_sides(tile)
+        numbers = pc.dictionary_encode(shingles.numbers())
+        sets = shingles.sets(numbers.indices.to_numpy().astype(np.intp))
+        sizes = np.array([len(sets[member]) for member in members])
+        held, starts = np.concatenate([sets[member] for member in members]), offsets_of(sizes)[:-1]
+        ids, component = np.unique(tile["component"].to_numpy(), return_inverse=True)
+        root, in_centre = np.arange(len(ids)), np.zeros(len(numbers.dictionary), np.int32)
+        for centre in centres:
+            in_centre[sets[centre]] = 1
+            shared = np.add.reduceat(in_centre[held], starts, dtype=np.int64)
+            in_centre[sets[centre]] = 0
+            star = root[component[[centre, *members[similarity.reached(shared, sizes, len(sets[centre]))]]]]
+            root[np.isin(root, star)] = star.min()
+        return pa.record_batch({"node": ids, "root": ids[root]}).filter(ids != ids[root])
+
+    weights = neighbours.groupBy("neighbourhood", "component").agg(F.sum("size").alias("weight"))
+    shapes = weights.groupBy("neighbourhood").agg(
+        F.max(F.struct("weight", "component"))["component"].alias("largest"),
+        F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_SHINGLES).alias("centre_blocks"),
+        F.ceil(F.max("weight") / BLOCK_SHINGLES).alias("other_blocks"),
     )
-    outsiders = join_summary(hopeful, buckets, "bucket").where(F.col("component") != F.col("largest"))
-    centres = outsiders.where(could_link(F.col("shared"), "least_size"))
-    centres = materialize(centres.select("bucket", F.struct("doc_id", "component", "size", "shared").alias("hub")))
-    pairs = join_lookup(hopeful, centres, "bucket").where(
-        (F.col("component") != F.col("hub.component")) & could_link(F.least("shared", "hub.shared"), "hub.size")
+    centre_blocks, other_blocks, draw = F.col("centre_blocks"), F.col("other_blocks"), F.xxhash64("doc_id")
+    is_centre = F.col("component") != F.col("largest")
+    shaped = join_summary(neighbours, shapes.where(centre_blocks > 0), "neighbourhood")
+    return map_tiles(
+        join_lookup(shaped, texts, "doc_id"),
+        ["neighbourhood"],
+        F.when(is_centre, F.pmod(draw, centre_blocks)).otherwise(centre_blocks + F.pmod(draw, other_blocks)),
+        F.when(is_centre, centre_blocks + other_blocks).otherwise(centre_blocks),
+        joined_components,
+        "node long, root long",
     )
-    ends = "doc_id", "hub.doc_id"
-    return pairs.select(F.greatest(*ends).alias("doc_id"), F.least(*ends).alias("centre")).distinct()

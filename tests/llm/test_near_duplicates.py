@@ -84,19 +84,21 @@ def test_groups_of_texts_equal_those_of_all_pairs(spark, shuffled):
 
 
 def test_links_beside_a_stars_centre_are_found_without_pairing_the_bucket(spark, shuffled, monkeypatch):
-    sketches, confirmed, compared = minhash._sketches, minhash._confirmed, []
+    sketches, further, compared = minhash._sketches, minhash._links_of_further_stars, []
 
-    def counted(candidates, *rest):
-        compared.append(candidates.count())
-        return confirmed(candidates, *rest)
+    def noted(neighbours, *rest):
+        compared.extend(doc for (doc,) in rows_of(neighbours, "doc_id"))
+        return further(neighbours, *rest)
 
     monkeypatch.setattr(minhash, "_sketches", lambda *given: sketches(*given).withColumn("buckets", F.lit([1])))
-    monkeypatch.setattr(minhash, "_confirmed", counted)
-    rows = [(doc, prose("boilerplate", 60) + "".join(f" own{doc}-{word}" for word in range(9))) for doc in range(200)]
+    monkeypatch.setattr(minhash, "_links_of_further_stars", noted)
+    monkeypatch.setattr(minhash, "BLOCK_SHINGLES", 300)
+    rows = [(doc, prose("boilerplate", 60) + "".join(f" own{doc}-{word}" for word in range(20))) for doc in range(200)]
+    rows += [(400 + doc, edited(prose("cloud", 60), 2 + doc % 8, doc)) for doc in range(80)]
     # The first pair shares exactly 80 percent, and the second one shingle less.
     rows += [(300, "a b c d"), (301, "a b c d e"), (302, "p q r"), (303, "p q r s"), (304, rows[150][1] + " more")]
     assert_same_rows(near_duplicates(documents(spark, rows), Similarity(1)), all_pairs_of_texts(rows, 1))
-    assert sum(compared) < 2 * len(rows)
+    assert [doc for doc in compared if doc < 200] == [150]
 
 
 def test_text_duplicates_of_a_dataset_equal_their_sql(spark, scalable_plans, medium_data):
