@@ -9,14 +9,17 @@ from meterlake.plans.sizing import fits_broadcast, measured
 
 
 def join_lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Broadcast `table` if it is small enough; otherwise shuffle so that hot keys can be split.
+    """Broadcast `table` if it is small enough; otherwise shuffle so that hot keys can be split."""
+    key = [key] if isinstance(key, str) else list(key)
+    return rows.join(F.broadcast(table), key, how) if fits_broadcast(table) else join_splittable(rows, table, key, how)
+
 
-    Adaptive execution splits a skewed join only if both sides are freshly shuffled and no later step
-    relies on the join's partitioning. Joining on an extra column, dropped at once, ensures both.
+def join_splittable(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join in which adaptive execution can split hot keys.
+
+    It does that only if both sides are freshly shuffled and no later step relies on the join's partitioning.
+    Joining on an extra column, dropped at once, ensures both.
     """
-    key = [key] if isinstance(key, str) else list(key)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
     left, right = (side.withColumn("route", F.hash(*key)) for side in (rows, table))
     return left.join(right, [*key, "route"], how).drop("route")
 
