@@ -11,8 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterlake.llm.arrays import batch_parts, lists, offsets_of, owners
@@ -112,18 +112,20 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, capacity: int, max_padding: fl
         raise ValueError("A sequence holds at least one token")
 
     def pack_partition(batches: Batches) -> Batches:
-        next_id = TaskContext.get().partitionId() << 32
+        packed = 0
         for part in batch_parts(batches, ENCODED_BYTES):
             ids, offsets = vocabulary.encode(part["text"])
             documents = [Piece(length, row, 0) for row, length in enumerate(np.diff(offsets).tolist())]
             groups = math.ceil(len(documents) / DOCUMENTS_PER_GROUP)
             for group in range(groups):
                 sequences = plan_sequences(documents[group::groups], capacity, max_padding)
-                yield _piece_rows(sequences, next_id, part["doc_id"], ids, offsets)
-                next_id += len(sequences)
+                first_id = (part["partition"][0].as_py() << 32) + packed
+                yield _piece_rows(sequences, first_id, part["doc_id"], ids, offsets)
+                packed += len(sequences)
 
     ordered = spread(docs.select("doc_id", "text")).sortWithinPartitions("doc_id", "text")
-    return map_batches(ordered, pack_partition, StructType([ordered.schema[0], *StructType.fromDDL(_PIECE_COLUMNS)]))
+    schema = StructType([ordered.schema[0], *StructType.fromDDL(_PIECE_COLUMNS)])
+    return map_batches(ordered.withColumn("partition", F.spark_partition_id()), pack_partition, schema)
 
 
 def _piece_rows(

@@ -71,6 +71,12 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(text))
 
 
+def shingle_set(text: str | None, width: int) -> set:
+    """The distinct runs of so many words, or the whole of a shorter text."""
+    words = words_of(text)
+    return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, 1))} - {()}
+
+
 _tokenizer = cache(Tokenizer.from_str)
 
 

@@ -21,19 +21,14 @@ from tests.llm.corpus import (
     odd_rows,
     prose,
     run_sql,
+    shingle_set,
     stored_rows,
     with_clashing_columns,
-    words_of,
 )
 from tests.support.builders import frame
 from tests.support.compare import assert_same_rows, rows_of
 
 
-def shingle_set(text: str | None, width: int) -> set:
-    words = words_of(text)
-    return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, 1))} - {()}
-
-
 def all_pairs_of_texts(rows, width: int) -> list[tuple]:
     sets = [(doc, shingle_set(text, width)) for doc, text in rows]
     linkable = [(doc, own) for doc, own in sets if own and doc is not None]

@@ -141,7 +141,7 @@ def assert_gapless(pieces: pa.Table, capacity: int) -> int:
 
 
 def test_odd_rows_are_packed_whole(spark, shuffled, byte_vocabulary):
-    pieces = pack(with_clashing_columns(documents(spark, odd_rows())), byte_vocabulary, 128).toArrow()
+    pieces = pack(with_clashing_columns(documents(spark, odd_rows())), byte_vocabulary, 128).coalesce(1).toArrow()
     assert_gapless(pieces, 128)
     found = rows_of(pieces, "doc_id", "doc_tokens", "start", "ids")
     whole = [(doc, library_ids(byte_vocabulary, text)) for doc, text in odd_rows()]
