@@ -84,7 +84,7 @@ class Warehouse:
         return [member for member in vars(self).values() if isinstance(member, BatchFolder)]
 
     def compact(self) -> list[str]:
-        """Merge the many small writes of every table, and list the folders that nothing needs any more."""
+        """Merge the many small writes of every table, and list the folders that the next views will not need."""
         for table in self.tables():
             table.compact()
         return [folder for table in (*self.tables(), self.monthly_report) for folder in table.unused_folders()]
