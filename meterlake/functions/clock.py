@@ -63,6 +63,18 @@ def within_days(ts: Column | str, first: date, last: date) -> Column:
     return (instant >= start) & (instant < end)
 
 
+def on_calendar(ts: Column | str) -> Column:
+    """The instant if it lies in the years 1 to 9999, otherwise null.
+
+    Each margin overflows a 64-bit integer just beyond its end of the calendar. Unlike two comparisons, that
+    evaluates a costly expression only once.
+    """
+    above = 2**63 - (_day_number(date.max) + 1) * DAY
+    below = 2**63 + _day_number(date.min) * DAY
+    not_too_late = F.try_add(F.unix_micros(ts), F.lit(above)) - above
+    return F.timestamp_micros(F.try_subtract(not_too_late, F.lit(below)) + below)
+
+
 def falls_on(ts: Column | str, days: Collection[date]) -> Column:
     """Whether an instant lies on one of the UTC days."""
     if not days:

@@ -1,11 +1,9 @@
 """Reading typed dates and times of mixed formats as instants."""
 
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterlake.functions.clock import within_days
+from meterlake.functions.clock import on_calendar
 from meterlake.functions.text import strip
 
 _YEAR = r"(?!0000)\d{4}"
@@ -40,6 +38,5 @@ def parse_timestamp(text: Column | str, zone: str = "UTC", day_first: bool = Fal
         spelled = F.regexp_replace(spelled, pattern, replacement)
     # Workbook date cells and most exports lack nothing but the zone, and skip the rewrites.
     direct = F.when(F.rlike(text, F.lit(_COMPLETE_LOCAL)), F.concat(text, F.lit(suffix)))
-    instant = direct.otherwise(spelled).try_cast("timestamp_ltz")
     # An offset can push a placeholder such as 0001-01-01 off the calendar, where no day could hold it.
-    return F.when(within_days(instant, date.min, date.max), instant)
+    return on_calendar(direct.otherwise(spelled).try_cast("timestamp_ltz"))

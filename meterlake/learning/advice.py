@@ -23,7 +23,7 @@ PERSISTENT_SHARE = 0.5
 # The risk from which a building is listed even without a finding.
 NOTABLE_RISK = 0.25
 # A day has been reported once it has this share of the buildings of the best covered day.
-BROAD_COVERAGE = 0.5
+BROAD_COVERAGE = 1 / 3
 
 ACTIONS = {
     "possible_leak": "Inspect the hot water circuit for a leak.",
@@ -59,7 +59,7 @@ def recommend(store: ModelStore, core: Core, marks: DataFrame, day: date | None
         last, later = last_reported_day(core)
         day = last + timedelta(days=1) if last else date.today()
         if later:
-            log.warning("%d readings are dated after %s, the last day that most buildings reported", later, last)
+            log.warning("%d readings are dated after %s, the last broadly reported day", later, last)
     signals = daily_signals(core, day).where(F.col("day") < day)
     recent_signals = signals.where(F.col("day") >= day - LOOKBACK)
     upcoming = recent_signals.select("building_code", F.lit(day).alias("day"))

@@ -42,11 +42,13 @@ def test_timestamps(spark, cluster_like):
         "13.04.2025": "2025-04-13",
         "4/9/2025 7:05": "2025-04-09 07:05",
         "1500-01-01": "1500-01-01",
+        "0001-01-01T03:00+03:00": "0001-01-01",
+        "9999-12-31 23:59:59.999999": "9999-12-31 23:59:59.999999",
     }
     junk = [
         *("31.02.2025", "13.13.2025", "0.1.2025", "20250229", "0000-01-01", "2025-04-01 24:00", "2025-04-01 10:00:60"),
         *("2025-04-01 10:00+18:01", "2025-04-01 10:00+03:60", "2025-04-01Z", "2025-4-1", "2025-04-01 10:00:00.1234567"),
-        *("0001-01-01T00:00+03:00", "9999-12-31 23:00-05:00"),
+        *("0001-01-01T02:59:59.999999+03:00", "9999-12-31 23:00-01:00"),
         *("1.4/2025", "1.4.25", "10:30", "45760", "2025", "today", "", None),
     ]
     assert_maps(spark, parse_timestamp, {text: at(meant) for text, meant in valid.items()} | dict.fromkeys(junk))
