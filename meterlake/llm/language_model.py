@@ -152,8 +152,7 @@ def fit_language_model(
     # Each symbol keeps one smoothing share for words that training never saw.
     mass = _symbol_mass(counts, symbols) + SMOOTHING * (np.arange(len(symbols)) >= len(symbols.words) * bool(n_tokens))
     network = WordNetwork.untrained(mass)
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
-    warm_up = docs.where(draw * n_tokens < warm_up_tokens).select("text").repartition(1)
+    warm_up = docs.select("text").sample(warm_up_tokens / max(n_tokens, warm_up_tokens, 1), seed=0).repartition(1)
     network = _trained(network, warm_up.sortWithinPartitions(F.xxhash64("text")), symbols, lanes=32, rate=0.01)
     for epoch in range(epochs):
         network = _trained(network, texts, symbols, lanes=384, rate=0.004 / (1 + epoch))
