@@ -26,7 +26,7 @@ from meterlake.llm.documents import unused_name
 from meterlake.llm.graph import components
 from meterlake.llm.shingles import Shingles
 from meterlake.llm.workers import Batches, map_batches, map_tiles, tile_sides
-from meterlake.plans.joins import join_lookup, join_summary
+from meterlake.plans.joins import join_lookup, join_splittable, join_summary
 from meterlake.plans.scratch import materialize, materialize_result
 from meterlake.plans.sizing import spread
 
@@ -115,16 +115,19 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _roots(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """`node` and `root` for every document that is not the lowest of its component."""
+    """`node` and `root` for every document that is not the lowest of its component.
+
+    Copies, centres and candidates grow with the corpus, so they are never broadcast and one plan serves every size.
+    """
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     copies = _stars(linkable.select("digest", "doc_id"), "digest")
-    originals = linkable.join(copies, ["doc_id", "digest"], "left_anti")
+    originals = linkable.join(copies.hint("merge"), ["doc_id", "digest"], "left_anti")
     members = _stars(originals.select(F.explode("buckets").alias("bucket"), "doc_id"), "bucket")
     candidates = materialize(members.select("doc_id", "centre").distinct())
 
     # The only time that the corpus is joined; all further steps see just the texts that share a bucket.
     involved = materialize(candidates.select(F.explode(F.array("doc_id", "centre")).alias("doc_id")).distinct())
-    texts = materialize(_texts(docs).join(involved, "doc_id", "left_semi").distinct())
+    texts = materialize(_texts(docs).join(involved.hint("shuffle_hash"), "doc_id", "left_semi").distinct())
     roots = components(_confirmed(candidates, texts, similarity).unionByName(copies.drop("digest")))
 
     hopeful = _hopeful_members(members.drop("centre"), roots, texts, similarity)
@@ -137,8 +140,8 @@ def _roots(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> Data
 def _stars(members: DataFrame, key: str) -> DataFrame:
     """Every row but the lowest of its key, with that lowest id as `centre`. No key is gathered in one task."""
     ends = members.groupBy(key).agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("highest"))
-    centres = materialize(ends.where(F.col("centre") < F.col("highest")).drop("highest"))
-    return materialize(join_lookup(members, centres, key).where(F.col("doc_id") != F.col("centre")))
+    centres = ends.where(F.col("centre") < F.col("highest")).drop("highest").hint("merge")
+    return materialize(join_splittable(members, centres, [key]).where(F.col("doc_id") != F.col("centre")))
 
 
 def _confirmed(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
