@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from meterlake.llm.arrays import strings, utf8
 from meterlake.llm.workers import Arrays, map_column
 
-REMEMBERED_WORDS = 600_000
+REMEMBERED_BYTES = 6 << 20
 WORDS_PER_CALL = 2_000
 ENCODED_BYTES = 6 << 20
 
@@ -39,6 +39,8 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and their offsets. A null is an empty text."""
         ids, offsets = _encoder(self.definition).encode(texts)
+        # The allocator would keep the large hash table's pages, in every worker of the executor.
+        pa.default_memory_pool().release_unused()
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
 
@@ -92,7 +94,8 @@ class _Encoder:
         unseen = range(len(self.words), len(coded.dictionary), WORDS_PER_CALL)
         answers = (self._ask(coded.dictionary[at : at + WORDS_PER_CALL].to_pylist()) for at in unseen)
         known = pa.concat_arrays([self.ids, *answers])
-        keep = len(known) if len(known) <= REMEMBERED_WORDS else REMEMBERED_WORDS * 3 // 4
+        # The words that came first are on average the most frequent, so it is the latest that are forgotten.
+        keep = np.searchsorted(utf8(coded.dictionary)[1], REMEMBERED_BYTES, "right") - 1
         self.words, self.ids = coded.dictionary[:keep], known[:keep]
         ids = known.take(coded.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]

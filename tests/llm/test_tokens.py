@@ -48,7 +48,7 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(byte_vocabulary, word
 
 
 def test_forgetting_words_changes_no_ids(byte_vocabulary, monkeypatch):
-    monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 400)
     for seed in range(4):
         assert_encodes_like_the_library(byte_vocabulary, [prose(seed, 300)])
 
