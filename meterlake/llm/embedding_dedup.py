@@ -28,8 +28,9 @@ from meterlake.plans.scratch import materialize, materialize_result
 
 BLOCK_VECTORS = 1024
 
-_BUCKET_VECTORS = 64
-_TABLE_BITS = range(6, 19)
+# Comparing signs within a bucket of this size costs about as much as shuffling them there.
+_BUCKET_VECTORS = 512
+_TABLE_BITS = range(6, 28)
 _FILTER_WORDS = 4
 _FILTER_DEVIATIONS = 6
 
