@@ -175,6 +175,11 @@ def test_peer_groups_are_tight_and_their_distances_true(spark, warehouse, large_
     assert sum(row[3] ** 2 for row in rows) < 0.15 * sum(dist(own, overall) ** 2 for own in shape.values())
 
 
+def test_peer_groups_of_a_small_dataset_name_each_building_once(spark, small_data):
+    rows = rows_of(models.cluster_consumption_profiles(spark, small_data), "building_code", "cluster")
+    assert rows and len(dict(rows)) == len(rows) and {cluster for _, cluster in rows} <= {0, 1, 2, 3}
+
+
 def test_advice_names_each_planted_fault_and_spares_the_sound_building(spark, tmp_path, caplog):
     faults = {"SOUND": {}, "LEAKY": {"SUPPLY": 1.0}, "COLD": {"T2": 8.0}, "STUCK": {}, "MENDED": {"SUPPLY": 1.0}}
     usual = {"SUPPLY": 6.0, "RETURN": 4.0, "CONSUMPTION": 2.0, "T1": 60.0, "T2": 40.0}
