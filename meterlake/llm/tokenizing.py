@@ -1,6 +1,7 @@
 """Encoding whole texts with a `tokenizers` vocabulary, asking the library only about words not seen before."""
 
 import os
+import re
 import zlib
 from dataclasses import dataclass
 from functools import lru_cache
@@ -13,12 +14,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from tokenizers import Tokenizer
 
-from meterlake.llm.arrays import strings, utf8
+from meterlake.llm.arrays import lists, strings, utf8
 from meterlake.llm.workers import Arrays, map_column
 
-REMEMBERED_BYTES = 6 << 20
+REMEMBERED_BYTES = 8 << 20
 WORDS_PER_CALL = 2_000
-ENCODED_BYTES = 6 << 20
+WORDS_PER_LINE = 50
+ENCODED_BYTES = 8 << 20
 
 # Made-up text with every kind of place at which `_word_starts` cuts or must not cut.
 _PROBE = "It's  a test,\nof Café.\n\n 12.5, x...   y\tz  (end) .a ,b.\r\n"
@@ -56,6 +58,15 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return starts
 
 
+def _separator(tokenizer: Tokenizer) -> str | None:
+    """A special token, such as <|end|>, that can neither overlap nor alter the text on either side of it."""
+    for token in tokenizer.get_added_tokens_decoder().values():
+        is_plain = token.special and not (token.normalized or token.lstrip or token.rstrip or token.single_word)
+        if is_plain and re.fullmatch("<[^<>]+>", token.content):
+            return token.content
+    return None
+
+
 class _Encoder:
     """A tokenizer with a bounded memory of the ids of words.
 
@@ -68,6 +79,7 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.separator = _separator(self.tokenizer)
         self.words, self.ids = pa.array([], pa.large_string()), self._ask([])
         by_word, _ = self._encode_by_word(pa.array([_PROBE]))
         self.splits_words = by_word.tolist() == self._ask([_PROBE])[0].as_py()
@@ -82,6 +94,18 @@ class _Encoder:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
+    def _ask_together(self, words: list[str]) -> pa.ListArray:
+        """`_ask` for many short texts. The library encodes what lies between special tokens apart, and more cheaply."""
+        if self.separator:
+            firsts = range(0, len(words), WORDS_PER_LINE)
+            lines = [self.separator.join([*words[at : at + WORDS_PER_LINE], ""]) for at in firsts]
+            ids = self._ask(lines).values.to_numpy()
+            ends = np.flatnonzero(ids == self.tokenizer.token_to_id(self.separator))
+            # There are more ends than words if one of them holds the separator itself.
+            if len(ends) == len(words):
+                return lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+        return self._ask(words)
+
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = utf8(texts)
         if not len(data):
@@ -92,7 +116,7 @@ class _Encoder:
         # The remembered words come first, so they keep their places in the joint dictionary.
         coded = pc.dictionary_encode(pa.chunked_array([self.words, strings(data, cuts)])).chunks[-1]
         unseen = range(len(self.words), len(coded.dictionary), WORDS_PER_CALL)
-        answers = (self._ask(coded.dictionary[at : at + WORDS_PER_CALL].to_pylist()) for at in unseen)
+        answers = (self._ask_together(coded.dictionary[at : at + WORDS_PER_CALL].to_pylist()) for at in unseen)
         known = pa.concat_arrays([self.ids, *answers])
         # The words that came first are on average the most frequent, so it is the latest that are forgotten.
         keep = np.searchsorted(utf8(coded.dictionary)[1], REMEMBERED_BYTES, "right") - 1
