@@ -29,6 +29,28 @@ MIN_KEY_BYTES = 16
 DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 MONTHS = "January February March April May June July August September October November December".split()
 
+# The countries whose IBANs have each length (ISO 13616).
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
 
 @dataclass(frozen=True)
 class Cipher:
@@ -173,11 +195,19 @@ def _date(value: str, cipher: Cipher) -> str | None:
 
 
 _MONTH = f"(?:{'|'.join(MONTHS)})"
+# Only its length tells an IBAN from an amount or a word in capitals after it; other countries' ends are guessed.
+_IBAN_OF_KNOWN_LENGTH = "|".join(
+    rf"(?:{'|'.join(countries.split())})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in IBAN_LENGTHS.items()
+)
 
 # Each kind's written forms, and the function that validates a match and gives its pseudonym or None.
 KINDS: dict[str, tuple[str, Callable[[str, Cipher], str | None]]] = {
     "email": (r"[A-Za-z0-9][\w.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    "iban": (r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?", _iban),
+    "iban": (
+        rf"(?=[A-Z][A-Z]\d\d)(?:{_IBAN_OF_KNOWN_LENGTH}|\w{{4}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?\d{{1,3}})?)",
+        _iban,
+    ),
     "ipv4": (r"(?<!\d\.)(?:\d{1,3}\.){3}\d{1,3}(?!\.\d)", _ipv4),
     "date": (
         r"\d{4}[-/]\d{2}[-/]\d{2}|\d{1,2}\.\d{1,2}\.\d{4}|\d{1,2}/\d{1,2}/\d{4}"

@@ -65,6 +65,15 @@ def test_a_value_changes_within_its_format_and_comes_back(value, kind):
     assert renamed(renamed(value), step=-1) == value
 
 
+@pytest.mark.parametrize(
+    "iban", ["BE68 5390 0754 7034", "AT611904300234573201", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+)
+@pytest.mark.parametrize("after", ["100 EUR", "BANK", "2024-02-29", "4111 1111 1111 1111"])
+def test_what_follows_an_iban_is_not_taken_for_part_of_it(iban, after):
+    assert renamed(iban) != iban
+    assert renamed(f"{iban} {after}") == f"{renamed(iban)} {renamed(after)}"
+
+
 def test_pseudonyms_are_valid_values():
     assert passes_luhn(renamed("4111111111111111"))
     iban = renamed("GB82WEST12345698765432")
