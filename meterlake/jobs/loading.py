@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import falls_on, utc_date
-from meterlake.operators import corrections, gating, identity, loading
-from meterlake.plans.joins import join_summary
+from meterlake.operators import corrections, identity, loading
+from meterlake.plans.joins import join_lookup
 from meterlake.plans.scratch import materialize
 from meterlake.plans.sizing import broadcast_limit, fits_broadcast, measured
 from meterlake.sources.day_table import days_in
@@ -47,18 +47,23 @@ class CoreLoad:
         self._version_before = {table.name: table.version() for table in self._counted_tables().values()}
 
     @cached_property
-    def claims(self) -> DataFrame:
-        """The readings boiled down to what they say about meters, so that the hierarchy costs one scan."""
+    def verdicts(self) -> DataFrame:
+        """Per load, whether it is `accepted`, its `row_count` and its `load_order`."""
+        verdicts = loading.judge_claims(self._all_claims)
         registry = self.warehouse.registry.read().select("load_id", *self.arrival)
         if not fits_broadcast(registry):
-            registry = measured(of_loads(registry, self.readings.select("load_id").distinct()))
-        return materialize(loading.with_load_order(loading.summarize_claims(self.readings), registry, self.arrival))
+            registry = measured(of_loads(registry, verdicts))
+        return materialize(loading.with_load_order(verdicts, registry, self.arrival))
+
+    @cached_property
+    def claims(self) -> DataFrame:
+        """What the accepted loads say about meters, with `load_order`."""
+        return measured(self._accepted_in_order(self._all_claims.drop("unusable")))
 
     @cached_property
     def rows(self) -> DataFrame:
-        """The rows of accepted loads with defaults and `load_order`; one join both selects and orders them."""
-        loads = self.claims.select("load_id", "load_order").distinct()
-        return join_summary(loading.apply_defaults(self.readings), loads, "load_id")
+        """The rows of accepted loads with defaults and `load_order`."""
+        return self._accepted_in_order(loading.apply_defaults(self.readings))
 
     def add_buildings(self) -> "CoreLoad":
         """Append the unseen buildings."""
@@ -110,12 +115,18 @@ class CoreLoad:
             .groupBy("load_id")
             .agg(*(F.count_if(F.col("kind") == name).alias(name) for name in tables))
         )
-        return (
-            gating.judge_loads(self.readings)
-            .join(counts, "load_id", "left")
-            .select("load_id", "accepted", "row_count", *(F.zeroifnull(name).alias(name) for name in tables))
+        return self.verdicts.join(counts, "load_id", "left").select(
+            "load_id", "accepted", "row_count", *(F.zeroifnull(name).alias(name) for name in tables)
         )
 
+    @cached_property
+    def _all_claims(self) -> DataFrame:
+        """The one scan of the readings behind everything but the measurements themselves."""
+        return materialize(loading.summarize_claims(self.readings))
+
+    def _accepted_in_order(self, rows: DataFrame) -> DataFrame:
+        return join_lookup(rows, self.verdicts.where("accepted").select("load_id", "load_order"), "load_id")
+
     def _counted_tables(self) -> dict[str, Table]:
         return {
             "new_buildings": self.warehouse.buildings,

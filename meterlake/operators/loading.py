@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.clock import day_start
 from meterlake.functions.ids import stable_id
 from meterlake.functions.text import non_empty
-from meterlake.operators.gating import of_accepted_loads
+from meterlake.operators.gating import is_unusable, of_accepted_loads
 from meterlake.plans.joins import join_lookup, join_summary
 
 # Registry columns by which loads are ordered: as a folder is listed, or as files came in.
@@ -52,17 +52,24 @@ def with_load_order(rows: DataFrame, registry: DataFrame, order: Sequence[str] =
 
 
 def summarize_claims(readings: DataFrame) -> DataFrame:
-    """What each accepted load says about each meter on each `day`, with the first `row_num` and a `row_count`.
+    """What each load says about each meter on each `day`: the first `row_num`, a `row_count` and if any is `unusable`.
 
-    This is all that buildings, ITPs and meters are derived from, and far smaller than the readings.
+    This is all that verdicts, buildings, ITPs and meters are derived from, and far smaller than the readings.
     """
     claim = ("load_id", "building_code", "itp_code", "meter_code", "metric", "unit")
-    claims = (
-        apply_defaults(readings)
+    unusable = F.bool_or("unusable").alias("unusable")
+    return (
+        apply_defaults(readings.withColumn("unusable", is_unusable()))
         .groupBy(*claim, day_start("ts").alias("day"))
-        .agg(F.min("row_num").alias("row_num"), F.count("*").alias("row_count"))
+        .agg(F.min("row_num").alias("row_num"), F.count("*").alias("row_count"), unusable)
+    )
+
+
+def judge_claims(claims: DataFrame) -> DataFrame:
+    """Per load, its `row_count` and whether it is `accepted`: one unusable row rejects the whole file."""
+    return claims.groupBy("load_id").agg(
+        (~F.bool_or("unusable")).alias("accepted"), F.sum("row_count").alias("row_count")
     )
-    return of_accepted_loads(claims, readings)
 
 
 def with_id(rows: DataFrame, stored: DataFrame, kind: str, key: Sequence[str] | None = None) -> DataFrame:

@@ -175,8 +175,10 @@ class FileArchive:
         return discover(self.table, undated).select("load_id", *FILE_STATE)
 
     def files(self, wanted: DataFrame | None = None) -> DataFrame:
-        """All files, or those whose `file_path` is wanted."""
-        return self.table if wanted is None else join_lookup(self.table, wanted, "file_path", "left_semi")
+        """All files, or those whose `file_path` is wanted; row groups before and after those are skipped."""
+        if wanted is None:
+            return self.table
+        return join_lookup(self.narrowed_to(wanted).table, wanted, "file_path", "left_semi")
 
 
 FileSource = DropFolder | FileArchive

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from meterlake.jobs.loading import CoreLoad
 from meterlake.operators.balances import hourly_balance
 from meterlake.plans.joins import join_lookup, join_summary
 from meterlake.plans.scratch import materialize, scratch_scope, shared_folder
@@ -76,6 +77,24 @@ def test_day_and_load_filters_reach_the_scan(spark, small_data):
     assert "EqualTo(load_id,x)" in final_plan(warehouse.staged.read("x"))
 
 
+def test_wanted_files_are_sought_only_in_their_stretch_of_an_archive(spark, small_data):
+    files = read_table(spark, small_data, "raw_files")
+    wanted = files.select(F.max("file_path").alias("file_path"))
+    assert "GreaterThanOrEqual(file_path," in final_plan(FileArchive(files).files(wanted))
+
+
+def test_a_load_and_its_report_scan_the_readings_twice(spark, warehouse, small_data):
+    stored, scanned = read_table(spark, small_data, "parsed_readings"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    report = CoreLoad(warehouse, stored.mapInArrow(counted, stored.schema)).add_measurements().report().toArrow()
+    assert scanned.value == 2 * sum(report["row_count"].to_pylist()) == 2 * stored.count()
+
+
 def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(spark, configure):
     configure(SPLIT_SMALL_SKEW)
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000)
