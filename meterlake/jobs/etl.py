@@ -101,7 +101,7 @@ def run_etl(
     warehouse.check_setting("meter_key", options.meter_key)
     run = FinishedRun(warehouse, options.load_id, warehouse.measurements.version())
     if source is not None and not by_id:
-        run = replace(run, loads=materialize(source.deliveries(warehouse.registry.read(), options.undated)))
+        run = replace(run, loads=staging.list_deliveries(warehouse, source, options.undated))
 
     with scratch_scope(warehouse.spark):
         stage = partial(staging.stage_deliveries, warehouse, parse="parse" in options.steps, profile=options.profile)

@@ -8,9 +8,9 @@ from meterlake.operators.features import reading_times
 from meterlake.operators.parsing import GUESSED, READING_COLUMNS, SourceProfile, parse_rows, with_layout
 from meterlake.operators.profiling import first_date_cell, profile_sheets
 from meterlake.plans.joins import join_lookup, join_summary
-from meterlake.plans.scratch import materialize
+from meterlake.plans.scratch import materialize, scratch_scope
 from meterlake.plans.sizing import measured
-from meterlake.sources.files import FileSource, discover, file_name
+from meterlake.sources.files import FILE_STATE, FileSource, discover, file_name
 from meterlake.sources.load_table import Loads, of_loads
 from meterlake.sources.sheets import FILE_COLUMNS, decode, sheet_rows, unreadable
 from meterlake.sources.tables import stamped
@@ -35,6 +35,24 @@ def recover_readings(warehouse: Warehouse, all_sheets: DataFrame, profile: Sourc
     return judged.where(F.isnull("skipped")).drop("skipped")
 
 
+def list_deliveries(warehouse: Warehouse, source: FileSource, undated: bool = False) -> DataFrame:
+    """`load_id` and `FILE_STATE` of every delivered spreadsheet.
+
+    A registered file that was touched or copied in again has a new time but is the same load. Its new state is noted
+    in `touched_files`, so that only this run has to open it to find that out.
+    """
+    sighting = ["load_id", *FILE_STATE]
+    known = warehouse.registry.read().select(sighting).unionByName(warehouse.touched_files.read())
+    listing = materialize(source.deliveries(known, undated))
+    if warehouse.registry.version():
+        with scratch_scope(warehouse.spark):
+            earlier = measured(of_loads(known, listing))
+            touched = listing.join(earlier, "load_id", "left_semi").join(earlier, sighting, "left_anti")
+            if not touched.isEmpty():
+                warehouse.touched_files.append(touched)
+    return listing
+
+
 def stage_deliveries(
     warehouse: Warehouse,
     source: FileSource,

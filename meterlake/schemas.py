@@ -49,6 +49,7 @@ PARSE_OUTCOMES = (
 READING_TIMES = (
     "load_id string, row_num int, ts_hour timestamp, dow int, is_weekend boolean, inserted_at timestamp"
 )
+TOUCHED_FILES = "load_id string, file_path string, modified_at timestamp, size_bytes bigint"
 FINISHED_LOADS = "load_id string, as_of bigint, inserted_at timestamp"
 UNREADABLE_FILES = "file_path string, error string, inserted_at timestamp"
 SKIPPED_ROWS = "file_path string, sheet int, reason string, row_count bigint, inserted_at timestamp"

@@ -41,6 +41,7 @@ class Warehouse:
         self.registry = self.table(
             "stage/load_registry", f"{schemas.LOAD_REGISTRY}, modified_at timestamp, size_bytes bigint"
         )
+        self.touched_files = self.table("stage/touched_files", schemas.TOUCHED_FILES)
         self.parse_outcomes = self.load_table("stage/parse_outcomes", schemas.PARSE_OUTCOMES)
         self.staged = self.load_table("stage/parsed_readings", schemas.CHECKED_READINGS)
         self.reading_times = self.load_table("stage/reading_times", schemas.READING_TIMES)

@@ -59,6 +59,17 @@ def test_every_spreadsheet_is_accounted_for_and_none_is_read_twice(spark, wareho
     assert_same_rows(warehouse.registry.appended_since(1).select("file_name"), [("a.csv",), ("new.csv",)])
 
 
+def test_a_file_that_was_only_touched_is_opened_once_more_and_stays_one_load(spark, warehouse, tmp_path, bytes_read):
+    folder, opened = DropFolder(spark, str(tmp_path)), []
+    for modified_at in ("2025-04-05", "2025-04-06", "2025-04-06"):
+        deliver(tmp_path, [delivery("bulky.csv", modified_at=modified_at, padding=BULK)])
+        bytes_read()
+        run = etl.run_etl(warehouse, folder, etl.RunOptions(["ingest"]))
+        opened.append(bytes_read() > BULK / 2)
+    assert opened == [True, True, False]
+    assert run.loads.count() == warehouse.registry.read().count() == warehouse.touched_files.read().count() == 1
+
+
 def test_loads_are_parsed_again_from_their_own_files_alone(spark, warehouse, tmp_path, bytes_read):
     deliver(tmp_path, [delivery("a.csv"), delivery("bulky.csv", padding=BULK), delivery("gone.csv")])
     folder = DropFolder(spark, str(tmp_path))
