@@ -64,7 +64,7 @@ def stream_meter_status(spark: SparkSession, folder: str) -> DataFrame:
     """Every meter's latest reading and whether it has fallen silent, as kept from a stream."""
     monitor = MeterMonitor(warehouse_over(spark, folder, "meters"))
     monitor.start(stream_table(spark, folder, "measurements")).awaitTermination()
-    return monitor.status.read()
+    return monitor.status.read().drop("meter_id", "revision")
 
 
 LOAD_QUALITY_SQL = f"""

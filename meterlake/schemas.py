@@ -99,7 +99,9 @@ QUALITY_REPORT = (
     "load_id string, row_count bigint, null_rows bigint, duplicate_rows bigint, "
     "temperature_rows bigint, negative_rows bigint, passed boolean"
 )
-METER_STATUS = "meter_code string, readings bigint, last_ts timestamp, last_value double, status string"
+METER_STATUS = (
+    "meter_id string, meter_code string, readings bigint, last_ts timestamp, last_value double, status string"
+)
 
 
 def column_names(schema: str) -> list[str]:

@@ -1,4 +1,4 @@
-"""Day tables to which a stream appends only what changed. Reading folds the changes, and so does compaction."""
+"""Tables to which a stream appends only what changed. Reading folds the changes, and so does compaction."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.sources.day_table import DayTable
+from meterlake.sources.tables import Table
 
 
 class SummedTable(DayTable):
@@ -41,5 +42,25 @@ class RevisedTable(DayTable):
         return self._compacted(days).drop("revision", "withdrawn")
 
     def _compacted(self, days: Sequence[date] | None) -> DataFrame:
-        latest = F.max_by(F.struct(*self.columns), "revision").alias("latest")
-        return super().read(days).groupBy(*self.key).agg(latest).select("latest.*").where(~F.col("withdrawn"))
+        return _latest_revisions(super().read(days), self.key).where(~F.col("withdrawn"))
+
+
+class KeyedTable(Table):
+    """The latest revision of each key counts. The keys belong to no day and are never withdrawn."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], **options):
+        super().__init__(spark, path, f"{schema}, revision bigint", **options)
+        self.key = key
+
+    def revise(self, rows: DataFrame, revision: int) -> None:
+        """Put rows in the place of their keys' earlier ones."""
+        self.append(rows.withColumn("revision", F.lit(revision).cast("long")), revision)
+
+    def read(self) -> DataFrame:
+        """One row per key, with the `revision` that last changed it."""
+        return _latest_revisions(super().read(), self.key)
+
+
+def _latest_revisions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    latest = F.max_by(F.struct(*rows.columns), "revision").alias("latest")
+    return rows.groupBy(*key).agg(latest).select("latest.*")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake import filesystem, schemas
 from meterlake.plans.scratch import new_folder
-from meterlake.sources.change_tables import RevisedTable, SummedTable
+from meterlake.sources.change_tables import KeyedTable, RevisedTable, SummedTable
 from meterlake.sources.csv_export import CsvExport
 from meterlake.sources.datasets import Core, table_path
 from meterlake.sources.day_table import DayTable
@@ -78,7 +78,7 @@ class Warehouse:
         self.quarantined_rows = self.table("streams/quarantined_rows", schemas.CHECKED_READINGS)
         self.reading_tallies = self.load_table("streams/reading_tallies", schemas.READING_TALLIES)
         self.quality_report = self.load_table("streams/quality_report", schemas.QUALITY_REPORT)
-        self.meter_status = self.table("streams/meter_status", schemas.METER_STATUS)
+        self.meter_status = self._open(KeyedTable, "streams/meter_status", schemas.METER_STATUS, ("meter_id",))
 
     def tables(self) -> list[BatchFolder]:
         """All of the tables above."""

@@ -67,7 +67,8 @@ class MeterMonitor:
     """Keeps one `status` row per meter: never heard, silent or active.
 
     The state is Spark's own, a count and the latest reading per meter, and does not grow with time.
-    Silence is measured against the newest reading of any meter, so one batch can change every row.
+    Silence is measured against the newest reading of any meter, so a micro-batch looks at every meter,
+    but it writes only those that it has heard from and those whose status changes.
     """
 
     def __init__(self, warehouse: Warehouse, silent_after: int = SILENT_AFTER):
@@ -80,14 +81,25 @@ class MeterMonitor:
         latest = measurements.groupBy("meter_id").agg(
             F.count("*").alias("readings"), F.max("ts").alias("last_ts"), F.max_by("value", "ts").alias("last_value")
         )
-        return start_stream(self.warehouse, "meter_status", latest, self.take, every, output_mode="complete")
+        return start_stream(self.warehouse, "meter_status", latest, self.take, every, output_mode="update")
 
     def take(self, latest: DataFrame, batch_id: int) -> None:
-        """Rewrite the status table from the state of all meters."""
+        """Apply the new state of the meters that one micro-batch has heard from."""
+        figures = ("readings", "last_ts", "last_value")
+        # Spark stores its state while the batch is read, so that happens exactly once, even on a replay.
+        heard = materialize(latest).select("meter_id", F.struct(*figures).alias("heard"))
+        if has_taken(self.status, batch_id):
+            return
         meters = self.warehouse.meters.read().select("meter_id", F.col("external_code").alias("meter_code"))
-        # The state must be read exactly once, and its size has nothing to do with the batch's.
-        known = meters.join(materialize(latest), "meter_id", "left").fillna({"readings": 0})
+        known = (
+            meters.join(self.status.read().select("meter_id", *figures, "status"), "meter_id", "left")
+            .join(heard, "meter_id", "left")
+            .withColumns({name: F.coalesce(F.col("heard")[name], name) for name in figures})
+            .fillna({"readings": 0})
+        )
         newest = known.agg(F.max("last_ts")).scalar()
         silence = F.unix_micros(newest) - F.unix_micros("last_ts")
         status = F.when(silence > self.silent_after, "silent").when(F.col("readings") > 0, "active").otherwise("never")
-        self.status.overwrite(known.withColumn("status", status), batch_id)
+        judged = known.withColumns({"status_before": F.col("status"), "status": status})
+        has_changed = F.isnotnull("heard") | ~F.col("status").eqNullSafe(F.col("status_before"))
+        self.status.revise(judged.where(has_changed), batch_id)
