@@ -34,25 +34,35 @@ class GruPass:
         self._name, self._inputs, self._carry = name, inputs, carry
         self._from_input, self._from_state = weights[f"{name}.input"], weights[f"{name}.state"]
         size = self._from_state.shape[1]
-        self._gates = self._from_input @ inputs
-        self._gates += weights[f"{name}.bias"]
+        # Both activations are fractions in exp(-2 * sum), which on some processors costs less than half of tanh.
+        from_state = -2 * self._from_state
+        self._gates = -2 * self._from_input @ inputs
+        self._gates -= 2 * weights[f"{name}.bias"]
         self._history = np.empty((len(inputs) + 1, size, inputs.shape[2]), inputs.dtype)
         self._history[0] = 0 if state is None else state
         self.states = self._history[1:]
-        for gates, before, after, kept in zip(self._gates, self._history, self.states, carry):
-            np.multiply(before, kept, out=after)
-            recalled = self._from_state @ after
-            switches, proposal = gates[: 2 * size], gates[2 * size :]
-            # The logistic function of twice the sum, by way of tanh, which is faster and cannot overflow.
-            switches += recalled[: 2 * size]
-            np.tanh(switches, out=switches)
-            switches *= 0.5
-            switches += 0.5
-            proposal += switches[:size] * recalled[2 * size :]
-            np.tanh(proposal, out=proposal)
-            after -= proposal
-            after *= switches[size:]
-            after += proposal
+        # With few lanes a step is mostly overhead, so its buffers and constants are made once.
+        recalled, one, two = np.empty_like(self._gates[0]), np.array(1, inputs.dtype), np.array(2, inputs.dtype)
+        for_switches, for_proposal = recalled[: 2 * size], recalled[2 * size :]
+        gates = self._gates[:, : 2 * size], *np.split(self._gates, 3, axis=1)
+        steps = zip(*gates, self._history, self.states, carry)
+        with np.errstate(over="ignore"):  # An infinite denominator gives the right limit.
+            for switches, reset, update, proposal, before, after, kept in steps:
+                np.multiply(before, kept, out=after)
+                np.matmul(from_state, after, out=recalled)
+                switches += for_switches
+                np.exp(switches, out=switches)
+                switches += one
+                np.divide(one, switches, out=switches)
+                for_proposal *= reset
+                proposal += for_proposal
+                np.exp(proposal, out=proposal)
+                proposal += one
+                np.divide(two, proposal, out=proposal)
+                proposal -= one
+                after -= proposal
+                after *= update
+                after += proposal
 
     def backward(self, errors: np.ndarray) -> tuple[Weights, np.ndarray]:
         """The gradients of the weights and of the inputs, given those of `states`. They stop at the window's start."""

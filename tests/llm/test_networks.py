@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from meterlake.llm import word_network
-from meterlake.llm.recurrent import new_gru
+from meterlake.llm.recurrent import GruPass, new_gru
 from meterlake.llm.toxicity import run_network
 from meterlake.llm.word_network import END, WordNetwork
 
@@ -28,6 +28,22 @@ def network():
     return WordNetwork(shaken(plain.weights, random), plain.rows, plain.class_starts)
 
 
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("scale", [0, 1, 1000], ids=["silent", "usual", "saturated"])
+def test_the_layer_follows_the_textbook_equations(scale):
+    random = np.random.default_rng(6)
+    weights = {name: values.astype(np.float32) for name, values in shaken(new_gru(random, "gru", 4, 3), random).items()}
+    inputs = scale * random.standard_normal((9, 4, 5), np.float32)
+    carry = (random.random((9, 5)) < 0.8).astype(np.float32)
+    state = np.zeros((3, 5))
+    for step, found in enumerate(GruPass(weights, "gru", inputs, carry).states):
+        state = state * carry[step]
+        given, recalled = weights["gru.input"] @ inputs[step] + weights["gru.bias"], weights["gru.state"] @ state
+        reset, update = np.split((1 + np.tanh(given[:6] + recalled[:6])) / 2, 2)
+        state = update * state + (1 - update) * np.tanh(given[6:] + reset * recalled[6:])
+        assert found == pytest.approx(state, abs=1e-4)
+
+
 def test_gradients_of_the_attention_network_and_its_blindness_to_padding():
     random = np.random.default_rng(1)
     weights = new_gru(random, "ahead", 4, 3) | new_gru(random, "back", 4, 3)
