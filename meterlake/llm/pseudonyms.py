@@ -170,7 +170,7 @@ def _email(value: str, cipher: Cipher) -> str | None:
 
 def _date(value: str, cipher: Cipher) -> str | None:
     fields = re.findall(r"\w+", value)
-    # Dates with slashes are read month first unless that is impossible, and so must their pseudonyms be.
+    # Dates with slashes are read month first unless that is impossible.
     must_be_day_first = "/" in value and len(fields[0]) < 4 and int(fields[0]) > 12
     month_first = fields[0] in MONTHS or ("/" in value and not must_be_day_first)
     order = "ymd" if fields[0].isdigit() and len(fields[0]) == 4 else "mdy" if month_first else "dmy"
@@ -179,10 +179,11 @@ def _date(value: str, cipher: Cipher) -> str | None:
         place = DAYS.index(date(*(numbers[role] for role in "ymd")).toordinal())
     except ValueError:
         return None
+    # A day stays on its side of the 12th, so that one pseudonym is read back rightly in every spelling.
     while True:
         place = cipher.permute(place, len(DAYS), "date")
         day = date.fromordinal(DAYS[place])
-        if day.day > 12 or not must_be_day_first:
+        if (day.day > 12) == (numbers["d"] > 12):
             break
     supply = ({"y": day.year, "m": day.month, "d": day.day}[role] for role in order)
     is_padded = all(field.isdigit() and len(field) > 1 for field in fields)
@@ -247,6 +248,7 @@ def pseudonymize(docs: DataFrame, key: bytes, undo: bool = False) -> DataFrame:
 
     Look-alikes that fail validation, such as a wrong check digit, 31 February or a year outside 1900 to 2099,
     stay. With `undo` and the same key the values come back, though a date may gain or lose a leading zero.
+    A date has one pseudonym in all spellings, which shows only whether its day lay after the 12th of the month.
 
     Each row is handled on its own and in full, so ids may be null or repeated. Null and empty texts stay as they
     are, with no replacements, and no rows give no rows.

@@ -1,7 +1,7 @@
 """Pseudonyms keep formats and links, and can be undone. All keys and personal data here are made up for the tests."""
 
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from hashlib import sha256
 from ipaddress import IPv4Address
 
@@ -91,6 +91,16 @@ def test_spellings_of_one_value_stay_linked():
     assert renamed("2024-02-29T10:30:00") == f"{day}T10:30:00"
 
 
+def test_every_day_of_a_year_has_one_pseudonym_of_its_own_in_all_spellings():
+    days = [date(2024, 1, 1) + timedelta(number) for number in range(366)]
+    pseudonyms = {day: date.fromisoformat(renamed(str(day))) for day in days}
+    assert len(set(pseudonyms.values())) == len(days)
+    for day, pseudonym in pseudonyms.items():
+        for form in ["%d.%m.%Y", "%m/%d/%Y", *(["%d/%m/%Y"] if day.day > 12 else [])]:
+            assert renamed(day.strftime(form)) == pseudonym.strftime(form) != day.strftime(form)
+            assert renamed(pseudonym.strftime(form), step=-1) == day.strftime(form)
+
+
 @pytest.mark.parametrize(
     "text",
     [
