@@ -6,6 +6,11 @@ A rolling hash over the hashes of two neighbouring lines decides whether a chunk
   edges of a shared passage are boundaries, and most of the corpus is compared by eight bytes per line only.
 * Within a repeated stretch it does where the hash is divisible by a small number, unless that would leave a single
   line. These boundaries follow from content alone, so lines added or lost elsewhere do not shift them.
+
+Where a passage borders on other repeated lines, as in a text that has a copy, its edges need not be boundaries, and
+its holders are chunked differently. So the repeated stretches are also compared by overlapping *runs*: the shortest
+long passage that begins at each line, and the shortest that ends there. The runs inside a long passage cover all of
+it and are the same wherever it stands.
 """
 
 from dataclasses import dataclass
@@ -24,22 +29,26 @@ class Chunking:
     """A chunk has at least two lines that are not blank, and about `max_lines` at most.
 
     A line of more than `long_line_words` words is a passage that was never wrapped, and is a chunk by itself as
-    well; None turns that off.
+    well; None turns that off. A repeated passage of two or more lines and more than `passage_words` words is long,
+    and goes whole wherever the chunks end.
     """
 
     divisor: int = 4
     max_lines: int = 32
     long_line_words: int | None = 50
+    passage_words: int = 50
 
     def __post_init__(self):
         if self.divisor < 2 or self.max_lines < 2:
             raise ValueError("Chunks have at least two lines")
+        if self.passage_words < 1:
+            raise ValueError("Long passages have at least two words")
 
 
 def remove_repeated_chunks(
     docs: DataFrame, chunking: Chunking = Chunking(), count: str = "n_removed_lines"
 ) -> DataFrame:
-    """Remove each chunk whose bytes occur as an earlier chunk, and add the number of lines lost as column `count`.
+    """Remove each chunk or long passage that repeats an earlier one's bytes, and count the lines lost in `count`.
 
     Earlier means a lower `doc_id`, or higher up in the same text, so one copy of every line survives.
 
@@ -48,8 +57,9 @@ def remove_repeated_chunks(
     sorts first, and different texts under one id sort by their hash. No rows give no rows.
     """
     links = _repeated(materialize(_links(spread(docs), chunking.long_line_words)))
-    chunks = materialize(_chunks(links, chunking.divisor, chunking.max_lines))
-    copies = chunks.join(_first_occurrences(docs, chunks), chunks.columns, "left_anti")
+    chunks = _chunks(links, chunking.divisor, chunking.max_lines).withColumn("is_chunk", F.lit(True))
+    spans = materialize(chunks.unionByName(_stretches(links).withColumn("is_chunk", F.lit(False))))
+    copies = _copies(_contents(docs, spans, chunking.passage_words))
     line_numbers = F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last"))))
     return with_results(
         docs,
@@ -121,23 +131,64 @@ def _chunks(links: DataFrame, divisor: int, max_lines: int) -> DataFrame:
     return chains.withColumn("first", F.explode(tops)).select("doc", "first", end.alias("last"))
 
 
-def _first_occurrences(docs: DataFrame, chunks: DataFrame) -> DataFrame:
-    """The earliest of each set of chunks with equal bytes. Copies are combined before the shuffle."""
+def _stretches(links: DataFrame) -> DataFrame:
+    """Chain repeated links as far as they reach: `doc`, `first` and `last`."""
+    first, last = F.col("first"), F.col("last")
+    in_order = Window.partitionBy("doc").orderBy("first")
+    opens = F.when(~F.lag(last).over(in_order).eqNullSafe(first), first)
+    chained = links.where(first < last).withColumn("opens", opens).withColumn("top", F.max("opens").over(in_order))
+    return chained.groupBy("doc", F.col("top").alias("first")).agg(F.max(last).alias("last"))
+
+
+def _runs(lines: Column, stretch: Column, words: int) -> Column:
+    """`first` and `last` of the shortest passages of over `words` words that begin or end at each line of a stretch."""
+
+    def once_per_word(number: Column) -> Column:
+        # No line counts for enough to be a run by itself.
+        count = F.least(F.regexp_count(F.element_at(lines, number), F.lit(r"\S+")), F.lit(words))
+        return F.array_repeat(number, count)
+
+    def runs(numbers: Column) -> Column:
+        def run(first: Column, index: Column) -> Column:
+            before, last, after = (F.get(numbers, index + offset) for offset in (-1, words, words + 1))
+            at_an_edge = ~before.eqNullSafe(first) | ~after.eqNullSafe(last)
+            return F.when(last.isNotNull() & at_an_edge, F.struct(first.alias("first"), last.alias("last")))
+
+        return F.array_compact(F.transform(numbers, run))
+
+    return let(F.flatten(F.transform(F.sequence(stretch["first"], stretch["last"]), once_per_word)), runs)
+
+
+def _contents(docs: DataFrame, spans: DataFrame, passage_words: int) -> DataFrame:
+    """`doc`, `first`, `last` and `content` of the chunks, and of the runs in the stretches."""
 
-    def with_content(spans: Column, lines: Column) -> Column:
+    def with_content(found: Column, lines: Column) -> Column:
         def content(span: Column) -> Column:
             return F.array_join(F.slice(lines, span["first"], span["last"] - span["first"] + 1), "\n")
 
-        return F.transform(spans, lambda span: span.withField("content", content(span)))
+        runs = F.flatten(F.transform(found["stretches"], lambda stretch: _runs(lines, stretch, passage_words)))
+        return F.transform(F.concat(found["chunks"], runs), lambda span: span.withField("content", content(span)))
 
+    is_chunk, bounds = F.col("is_chunk"), F.struct("first", "last")
+    chunks, stretches = F.collect_list(F.when(is_chunk, bounds)), F.collect_list(F.when(~is_chunk, bounds))
     filled = with_results(
         docs.select("doc_id", "text"),
-        chunks.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("spans")),
-        lambda found: {"doc": found["doc"], "spans": let(_lines(), lambda lines: with_content(found["spans"], lines))},
+        spans.groupBy("doc").agg(chunks.alias("chunks"), stretches.alias("stretches")),
+        lambda found: {"doc": found["doc"], "spans": let(_lines(), lambda lines: with_content(found, lines))},
         "inner",
     )
-    contents = filled.select("doc", F.inline_outer("spans"))
-    return contents.groupBy("content").agg(F.min(F.struct(*chunks.columns)).alias("chunk")).select("chunk.*")
+    return filled.select("doc", F.inline_outer("spans"))
+
+
+def _copies(contents: DataFrame) -> DataFrame:
+    """All spans but the earliest with their bytes and those that overlap it. Copies are combined before the shuffle."""
+    digest = F.xxhash64("content").alias("hash")
+    earliest = contents.groupBy("content").agg(F.min(F.struct("doc", "first", "last")).alias("span"))
+    originals = earliest.select(F.col("span").withField("hash", digest).alias("original"))
+    original = F.col("original")
+    alike = (F.col("doc") == original["doc"]) & (F.col("hash") == original["hash"])
+    overlaps = F.col("first").between(original["first"], original["last"])
+    return contents.select("doc", "first", "last", digest).join(originals, alike & overlaps, "left_anti")
 
 
 def _without_lines(numbers: Column) -> Column:

@@ -57,6 +57,27 @@ def test_boundaries_inside_a_passage_do_not_shift_with_its_start(spark):
     assert (whole, copy) == (passage, [""]) and len(excerpt) < 30
 
 
+def test_a_long_passage_goes_whole_although_its_first_holder_has_a_copy(spark):
+    texts, expected = [], []
+    for case in range(12):
+        passage = [f"title {case}", "", *lines(f"passage {case}", 8), f"end{case}"]
+        passage += [f"tail{case}"] * (case % 2)
+        holder = [*lines(f"above {case}", 3), *passage, *lines(f"below {case}", 3)]
+        texts += [holder, holder, [f"own {case}", *passage, f"more {case}"]]
+        expected += [holder, [""], [f"own {case}", f"more {case}"]]
+    assert cleaned(spark, texts) == expected
+
+
+def test_a_long_passage_goes_whole_although_it_borders_on_other_repeated_lines(spark):
+    texts, expected = [], []
+    for case, words in enumerate([50, 51] * 4):
+        passage = [prose(f"upper {case}", 25), prose(f"lower {case}", words - 25)]
+        above, below = f"above {case}", f"below {case}"
+        texts += [[above, *passage], [*passage, below], [above, passage[0]], [passage[1], below]]
+        expected += [texts[-4], [below] if words > 50 else texts[-3], *texts[-2:]]
+    assert cleaned(spark, texts) == expected
+
+
 def test_equal_hashes_remove_nothing_unless_the_bytes_are_equal(spark, monkeypatch):
     links = line_dedup._links
     monkeypatch.setattr(line_dedup, "_links", lambda *arguments: links(*arguments).withColumn("hash", F.lit(1)))
