@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from meterlake import schemas
 from meterlake.functions.vocabulary import NON_NEGATIVE, TEMPERATURES
+from meterlake.plans.counting import count_by
 from meterlake.plans.joins import join_summary
 
 EXPECTED_COLUMNS = tuple(schemas.column_names(schemas.CHECKED_READINGS))
@@ -79,8 +80,7 @@ def run_unique_check(
     """One result per group, in which every row that shares its key with another is unexpected."""
     copies = F.col("count")
     counted = (
-        rows.groupBy(*by, *key)
-        .count()
+        count_by(rows, list(dict.fromkeys([*by, *key])))
         .groupBy(*by)
         .agg(
             F.lit(name).alias("check_name"),

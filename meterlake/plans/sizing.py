@@ -1,5 +1,7 @@
 """Plan choices that depend on how large a table is. Every broadcast hint is preceded by a check here."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 
 from meterlake.plans.scratch import materialize
@@ -50,6 +52,11 @@ def gather(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(_cores(rows), key) if _fits_one_task(rows) else rows.hint("rebalance", key)
 
 
+def task_count(rows: DataFrame, row_count: int, rows_per_task: int) -> int:
+    """Enough tasks to use all cores and keep each to its share. Bytes would mislead, as rows may compress very well."""
+    return max(_cores(rows), ceil(row_count / rows_per_task))
+
+
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
