@@ -7,13 +7,15 @@ from meterlake.functions.numbers import parse_number
 from meterlake.functions.text import contains_any
 from meterlake.operators import parsing
 from meterlake.operators.parsing import GUESSED, READING_COLUMNS, ROLE_KEYWORDS, SourceProfile, with_layout
-from meterlake.plans.joins import join_summary
 from meterlake.plans.scratch import materialize
+from meterlake.plans.sizing import task_count
 
 # Words that open a label in a totals row.
 TOTALS_LABEL = r"(?iU)\A\s*(?:итого?|всего|(?:sub|grand )?totals?)\b"
 # A column that is blank in this share of a sheet's readings leaves out repeats; rarer blanks are just gaps.
 DITTO_SHARE = 1 / 3
+# A task sorts its sheets in memory, where a row takes a few hundred bytes.
+ROWS_PER_TASK = 300_000
 
 _SHEET = ["file_path", "sheet"]
 
@@ -38,10 +40,13 @@ def judge_rows(sheet_rows: DataFrame, profile: SourceProfile = GUESSED) -> DataF
     """Every row with its place in the workbook, and either its reading or the reason why it is `skipped`.
 
     Where a sheet writes a time, code, metric or unit only when it changes, the blanks below take it over. A window
-    holds one sheet, which the format limits to about a million rows.
+    holds one sheet, which the format limits to about a million rows. The join and the windows share one shuffle,
+    in which more rows make more tasks, not larger ones.
     """
     sheet_rows = materialize(sheet_rows)
-    texts = parsing.pick_cells(join_summary(sheet_rows, find_headers(sheet_rows, profile), _SHEET, "left"), profile)
+    by_sheet = sheet_rows.repartition(task_count(sheet_rows, sheet_rows.count(), ROWS_PER_TASK), *_SHEET)
+    headers = find_headers(by_sheet, profile).hint("shuffle_hash")
+    texts = parsing.pick_cells(by_sheet.join(headers, _SHEET, "left"), profile)
     repeatable = [name for name in parsing.TEXT_COLUMNS if name != "value_text"]
     labels = F.array(F.get(F.array_compact("cells"), 0), *repeatable)
     skipped = (
@@ -50,10 +55,11 @@ def judge_rows(sheet_rows: DataFrame, profile: SourceProfile = GUESSED) -> DataF
         .when(F.exists(labels, lambda label: label.rlike(TOTALS_LABEL)), "total")
         .when(parse_number("value_text").isNull(), "no value")
     )
-    sheet, is_data, filled = Window.partitionBy(_SHEET), F.isnull("skipped"), {}
+    sheet, is_data, filled = Window.partitionBy(_SHEET).orderBy("sheet_row"), F.isnull("skipped"), {}
+    whole_sheet = sheet.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     for name in repeatable:
-        blank_share = F.avg(F.when(is_data, F.isnull(name).cast("int"))).over(sheet)
-        above = F.last(F.when(is_data, F.col(name)), ignorenulls=True).over(sheet.orderBy("sheet_row"))
+        blank_share = F.avg(F.when(is_data, F.isnull(name).cast("int"))).over(whole_sheet)
+        above = F.last(F.when(is_data, F.col(name)), ignorenulls=True).over(sheet)
         filled[name] = F.when(blank_share >= DITTO_SHARE, above).otherwise(F.col(name))
     readings = parsing.convert_texts(texts.withColumn("skipped", skipped).withColumns(filled), profile)
     reason = F.coalesce("skipped", F.when(F.isnull("ts"), "no time")).alias("skipped")
