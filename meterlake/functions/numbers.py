@@ -11,6 +11,7 @@ TOLERANCE = 1e-9
 _DIGITS = "[0-9]++(?:_[0-9]++)*+"
 _MANTISSA = f"(?:{_DIGITS}(?:[.,](?:{_DIGITS})?)?|[.,]{_DIGITS})"
 _NUMBER = rf"(?i)\A[+-]?(?:{_MANTISSA}(?:e[+-]?{_DIGITS})?|nan|inf|infinity)\z"
+_PLAIN_DECIMAL = r"\A-?[0-9]++(?:[.,][0-9]++)?\z"
 
 
 def parse_number(text: Column | str) -> Column:
@@ -20,7 +21,8 @@ def parse_number(text: Column | str) -> Column:
     """
     number = F.regexp_extract(strip(text), _NUMBER, 0)
     castable = F.regexp_replace(F.replace(number, F.lit(","), F.lit(".")), "_|^[+-](?=[nN])", "")
-    return non_empty(castable).try_cast("double")
+    plain = F.when(F.rlike(text, F.lit(_PLAIN_DECIMAL)), F.replace(text, F.lit(","), F.lit(".")))
+    return plain.otherwise(non_empty(castable)).try_cast("double")
 
 
 def is_finite(value: Column | str) -> Column:

@@ -12,6 +12,8 @@ _COMPACT = rf"{_YEAR}\d{{4}}"
 _DOTTED_OR_SLASHED = rf"\d\d?([./])\d\d?\1{_YEAR}(?: \d\d?:\d\d(?::\d\d)?)?"
 _ACCEPTED = rf"\A(?:{_ISO}|{_COMPACT}|{_DOTTED_OR_SLASHED})\z"
 _COMPLETE_LOCAL = rf"\A{_YEAR}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?\z"
+_COMPLETE = rf"\A{_YEAR}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?(?:Z|[+-]\d\d:\d\d)\z"
+_LOCAL_TO_THE_MINUTE = rf"\A{_YEAR}-\d\d-\d\d[T ]\d\d:\d\d\z"
 _ABOVE_TWELVE = r"1[3-9]|[2-9]\d"
 
 
@@ -21,6 +23,7 @@ def parse_timestamp(text: Column | str, zone: str = "UTC", day_first: bool = Fal
     In the last two forms the month comes first unless the first number exceeds 12. With `day_first`,
     dotted dates always start with the day. Times without an offset are read on the clock of `zone`.
     """
+    text = F.col(text) if isinstance(text, str) else text
     leading_day = rf"{_ABOVE_TWELVE}|\d+\." if day_first else _ABOVE_TWELVE
     suffix = "Z" if zone == "UTC" else f" {zone}"
     # Each rewrite moves the text closer to 'y-m-d h:m:s zone', the one form whose cast depends on
@@ -33,10 +36,15 @@ def parse_timestamp(text: Column | str, zone: str = "UTC", day_first: bool = Fal
         (r"\A[\d-]++[T ]\d+:\d\d(?!:)", "$0:00"),
         (r"\A[\d-]++[T ][\d:.]++\z", f"$0{suffix}"),
     )
-    spelled = F.regexp_extract(strip(text), _ACCEPTED, 0)
+    spelled = strip(text)
     for pattern, replacement in rewrites:
         spelled = F.regexp_replace(spelled, pattern, replacement)
-    # Workbook date cells and most exports lack nothing but the zone, and skip the rewrites.
-    direct = F.when(F.rlike(text, F.lit(_COMPLETE_LOCAL)), F.concat(text, F.lit(suffix)))
+    # Workbook date cells and most exports lack at most the seconds and the zone, and skip the rewrites.
+    complete = (
+        F.when(F.rlike(text, F.lit(_COMPLETE_LOCAL)), F.concat(text, F.lit(suffix)))
+        .when(F.rlike(text, F.lit(_COMPLETE)), text)
+        .when(F.rlike(text, F.lit(_LOCAL_TO_THE_MINUTE)), F.concat(text, F.lit(f":00{suffix}")))
+        .when(strip(text).rlike(_ACCEPTED), spelled)
+    )
     # An offset can push a placeholder such as 0001-01-01 off the calendar, where no day could hold it.
-    return on_calendar(direct.otherwise(spelled).try_cast("timestamp_ltz"))
+    return on_calendar(complete.try_cast("timestamp_ltz"))

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from meterlake.operators import corrections, gating, irregular
 from meterlake.operators.features import reading_times
 from meterlake.operators.parsing import GUESSED, READING_COLUMNS, SourceProfile, parse_rows, with_layout
-from meterlake.operators.profiling import first_date_cell, profile_sheets
+from meterlake.operators.profiling import parsed_date_cell, profile_sheets
 from meterlake.plans.joins import join_lookup, join_summary
 from meterlake.plans.scratch import materialize, scratch_scope
 from meterlake.plans.sizing import measured
 from meterlake.sources.files import FILE_STATE, FileSource, discover, file_name
 from meterlake.sources.load_table import Loads, of_loads
-from meterlake.sources.sheets import FILE_COLUMNS, decode, sheet_rows, unreadable
+from meterlake.sources.sheets import decode, sheet_rows, unreadable
 from meterlake.sources.tables import stamped
 from meterlake.sources.warehouse import Warehouse
 
@@ -83,7 +83,8 @@ def stage_deliveries(
     if work.isEmpty():
         return
     opened = discover(source.files(work), undated=True).drop("load_id")
-    parsed = _decode_and_parse(join_lookup(opened, work.select("file_path", "load_id"), "file_path"), profile, parse)
+    deliveries = join_lookup(opened, work.select("file_path", "load_id"), "file_path")
+    parsed = _decode_and_parse(deliveries, profile, with_dates=register, with_readings=parse)
     files = materialize(_judge_files(parsed, work).withColumn("profile", F.lit(profile.fingerprint())))
     if register:
         loads = files.where("to_register").withColumn("row_count", F.col("row_count").cast("int"))
@@ -134,13 +135,13 @@ def _stage(warehouse: Warehouse, readings: DataFrame, loads: DataFrame) -> None:
     warehouse.staged.replace_loads(stamped(gating.mark_by_row(readings)), loads)
 
 
-def _decode_and_parse(deliveries: DataFrame, profile: SourceProfile, with_readings: bool) -> DataFrame:
-    """Each data row's date cell and, unless files are only being registered, its reading."""
+def _decode_and_parse(deliveries: DataFrame, profile: SourceProfile, with_dates: bool, with_readings: bool) -> DataFrame:
+    """Each data row with its date cell, which only the registry needs, its reading, or both."""
     blocks = with_layout(decode(deliveries), profile)
     rows = parse_rows(sheet_rows(blocks, keep_empty=True), profile)
     readings = (F.when(F.lit(with_readings), F.col(name)).alias(name) for name in READING_COLUMNS)
-    date_cell = first_date_cell(profile).alias("date_cell")
-    return materialize(rows.select(*FILE_COLUMNS, "error", "row_num", *readings, date_cell))
+    date_cell = F.when(F.lit(with_dates), parsed_date_cell(profile)).alias("date_cell")
+    return materialize(rows.select("load_id", "file_name", "error", "row_num", *readings, date_cell))
 
 
 def _store_parsed(warehouse: Warehouse, parsed: DataFrame, files: DataFrame) -> None:

@@ -19,6 +19,13 @@ def first_date_cell(profile: SourceProfile = GUESSED) -> Column:
     return F.get(F.filter(F.transform("layout.date_like", read), lambda cell: cell["ts"].isNotNull()), 0)
 
 
+def parsed_date_cell(profile: SourceProfile = GUESSED) -> Column:
+    """`first_date_cell` of parsed rows. Mostly that is the cell behind `ts`, which then need not be read again."""
+    position = F.get("layout.date_like", 0)
+    is_read = F.isnotnull("ts") & (F.try_element_at("cells", position) == F.col("ts_text"))
+    return F.when(is_read, F.struct(position.alias("position"), "ts")).otherwise(first_date_cell(profile))
+
+
 def profile_sheets(rows: DataFrame, sheet: Sequence[str], **counts: Column) -> DataFrame:
     """Per sheet, its `row_count`, leftmost `date_column` and that column's range.
 
